@@ -1,0 +1,74 @@
+"""Starting streaming queries and running them to the end of their input."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from freshet.runtime.output import JobOutput
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def append_to_table(rows: DataFrame, out: JobOutput, name: str) -> StreamingQuery:
+    """Append a stream to a Parquet table with Spark's exactly-once file sink."""
+    return _start(rows.writeStream.format("parquet").option("path", out.path(name)), out, name)
+
+
+def read_appended(out: JobOutput, name: str, schema: str) -> DataFrame:
+    """What :func:`append_to_table` has committed so far."""
+    return out.spark.read.schema(schema).parquet(out.path(name))
+
+
+def merge_batches(
+    rows: DataFrame, out: JobOutput, name: str, merge: Callable[[str, DataFrame], None]
+) -> StreamingQuery:
+    """Hand each batch's new or updated rows to ``merge``, under a name that a restart keeps."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(
+        lambda batch, number: merge(f"{name}-{number}", batch)
+    )
+    return _start(writer, out, name)
+
+
+@contextmanager
+def running(*queries: StreamingQuery) -> Iterator[None]:
+    """Stop the queries when the block ends, also if one of them fails."""
+    try:
+        yield
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def drain(*queries: StreamingQuery) -> None:
+    """Let the queries process all that has landed, then stop them."""
+    with running(*queries):
+        for query in queries:
+            query.processAllAvailable()
+
+
+def _start(writer: DataStreamWriter, out: JobOutput, name: str) -> StreamingQuery:
+    with _state_defaults(out.spark):
+        return writer.option("checkpointLocation", out.path(f"checkpoints/{name}")).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Keep state, which never expires here, off the heap unless the session says otherwise.
+
+    A query copies the session's settings as it starts, so they are taken back right after.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
