@@ -1,10 +1,8 @@
-"""Flood-risk analytics on Spark: rain sheets and flood reports in, labels, models and scores out."""
+"""Flood-risk analytics on Spark: from rain sheets and flood reports to models and scores."""
 
 import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few helpers that run in Python workers travel with their tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ def is_measured(amount: Column) -> Column:
 
 
 def measured(amount: Column) -> Column:
-    """The amount with NaN turned into null. Spark sorts NaN above all numbers and sums it to NaN."""
+    """The amount with NaN as null. Spark sorts NaN above all numbers and sums it to NaN."""
     return F.nanvl(amount, F.lit(None))
 
 

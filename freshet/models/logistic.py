@@ -4,6 +4,7 @@ Every fit minimises the weighted sum of log losses plus half the sum of squared
 unscaled features and with free intercepts.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ from freshet.settings import MAX_ITERATIONS
 # the default tolerance stops short of the minimum.
 _TOLERANCE = 1e-12
 
+# Every step of a fit is a Spark job. Smaller tasks would take longer to start than to run.
+_LEAST_ROWS_PER_TASK = 150_000
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -99,21 +103,23 @@ def _fit(
     rows: DataFrame, features: Sequence[str], label: str, weight: Column | float, family: str
 ) -> dict[int, LogisticModel]:
     weighted = rows.withColumn("weight", F.lit(weight).cast("double")).where(F.col("weight") > 0)
-    totals = dict(sorted(weighted.groupBy(label).sum("weight").collect()))
-    if len(totals) < 2:
+    classes = sorted(weighted.groupBy(label).agg(F.sum("weight"), F.count("*")).collect())
+    if len(classes) < 2:
         return {}
+    labels, weights, sizes = zip(*classes)
+    weighted = weighted.coalesce(math.ceil(sum(sizes) / _LEAST_ROWS_PER_TASK))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
     model = LogisticRegression(
         family=family,
         weightCol="weight",
         # Spark ML averages the losses, so the penalty is divided by the same total.
-        regParam=1 / sum(totals.values()),
+        regParam=1 / sum(weights),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=_TOLERANCE,
-    ).fit(vectors.select("features", "weight", class_index(label, totals).alias("label")))
+    ).fit(vectors.select("features", "weight", class_index(label, labels).alias("label")))
     scores = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray())
     return {
         known: LogisticModel(tuple(features), tuple(coefficients), float(intercept))
-        for known, (coefficients, intercept) in zip(totals, scores)
+        for known, (coefficients, intercept) in zip(labels, scores)
     }

@@ -27,7 +27,7 @@ from freshet.models.scoring import class_share, with_forest_votes
 from freshet.models.trees import grow, mean_shares, to_arrow
 from freshet.operators.sampling import with_holdout_and_copies_per_group
 from freshet.operators.series import heavy_keys
-from freshet.runtime.session import model_rows_per_task, small_frame
+from freshet.runtime.session import model_rows_per_task, shuffle_partitions, small_frame
 from freshet.runtime.workspace import materialize
 from freshet.settings import EVENT_FEATURES, FOREST_TREES, MAX_ITERATIONS, SEED
 from freshet.sources.tables import TREES_TYPE
@@ -109,8 +109,7 @@ def _per_station(
     rows = stored_flood_rows(features, "posto", "row_id")
     large = [row.posto for row in heavy_keys(rows, ["posto"], model_rows_per_task(spark)).collect()]
     # Fitting is heavy for its bytes, so the number of tasks is fixed rather than left to size.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    small = rows.where(~F.col("posto").isin(large)).repartition(n_tasks, "posto")
+    small = rows.where(~F.col("posto").isin(large)).repartition(shuffle_partitions(spark), "posto")
     fitted = (fit_large(rows.where(F.col("posto") == posto), posto) for posto in large)
     return reduce(DataFrame.unionByName, filter(None, fitted), fit_small(small))
 

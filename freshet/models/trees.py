@@ -12,7 +12,9 @@ import pyarrow as pa
 # Trees stop growing at this size, which bounds a forest however large its training set is.
 MAX_TREE_NODES = 2**15
 
-_PAIRS_AT_ONCE = 50_000
+# NumPy is fastest on arrays that stay in the processor's cache: this many pairs of row and tree.
+_PAIRS_AT_ONCE = 20_000
+_STEPS_AT_ONCE = 3
 
 
 class Trees(NamedTuple):
@@ -56,27 +58,26 @@ def to_arrow(trees: Trees) -> pa.ListArray:
 
 def mean_shares(trees: Trees, x: np.ndarray) -> np.ndarray:
     """Per row of ``x`` and class, the mean over the trees of the share in the row's leaf."""
-    n_rows, width = x.shape
-    values, roots = x.ravel(), _offsets(trees.sizes)[:-1].astype(np.intp)
-    total = np.zeros((n_rows, trees.shares.shape[1]))
-    step = max(1, _PAIRS_AT_ONCE // max(n_rows, 1))
-    for first in range(0, len(roots), step):
-        some = roots[first : first + step]
-        leaf = np.repeat(some, n_rows)
-        pair, at, root = np.arange(len(leaf)), leaf, leaf.copy()
-        start = np.tile(np.arange(n_rows) * width, len(some))
-        while len(pair):
-            feature = trees.feature.take(at)
-            inner = np.flatnonzero(feature >= 0)
-            if len(inner) < len(pair):
-                pair, at, root, start, feature = (
-                    column.take(inner) for column in (pair, at, root, start, feature)
-                )
-            lo = trees.lo.take(at)
-            above = values.take(start + feature) > trees.cut.take(at)
-            leaf[pair] = at = root + (lo + above * (trees.hi.take(at) - lo))
-        total += trees.shares.take(leaf, axis=0).reshape(len(some), *total.shape).sum(axis=0)
-    return total / len(roots)
+    x, copy_of = np.unique(x, axis=0, return_inverse=True)
+    roots, inner = np.cumsum(trees.sizes) - trees.sizes, trees.feature >= 0
+    # A leaf leads to itself, so that walks can take a few steps before finished ones are set aside.
+    children = np.stack([trees.lo, trees.hi]) + np.repeat(roots, trees.sizes)
+    children = np.where(inner, children, np.arange(len(inner))).T.ravel()
+    feature = np.where(inner, trees.feature, 0).astype(np.intp)
+
+    total = np.zeros((len(x), trees.shares.shape[1]))
+    step = max(1, _PAIRS_AT_ONCE // max(len(x), 1))
+    for some in np.split(roots, range(step, len(roots), step)):
+        reached = at = np.repeat(some, len(x))
+        walk, start = np.arange(len(at)), np.tile(np.arange(len(x)) * x.shape[1], len(some))
+        while len(walk):
+            for _ in range(_STEPS_AT_ONCE):
+                at = children.take(2 * at + (x.take(start + feature.take(at)) > trees.cut.take(at)))
+            reached[walk] = at
+            going = np.flatnonzero(inner.take(at))
+            walk, at, start = walk.take(going), at.take(going), start.take(going)
+        total += trees.shares.take(reached, axis=0).reshape(len(some), *total.shape).sum(axis=0)
+    return total[copy_of.ravel()] / len(roots)
 
 
 def grow(

@@ -46,7 +46,7 @@ class DistrictMatcher:
         """Aggregate dated reports per ``district_id`` and ``data_obs``, a null day included.
 
         ``counts`` are additive aggregates by name; the default is ``n_eventos``, the rows. Reports
-        are counted per spelling and day first, so a busy district meets the join with one row a day.
+        are counted per spelling and day first, so a busy district joins with one row a day.
         """
         counts = counts or {"n_eventos": F.count("*")}
         per_spelling = reports.groupBy("nm_subprefeitura", "data_obs").agg(

@@ -1,4 +1,9 @@
-"""Order-dependent results without sending a whole group to one task."""
+"""Order-dependent results without sending a whole group to one task.
+
+Numbering and running sums cut the rows into ranges of equal size, whatever the sizes of the groups.
+Each range is handled on its own and starts from the totals of the ranges before it. Range bounds
+come from a sample, so the cut is written once and all later steps read that.
+"""
 
 from collections.abc import Sequence
 
@@ -11,11 +16,27 @@ from freshet.runtime.workspace import materialize
 def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` of each key.
 
-    This is an aggregation, so the copies of a hot key are reduced before the shuffle.
+    Spark applies the limit of one row on the map side too, so a hot key is reduced before the
+    shuffle.
     """
-    others = [name for name in rows.columns if name not in key]
-    best = F.max_by(F.struct(*others), F.struct(*version)).alias("best")
-    return rows.groupBy(*key).agg(best).select(*key, "best.*").select(rows.columns)
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def with_position(rows: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
+    """Number all rows from 0 along ``order``, which must have no ties."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = ranged.withColumns(
+        {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    )
+    ranged = materialize(ranged, "ranges")
+
+    ranges = sorted(ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts, rows_before = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
+    for at, first, size in ranges:
+        shifts[at] = rows_before - first
+        rows_before += size
+    return ranged.withColumn(name, F.col(name) + F.lit(shifts)[F.col("_range")]).drop("_range")
 
 
 def running_totals(
@@ -23,9 +44,7 @@ def running_totals(
 ) -> DataFrame:
     """Add each term's running sum along ``order`` as ``<name>``, and its total as ``<name>_all``.
 
-    Rows are cut into ranges of equal size, whatever the sizes of the groups. Each range is summed
-    on its own and starts from the totals of the ranges before it. Range bounds come from a sample,
-    so the cut is written once and both steps read that. Key columns must not be null.
+    Sums start anew for each ``key``, whose columns must not be null.
     """
     ranged = rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")

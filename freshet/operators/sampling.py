@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import draw
-from freshet.operators.ordering import running_totals
+from freshet.operators.ordering import with_position
 from freshet.settings import MAX_POSITIVES_PER_NEGATIVE, POSITIVE_SHARE, SEED, TEST_SHARE
 
 _HISTOGRAM_BITS = 12
@@ -65,7 +65,7 @@ def smallest_draws(
     ranking = [number.alias("_draw"), *map(F.col, key)]
     first = rows.select(ranking).orderBy("_draw", *key).limit(wanted)
     last = first.agg(F.max(F.struct("*"))).first()[0]
-    bound = (F.lit(last[field.name]).cast(field.dataType).alias(field.name) for field in first.schema)
+    bound = (F.lit(last[part.name]).cast(part.dataType).alias(part.name) for part in first.schema)
     return F.struct(*ranking) <= F.struct(*bound)
 
 
@@ -97,7 +97,8 @@ def with_stratified_holdout(
     is_test = F.lit(False)
     for known, quota in holdout_quotas(counts, share).items():
         in_class = F.col(label) == known
-        is_test |= in_class & smallest_draws(rows.where(in_class), counts[known], quota, number, key)
+        chosen = smallest_draws(rows.where(in_class), counts[known], quota, number, key)
+        is_test |= in_class & chosen
     return rows.withColumn("is_test", is_test)
 
 
@@ -115,7 +116,9 @@ def positive_target(n_pos: int, n_neg: int, share: float = POSITIVE_SHARE) -> in
     return min(wanted, MAX_POSITIVES_PER_NEGATIVE * n_neg) if n_pos else 0
 
 
-def oversample_plan(n_pos: Column, n_neg: Column, share: float = POSITIVE_SHARE) -> dict[str, Column]:
+def oversample_plan(
+    n_pos: Column, n_neg: Column, share: float = POSITIVE_SHARE
+) -> dict[str, Column]:
     """:func:`positive_target` for many groups, split into copies for all and copies for some."""
     wanted = F.greatest(F.floor(share * n_neg / (1 - share)), n_pos)
     target = F.when(n_pos > 0, F.least(wanted, MAX_POSITIVES_PER_NEGATIVE * n_neg)).otherwise(0)
@@ -213,8 +216,9 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
 
 
 def with_shuffled_number(
-    rows: DataFrame, group: str, key: Sequence[str], seed: int = SEED
+    rows: DataFrame, n_test: int, key: Sequence[str], seed: int = SEED
 ) -> DataFrame:
-    """Add ``seq_no``, which numbers each group's rows from 1 in a reproducible random order."""
-    order = [draw("shuffle", seed, key), *key]
-    return running_totals(rows, [group], order, seq_no=F.lit(1)).drop("seq_no_all")
+    """Add ``seq_no``: the ``n_test`` test rows, and then the others, from 1 in a random order."""
+    numbered = with_position(rows, "seq_no", [F.desc("is_test"), draw("shuffle", seed, key), *key])
+    rows_before = F.when(F.col("is_test"), 0).otherwise(n_test)
+    return numbered.withColumn("seq_no", F.col("seq_no") - rows_before + 1)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from freshet.operators.ordering import running_totals
+from freshet.operators.ordering import with_position
 from freshet.runtime.session import series_rows_per_task
 
 _MOST_NAMED_SERIES = 1000
@@ -50,15 +50,17 @@ def along_series(
     ``derive`` gets the rows and the series to run its windows along. A segment of a long series
     starts with copies of the ``lookback`` rows before it, so the result is that of an uncut series.
     """
-    length = series_rows_per_task(rows.sparkSession)
+    limit = series_rows_per_task(rows.sparkSession)
     name = F.xxhash64(*series.key)
-    named = heavy_keys(rows, series.key, length).select(name).take(_MOST_NAMED_SERIES + 1)
+    named = heavy_keys(rows, series.key, limit).select(name).take(_MOST_NAMED_SERIES + 1)
     if not named:
         return derive(rows, series)
 
     # With too many long series to list in a filter, all series go the way of the long ones.
     is_long = name.isin([row[0] for row in named]) | F.lit(len(named) > _MOST_NAMED_SERIES)
-    numbered = running_totals(rows.where(is_long), series.key, series.order, _place=F.lit(1))
+    numbered = with_position(rows.where(is_long), "_place", [*series.key, *series.order])
+    # Short segments spread more evenly over the tasks, long ones copy fewer rows.
+    length = min(limit, max(limit // 8, 10 * lookback))
     own_segment = F.floor(F.col("_place") / length)
     last_reader = F.floor((F.col("_place") + lookback) / length)
     segments = (

@@ -106,11 +106,11 @@ def balanced_training_export(
 ) -> DataFrame:
     """Export the flood model's test rows and its oversampled, shuffled training rows."""
     planned, counts = flood_training_set(Inputs(spark, data_dir).flood_rows(), ["row_id"], seed)
-    subset = F.when(F.col("is_test"), "test").otherwise("train")
-    copies = repeat_rows(planned).withColumn("subset", subset)
-    numbered = with_shuffled_number(copies, "subset", ["row_id", "copy_no"], seed)
+    n_test = sum(counts["test"].values())
+    numbered = with_shuffled_number(repeat_rows(planned), n_test, ["row_id", "copy_no"], seed)
+    subset = F.when(F.col("is_test"), "test").otherwise("train").alias("subset")
     out = JobOutput(spark, "balanced_training_export", out_dir)
-    export = numbered.select("subset", "seq_no", "row_id", *EVENT_FEATURES, FLOOD)
+    export = numbered.select(subset, "seq_no", "row_id", *EVENT_FEATURES, FLOOD)
     exported = out.table("export", export, ["subset"])
     out.report("classes", **counts)
     return exported.drop(*EVENT_FEATURES)

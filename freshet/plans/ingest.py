@@ -1,4 +1,7 @@
-"""Turn raw deliveries into clean tables, and set aside what cannot be used."""
+"""Turn raw deliveries into clean tables, and set aside what cannot be used.
+
+Jobs that take ``files_dir`` read the CSV or GeoJSON files in that folder in place of the table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,6 @@ from freshet.operators.readings import daily_readings, dropped_cells
 from freshet.operators.requests import REQUEST_AMOUNTS, validated
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
-from freshet.runtime.session import spread
 from freshet.runtime.workspace import cached
 from freshet.sources.geojson import occurrences, parse_pages
 from freshet.sources.labelled_csv import read_labelled_csv, write_labelled_csv
@@ -33,9 +35,11 @@ def sheet_dropped_cells(
     return out.table("quarantine", dropped.select("sheet_id", "dia", "chuva_mm", "reason"))
 
 
-def sheet_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sheet_csv_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None
+) -> DataFrame:
     """Read CSV sheets of differing layouts into daily rain, quarantining bad files and lines."""
-    files = spread(read_table(spark, data_dir, "sheet_files"), "file_id")
+    files = Inputs(spark, data_dir).documents("sheet_files", "file_id", files_dir)
     out = JobOutput(spark, "sheet_csv_ingest", out_dir)
     return _store_sheet_lines(out, csv_sheets(files, "file_id"), "file_id")
 
@@ -48,9 +52,11 @@ def sheet_workbook_ingest(
     return _store_sheet_lines(out, workbook_sheets(spark, workbook_dir, worksheet), "file_name")
 
 
-def geojson_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def geojson_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None
+) -> DataFrame:
     """Flatten GeoJSON pages into one table of occurrences, quarantining unreadable pages."""
-    pages = spread(read_table(spark, data_dir, "geojson_pages"), "page_id")
+    pages = Inputs(spark, data_dir).documents("geojson_pages", "page_id", files_dir)
     out = JobOutput(spark, "geojson_features", out_dir)
     with cached(parse_pages(pages, "page_id")) as parsed:
         unreadable = parsed.where(F.col("status") == "unreadable")
@@ -61,9 +67,11 @@ def geojson_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return out.tables(occurrences=flat, quarantine=unreadable)[0]
 
 
-def geojson_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def geojson_column_discovery(
+    spark: SparkSession, data_dir: str, *, files_dir: str | None = None
+) -> DataFrame:
     """Tell for each GeoJSON page which properties hold the date and the district, if any."""
-    pages = spread(read_table(spark, data_dir, "geojson_pages"), "page_id")
+    pages = Inputs(spark, data_dir).documents("geojson_pages", "page_id", files_dir)
     return parse_pages(pages, "page_id").select(
         "page_id", "status", "n_features", "date_column", "district_column"
     )
@@ -71,7 +79,7 @@ def geojson_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_note_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn hand-written notes into one four-day request per scenario."""
-    return scenarios(spread(read_table(spark, data_dir, "scenario_notes"), "note_id"), "note_id")
+    return scenarios(Inputs(spark, data_dir).documents("scenario_notes", "note_id"), "note_id")
 
 
 def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ from freshet.operators.features import rainy_features, risk_features
 from freshet.operators.labels import placed_readings
 from freshet.operators.readings import daily_readings, pack_days
 from freshet.operators.requests import accepted, rejected, without_retries
+from freshet.runtime.session import spread
+from freshet.sources.landed_files import read_text_files
 from freshet.sources.tables import read_table
 
 
@@ -29,6 +31,12 @@ class Inputs:
         """An input table with its declared schema."""
         return read_table(self.spark, self.data_dir, name)
 
+    def documents(self, table: str, key: str, files_dir: str | None = None) -> DataFrame:
+        """``key`` and ``body`` of a table of texts, or of the files in a folder, keyed by name."""
+        if files_dir:
+            return read_text_files(self.spark, files_dir).withColumnRenamed("file_name", key)
+        return spread(self.table(table), key)
+
     def sheets(self) -> DataFrame:
         """The monthly rain sheets, packed."""
         return pack_days(self.table("rain_sheets"))

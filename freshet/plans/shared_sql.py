@@ -142,9 +142,9 @@ flood_packages AS (
 ),
 odds AS (
     SELECT f.*, model_id, is_current, rain_min_mm,
-           intercept + list_inner_product(coefficients, list_select(
-               [chuva_mm, chuva_lag1, chuva_lag2, chuva_lag3, acum_3d,
-                acum_7d, acum_30d, api, mes, dia_semana], places)) AS z,
+           list_reduce([coefficients[i] * [chuva_mm, chuva_lag1, chuva_lag2, chuva_lag3, acum_3d,
+                                           acum_7d, acum_30d, api, mes, dia_semana][place]
+                        FOR place, i IN places], lambda total, term: total + term, intercept) AS z,
            1 / (1 + exp(-z)) AS p
     FROM features f, flood_packages
 )"""

@@ -19,7 +19,6 @@ def open_session(name: str = "freshet") -> SparkSession:
     """Get or start a session. The master and the resources are left to ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .getOrCreate()
     )
@@ -27,7 +26,7 @@ def open_session(name: str = "freshet") -> SparkSession:
 
 def series_rows_per_task(spark: SparkSession) -> int:
     """The length beyond which a series is cut into segments for several tasks."""
-    return int(spark.conf.get(SERIES_ROWS_SETTING, "200000"))
+    return int(spark.conf.get(SERIES_ROWS_SETTING, "100000"))
 
 
 def model_rows_per_task(spark: SparkSession) -> int:
@@ -35,8 +34,13 @@ def model_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(MODEL_ROWS_SETTING, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan of few files out to all cores before costly parsing; leave a large one alone."""
+    """Deal a scan of few files out to all cores before costly work; leave a large one alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 

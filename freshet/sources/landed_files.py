@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_name``, ``saved_at`` (last change, UTC) and binary ``content`` of matching files."""
+    """``file_name``, ``saved_at`` (last change, UTC) and binary ``content`` of matching files.
+
+    Spark never scans a file of zero bytes, so such a file has no row.
+    """
     found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     since_epoch = F.unix_micros("modificationTime")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -6,35 +6,40 @@ from pyspark.sql import functions as F
 from freshet.operators.districts import DistrictMatcher, dated_reports
 from freshet.operators.labels import DISTRICT_DAY
 from freshet.operators.ordering import newest
+from freshet.runtime.session import run_together
 from freshet.runtime.workspace import cached
 from freshet.sources.tables import SCHEMAS
 from freshet.stores.table import StoredTable
 
+_VERSION = ["report_id", "dt_carga"]
+
 
 class ReportStore:
     """Every report once, with all columns of its newest version and the number of its versions."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SCHEMAS['flood_reports']}, n_versions bigint"
-        self._reports = StoredTable(spark, f"{path}/reports", schema, key=["report_id"])
-        # A log of its own, because a list in the report's row could grow without bound.
-        self._deliveries = StoredTable(
-            spark, f"{path}/deliveries", "report_id bigint, dt_carga timestamp_ntz"
+        self._reports = StoredTable(
+            spark, f"{path}/reports", SCHEMAS["flood_reports"], key=["report_id"]
+        )
+        # A table of its own, because a list in the report's row could grow without bound.
+        self._versions = StoredTable(
+            spark, f"{path}/versions", "report_id bigint, dt_carga timestamp_ntz", key=_VERSION
         )
 
     def merge(self, batch: str, reports: DataFrame) -> None:
-        """Insert the batch's new reports and update those of which it has another version."""
-        self._deliveries.commit(batch, reports)
-        ids = reports.select("report_id").distinct()
-        deliveries = self._deliveries.read(matching=ids).groupBy("report_id")
-        counts = deliveries.agg(F.count_distinct("dt_carga").alias("n_versions"))
-        stored = self._reports.read(matching=ids).drop("n_versions")
-        current = newest(reports.unionByName(stored), ["report_id"], ["dt_carga"])
-        self._reports.commit(batch, current.join(counts, "report_id"))
+        """Insert the batch's new reports and update those of which it has a newer version."""
+        incoming = newest(reports, ["report_id"], ["dt_carga"])
+        stored = self._reports.read(matching=reports.select("report_id").distinct())
+        run_together(
+            reports.sparkSession,
+            lambda: self._reports.commit(batch, _newer(incoming, stored.select(_VERSION))),
+            lambda: self._versions.commit(batch, reports.select(_VERSION).distinct()),
+        )
 
     def read(self) -> DataFrame:
-        """The current reports."""
-        return self._reports.read()
+        """The current reports with ``n_versions``."""
+        counts = self._versions.read().groupBy("report_id").agg(F.count("*").alias("n_versions"))
+        return self._reports.read().join(counts, "report_id")
 
 
 class DayCounts:
@@ -70,12 +75,8 @@ class RevisedDayCounts:
             return
         versions = dated_reports(reports).select(self._counted.schema.names)
         incoming = newest(versions, ["report_id"], ["dt_carga"])
-        stored = self._counted.read(matching=incoming.select("report_id"))
-        stored = stored.select("report_id", F.struct("*").alias("old"))
-        newer = incoming.join(stored, "report_id", "left").where(
-            F.col("old").isNull() | (F.col("dt_carga") > F.col("old.dt_carga"))
-        )
-        with cached(newer) as changes:
+        stored = self._counted.read(matching=reports.select("report_id").distinct())
+        with cached(_newer(incoming, stored)) as changes:
             counted_in = F.struct("nm_subprefeitura", "data_obs", F.lit(1).alias("step"))
             counted_out = F.struct("old.nm_subprefeitura", "old.data_obs", F.lit(-1).alias("step"))
             moves = changes.select(F.inline(F.array(counted_in, counted_out))).dropna()
@@ -86,3 +87,10 @@ class RevisedDayCounts:
     def read(self) -> DataFrame:
         """``district_id``, ``data_obs`` and ``n_eventos`` of the days that have a report."""
         return self._counts.read()
+
+
+def _newer(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming reports that are new or later than stored, with the stored row as ``old``."""
+    known = stored.select("report_id", F.struct("*").alias("old"))
+    is_later = F.col("old").isNull() | (F.col("dt_carga") > F.col("old.dt_carga"))
+    return incoming.join(known, "report_id", "left").where(is_later)

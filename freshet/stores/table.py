@@ -4,14 +4,17 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freshet.operators.ordering import newest
 from freshet.runtime import files
+from freshet.runtime.workspace import materialize
 
 _COMPACTED = "compacted"
 _COMMITS_BETWEEN_COMPACTIONS = 32
+_LARGE_BYTES = 256 * 2**20
 
 
 class _Commit(NamedTuple):
@@ -44,7 +47,7 @@ class StoredTable:
         return any(commit.batch == batch for commit in self._commits())
 
     def commit(self, batch: str, changes: DataFrame) -> None:
-        """Store a batch's new and changed rows, at most one per key, unless it is stored already."""
+        """Store a batch's new and changed rows, at most one per key, unless that has been done."""
         if self.has(batch):
             return
         self._write(batch, changes)
@@ -60,7 +63,9 @@ class StoredTable:
         """The current rows; optionally only those that agree with a row of ``matching``.
 
         ``matching`` and ``where`` may use key columns only. Both apply before versions are
-        compared, so a lookup sorts no more than the rows it asks for.
+        compared, so a lookup sorts no more than the rows it asks for. For a large table the keys
+        are written out first: their range lets the scan skip files, and with their size known
+        Spark broadcasts them if they are few instead of shuffling the table.
         """
         commits = self._live_commits()
         if not commits:
@@ -71,12 +76,18 @@ class StoredTable:
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
+            if self._is_large(commits):
+                matching = materialize(matching.distinct(), "keys")
+                rows = rows.where(_within_range_of(matching))
             rows = rows.join(matching, matching.columns, "left_semi")
         if self.key and len(commits) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+            rows = newest(rows, self.key, ["commit"])
         return rows.select(self.schema.names)
 
+    def _is_large(self, commits: list[_Commit]) -> bool:
+        sizes = (files.size(self.spark, self._folder(commit)) for commit in commits)
+        return sum(sizes) > _LARGE_BYTES
+
     def _write(self, batch: str, rows: DataFrame) -> None:
         commit = _Commit(f"{len(self._commits()):010d}", f"a{uuid.uuid4().hex}", batch)
         rows.select(self.schema.names).write.parquet(self._folder(commit))
@@ -94,3 +105,11 @@ class StoredTable:
         commits = self._commits()
         compactions = [at for at, commit in enumerate(commits) if commit.batch == _COMPACTED]
         return commits[max(compactions, default=0) :]
+
+
+def _within_range_of(keys: DataFrame) -> Column:
+    bounds = keys.agg(*(F.struct(F.min(name), F.max(name)) for name in keys.columns)).first()
+    within = F.lit(True)
+    for name, (low, high) in zip(keys.columns, bounds, strict=True):
+        within &= F.col(name).between(F.lit(low), F.lit(high))
+    return within

@@ -11,6 +11,7 @@ from freshet.runtime.output import JobOutput
 from freshet.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
+_LEAST_FILE_BYTES = 2**19
 
 # The column that tells when a row of each table arrived.
 ARRIVAL = {
@@ -69,6 +70,9 @@ def replay(
     rows = read_table(spark, data_dir, table)
     if files.is_folder(spark, path):
         return watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+    worth_cutting = math.ceil(files.size(spark, path) / batches / _LEAST_FILE_BYTES)
+    files_per_batch = min(worth_cutting, spark.sparkContext.defaultParallelism)
+    history = rows.drop(*without).repartitionByRange(batches * files_per_batch, ARRIVAL[table])
     landing = Landing(out, table)
-    landing.deliver("history", rows.drop(*without).repartitionByRange(batches, ARRIVAL[table]))
-    return landing.stream(files_per_batch=1)
+    landing.deliver("history", history)
+    return landing.stream(files_per_batch)

@@ -55,11 +55,8 @@ def start_flood_labels(
     counts = DayCounts(out.spark, out.path("counts"))
     labels = LabelStore(out.spark, out.path("labels"))
 
-    def merge(batch: str, rows: DataFrame) -> None:
-        with (
-            cached(rows) as arrived,
-            cached(matcher.daily_counts(arrived.dropna(subset="data_obs"))) as reported,
-        ):
+    def merge(batch: str, arrived: DataFrame) -> None:
+        with cached(matcher.daily_counts(arrived.dropna(subset="data_obs"))) as reported:
             counts.add(batch, reported)
             new = placed_readings(arrived.select(_SHEET), stations, districts)
             days = new.select(DISTRICT_DAY).union(reported.select(DISTRICT_DAY)).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from freshet.runtime.output import JobOutput
+from freshet.runtime.workspace import cached
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,10 +26,14 @@ def merge_batches(
     rows: DataFrame, out: JobOutput, name: str, merge: Callable[[str, DataFrame], None]
 ) -> StreamingQuery:
     """Hand each batch's new or updated rows to ``merge``, under a name that a restart keeps."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: merge(f"{name}-{number}", batch)
-    )
-    return _start(writer, out, name)
+
+    def merge_in_full(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            # State advances only as rows are read, and after a restart ``merge`` may skip them.
+            batch.count()
+            merge(f"{name}-{number}", batch)
+
+    return _start(rows.writeStream.outputMode("update").foreachBatch(merge_in_full), out, name)
 
 
 @contextmanager

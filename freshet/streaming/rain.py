@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from freshet.functions.rain import or_zero
 from freshet.operators.readings import daily_readings, dropped_cells, pack_days
 from freshet.runtime.output import JobOutput
-from freshet.runtime.workspace import cached
 from freshet.settings import DECAY, SUMS
 from freshet.stores.table import StoredTable
 from freshet.streaming.feeds import replay
@@ -58,11 +57,10 @@ def start_station_state(days: DataFrame, out: JobOutput) -> StreamingQuery:
     )
     months = StoredTable(out.spark, out.path("months"), _MONTH_SCHEMA, key=["posto", "month"])
 
-    def merge(batch: str, rows: DataFrame) -> None:
-        with cached(rows) as changed:
-            months.commit(batch, changed)
-            history = months.read(matching=changed.select("posto"))
-            station_states(out).commit(batch, _wetness(history))
+    def merge(batch: str, changed: DataFrame) -> None:
+        months.commit(batch, changed)
+        history = months.read(matching=changed.select("posto"))
+        station_states(out).commit(batch, _wetness(history))
 
     return merge_batches(updated, out, "stations", merge)
 
