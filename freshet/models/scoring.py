@@ -1,4 +1,4 @@
-"""Apply saved packages to rows that carry their features. Nothing here shuffles."""
+"""Apply saved packages to rows that carry their features."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import graded, most_probable
 from freshet.models.forest import forest_shares
 from freshet.models.packages import EventPackage, ForestPackage
+from freshet.runtime.session import evened_out
 from freshet.settings import BAND_CUTS, BAND_NAMES, RAIN_MIN_MM
 
 
@@ -34,7 +35,7 @@ def with_forest_votes(rows: DataFrame, package: ForestPackage) -> DataFrame:
     """Add ``shares``, the probability of each of the package's classes, and ``pred_class``."""
     shares = forest_shares(rows.sparkSession, package.trees, package.features)
     winner = most_probable({known: class_share(package, known) for known in package.classes})
-    return rows.withColumn("shares", shares).withColumn("pred_class", winner)
+    return evened_out(rows).withColumn("shares", shares).withColumn("pred_class", winner)
 
 
 def class_share(package: ForestPackage, label: int) -> Column:

@@ -26,17 +26,17 @@ class DistrictMatcher:
 
     def __init__(self, districts: DataFrame):
         self._stems = districts.select("district_id", "stem")
-        self._lengths = districts.agg(F.collect_set(F.length("stem"))).first()[0]
+        self._lengths = sorted(districts.agg(F.collect_set(F.length("stem"))).first()[0]) or [1]
 
     def matches(self, reports: DataFrame) -> DataFrame:
         """One row per distinct ``nm_subprefeitura`` and ``district_id`` that it names."""
         # A lookahead consumes nothing, so one scan of the text yields all overlapping pieces.
-        patterns = F.lit([f"(?s)(?=(.{{{length}}}))" for length in sorted(self._lengths)])
-        pieces = F.regexp_extract_all(F.upper("nm_subprefeitura"), F.col("pattern"), 1)
+        patterns = (F.lit(f"(?s)(?=(.{{{length}}}))") for length in self._lengths)
+        pieces = F.concat(*(F.regexp_extract_all("text", pattern, 1) for pattern in patterns))
         return (
             reports.select("nm_subprefeitura")
             .distinct()
-            .withColumn("pattern", F.explode(patterns.cast("array<string>")))
+            .withColumn("text", F.upper("nm_subprefeitura"))
             .select("nm_subprefeitura", F.explode(F.array_distinct(pieces)).alias("stem"))
             .join(self._stems, "stem")
             .drop("stem")

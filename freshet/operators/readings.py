@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.dates import month_start
 from freshet.functions.rain import is_measured, measured
+from freshet.runtime.workspace import materialize
 from freshet.settings import FIRST_YEAR, LAST_YEAR, MONTH_NAMES
 
 _DAY_COLUMN = re.compile(r"d?([1-9]|[12][0-9]|3[01])")
@@ -88,6 +89,8 @@ def latest_readings(sheets: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     day = F.col("data_obs")
     last = daily_readings(sheets).groupBy("posto").agg(F.max(day).alias("last_day"))
+    # Spark splits a skewed join only if neither side comes straight out of an aggregation.
+    last = materialize(last, "last-days")
     first_month = F.trunc(F.date_sub("last_day", len(names) - 1), "month")
     recent = valid_sheets(sheets).join(last, "posto").where(F.col("month") >= first_month)
     age, version = F.datediff("last_day", day), F.struct("received_at", "sheet_id")

@@ -1,5 +1,9 @@
 """Scoring requests: a date and the rain of that day and the three before."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,9 @@ def validated(requests: DataFrame) -> DataFrame:
 
 def without_retries(requests: DataFrame) -> DataFrame:
     """One row per request. Retries are exact copies, so any of them will do."""
+    if requests.isStreaming:
+        # Streaming deduplication has no map side, and would send a storm of retries to one task.
+        requests = requests.mapInArrow(_once_per_batch, requests.schema)
     return requests.dropDuplicates(["request_id"])
 
 
@@ -48,3 +55,8 @@ def amounts_as_features(requests: DataFrame, day: str) -> DataFrame:
     """Rename a request's four amounts to the models' names and derive the other features."""
     renamed = requests.withColumnsRenamed(dict(zip(REQUEST_AMOUNTS, FOUR_AMOUNTS, strict=True)))
     return four_day_features(renamed, F.col(day).cast("date"))
+
+
+def _once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])

@@ -16,7 +16,7 @@ from freshet.operators.ordering import with_position
 from freshet.settings import MAX_POSITIVES_PER_NEGATIVE, POSITIVE_SHARE, SEED, TEST_SHARE
 
 _HISTOGRAM_BITS = 12
-_MOST_RANKED_ROWS = 20_000
+_MOST_RANKED_ROWS = 100_000
 _COPIES_PER_RUN = 10_000
 
 
@@ -49,19 +49,19 @@ def smallest_draws(
     """A condition that exactly ``wanted`` of the ``size`` rows meet: those of smallest ``number``.
 
     Each pass counts the candidates by the next bits of their number and keeps the one bucket in
-    which the last wanted row lies. Three passes narrow a trillion rows down to a few dozen.
+    which the last wanted row lies. Two passes narrow a trillion rows down to what a task can rank.
     """
     if wanted <= 0 or wanted >= size:
         return F.lit(wanted > 0)
     shift = 64
-    while wanted > _MOST_RANKED_ROWS and shift > 0:
+    while size > _MOST_RANKED_ROWS and shift > 0:
         shift = max(shift - _HISTOGRAM_BITS, 0)
         bucket = F.shiftright(number, shift)
-        for value, count in sorted(rows.groupBy(bucket).count().collect()):
-            if wanted <= count:
+        for value, size in sorted(rows.groupBy(bucket).count().collect()):
+            if wanted <= size:
                 rows = rows.where(bucket == value)
                 break
-            wanted -= count
+            wanted -= size
     ranking = [number.alias("_draw"), *map(F.col, key)]
     first = rows.select(ranking).orderBy("_draw", *key).limit(wanted)
     last = first.agg(F.max(F.struct("*"))).first()[0]

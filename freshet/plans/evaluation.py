@@ -11,7 +11,7 @@ from freshet.models.packages import usable_event_packages
 from freshet.models.recipes import FLOOD, RISK, predicts_flood
 from freshet.models.scoring import probability_band, with_flood_scores, with_forest_votes
 from freshet.operators.features import STATION_DAYS, with_antecedent_indices
-from freshet.operators.labels import label_readings
+from freshet.operators.labels import DISTRICT_DAY, label_readings
 from freshet.operators.metrics import (
     alarm_counts,
     class_report,
@@ -22,17 +22,22 @@ from freshet.operators.metrics import (
 from freshet.operators.ordering import running_totals
 from freshet.plans.inputs import Inputs
 from freshet.runtime.session import small_frame
-from freshet.settings import CUTOFF, RISK_CUTS_MM
+from freshet.settings import CUTOFF, RISK_CUTS_MM, RISK_LABELS
 
 _SWEPT_DECAY_PERCENTS = (50, 70, 80, 90, 95, 99)
 
 
-def event_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall, F1 and support of the current flood model on rainy days."""
+def event_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the current flood model's hits, misses and false alarms on rainy days."""
     inputs = Inputs(spark, data_dir)
     prediction = predicts_flood(inputs.flood_package().model.probability())
     rows = inputs.flood_rows().withColumn("prediction", prediction)
-    return class_report(confusion_matrix(rows, FLOOD, "prediction"))
+    return confusion_matrix(rows, FLOOD, "prediction")
+
+
+def event_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report precision, recall, F1 and support of the current flood model on rainy days."""
+    return class_report(event_confusion_matrix(spark, data_dir))
 
 
 def probability_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +154,15 @@ def decay_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def flood_rate_by_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per calendar month how often a reading of each rain class came with a flood report."""
     inputs = Inputs(spark, data_dir)
-    labelled = label_readings(inputs.placed_readings(), inputs.report_counts())
-    return labelled.groupBy(
-        F.month("data_obs").alias("mes"), risk_class(F.col("chuva_mm")).alias(RISK)
-    ).agg(
-        F.count("*").alias("n_readings"),
-        F.sum(FLOOD).alias("n_flooded"),
-        F.avg(FLOOD).alias("flood_rate"),
+    risk = risk_class(F.col("chuva_mm"))
+    per_class = F.array(*(F.count_if(risk == known) for known in RISK_LABELS)).alias("per_class")
+    days = inputs.placed_readings().groupBy(DISTRICT_DAY).agg(per_class)
+    n, flooded = F.col("n"), F.col("n") * F.col(FLOOD)
+    return (
+        label_readings(days, inputs.report_counts())
+        .select(F.month("data_obs").alias("mes"), FLOOD, F.posexplode("per_class").alias(RISK, "n"))
+        .where(n > 0)
+        .groupBy("mes", RISK)
+        .agg(F.sum(n).alias("n_readings"), F.sum(flooded).alias("n_flooded"))
+        .withColumn("flood_rate", F.col("n_flooded") / F.col("n_readings"))
     )

@@ -14,6 +14,20 @@ from freshet.plans.shared_sql import (
     RISK_ROWS,
 )
 
+# The zero-filled matrix of `outcomes`.
+_CONFUSION = """
+seen AS (SELECT true_class FROM outcomes UNION SELECT pred_class FROM outcomes)
+SELECT true_class, pred_class, count(id) AS n_rows
+FROM (FROM seen, seen AS predicted (pred_class))
+LEFT JOIN outcomes USING (true_class, pred_class) GROUP BY ALL"""
+
+FLOOD_CONFUSION = f"""
+WITH {RAINY_FEATURES}, {FLOOD_ODDS},
+outcomes (id, true_class, pred_class) AS (
+    SELECT row_id, flag_evento, (p > 0.5)::INT FROM odds WHERE is_current
+), {_CONFUSION}
+"""
+
 FLOOD_CLASS_REPORT = f"""
 WITH {RAINY_FEATURES}, {FLOOD_ODDS},
 outcomes AS (SELECT flag_evento AS truth, (p > 0.5)::INT AS guess FROM odds WHERE is_current),
@@ -76,10 +90,7 @@ asked AS MATERIALIZED (
     SELECT row_number() OVER () AS id, * FROM risk_rows WHERE data_obs >= DATE '2024-01-01'
 ), {FOREST_VOTES},
 outcomes AS (SELECT id, classe_risco AS true_class, pred_class FROM asked JOIN winners USING (id)),
-seen AS (SELECT true_class FROM outcomes UNION SELECT pred_class FROM outcomes)
-SELECT true_class, pred_class, count(id) AS n_rows
-FROM (FROM seen, seen AS predicted (pred_class))
-LEFT JOIN outcomes USING (true_class, pred_class) GROUP BY ALL
+{_CONFUSION}
 """
 
 RULE_AGREEMENT = f"""

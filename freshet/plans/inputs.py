@@ -38,8 +38,8 @@ class Inputs:
         return spread(self.table(table), key)
 
     def sheets(self) -> DataFrame:
-        """The monthly rain sheets, packed."""
-        return pack_days(self.table("rain_sheets"))
+        """The monthly rain sheets, packed. They are spread because each becomes thirty rows."""
+        return pack_days(spread(self.table("rain_sheets"), "sheet_id"))
 
     def readings(self) -> DataFrame:
         """The daily rain of all sheets."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from freshet.functions.dates import arrived_late
 from freshet.operators.districts import dated_reports
 from freshet.operators.labels import DISTRICT_DAY
+from freshet.operators.readings import pack_days
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
 from freshet.runtime.workspace import materialize
@@ -30,8 +31,8 @@ def upsert_daily_rain(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the sheets, a year of deliveries at a time, into daily rain with one row per day."""
     out = JobOutput(spark, "upsert_daily_rain", out_dir)
     store = DailyRainStore(spark, out.path("daily_rain"))
-    for batch, sheets in _yearly(Inputs(spark, data_dir).sheets(), "received_at"):
-        store.merge(batch, sheets)
+    for batch, sheets in _yearly(read_table(spark, data_dir, "rain_sheets"), "received_at"):
+        store.merge(batch, pack_days(sheets))
     return store.read()
 
 

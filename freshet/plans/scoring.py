@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from freshet.functions.rain import risk_class, risk_label
 from freshet.models.forest import forest_shares
-from freshet.models.packages import EventPackage, event_packages, usable_forest_packages
+from freshet.models.packages import (
+    EventPackage,
+    ForestPackage,
+    event_packages,
+    usable_forest_packages,
+)
 from freshet.models.scoring import class_share, with_flood_scores, with_forest_votes
 from freshet.operators.features import (
     FOUR_AMOUNTS,
@@ -21,6 +26,7 @@ from freshet.operators.readings import latest_readings
 from freshet.operators.requests import amounts_as_features
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
+from freshet.runtime.session import evened_out
 from freshet.settings import RISK_LABELS
 from freshet.sources.notes import read_notes, scenarios
 
@@ -53,13 +59,7 @@ def score_risk_requests(
     """
     inputs = Inputs(spark, data_dir)
     package = Inputs(spark, model_dir or data_dir).risk_package()
-    scores = with_forest_votes(inputs.accepted_requests(), package).select(
-        "request_id",
-        "pred_class",
-        risk_label(F.col("pred_class")).alias("pred_label"),
-        *(class_share(package, risk).alias(f"p_{risk}") for risk in RISK_LABELS),
-        _rule_class(),
-    )
+    scores = _risk_answers(inputs.accepted_requests(), package, "request_id")
     out = JobOutput(spark, "score_risk_requests", out_dir)
     return out.tables(scores=scores, quarantine=inputs.rejected_requests())[0]
 
@@ -80,6 +80,14 @@ def score_scenario_notes(
     return scores
 
 
+def scenario_risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the hand-written scenarios to the current forest, beside the rain rule."""
+    inputs = Inputs(spark, data_dir)
+    parsed = scenarios(inputs.documents("scenario_notes", "note_id"), "note_id", "saved_at")
+    requests = amounts_as_features(parsed, "saved_at")
+    return _risk_answers(requests, inputs.risk_package(), "note_id", "scenario")
+
+
 def risk_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each request's probability per class under every usable forest, to compare versions."""
     inputs = Inputs(spark, data_dir)
@@ -97,7 +105,7 @@ def risk_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     entry = "struct<model_id:bigint, classe_risco:int, class_label:string, probability:double>"
     listed = F.inline(F.array(*entries).cast(f"array<{entry}>"))
-    return inputs.accepted_requests().withColumns(votes).select("request_id", listed)
+    return evened_out(inputs.accepted_requests()).withColumns(votes).select("request_id", listed)
 
 
 def event_history_scores(
@@ -123,6 +131,16 @@ def _rule_class() -> Column:
     return risk_class(F.col("chuva_mm")).alias("rule_class")
 
 
+def _risk_answers(requests: DataFrame, package: ForestPackage, *key: str) -> DataFrame:
+    return with_forest_votes(requests, package).select(
+        *key,
+        "pred_class",
+        risk_label(F.col("pred_class")).alias("pred_label"),
+        *(class_share(package, risk).alias(f"p_{risk}") for risk in RISK_LABELS),
+        _rule_class(),
+    )
+
+
 def _package_if_any(models: Inputs, out: JobOutput) -> EventPackage | None:
     """The current flood package, usable or not. What is wrong with it is reported, not raised."""
     try:

@@ -1,5 +1,6 @@
 """The results of :mod:`freshet.plans.scoring` in DuckDB SQL."""
 
+from freshet.plans.ingest_sql import SCENARIOS
 from freshet.plans.shared_sql import (
     FLOOD_SCORES,
     FOREST_VOTES,
@@ -15,6 +16,18 @@ from freshet.plans.shared_sql import (
 REQUEST_VOTES = f"""{REQUESTS}, {FOUR_DAY_FEATURES},
 asked AS (SELECT request_id AS id, *, {RISK_CLASS} AS rule_class FROM features), {FOREST_VOTES}"""
 
+# four_days: the scenarios of all notes.
+SCENARIO_DAYS = f"""
+four_days AS (
+    SELECT note_id, scenario, saved_at::DATE AS day,
+           coalesce(chuva_hoje, 0) AS chuva_mm, coalesce(chuva_ontem, 0) AS chuva_lag1,
+           coalesce(chuva_2d, 0) AS chuva_lag2, coalesce(chuva_3d, 0) AS chuva_lag3
+    FROM ({SCENARIOS}) JOIN scenario_notes USING (note_id)
+)"""
+
+_RISK_ANSWER = f"""pred_class, coalesce({RISK_NAMES}[pred_class + 1], 'Desconhecido') AS pred_label,
+p_0, p_1, p_2, {RISK_CLASS} AS rule_class"""
+
 FLOOD_ANSWERS = f"""
 WITH {REQUESTS}, {FOUR_DAY_FEATURES}, {FLOOD_SCORES}
 SELECT request_id, {RISK_NAMES}[{RISK_CLASS} + 1] AS rule_label, gated, probability, band
@@ -23,9 +36,13 @@ FROM scores
 
 RISK_ANSWERS = f"""
 WITH RECURSIVE {REQUEST_VOTES}
-SELECT request_id, pred_class, coalesce({RISK_NAMES}[pred_class + 1], 'Desconhecido') AS pred_label,
-       p_0, p_1, p_2, rule_class
-FROM asked JOIN winners USING (id)
+SELECT request_id, {_RISK_ANSWER} FROM asked JOIN winners USING (id)
+"""
+
+SCENARIO_RISK_ANSWERS = f"""
+WITH RECURSIVE {SCENARIO_DAYS}, {FOUR_DAY_FEATURES},
+asked AS (SELECT [note_id, scenario] AS id, * FROM features), {FOREST_VOTES}
+SELECT note_id, scenario, {_RISK_ANSWER} FROM asked JOIN winners USING (id)
 """
 
 CLASS_PROBABILITIES = f"""

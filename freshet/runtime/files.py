@@ -3,20 +3,21 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List a folder's entries in sorted order; an absent folder has none."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
@@ -24,32 +25,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Tell whether an existing path is a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).isDirectory()
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def rename(spark: SparkSession, staged: str, path: str) -> None:
     """Give a finished folder its final name, so that its files appear together."""
-    system, location = _locate(spark, path)
-    if not system.rename(_locate(spark, staged)[1], location):
+    system, location = locate(spark, path)
+    if not system.rename(locate(spark, staged)[1], location):
         raise OSError(f"cannot rename {staged} to {path}")
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file, creating its folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())

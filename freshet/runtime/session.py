@@ -45,6 +45,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
+def evened_out(rows: DataFrame) -> DataFrame:
+    """Give every task the same number of rows, before work that costs far more than a shuffle."""
+    spark = rows.sparkSession
+    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a model's coefficients, as a DataFrame that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -26,7 +26,8 @@ class DailyRainStore:
         months = valid_sheets(sheets.select("posto", "ano", "mes", "cells", *_VERSION))
         incoming = newest(months, ["posto", "month"], _VERSION)
         # All days of a month come from one sheet, so its first day speaks for them.
-        stored = self._days.read(where=F.dayofmonth("data_obs") == 1).select(
+        first_days = months.select("posto", F.col("month").alias("data_obs"))
+        stored = self._days.candidates(first_days, where=F.dayofmonth("data_obs") == 1).select(
             "posto", F.col("data_obs").alias("month"), F.struct(*_VERSION).alias("stored")
         )
         newer = incoming.join(stored, ["month", "posto"], "left").where(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.rain import is_rainy
 from freshet.operators.features import STATION_DAYS, has_lags, with_row_features
+from freshet.runtime.workspace import materialize
 from freshet.stores.table import StoredTable
 
 _DAY = ["row_id", "posto", "data_obs", "chuva_mm", "flag_evento"]
@@ -30,6 +31,8 @@ class FeatureStore:
         arrived = days.where(is_rainy(F.col("chuva_mm"))).select(_DAY)
         place = F.struct(*STATION_DAYS.order)
         stations = arrived.groupBy("posto").agg(F.min(place).alias("earliest"))
+        # Spark splits a skewed join only if neither side comes straight out of an aggregation.
+        stations = materialize(stations, "stations")
         stored = self._rows.read(matching=stations.select("posto")).select(*_DAY, "added_by")
         unseen = arrived.join(stored, ["posto", "row_id"], "left_anti")
         rebuilt = with_row_features(stored.unionByName(unseen, allowMissingColumns=True))

@@ -29,7 +29,7 @@ class ReportStore:
     def merge(self, batch: str, reports: DataFrame) -> None:
         """Insert the batch's new reports and update those of which it has a newer version."""
         incoming = newest(reports, ["report_id"], ["dt_carga"])
-        stored = self._reports.read(matching=reports.select("report_id").distinct())
+        stored = self._reports.candidates(reports.select("report_id"))
         run_together(
             reports.sparkSession,
             lambda: self._reports.commit(batch, _newer(incoming, stored.select(_VERSION))),
@@ -51,13 +51,18 @@ class DayCounts:
 
     def add(self, batch: str, steps: DataFrame) -> None:
         """Add the batch's ``n_eventos``, which may be negative, unless they were added before."""
-        stored = self._counts.read(matching=steps.select(DISTRICT_DAY))
-        days = steps.unionByName(stored).groupBy(DISTRICT_DAY)
-        self._counts.commit(batch, days.agg(F.sum("n_eventos").alias("n_eventos")))
+        stored = self.candidates(steps).withColumnRenamed("n_eventos", "before")
+        days = steps.join(stored, DISTRICT_DAY, "left")
+        total = F.col("n_eventos") + F.coalesce("before", F.lit(0))
+        self._counts.commit(batch, days.withColumn("n_eventos", total))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def candidates(self, days: DataFrame) -> DataFrame:
+        """The counts to join the given districts and days with."""
+        return self._counts.candidates(days.select(DISTRICT_DAY))
+
+    def read(self) -> DataFrame:
         """The days that have a report."""
-        return self._counts.read(matching).where(F.col("n_eventos") > 0)
+        return self._counts.read().where(F.col("n_eventos") > 0)
 
 
 class RevisedDayCounts:
@@ -75,7 +80,7 @@ class RevisedDayCounts:
             return
         versions = dated_reports(reports).select(self._counted.schema.names)
         incoming = newest(versions, ["report_id"], ["dt_carga"])
-        stored = self._counted.read(matching=reports.select("report_id").distinct())
+        stored = self._counted.candidates(reports.select("report_id"))
         with cached(_newer(incoming, stored)) as changes:
             counted_in = F.struct("nm_subprefeitura", "data_obs", F.lit(1).alias("step"))
             counted_out = F.struct("old.nm_subprefeitura", "old.data_obs", F.lit(-1).alias("step"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from freshet.operators.ordering import newest
 from freshet.runtime import files
+from freshet.runtime.session import small_frame
 from freshet.runtime.workspace import materialize
 
 _COMPACTED = "compacted"
@@ -34,12 +35,10 @@ class StoredTable:
     earlier one of that key; without, rows are appended. Files are never changed or removed.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
 
     def has(self, batch: str) -> bool:
@@ -69,8 +68,7 @@ class StoredTable:
         """
         commits = self._live_commits()
         if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return small_frame(self.spark, [], self.schema.toDDL())
         reader = self.spark.read.schema(StructType(list(self.schema)).add("commit", "long"))
         rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, commits))
         if where is not None:
@@ -84,6 +82,10 @@ class StoredTable:
             rows = newest(rows, self.key, ["commit"])
         return rows.select(self.schema.names)
 
+    def candidates(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """The stored side for a join on ``keys``. A small table is not worth narrowing down."""
+        return self.read(keys if self._is_large(self._live_commits()) else None, where)
+
     def _is_large(self, commits: list[_Commit]) -> bool:
         sizes = (files.size(self.spark, self._folder(commit)) for commit in commits)
         return sum(sizes) > _LARGE_BYTES

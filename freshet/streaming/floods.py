@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.operators.districts import DistrictMatcher, dated_reports
-from freshet.operators.labels import DISTRICT_DAY, placed_readings
+from freshet.operators.labels import placed_readings
 from freshet.operators.readings import pack_days
 from freshet.runtime.output import JobOutput
 from freshet.runtime.workspace import cached
@@ -59,9 +59,8 @@ def start_flood_labels(
         with cached(matcher.daily_counts(arrived.dropna(subset="data_obs"))) as reported:
             counts.add(batch, reported)
             new = placed_readings(arrived.select(_SHEET), stations, districts)
-            days = new.select(DISTRICT_DAY).union(reported.select(DISTRICT_DAY)).distinct()
             touched = new.unionByName(labels.read(reported).select(new.columns))
-            labels.merge(batch, touched, counts.read(matching=days))
+            labels.merge(batch, touched, counts.candidates(touched))
 
     return merge_batches(arrivals, out, "labels", merge)
 

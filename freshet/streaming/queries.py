@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from freshet.runtime.output import JobOutput
-from freshet.runtime.workspace import cached
+from freshet.runtime.workspace import cached, short_lived_results
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,7 +28,7 @@ def merge_batches(
     """Hand each batch's new or updated rows to ``merge``, under a name that a restart keeps."""
 
     def merge_in_full(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with cached(batch), short_lived_results(out.spark):
             # State advances only as rows are read, and after a restart ``merge`` may skip them.
             batch.count()
             merge(f"{name}-{number}", batch)

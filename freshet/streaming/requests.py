@@ -28,7 +28,7 @@ def start_event_scores(
     requests: DataFrame, package: EventPackage, out: JobOutput
 ) -> StreamingQuery:
     """Append the flood model's answer to each valid request of a stream once to ``scores``."""
-    scored = with_flood_scores(without_retries(accepted(requests)), package)
+    scored = with_flood_scores(accepted(without_retries(requests)), package)
     scores = scored.select("request_id", "posto", "gated", "probability", "band")
     return append_to_table(scores, out, "scores")
 
@@ -52,7 +52,7 @@ def hourly_counts(out: JobOutput) -> StoredTable:
 
 def start_hourly_request_risk(requests: DataFrame, out: JobOutput) -> StreamingQuery:
     """Keep the number of valid requests per UTC hour and rule class current."""
-    hours = without_retries(accepted(requests)).groupBy(
+    hours = accepted(without_retries(requests)).groupBy(
         F.col("requested_at").cast("date").alias("request_date"),
         F.hour("requested_at").alias("request_hour"),
         risk_class(F.col("chuva_mm")).alias("rule_class"),

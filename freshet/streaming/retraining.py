@@ -72,7 +72,7 @@ def start_scorer(requests: DataFrame, out: JobOutput) -> StreamingQuery:
         model_id = F.lit(package.model_id if package else None).cast("long")
         scores.commit(batch, with_flood_scores(arrived, package).withColumn("model_id", model_id))
 
-    return merge_batches(without_retries(accepted(requests)), out, "scorer", score)
+    return merge_batches(accepted(without_retries(requests)), out, "scorer", score)
 
 
 def stream_retrain_and_score(
