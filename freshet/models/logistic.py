@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import linear, log_loss, most_probable, sigmoid
 from freshet.operators.sampling import class_index
+from freshet.runtime.workspace import materialize
 from freshet.settings import MAX_ITERATIONS
 
 # The three-day sum repeats three other features, so the loss is nearly flat in one direction and
@@ -94,8 +95,12 @@ def fit_logistic(
 def fit_multinomial(
     rows: DataFrame, features: Sequence[str], label: str, weight: Column | float = 1.0
 ) -> MultinomialModel | None:
-    """Fit the classes that occur; None if they are fewer than two."""
-    fitted = _fit(rows, features, label, weight, "multinomial")
+    """Fit the classes that occur; None if they are fewer than two.
+
+    Dry spells make many rows equal. They are merged first, since the fit passes over them often.
+    """
+    merged = rows.groupBy(*features, label).agg(F.sum(F.lit(weight)).alias("weight"))
+    fitted = _fit(materialize(merged, "fit-rows"), features, label, F.col("weight"), "multinomial")
     return MultinomialModel(fitted) if fitted else None
 
 

@@ -15,6 +15,9 @@ from freshet.functions.rain import is_measured, measured
 from freshet.runtime.workspace import materialize
 from freshet.settings import FIRST_YEAR, LAST_YEAR, MONTH_NAMES
 
+READING = ["sheet_id", "data_obs", "posto", "chuva_mm"]
+DROPPED_CELL = ["sheet_id", "dia", "chuva_mm", "reason"]
+
 _DAY_COLUMN = re.compile(r"d?([1-9]|[12][0-9]|3[01])")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.rain import measured
-from freshet.operators.readings import daily_readings, dropped_cells
+from freshet.operators.readings import DROPPED_CELL, daily_readings, dropped_cells
 from freshet.operators.requests import REQUEST_AMOUNTS, validated
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
@@ -23,7 +23,7 @@ from freshet.sources.workbooks import workbook_sheets
 def daily_rain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reshape the monthly sheets into one row per sheet and day that has an amount."""
     out = JobOutput(spark, "daily_rain", out_dir)
-    return out.table("daily_rain", Inputs(spark, data_dir).readings())
+    return out.table("daily_rain", Inputs(spark, data_dir).readings(spread_out=True))
 
 
 def sheet_dropped_cells(
@@ -32,7 +32,7 @@ def sheet_dropped_cells(
     """Quarantine every amount that has no station or no real date, with the reason."""
     dropped = dropped_cells(Inputs(spark, data_dir).sheets())
     out = JobOutput(spark, "sheet_dropped_cells", out_dir)
-    return out.table("quarantine", dropped.select("sheet_id", "dia", "chuva_mm", "reason"))
+    return out.table("quarantine", dropped.select(DROPPED_CELL))
 
 
 def sheet_csv_ingest(

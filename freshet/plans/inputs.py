@@ -13,7 +13,7 @@ from freshet.models.packages import (
 from freshet.operators.districts import DistrictMatcher, dated_reports
 from freshet.operators.features import rainy_features, risk_features
 from freshet.operators.labels import placed_readings
-from freshet.operators.readings import daily_readings, pack_days
+from freshet.operators.readings import READING, daily_readings, pack_days
 from freshet.operators.requests import accepted, rejected, without_retries
 from freshet.runtime.session import spread
 from freshet.sources.landed_files import read_text_files
@@ -37,17 +37,22 @@ class Inputs:
             return read_text_files(self.spark, files_dir).withColumnRenamed("file_name", key)
         return spread(self.table(table), key)
 
-    def sheets(self) -> DataFrame:
-        """The monthly rain sheets, packed. They are spread because each becomes thirty rows."""
-        return pack_days(spread(self.table("rain_sheets"), "sheet_id"))
+    def sheets(self, spread_out: bool = False) -> DataFrame:
+        """The monthly rain sheets, packed.
 
-    def readings(self) -> DataFrame:
+        Each becomes thirty rows, so a job that writes those without a shuffle spreads them first.
+        """
+        wide = self.table("rain_sheets")
+        return pack_days(spread(wide, "sheet_id") if spread_out else wide)
+
+    def readings(self, spread_out: bool = False) -> DataFrame:
         """The daily rain of all sheets."""
-        return daily_readings(self.sheets()).select("sheet_id", "data_obs", "posto", "chuva_mm")
+        return daily_readings(self.sheets(spread_out)).select(READING)
 
-    def placed_readings(self) -> DataFrame:
+    def placed_readings(self, spread_out: bool = False) -> DataFrame:
         """The daily rain of the stations that lie in a listed district."""
-        return placed_readings(self.sheets(), self.table("stations"), self.table("districts"))
+        stations, districts = self.table("stations"), self.table("districts")
+        return placed_readings(self.sheets(spread_out), stations, districts)
 
     def district_matcher(self) -> DistrictMatcher:
         """The matcher for all listed districts."""

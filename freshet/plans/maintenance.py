@@ -65,7 +65,7 @@ def refresh_labels_late_reports(
     out = JobOutput(spark, "refresh_labels_late_reports", out_dir)
     store = LabelStore(spark, out.path("labels"))
     punctual = counts.select(*DISTRICT_DAY, F.col("n_before").alias("n_eventos"))
-    store.merge("punctual", inputs.placed_readings(), punctual)
+    store.merge("punctual", inputs.placed_readings(spread_out=True), punctual)
     total = (F.col("n_before") + F.col("n_late")).alias("n_eventos")
     store.merge("late", store.read(changed), changed.select(*DISTRICT_DAY, total))
 

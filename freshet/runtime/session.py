@@ -1,6 +1,6 @@
 """Session defaults, the size limits that a deployment can tune, and concurrent actions."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -14,14 +14,20 @@ MODEL_ROWS_SETTING = "spark.freshet.modelRowsPerTask"
 
 _CONCURRENT_ACTIONS = 8
 
+_TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merges and streams run the same plans batch after batch. Let them share the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def open_session(name: str = "freshet") -> SparkSession:
-    """Get or start a session. The master and the resources are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+
+def open_session(name: str = "freshet", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a tuned session. Jobs give the same results in any other session."""
+    builder = SparkSession.builder.appName(name).config(map={**_TUNING, **(settings or {})})
+    return builder.getOrCreate()
 
 
 def series_rows_per_task(spark: SparkSession) -> int:

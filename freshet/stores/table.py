@@ -16,6 +16,7 @@ from freshet.runtime.workspace import materialize
 _COMPACTED = "compacted"
 _COMMITS_BETWEEN_COMPACTIONS = 32
 _LARGE_BYTES = 256 * 2**20
+_BULK_SHARE = 0.8
 
 
 class _Commit(NamedTuple):
@@ -69,26 +70,35 @@ class StoredTable:
         commits = self._live_commits()
         if not commits:
             return small_frame(self.spark, [], self.schema.toDDL())
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("commit", "long"))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, commits))
-        if where is not None:
+        sizes = self._sizes(commits)
+        where = F.lit(True) if where is None else where
+        if matching is not None and sum(sizes) > _LARGE_BYTES:
+            matching = materialize(matching.distinct(), "keys")
+            where &= _within_range_of(matching)
+
+        def scan(some: list[_Commit]) -> DataFrame:
+            reader = self.spark.read.schema(StructType(list(self.schema)).add("commit", "long"))
+            rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, some))
             rows = rows.where(where)
-        if matching is not None:
-            if self._is_large(commits):
-                matching = materialize(matching.distinct(), "keys")
-                rows = rows.where(_within_range_of(matching))
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if self.key and len(commits) > 1:
-            rows = newest(rows, self.key, ["commit"])
-        return rows.select(self.schema.names)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        if not self.key or len(commits) == 1:
+            current = scan(commits)
+        elif matching is None and sizes[0] > _BULK_SHARE * sum(sizes):
+            # Few changes on top of a large first commit: filter that one instead of sorting it.
+            changes = newest(scan(commits[1:]), self.key, ["commit"])
+            current = scan(commits[:1]).join(changes, self.key, "left_anti").unionByName(changes)
+        else:
+            current = newest(scan(commits), self.key, ["commit"])
+        return current.select(self.schema.names)
 
     def candidates(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
         """The stored side for a join on ``keys``. A small table is not worth narrowing down."""
-        return self.read(keys if self._is_large(self._live_commits()) else None, where)
+        is_large = sum(self._sizes(self._live_commits())) > _LARGE_BYTES
+        return self.read(keys if is_large else None, where)
 
-    def _is_large(self, commits: list[_Commit]) -> bool:
-        sizes = (files.size(self.spark, self._folder(commit)) for commit in commits)
-        return sum(sizes) > _LARGE_BYTES
+    def _sizes(self, commits: list[_Commit]) -> list[int]:
+        return [files.size(self.spark, self._folder(commit)) for commit in commits]
 
     def _write(self, batch: str, rows: DataFrame) -> None:
         commit = _Commit(f"{len(self._commits()):010d}", f"a{uuid.uuid4().hex}", batch)

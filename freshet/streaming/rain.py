@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.functions.rain import or_zero
-from freshet.operators.readings import daily_readings, dropped_cells, pack_days
+from freshet.operators.readings import (
+    DROPPED_CELL,
+    READING,
+    daily_readings,
+    dropped_cells,
+    pack_days,
+)
 from freshet.runtime.output import JobOutput
 from freshet.settings import DECAY, SUMS
 from freshet.stores.table import StoredTable
@@ -22,11 +28,9 @@ _STATE_SCHEMA = """
 def start_daily_rain(wide_sheets: DataFrame, out: JobOutput) -> list[StreamingQuery]:
     """Append a sheet stream's readings to ``daily_rain`` and its other values to ``quarantine``."""
     sheets = pack_days(wide_sheets)
-    readings = daily_readings(sheets).select("sheet_id", "data_obs", "posto", "chuva_mm")
-    dropped = dropped_cells(sheets).select("sheet_id", "dia", "chuva_mm", "reason")
     return [
-        append_to_table(readings, out, "daily_rain"),
-        append_to_table(dropped, out, "quarantine"),
+        append_to_table(daily_readings(sheets).select(READING), out, "daily_rain"),
+        append_to_table(dropped_cells(sheets).select(DROPPED_CELL), out, "quarantine"),
     ]
 
 

@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from freshet.runtime.session import open_session
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -11,15 +11,16 @@ from tests.building import write_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session west of UTC, so that any dependence on the time zone shows."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Sao_Paulo")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .getOrCreate()
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
+    }
+    session = open_session("freshet tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,5 +1,7 @@
 """From flood reports and GeoJSON pages to the labelled table."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,24 @@ def test_cut_off_and_overlong_pages_are_quarantined(spark, awkward_dir, tmp_path
     assert written(tmp_path / "quarantine", "page_id") == [(at,) for at in range(7, len(PAGES))]
 
 
+def test_a_damaged_page_is_read_exactly_if_a_strict_parser_finds_its_list(spark, data_with):
+    def n_features(body):
+        try:
+            return len(json.loads(body)["features"])
+        except (ValueError, KeyError):
+            return None
+
+    # Made-up damage: every prefix of a page, and the page with one character lost or added.
+    whole = page({"DATA": "1", "n": [1, {"a": None}]}, None)[:-1] + ', "crs": {"b": [2]}}'
+    cuts = range(len(whole) + 1)
+    bodies = [whole[:at] for at in cuts] + [whole[:at] + whole[at + 1 :] for at in cuts]
+    bodies += [whole[:at] + extra + whole[at:] for at in cuts for extra in '{}[],"x']
+    found = ingest.geojson_column_discovery(
+        spark, data_with(geojson_pages=documents("page_id", bodies))
+    )
+    assert tuples(found, "page_id", "n_features") == list(enumerate(map(n_features, bodies)))
+
+
 def test_written_order_picks_the_date_and_preference_the_district(spark, awkward_dir, tmp_path):
     body = page({"z_data": "z", "nm_subprefeitura": "n", "a_data": "a"}, {"SUBPREFE": "Sé"})
     (tmp_path / "one.json").write_text(body)

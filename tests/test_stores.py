@@ -11,8 +11,9 @@ from freshet.stores.features import FeatureStore
 from freshet.stores.labels import LabelStore
 from freshet.stores.reports import ReportStore
 from freshet.stores.table import StoredTable
+from freshet.streaming import floods, floods_sql
 from tests.building import frame, labelled_day, tuples, written
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from tests.stopping import Stop, stopping_at_commit
 
 
@@ -33,6 +34,14 @@ def test_later_rows_replace_earlier_ones_and_a_batch_counts_once(spark, keyed):
     assert tuples(keyed.read()) == [("a", 1), ("b", 2), ("c", 2)]
 
 
+def test_a_few_changes_to_a_large_first_commit_leave_it_unshuffled(spark, keyed):
+    keyed.commit("bulk", spark.range(20_000).selectExpr("string(id) AS k", "id AS v"))
+    keyed.commit("few", values(spark, **{"7": -7, "new": -1}))
+    assert keyed.read().count() == 20_001
+    assert tuples(keyed.read().where("v < 0 OR k = '7'")) == [("7", -7), ("new", -1)]
+    assert "LeftAnti, BuildRight" in plan_of(keyed.read())
+
+
 def test_rows_written_before_a_stop_stay_unseen(spark, keyed):
     with stopping_at_commit(1), pytest.raises(Stop):
         keyed.commit("first", values(spark, a=1))
@@ -60,6 +69,20 @@ def test_lookups_in_large_and_small_tables(spark, keyed, monkeypatch, large_from
     assert tuples(keyed.read(matching=wanted.limit(0))) == []
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (maintenance.upsert_daily_rain, maintenance_sql.CURRENT_DAILY_RAIN),
+        (floods.stream_district_daily_events, floods_sql.REVISED_DAY_COUNTS),
+        (floods.stream_flood_labels, floods_sql.STATION_LABELS),
+    ],
+    ids=["rain", "counts", "labels"],
+)
+def test_merges_into_tables_that_count_as_large(spark, awkward_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(table, "_LARGE_BYTES", 0)
+    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+
+
 def test_daily_rain_ignores_the_order_and_repeats_of_batches(spark, awkward_dir, tmp_path):
     sheets, store = Inputs(spark, awkward_dir).sheets(), DailyRainStore(spark, str(tmp_path))
     for batch, part in enumerate([2, 0, 1, 2]):
