@@ -80,3 +80,10 @@ SELECT kind, model_id, len(features)::INT AS n_features,
        model_id = max(model_id) OVER (PARTITION BY kind) AS is_current, default_labels
 FROM checked
 """
+
+MONTHLY_STREETS = f"""
+WITH {REPORTS}
+SELECT year(data_obs) AS ano, month(data_obs) AS mes, count(*) AS n_reports,
+       count(DISTINCT upper(nm_subprefeitura) || chr(0) || upper(logradouro)) AS n_streets
+FROM reports WHERE data_obs IS NOT NULL GROUP BY ALL
+"""

@@ -41,11 +41,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def rename(spark: SparkSession, staged: str, path: str) -> None:
-    """Give a finished folder its final name, so that its files appear together."""
+def rename(spark: SparkSession, old: str, path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
     system, location = locate(spark, path)
-    if not system.rename(locate(spark, staged)[1], location):
-        raise OSError(f"cannot rename {staged} to {path}")
+    if not system.rename(locate(spark, old)[1], location):
+        raise OSError(f"cannot rename {old} to {path}")
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -30,6 +30,11 @@ def open_session(name: str = "freshet", settings: Mapping[str, str] | None = Non
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def series_rows_per_task(spark: SparkSession) -> int:
     """The length beyond which a series is cut into segments for several tasks."""
     return int(spark.conf.get(SERIES_ROWS_SETTING, "100000"))

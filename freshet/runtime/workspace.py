@@ -1,6 +1,5 @@
 """Intermediate results that survive the loss of an executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.errors import NoSharedFolder
 from freshet.runtime import files
+from freshet.runtime.session import is_local
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="freshet-"))
     return context.getCheckpointDir()

@@ -32,11 +32,11 @@ class StoredTable:
 
     A commit writes only the rows that changed, to a folder of its own, and then an empty mark
     that names the folder and the batch. Readers see marked folders only, so a writer may stop at
-    any point, and a batch that comes again is recognised. With a ``key``, a row replaces the
-    earlier one of that key; without, rows are appended. Files are never changed or removed.
+    any point, and a batch that comes again is recognised. A row replaces the earlier one of its
+    ``key``, which must not be null. Data files are never changed or removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
@@ -44,20 +44,26 @@ class StoredTable:
 
     def has(self, batch: str) -> bool:
         """Tell whether a batch of that name is committed."""
-        return any(commit.batch == batch for commit in self._commits())
+        recent = any(commit.batch == batch for commit in self._commits())
+        return recent or files.exists(self.spark, f"{self.path}/folded/{batch}")
 
     def commit(self, batch: str, changes: DataFrame) -> None:
         """Store a batch's new and changed rows, at most one per key, unless that has been done."""
         if self.has(batch):
             return
         self._write(batch, changes)
-        if self.key and len(self._live_commits()) > _COMMITS_BETWEEN_COMPACTIONS:
+        if len(self._live_commits()) > _COMMITS_BETWEEN_COMPACTIONS:
             self.compact()
 
     def compact(self) -> None:
         """Fold all commits into one, sorted by key so that lookups can skip most of its files."""
         rows = self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key)
         self._write(_COMPACTED, rows)
+        # Marks of folded commits are filed by batch, so that the list to read stays short.
+        files.make_folder(self.spark, f"{self.path}/folded")
+        for commit in self._commits()[:-1]:
+            name = commit.attempt if commit.batch == _COMPACTED else commit.batch
+            files.rename(self.spark, self._mark(commit), f"{self.path}/folded/{name}")
 
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows; optionally only those that agree with a row of ``matching``.
@@ -82,7 +88,7 @@ class StoredTable:
             rows = rows.where(where)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        if not self.key or len(commits) == 1:
+        if len(commits) == 1:
             current = scan(commits)
         elif matching is None and sizes[0] > _BULK_SHARE * sum(sizes):
             # Few changes on top of a large first commit: filter that one instead of sorting it.
@@ -101,9 +107,13 @@ class StoredTable:
         return [files.size(self.spark, self._folder(commit)) for commit in commits]
 
     def _write(self, batch: str, rows: DataFrame) -> None:
-        commit = _Commit(f"{len(self._commits()):010d}", f"a{uuid.uuid4().hex}", batch)
+        number = max((int(commit.number) + 1 for commit in self._commits()), default=0)
+        commit = _Commit(f"{number:010d}", f"a{uuid.uuid4().hex}", batch)
         rows.select(self.schema.names).write.parquet(self._folder(commit))
-        files.write_text(self.spark, f"{self.path}/commits/{'.'.join(commit)}")
+        files.write_text(self.spark, self._mark(commit))
+
+    def _mark(self, commit: _Commit) -> str:
+        return f"{self.path}/commits/{'.'.join(commit)}"
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/data/commit={commit.number}/attempt={commit.attempt}"

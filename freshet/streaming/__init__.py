@@ -1,6 +1,7 @@
 """Jobs that keep their results current with Structured Streaming.
 
 ``start_*`` functions take streaming DataFrames and return running queries; ``stream_*`` functions
-feed them the tables of a data folder and return the final result. Deliveries can be months late,
-so no job sets a watermark. All of them resume from their checkpoint and write each row once.
+feed them the tables of a data folder and return the final result, or with ``every`` keep running.
+Deliveries can be months late, so no job sets a watermark. All of them resume from their checkpoint
+and write each row once.
 """

@@ -6,34 +6,33 @@ from pyspark.sql.streaming import StreamingQuery
 from freshet.operators.districts import DistrictMatcher, dated_reports
 from freshet.operators.labels import placed_readings
 from freshet.operators.readings import pack_days
-from freshet.runtime.output import JobOutput
 from freshet.runtime.workspace import cached
 from freshet.sources.tables import read_table
 from freshet.stores.labels import LabelStore
 from freshet.stores.reports import DayCounts, RevisedDayCounts
 from freshet.streaming.feeds import replay
-from freshet.streaming.queries import drain, merge_batches
+from freshet.streaming.job import StreamJob, wait_for
 
 _SHEET = ["sheet_id", "posto", "ano", "mes", "cells"]
 _REPORT_DETAILS = ["logradouro", "descricao", "geom"]
 
 
 def start_district_daily_events(
-    reports: DataFrame, counts: RevisedDayCounts, out: JobOutput
+    reports: DataFrame, counts: RevisedDayCounts, out: StreamJob
 ) -> StreamingQuery:
     """Keep ``counts`` current from a stream of reports."""
     needed = reports.select("report_id", "dt_carga", "nm_subprefeitura", "dt_ocorrencia")
-    return merge_batches(needed, out, "reports", counts.merge)
+    return out.merge("reports", needed, counts.merge)
 
 
 def stream_district_daily_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Count floods per district and day: a revision moves its report, a repeat changes nothing."""
-    out = JobOutput(spark, "stream_district_daily_events", out_dir)
+    out = StreamJob(spark, "stream_district_daily_events", out_dir, every)
     counts = RevisedDayCounts(spark, out.path("events"), read_table(spark, data_dir, "districts"))
     reports = replay(out, data_dir, "flood_reports", without=_REPORT_DETAILS)
-    drain(start_district_daily_events(reports, counts, out))
+    wait_for(start_district_daily_events(reports, counts, out))
     return counts.read()
 
 
@@ -42,7 +41,7 @@ def start_flood_labels(
     reports: DataFrame,
     stations: DataFrame,
     districts: DataFrame,
-    out: JobOutput,
+    out: StreamJob,
 ) -> StreamingQuery:
     """Keep the labelled table in ``labels`` current from a stream of sheets and one of reports.
 
@@ -62,16 +61,16 @@ def start_flood_labels(
             touched = new.unionByName(labels.read(reported).select(new.columns))
             labels.merge(batch, touched, counts.candidates(touched))
 
-    return merge_batches(arrivals, out, "labels", merge)
+    return out.merge("labels", arrivals, merge)
 
 
 def stream_flood_labels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Label daily rain from two streams, whether the rain or its flood report comes first."""
-    out = JobOutput(spark, "stream_flood_labels", out_dir)
+    out = StreamJob(spark, "stream_flood_labels", out_dir, every)
     sheets = replay(out, data_dir, "rain_sheets", without=["obs"])
     reports = replay(out, data_dir, "flood_reports", without=_REPORT_DETAILS)
     stations, districts = (read_table(spark, data_dir, name) for name in ("stations", "districts"))
-    drain(start_flood_labels(sheets, reports, stations, districts, out))
+    wait_for(start_flood_labels(sheets, reports, stations, districts, out))
     return LabelStore(spark, out.path("labels")).read().drop("district_id")

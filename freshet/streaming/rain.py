@@ -12,11 +12,10 @@ from freshet.operators.readings import (
     dropped_cells,
     pack_days,
 )
-from freshet.runtime.output import JobOutput
 from freshet.settings import DECAY, SUMS
 from freshet.stores.table import StoredTable
 from freshet.streaming.feeds import replay
-from freshet.streaming.queries import append_to_table, drain, merge_batches, read_appended
+from freshet.streaming.job import StreamJob, wait_for
 
 _READING_SCHEMA = "sheet_id bigint, data_obs date, posto string, chuva_mm double"
 _MONTH_SCHEMA = "posto string, month date, amounts array<double>"
@@ -25,28 +24,30 @@ _STATE_SCHEMA = """
     acum_3d double, acum_7d double, acum_30d double, api double"""
 
 
-def start_daily_rain(wide_sheets: DataFrame, out: JobOutput) -> list[StreamingQuery]:
+def start_daily_rain(wide_sheets: DataFrame, out: StreamJob) -> list[StreamingQuery]:
     """Append a sheet stream's readings to ``daily_rain`` and its other values to ``quarantine``."""
     sheets = pack_days(wide_sheets)
     return [
-        append_to_table(daily_readings(sheets).select(READING), out, "daily_rain"),
-        append_to_table(dropped_cells(sheets).select(DROPPED_CELL), out, "quarantine"),
+        out.append("daily_rain", daily_readings(sheets).select(READING)),
+        out.append("quarantine", dropped_cells(sheets).select(DROPPED_CELL)),
     ]
 
 
-def stream_daily_rain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_rain(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+) -> DataFrame:
     """Reshape sheets into daily rain as they land, quarantining amounts without station or date."""
-    out = JobOutput(spark, "stream_daily_rain", out_dir)
-    drain(*start_daily_rain(replay(out, data_dir, "rain_sheets", without=["obs"]), out))
-    return read_appended(out, "daily_rain", _READING_SCHEMA)
+    out = StreamJob(spark, "stream_daily_rain", out_dir, every)
+    wait_for(*start_daily_rain(replay(out, data_dir, "rain_sheets", without=["obs"]), out))
+    return out.appended("daily_rain", _READING_SCHEMA)
 
 
-def station_states(out: JobOutput) -> StoredTable:
+def station_states(out: StreamJob) -> StoredTable:
     """The table that :func:`start_station_state` keeps: one row per station."""
     return StoredTable(out.spark, out.path("stations"), _STATE_SCHEMA, key=["posto"])
 
 
-def start_station_state(days: DataFrame, out: JobOutput) -> StreamingQuery:
+def start_station_state(days: DataFrame, out: StreamJob) -> StreamingQuery:
     """Keep each station's rain sums and antecedent index current from a stream of labelled days.
 
     Any day may be corrected at any time, so all are remembered. The state holds one row per
@@ -66,15 +67,15 @@ def start_station_state(days: DataFrame, out: JobOutput) -> StreamingQuery:
         history = months.read(matching=changed.select("posto"))
         station_states(out).commit(batch, _wetness(history))
 
-    return merge_batches(updated, out, "stations", merge)
+    return out.merge("stations", updated, merge)
 
 
 def stream_station_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Track every station's recent rain and antecedent index while days arrive out of order."""
-    out = JobOutput(spark, "stream_station_state", out_dir)
-    drain(start_station_state(replay(out, data_dir, "labelled_days"), out))
+    out = StreamJob(spark, "stream_station_state", out_dir, every)
+    wait_for(start_station_state(replay(out, data_dir, "labelled_days"), out))
     return station_states(out).read()
 
 

@@ -8,49 +8,48 @@ from freshet.functions.rain import risk_class
 from freshet.models.packages import EventPackage, current_event_package
 from freshet.models.scoring import with_flood_scores
 from freshet.operators.requests import accepted, rejected, without_retries
-from freshet.runtime.output import JobOutput
 from freshet.sources.tables import read_table
 from freshet.stores.table import StoredTable
 from freshet.streaming.feeds import replay
-from freshet.streaming.queries import append_to_table, drain, merge_batches, read_appended
+from freshet.streaming.job import StreamJob, wait_for
 
 _SCORE_SCHEMA = "request_id bigint, posto string, gated boolean, probability double, band string"
 _HOUR_SCHEMA = """
     request_date date, request_hour int, rule_class int, n_requests bigint, max_chuva_mm double"""
 
 
-def start_quarantine(requests: DataFrame, out: JobOutput) -> StreamingQuery:
+def start_quarantine(requests: DataFrame, out: StreamJob) -> StreamingQuery:
     """Append each invalid request of a stream once to ``quarantine``."""
-    return append_to_table(without_retries(rejected(requests)), out, "quarantine")
+    return out.append("quarantine", without_retries(rejected(requests)))
 
 
 def start_event_scores(
-    requests: DataFrame, package: EventPackage, out: JobOutput
+    requests: DataFrame, package: EventPackage, out: StreamJob
 ) -> StreamingQuery:
     """Append the flood model's answer to each valid request of a stream once to ``scores``."""
     scored = with_flood_scores(accepted(without_retries(requests)), package)
     scores = scored.select("request_id", "posto", "gated", "probability", "band")
-    return append_to_table(scores, out, "scores")
+    return out.append("scores", scores)
 
 
 def stream_event_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Serve the current flood model continuously, answering each request once."""
     package = current_event_package(read_table(spark, data_dir, "event_models"))
-    out = JobOutput(spark, "stream_event_scores", out_dir)
+    out = StreamJob(spark, "stream_event_scores", out_dir, every)
     requests = replay(out, data_dir, "score_requests")
-    drain(start_event_scores(requests, package, out), start_quarantine(requests, out))
-    return read_appended(out, "scores", _SCORE_SCHEMA)
+    wait_for(start_event_scores(requests, package, out), start_quarantine(requests, out))
+    return out.appended("scores", _SCORE_SCHEMA)
 
 
-def hourly_counts(out: JobOutput) -> StoredTable:
+def hourly_counts(out: StreamJob) -> StoredTable:
     """The table that :func:`start_hourly_request_risk` keeps: one row per hour and rule class."""
     key = ["request_date", "request_hour", "rule_class"]
     return StoredTable(out.spark, out.path("hours"), _HOUR_SCHEMA, key)
 
 
-def start_hourly_request_risk(requests: DataFrame, out: JobOutput) -> StreamingQuery:
+def start_hourly_request_risk(requests: DataFrame, out: StreamJob) -> StreamingQuery:
     """Keep the number of valid requests per UTC hour and rule class current."""
     hours = accepted(without_retries(requests)).groupBy(
         F.col("requested_at").cast("date").alias("request_date"),
@@ -58,13 +57,13 @@ def start_hourly_request_risk(requests: DataFrame, out: JobOutput) -> StreamingQ
         risk_class(F.col("chuva_mm")).alias("rule_class"),
     )
     counts = hours.agg(F.count("*").alias("n_requests"), F.max("chuva_mm").alias("max_chuva_mm"))
-    return merge_batches(counts, out, "hours", hourly_counts(out).commit)
+    return out.merge("hours", counts, hourly_counts(out).commit)
 
 
 def stream_hourly_request_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Count incoming requests per hour and rain-rule class, to see a storm build up."""
-    out = JobOutput(spark, "stream_hourly_request_risk", out_dir)
-    drain(start_hourly_request_risk(replay(out, data_dir, "score_requests"), out))
+    out = StreamJob(spark, "stream_hourly_request_risk", out_dir, every)
+    wait_for(start_hourly_request_risk(replay(out, data_dir, "score_requests"), out))
     return hourly_counts(out).read()

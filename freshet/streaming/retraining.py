@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from freshet.functions.rain import is_rainy
 from freshet.models.packages import EventPackage, event_package_rows, event_packages
 from freshet.models.recipes import FLOOD, fit_flood_logistic, flood_training_set, predicts_flood
 from freshet.models.scoring import with_flood_scores
 from freshet.operators.metrics import alarm_counts, with_scores
 from freshet.operators.requests import accepted, without_retries
-from freshet.runtime.output import JobOutput
 from freshet.sources.tables import SCHEMAS, read_table
 from freshet.stores.features import FeatureStore
 from freshet.stores.table import StoredTable
 from freshet.streaming.feeds import REPLAY_BATCHES, Landing
-from freshet.streaming.queries import merge_batches, running
+from freshet.streaming.job import StreamJob, running
 from freshet.streaming.requests import start_quarantine
 
 log = logging.getLogger(__name__)
@@ -30,22 +30,22 @@ _SCORE_SCHEMA = """
     band string"""
 
 
-def model_versions(out: JobOutput) -> StoredTable:
+def model_versions(out: StreamJob) -> StoredTable:
     """The packages that the trainer has saved, in the layout of ``event_models``."""
     return StoredTable(out.spark, out.path("models"), SCHEMAS["event_models"], key=["model_id"])
 
 
-def versioned_scores(out: JobOutput) -> StoredTable:
+def versioned_scores(out: StreamJob) -> StoredTable:
     """The scorer's answers, each with the ``model_id`` that gave it."""
-    return StoredTable(out.spark, out.path("scores"), _SCORE_SCHEMA)
+    return StoredTable(out.spark, out.path("scores"), _SCORE_SCHEMA, key=["request_id"])
 
 
-def start_trainer(days: DataFrame, out: JobOutput) -> StreamingQuery:
-    """After each batch of labelled days, train on all days so far and save the next version."""
+def start_trainer(days: DataFrame, out: StreamJob) -> StreamingQuery:
+    """After each batch with rainy days, train on all days so far and save the next version."""
     features, models = FeatureStore(out.spark, out.path("features")), model_versions(out)
 
     def retrain(batch: str, arrived: DataFrame) -> None:
-        if models.has(batch):
+        if models.has(batch) or arrived.isEmpty():
             return
         features.merge(batch, arrived)
         rows, counts = flood_training_set(features.read(), ["row_id"])
@@ -60,19 +60,20 @@ def start_trainer(days: DataFrame, out: JobOutput) -> StreamingQuery:
         out.report(f"model-{package.model_id}", **counts, holdout=holdout)
         models.commit(batch, event_package_rows(out.spark, package))
 
-    return merge_batches(days, out, "trainer", retrain)
+    return out.merge("trainer", days.where(is_rainy(F.col("chuva_mm"))), retrain)
 
 
-def start_scorer(requests: DataFrame, out: JobOutput) -> StreamingQuery:
+def start_scorer(requests: DataFrame, out: StreamJob) -> StreamingQuery:
     """Answer each valid request once with the newest version; before the first, with the gate."""
-    models, scores = model_versions(out), versioned_scores(out)
+    models = model_versions(out)
 
     def score(batch: str, arrived: DataFrame) -> None:
         package = _current(models)
         model_id = F.lit(package.model_id if package else None).cast("long")
-        scores.commit(batch, with_flood_scores(arrived, package).withColumn("model_id", model_id))
+        scored = with_flood_scores(arrived, package).withColumn("model_id", model_id)
+        versioned_scores(out).commit(batch, scored)
 
-    return merge_batches(accepted(without_retries(requests)), out, "scorer", score)
+    return out.merge("scorer", accepted(without_retries(requests)), score)
 
 
 def stream_retrain_and_score(
@@ -83,7 +84,7 @@ def stream_retrain_and_score(
     A period's requests are answered by the version trained on the periods before it. Those of the
     first period wait for the first version.
     """
-    out = JobOutput(spark, "stream_retrain_and_score", out_dir)
+    out = StreamJob(spark, "stream_retrain_and_score", out_dir, every="100 milliseconds")
     days = read_table(spark, data_dir, "labelled_days")
     requests = read_table(spark, data_dir, "score_requests")
     first, last = days.agg(F.min(_day("loaded_at")), F.max(_day("loaded_at"))).fillna(0).first()

@@ -6,18 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from freshet.plans import ingest_sql, quality
-from freshet.plans.shared_sql import REPORTS
+from freshet.plans import ingest_sql, quality, quality_sql
 from tests.building import report, sheet, tuples
 from tests.comparing import run_sql
 
-EXACT_REACH = f"""
-WITH {REPORTS}
-SELECT year(data_obs), month(data_obs), count(*),
-       count(DISTINCT upper(nm_subprefeitura) || chr(0) || upper(logradouro))
-FROM reports WHERE data_obs IS NOT NULL GROUP BY ALL ORDER BY ALL
-"""
-
 
 def assert_quantiles_are_close(spark, data_dir):
     by_month = defaultdict(list)
@@ -47,7 +39,8 @@ def test_quantiles_of_more_amounts_than_the_sketch_keeps(spark, data_with):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_street_counts_are_close(spark, request, tables):
     data = request.getfixturevalue(tables)
-    exact = [tuple(row.values()) for row in run_sql(EXACT_REACH, data).to_pylist()]
+    months = run_sql(quality_sql.MONTHLY_STREETS, data).to_pylist()
+    exact = sorted(tuple(month.values()) for month in months)
     assert tuples(quality.approx_monthly_report_reach(spark, data)) == [
         (*row[:3], pytest.approx(row[3], rel=0.03)) for row in exact
     ]

@@ -50,13 +50,14 @@ def test_rows_written_before_a_stop_stay_unseen(spark, keyed):
     assert tuples(keyed.read()) == [("b", 1)]
 
 
-def test_compaction_keeps_rows_and_batch_names(spark, keyed, monkeypatch):
+def test_compaction_keeps_rows_and_batch_names(spark, keyed, tmp_path, monkeypatch):
     monkeypatch.setattr(table, "_COMMITS_BETWEEN_COMPACTIONS", 2)
-    for n in range(4):
+    for n in range(6):
         keyed.commit(f"batch.{n}", values(spark, last=n, **{f"k{n}": n}))
-    assert tuples(keyed.read()) == [("k0", 0), ("k1", 1), ("k2", 2), ("k3", 3), ("last", 3)]
+    assert tuples(keyed.read()) == [*((f"k{n}", n) for n in range(6)), ("last", 5)]
     assert len(keyed.read().inputFiles()) == 2
-    assert keyed.has("batch.0")
+    assert all(keyed.has(f"batch.{n}") for n in range(6))
+    assert len(list(tmp_path.glob("commits/0*"))) == 2
 
 
 @pytest.mark.parametrize("large_from", [0, 2**30])

@@ -10,9 +10,9 @@ from freshet.models.packages import event_packages
 from freshet.models.scoring import with_flood_scores
 from freshet.plans import ingest_sql
 from freshet.plans.inputs import Inputs
-from freshet.runtime.output import JobOutput
 from freshet.streaming import floods, floods_sql, rain, rain_sql, requests, requests_sql, retraining
 from freshet.streaming.feeds import ARRIVAL
+from freshet.streaming.job import StreamJob
 from tests.awkward import awkward_tables
 from tests.building import arrow_table, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -89,7 +89,7 @@ def test_the_scorer_follows_each_saved_version_across_a_stop(spark, small_dir, t
         retraining.stream_retrain_and_score(spark, small_dir, str(tmp_path))
     scores = retraining.stream_retrain_and_score(spark, small_dir, str(tmp_path))
 
-    versions = retraining.model_versions(JobOutput(spark, "test", str(tmp_path)))
+    versions = retraining.model_versions(StreamJob(spark, "test", str(tmp_path)))
     first, second, third = event_packages(versions.read())
     assert [first.model_id, second.model_id, third.model_id] == [1, 2, 3]
     assert len({first.model, second.model, third.model}) == 3
