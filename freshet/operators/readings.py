@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from freshet.functions.dates import month_start
 from freshet.functions.rain import is_measured, measured
-from freshet.runtime.workspace import materialize
+from freshet.operators.ordering import newest
 from freshet.settings import FIRST_YEAR, LAST_YEAR, MONTH_NAMES
 
 READING = ["sheet_id", "data_obs", "posto", "chuva_mm"]
 DROPPED_CELL = ["sheet_id", "dia", "chuva_mm", "reason"]
+SHEET_VERSION = ["received_at", "sheet_id"]
 
 _DAY_COLUMN = re.compile(r"d?([1-9]|[12][0-9]|3[01])")
 
@@ -54,8 +55,7 @@ def valid_sheets(sheets: DataFrame) -> DataFrame:
 
 def calendar_days(sheets: DataFrame) -> DataFrame:
     """One row per day of each valid sheet's month: ``data_obs`` and ``chuva_mm``, null if empty."""
-    real_days = F.slice("cells", 1, F.dayofmonth(F.last_day("month")))
-    days = valid_sheets(sheets).select("*", F.posexplode(real_days).alias("offset", "cell"))
+    days = valid_sheets(sheets).select("*", F.posexplode(_real_days()).alias("offset", "cell"))
     return days.withColumns(
         {"data_obs": F.date_add("month", "offset"), "chuva_mm": measured(F.col("cell"))}
     ).drop("ano", "mes", "month", "cells", "offset", "cell")
@@ -87,21 +87,24 @@ def dropped_cells(sheets: DataFrame) -> DataFrame:
 def latest_readings(sheets: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per station, its last ``data_obs`` and under ``names`` that day's amount and those before.
 
-    Of several readings for a day, the last received counts. Only the sheets of a station's last
-    days reach the second aggregation.
+    Of several readings for a day, the last received counts. A station's last days are also among
+    the last days of their sheets, so only those are shuffled.
     """
     day = F.col("data_obs")
-    last = daily_readings(sheets).groupBy("posto").agg(F.max(day).alias("last_day"))
-    # Spark splits a skewed join only if neither side comes straight out of an aggregation.
-    last = materialize(last, "last-days")
-    first_month = F.trunc(F.date_sub("last_day", len(names) - 1), "month")
-    recent = valid_sheets(sheets).join(last, "posto").where(F.col("month") >= first_month)
-    age, version = F.datediff("last_day", day), F.struct("received_at", "sheet_id")
+    measured_at = F.transform(_real_days(), lambda cell, at: F.when(is_measured(cell), at))
+    sheet_end = F.date_add("month", F.array_max(measured_at))
+    tails = (
+        daily_readings(valid_sheets(sheets).withColumn("sheet_end", sheet_end))
+        .where(F.datediff("sheet_end", day) < len(names))
+        .select("posto", day, "chuva_mm", *SHEET_VERSION)
+    )
+    age = F.datediff(F.max(day).over(Window.partitionBy("posto")), day)
+    daily = newest(tails, ["posto", "data_obs"], SHEET_VERSION).withColumn("age", age)
     amounts = (
-        F.max_by("chuva_mm", F.when(age == back, version)).alias(name)
+        F.max(F.when(F.col("age") == back, F.col("chuva_mm"))).alias(name)
         for back, name in enumerate(names)
     )
-    return daily_readings(recent).groupBy("posto").agg(F.max(day).alias("data_obs"), *amounts)
+    return daily.groupBy("posto").agg(F.max(day).alias("data_obs"), *amounts)
 
 
 def day_bit(day: Column) -> Column:
@@ -144,3 +147,7 @@ def gaps(readings: DataFrame) -> DataFrame:
         )
         .where(F.col("n_days") > 0)
     )
+
+
+def _real_days() -> Column:
+    return F.slice("cells", 1, F.dayofmonth(F.last_day("month")))

@@ -60,11 +60,11 @@ def geojson_features(
     out = JobOutput(spark, "geojson_features", out_dir)
     with cached(parse_pages(pages, "page_id")) as parsed:
         unreadable = parsed.where(F.col("status") == "unreadable")
-        unreadable = unreadable.select("page_id", F.col("status").alias("reason"))
+        out.table("quarantine", unreadable.select("page_id", F.col("status").alias("reason")))
         flat = occurrences(parsed).select(
             "page_id", "feature_no", "feature_id", "date_text", "district_text", "x", "y"
         )
-        return out.tables(occurrences=flat, quarantine=unreadable)[0]
+        return out.table("occurrences", flat)
 
 
 def geojson_column_discovery(
@@ -108,8 +108,6 @@ def labelled_table_store(
 def _store_sheet_lines(out: JobOutput, sheet_lines: DataFrame, key: str) -> DataFrame:
     with cached(sheet_lines) as lines:
         good = F.col("reason").isNull()
-        daily = daily_readings(lines.where(good))
-        return out.tables(
-            daily_rain=daily.select(key, "line_no", "data_obs", "posto", "chuva_mm"),
-            quarantine=lines.where(~good).select(key, "line_no", "reason"),
-        )[0]
+        out.table("quarantine", lines.where(~good).select(key, "line_no", "reason"))
+        columns = [key, "line_no", "data_obs", "posto", "chuva_mm"]
+        return out.table("daily_rain", daily_readings(lines.where(good)).select(columns))

@@ -1,7 +1,8 @@
 """Session defaults, the size limits that a deployment can tune, and concurrent actions."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,8 +15,11 @@ MODEL_ROWS_SETTING = "spark.freshet.modelRowsPerTask"
 
 _CONCURRENT_ACTIONS = 8
 
+# By default Spark leaves a join's hot key in one task if the next step can reuse its partitioning.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _TUNING = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_SKEWED_JOINS,
     # Merges and streams run the same plans batch after batch. Let them share the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,6 +34,19 @@ def open_session(name: str = "freshet", settings: Mapping[str, str] | None = Non
     return builder.getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those of the settings that the session has not made itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether the whole session runs on one machine."""
     return spark.sparkContext.master.startswith("local")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.ordering import newest
-from freshet.operators.readings import calendar_days, valid_sheets
+from freshet.operators.readings import SHEET_VERSION, calendar_days, valid_sheets
 from freshet.stores.table import StoredTable
 
 _SCHEMA = "posto string, data_obs date, chuva_mm double, sheet_id bigint, received_at timestamp_ntz"
-_VERSION = ["received_at", "sheet_id"]
 
 
 class DailyRainStore:
@@ -23,15 +22,15 @@ class DailyRainStore:
 
     def merge(self, batch: str, sheets: DataFrame) -> None:
         """Insert, update and delete the days of the months that have a newer sheet in the batch."""
-        months = valid_sheets(sheets.select("posto", "ano", "mes", "cells", *_VERSION))
-        incoming = newest(months, ["posto", "month"], _VERSION)
+        months = valid_sheets(sheets.select("posto", "ano", "mes", "cells", *SHEET_VERSION))
+        incoming = newest(months, ["posto", "month"], SHEET_VERSION)
         # All days of a month come from one sheet, so its first day speaks for them.
         first_days = months.select("posto", F.col("month").alias("data_obs"))
         stored = self._days.candidates(first_days, where=F.dayofmonth("data_obs") == 1).select(
-            "posto", F.col("data_obs").alias("month"), F.struct(*_VERSION).alias("stored")
+            "posto", F.col("data_obs").alias("month"), F.struct(*SHEET_VERSION).alias("stored")
         )
         newer = incoming.join(stored, ["month", "posto"], "left").where(
-            F.col("stored").isNull() | (F.struct(*_VERSION) > F.col("stored"))
+            F.col("stored").isNull() | (F.struct(*SHEET_VERSION) > F.col("stored"))
         )
         self._days.commit(batch, calendar_days(newer))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.rain import is_rainy
 from freshet.operators.features import STATION_DAYS, has_lags, with_row_features
+from freshet.runtime.session import SPLIT_SKEWED_JOINS, default_settings
 from freshet.runtime.workspace import materialize
 from freshet.stores.table import StoredTable
 
@@ -28,6 +29,8 @@ class FeatureStore:
 
     def merge(self, batch: str, days: DataFrame) -> None:
         """Insert the batch's rainy days and update the rows after them at the same stations."""
+        if self._rows.has(batch):
+            return
         arrived = days.where(is_rainy(F.col("chuva_mm"))).select(_DAY)
         place = F.struct(*STATION_DAYS.order)
         stations = arrived.groupBy("posto").agg(F.min(place).alias("earliest"))
@@ -35,10 +38,11 @@ class FeatureStore:
         stations = materialize(stations, "stations")
         stored = self._rows.read(matching=stations.select("posto")).select(*_DAY, "added_by")
         unseen = arrived.join(stored, ["posto", "row_id"], "left_anti")
-        rebuilt = with_row_features(stored.unionByName(unseen, allowMissingColumns=True))
-        changed = rebuilt.join(stations, "posto").where(place >= F.col("earliest"))
         added_by = F.coalesce("added_by", F.when(has_lags(), batch))
-        self._rows.commit(batch, changed.withColumn("added_by", added_by))
+        with default_settings(self._rows.spark, SPLIT_SKEWED_JOINS):
+            rebuilt = with_row_features(stored.unionByName(unseen, allowMissingColumns=True))
+            changed = rebuilt.join(stations, "posto").where(place >= F.col("earliest"))
+            self._rows.commit(batch, changed.withColumn("added_by", added_by))
 
     def read(self) -> DataFrame:
         """The feature rows, equal to those of a full rebuild."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from freshet.runtime.output import JobOutput
-from freshet.runtime.session import is_local
+from freshet.runtime.session import default_settings, is_local
 from freshet.runtime.workspace import cached, short_lived_results
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,7 +49,7 @@ class StreamJob(JobOutput):
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-        with _state_defaults(self.spark):
+        with default_settings(self.spark, _state_settings(self.spark)):
             return writer.trigger(**self._trigger).start()
 
 
@@ -71,12 +71,8 @@ def wait_for(*queries: StreamingQuery) -> None:
             active = [query for query in active if not query.awaitTermination(1)]
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state, which never expires here, off the heap unless the session says otherwise.
-
-    A query copies the session's settings as it starts, so they are taken back right after.
-    """
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state, which never expires here, off the heap. A query copies these as it starts."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -84,11 +80,4 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # State partitions are never merged, and each of the default 200 would cost its own files.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return defaults
