@@ -1,6 +1,7 @@
 """Keep stored tables current as corrected and late deliveries come in.
 
-Run again with the same ``out_dir``, a job goes on where it stopped.
+Run again with the same ``out_dir``, a job goes on where it stopped and takes in what has arrived
+since: the name of a batch holds its size, so one that has grown counts as new.
 """
 
 from collections.abc import Iterator
@@ -65,9 +66,11 @@ def refresh_labels_late_reports(
     out = JobOutput(spark, "refresh_labels_late_reports", out_dir)
     store = LabelStore(spark, out.path("labels"))
     punctual = counts.select(*DISTRICT_DAY, F.col("n_before").alias("n_eventos"))
-    store.merge("punctual", inputs.placed_readings(spread_out=True), punctual)
+    n_punctual, n_late = counts.agg(F.sum("n_before"), F.sum("n_late")).first()
+    basis = f"{inputs.table('rain_sheets').count()}-{n_punctual}"
+    store.merge(f"punctual-{basis}", inputs.placed_readings(spread_out=True), punctual)
     total = (F.col("n_before") + F.col("n_late")).alias("n_eventos")
-    store.merge("late", store.read(changed), changed.select(*DISTRICT_DAY, total))
+    store.merge(f"late-{basis}-{n_late}", store.read(changed), changed.select(*DISTRICT_DAY, total))
 
     corrected = store.read(changed).join(changed, DISTRICT_DAY)
     return corrected.select(
@@ -88,14 +91,15 @@ def refresh_features_late_days(
     late = arrived_late(F.col("loaded_at"), F.col("data_obs"), _DAY_GRACE_DAYS)
     out = JobOutput(spark, "refresh_features_late_days", out_dir)
     store = FeatureStore(spark, out.path("features"))
-    store.merge("punctual", days.where(~late))
-    store.merge("late", days.where(late))
-    is_new = (F.col("added_by") == "late").alias("is_new")
+    n_punctual, n_late = days.agg(F.count_if(~late), F.count_if(late)).first()
+    store.merge(f"punctual-{n_punctual}", days.where(~late))
+    store.merge(f"late-{n_late}", days.where(late))
+    is_new = (F.col("added_by") == f"late-{n_late}").alias("is_new")
     return store.read().select("row_id", *EVENT_FEATURES, is_new)
 
 
 def _yearly(rows: DataFrame, arrival: str) -> Iterator[tuple[str, DataFrame]]:
-    """The rows by year of arrival. A batch's name holds its size, so a year that grew is new."""
+    """The rows as named batches, one per year of arrival."""
     for year, size in sorted(rows.groupBy(F.year(arrival)).count().collect()):
         start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
         yield f"{year}-{size}", rows.where((F.col(arrival) >= start) & (F.col(arrival) < end))

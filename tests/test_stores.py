@@ -12,6 +12,7 @@ from freshet.stores.labels import LabelStore
 from freshet.stores.reports import ReportStore
 from freshet.stores.table import StoredTable
 from freshet.streaming import floods, floods_sql
+from tests.awkward import awkward_tables
 from tests.building import frame, labelled_day, tuples, written
 from tests.comparing import assert_matches_sql, plan_of
 from tests.stopping import Stop, stopping_at_commit
@@ -135,3 +136,16 @@ def test_jobs_go_on_after_a_stop(spark, awkward_dir, tmp_path, job, sql):
         job(spark, awkward_dir, str(tmp_path))
     job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (maintenance.upsert_flood_reports, maintenance_sql.CURRENT_REPORTS),
+        (maintenance.refresh_labels_late_reports, maintenance_sql.CORRECTED_LABELS),
+    ],
+    ids=["reports", "labels"],
+)
+def test_a_later_run_takes_in_further_reports(spark, data_with, awkward_dir, tmp_path, job, sql):
+    job(spark, data_with(flood_reports=awkward_tables()["flood_reports"][::2]), str(tmp_path))
+    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
