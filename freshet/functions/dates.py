@@ -12,7 +12,7 @@ _DAY_FIRST = r"^\d{2}/\d{2}/(?!0000)\d{4}"
 def month_start(year: Column, month_name: Column) -> Column:
     """The first day of a sheet's month, or null if the year or the month's name is not valid."""
     month = F.array_position(F.lit(list(MONTH_NAMES)), month_name).cast("int")
-    valid = year.between(FIRST_YEAR, LAST_YEAR) & month_name.isin(*MONTH_NAMES)
+    valid = year.between(FIRST_YEAR, LAST_YEAR) & (month > 0)
     return F.when(valid, F.make_date(year, month, F.lit(1)))
 
 

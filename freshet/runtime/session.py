@@ -1,4 +1,4 @@
-"""Session defaults, the size limits that a deployment can tune, and concurrent actions."""
+"""Session settings, the size limits that a deployment can tune, and ways to keep all cores busy."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor

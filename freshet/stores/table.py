@@ -15,7 +15,11 @@ from freshet.runtime.workspace import materialize
 
 _COMPACTED = "compacted"
 _COMMITS_BETWEEN_COMPACTIONS = 32
+
+# From this size on, a lookup is worth an extra job that narrows the scan down.
 _LARGE_BYTES = 256 * 2**20
+
+# A first commit with this share of the bytes is filtered by the later ones, not sorted with them.
 _BULK_SHARE = 0.8
 
 
@@ -91,7 +95,6 @@ class StoredTable:
         if len(commits) == 1:
             current = scan(commits)
         elif matching is None and sizes[0] > _BULK_SHARE * sum(sizes):
-            # Few changes on top of a large first commit: filter that one instead of sorting it.
             changes = newest(scan(commits[1:]), self.key, ["commit"])
             current = scan(commits[:1]).join(changes, self.key, "left_anti").unionByName(changes)
         else:
