@@ -132,9 +132,11 @@ def _fit_logistic_in_task(key: tuple, rows: pa.Table) -> pa.Table:
     weights = np.zeros(x.shape[1])
     for _ in range(MAX_ITERATIONS):
         p = np.exp(-np.logaddexp(0, -(x @ weights)))
-        gradient = x.T @ (p - y) + penalised * weights
-        curvature = (x.T * np.maximum(p * (1 - p), 1e-18)) @ x + np.diag(penalised)
-        step, reached = np.linalg.solve(curvature, gradient), objective(weights)
+        spread = np.sqrt(np.maximum(p * (1 - p), 1e-30))
+        # As a scaled least-squares problem the step exists even if a faulty amount is enormous.
+        system = np.vstack([x * spread[:, None], np.diag(penalised)])
+        residuals, scale = np.append((p - y) / spread, penalised * weights), abs(system).max(axis=0)
+        step, reached = np.linalg.lstsq(system / scale, residuals)[0] / scale, objective(weights)
         while objective(weights - step) > reached:
             step /= 2
         weights -= step

@@ -59,6 +59,18 @@ def test_each_station_model_is_minimal(spark, awkward_dir, tmp_path, configure,
     assert skipped >= {"dry", "three", "calm", "sunk"} and not skipped & set(trainable)
 
 
+def test_an_enormous_amount_at_one_station_spoils_no_model(spark, data_with):
+    days = [
+        labelled_day(100 * at + n, posto, n, rain if n == 9 else 5.0 + n % 7, flood=int(n % 5 == 0))
+        for at, (posto, rain) in enumerate({"sound": 50.0, "faulty": 1e30}.items())
+        for n in range(40)
+    ]
+    data = data_with(labelled_days=days)
+    fits = flood_training.station_event_logistics(spark, data).toPandas()
+    assert len(fits) == 22 and np.isfinite(fits[["coefficient", "objective"]]).all(axis=None)
+    assert_minimal(fits.query("posto == 'sound'"), flood_rows(data).query("posto == 'sound'"))
+
+
 def test_backtest_trains_on_earlier_years_only(spark, data_dir):
     rows, expected = flood_rows(data_dir), []
     for year, tested in rows.groupby("ano"):
