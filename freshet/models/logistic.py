@@ -1,4 +1,4 @@
-"""Logistic models: fitted with Spark ML, applied as plain column arithmetic.
+"""Logistic models: fitted with Spark ML and a Newton finish, applied as column arithmetic.
 
 Every fit minimises the weighted sum of log losses plus half the sum of squared coefficients, on
 unscaled features and with free intercepts.
@@ -8,19 +8,20 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.numbers import linear, log_loss, most_probable, sigmoid
+from freshet.models.newton import finish_fit
 from freshet.operators.sampling import class_index
 from freshet.runtime.workspace import materialize
 from freshet.settings import MAX_ITERATIONS
 
-# The three-day sum repeats three other features, so the loss is nearly flat in one direction and
-# the default tolerance stops short of the minimum.
-_TOLERANCE = 1e-12
+# Spark ML comes close to the minimum within this many steps, unless it is never going to.
+_SPARK_ML_ITERATIONS = 60
 
 # Every step of a fit is a Spark job. Smaller tasks would take longer to start than to run.
 _LEAST_ROWS_PER_TASK = 150_000
@@ -112,19 +113,19 @@ def _fit(
     if len(classes) < 2:
         return {}
     labels, weights, sizes = zip(*classes)
-    weighted = weighted.coalesce(math.ceil(sum(sizes) / _LEAST_ROWS_PER_TASK))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
+    n_tasks = math.ceil(sum(sizes) / _LEAST_ROWS_PER_TASK)
+    training = weighted.withColumn("label", class_index(label, labels)).coalesce(n_tasks)
     model = LogisticRegression(
         family=family,
         weightCol="weight",
         # Spark ML averages the losses, so the penalty is divided by the same total.
         regParam=1 / sum(weights),
         standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(vectors.select("features", "weight", class_index(label, labels).alias("label")))
-    scores = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray())
+        maxIter=_SPARK_ML_ITERATIONS,
+    ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
+    terms = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+    terms = finish_fit(training, features, terms, MAX_ITERATIONS - _SPARK_ML_ITERATIONS)
     return {
-        known: LogisticModel(tuple(features), tuple(coefficients), float(intercept))
-        for known, (coefficients, intercept) in zip(labels, scores)
+        known: LogisticModel(tuple(features), tuple(coefficients), intercept)
+        for known, (*coefficients, intercept) in zip(labels, terms.tolist())
     }

@@ -98,7 +98,7 @@ def test_ratio_sweep_weights_the_floods(spark, data_dir):
     assert tuples(flood_training.oversampling_ratio_sweep(spark, data_dir)) == expected
 
 
-def test_risk_model_is_minimal(spark, data_dir):
+def assert_risk_model_is_minimal(spark, data_dir):
     fit = risk_training.risk_logistic_fit(spark, data_dir).toPandas()
     terms = fit.pivot(index="classe_risco", columns="term", values="coefficient")
     training, _ = risk_rows(data_dir)
@@ -108,7 +108,21 @@ def test_risk_model_is_minimal(spark, data_dir):
     assert reached == pytest.approx(objective(x, y, minimiser(x, y, balanced(y), 3), balanced(y)))
 
 
-def assert_forecast_is_right(spark, data_dir, **tolerance):
+def test_risk_model_is_minimal(spark, data_dir):
+    assert_risk_model_is_minimal(spark, data_dir)
+
+
+def test_a_faulty_amount_does_not_keep_the_risk_model_from_its_minimum(spark, data_with):
+    amounts = np.random.default_rng(0).exponential(17, (14, 31)).round(1)
+    amounts[7, 7] = 9999.9
+    sheets = [
+        sheet(at, "A", 2000 + at, "Jan", dict(enumerate(month, start=1)))
+        for at, month in enumerate(amounts)
+    ]
+    assert_risk_model_is_minimal(spark, data_with(rain_sheets=sheets))
+
+
+def assert_forecast_is_right(spark, data_dir):
     training, later = risk_rows(data_dir)
     classes, y = np.unique(training["classe_risco"], return_inverse=True)
     terms = minimiser(design(training, RISK_FEATURES[1:]), y, balanced(y), len(classes))
@@ -116,7 +130,7 @@ def assert_forecast_is_right(spark, data_dir, **tolerance):
     for risk, rows in later.groupby("classe_risco"):
         means = np.zeros(3)
         means[classes] = np.exp(log_probabilities(design(rows, RISK_FEATURES[1:]), terms)).mean(0)
-        expected.append(pytest.approx((risk, len(rows), *means), **tolerance))
+        expected.append(pytest.approx((risk, len(rows), *means)))
     assert tuples(risk_training.risk_forecast_from_past_rain(spark, data_dir)) == expected
 
 
@@ -127,8 +141,7 @@ def test_forecast_without_the_days_rain(spark, data_dir):
 def test_forecast_gives_an_unseen_class_no_probability(spark, data_with):
     past = sheet(1, "A", 2023, "Dez", {n: 70.0 + n if n % 4 == 0 else n / 3 for n in range(1, 32)})
     later = sheet(2, "A", 2024, "Jan", {1: 30.0, 2: 0.0, 3: 90.0})
-    # These rows are separable, so the loss is still flat where Spark ML stops, at a slope of 1e-8.
-    assert_forecast_is_right(spark, data_with(rain_sheets=[past, later]), abs=1e-6)
+    assert_forecast_is_right(spark, data_with(rain_sheets=[past, later]))
 
 
 @pytest.mark.parametrize(
