@@ -33,6 +33,7 @@ class ExactCopies:
         digests = Staged(described, "digests", n_bytes=F.sum("n_bytes"))
         grouped = with_group_minimum(digests.rows, "digest", "doc_id", "first_id")
         later = grouped.where(F.col("first_id") < F.col("doc_id")).drop("digest")
+        self.texts = texts
         self.n_bytes: int = digests.figures["n_bytes"] or 0
         self.later = Staged(later, "copies").rows
         self.originals = texts.join(self.later, "doc_id", "left_anti")

@@ -3,13 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.llm.decontamination import flag_contaminated
+from freshet.llm.html_extraction import extract_main_text
+from freshet.llm.jaccard_join import near_duplicate_groups
 from freshet.llm.packing import pack_pieces
+from freshet.llm.preferences import format_preferences
 from freshet.llm.quality_classifier import document_statistics, score_quality, train_quality_model
 from freshet.llm.quality_rules import BASE_POLICY, apply_policy, rule_ablations, rule_ledger
 from freshet.llm.staging import Staged
+from freshet.llm.suffix_dedup import remove_repeats
 from freshet.llm.tables import read_spread, read_table
 from freshet.llm.tokens import token_pieces
-from freshet.llm.url_filter import Rule, judge_urls, match_rules, train_url_model
+from freshet.llm.url_filter import Rule, judge_urls, train_url_model
+from freshet.llm.warc import assemble_captures, read_records, write_archives
 from freshet.runtime.output import JobOutput
 
 URL_RULES = (
@@ -25,14 +31,68 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL.
+def url_verdicts(spark: SparkSession, data_dir: str, labels_dir: str) -> DataFrame:
+    """Allow or block every page's URL, learning from a Parquet table of ``url`` and ``verdict``."""
+    model = train_url_model(spark.read.parquet(labels_dir))
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
 
-    The URLs that the curated rules decide are the labels from which the trees learn to judge the
-    others.
-    """
-    pages = read_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, train_url_model(match_rules(pages, URL_RULES)))
+
+def preference_texts(spark: SparkSession, pairs_dir: str) -> DataFrame:
+    """Render a Parquet table of chosen and rejected conversations as prompts and completions."""
+    return format_preferences(spark.read.parquet(pairs_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's main text, without its site's template."""
+    texts = extract_main_text(read_spread(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages to the new folder ``archives`` as WARC files, and list what these hold."""
+    folder = JobOutput(spark, "archived_pages", out_dir).path("archives")
+    write_archives(read_spread(spark, data_dir, "pages"), folder)
+    fields = F.map_from_entries(F.flatten("metadata.fields"))
+    listing = assemble_captures(read_records(spark, folder)).select(
+        "capture_id",
+        fields["page-id"].cast("long").alias("page_id"),
+        "content.payload_bytes",
+        "content.payload_digest",
+        "response.record_type",
+        F.coalesce("response.refers_to", "capture_id").alias("original"),
+    )
+    captures = Staged(listing, "captures").rows
+    originals = captures.select("capture_id", "page_id").toDF("original", "refers_to")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
+    resolved = captures.join(originals, "original", "left").withColumn("refers_to", refers_to)
+    return resolved.drop("capture_id", "original")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item."""
+    docs = read_spread(spark, data_dir, "documents")
+    return flag_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 50) -> DataFrame:
+    """Cut strings that earlier documents hold; give the amounts cut and a digest of what is left."""
+    cut = remove_repeats(read_spread(spark, data_dir, "documents"), min_bytes)
+    nothing = F.lit(0).cast("long")
+    n_removed = F.aggregate("removed", nothing, lambda n, span: n + span["end"] - span["begin"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def duplicate_components(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, percent: int = 90
+) -> DataFrame:
+    """Group all documents that are connected through near copies."""
+    return near_duplicate_groups(read_spread(spark, data_dir, "documents"), shingle_words, percent)
 
 
 def packed_pieces(
