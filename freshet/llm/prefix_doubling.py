@@ -1,89 +1,120 @@
-"""Sort the suffixes of many byte strings by distributed prefix doubling.
+"""Find repeated windows in many byte strings by distributed prefix doubling.
 
-The strings lie end to end in blocks. Each position has the rank of the ``width`` bytes that start
-there. A round pairs it with the rank ``offset`` further on, Spark sorts all pairs of the corpus, and
-their places in that order are the ranks of ``width + offset`` bytes. A suffix drops out as soon as
-its rank is unique, and the rounds end when none is left or the wanted width is reached.
+Each position has the rank of the ``width`` bytes that start there. A round pairs it with the rank
+``offset`` further on, Spark sorts the pairs, and their places in that order are the ranks of
+``width + offset`` bytes. A suffix drops out as soon as its rank is unique, and the rounds end when
+none is left or the window's width is reached.
 
-Equal pairs within a block are sent once, so even a string in every document makes no hot key.
+As with any aggregation, tasks do their part before the shuffle. The rounds first run inside each
+block, which settles a window that an earlier document holds in the same block. Only a block's
+first holder of a window goes on, and only if another block has the window's minimizer. So even a
+string in every document makes no hot key.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.buffers import bytes_of, gathered, offsets_of, run_starts, text_slices
-from freshet.llm.shared_keys import Batches, pack, parcel_schema, unpack
+from freshet.llm.buffers import gathered, run_starts
+from freshet.llm.minimizers import minimizers
+from freshet.llm.shared_keys import Batches, mark_shared_keys, pack, parcel_schema, unpack
 from freshet.llm.staging import Staged
-from freshet.runtime.session import shuffle_partitions
+from freshet.llm.suffix_blocks import BLOCK, UNIQUE, Pairs, Round, each_row, rounds, stage_blocks
+from freshet.runtime.session import shuffle_partitions, small_frame
 
-# Seven bytes, read as a number, are their own rank.
-SEED_BYTES = 7
-
-_UNIQUE = -1
-_BLOCK_BYTES = 128 << 10
 _POSITIONS_PER_TASK = 8_000_000
+_POSITIONS_PER_MINIMIZER = 8
 _PAIRS_PER_REPLY = 500_000
 
-_BLOCKS = "doc_ids array<long>, starts array<int>, lengths array<int>, ranks binary"
-_RANKED = f"block long, {_BLOCKS}, n_tied long"
-_REPEATS = "doc_id long, start int, begin int, end int"
-
+_SPANS = "doc_id long, start int, length int"
 
-class _Round(NamedTuple):
-    width: int
-    offset: int
-    last: bool
 
+def repeated_spans(strings: DataFrame, window: int) -> DataFrame:
+    """Find what is covered by ``window`` bytes that a string of a smaller ``doc_id`` holds too.
 
-def repeated_spans(strings: DataFrame, min_bytes: int) -> DataFrame:
-    """Find what is covered by ``min_bytes`` bytes that a string of a smaller ``doc_id`` holds too.
-
-    A string is a row of ``doc_id``, ``start`` (together its key) and ``content``. The result has the
-    key and ``begin`` and ``end`` within the content; spans may overlap. Strings that resemble each
-    other should be neighbours, which saves work and changes no result.
+    A string is a row of ``doc_id``, ``start`` and ``content``, at least a window long. The result has
+    ``doc_id``, ``start`` and ``length``; spans may overlap. Strings that resemble each other should be
+    neighbours, which saves work and changes no result.
     """
-    spark = strings.sparkSession
-    blocks = strings.mapInArrow(_to_blocks, _BLOCKS)
-    numbered = blocks.select(F.monotonically_increasing_id().alias("block"), "*")
-    state = Staged(numbered, "suffix-blocks", n_tied=F.sum(F.length("ranks")))
-    for step in _rounds(min_bytes):
+    blocks = stage_blocks(strings)
+    marked = blocks.rows.join(_shared_minimizers(blocks, window), "block", "left")
+    outcome = marked.mapInArrow(partial(_double_in_block, window), f"{_SPANS}, content binary")
+    combined = Staged(outcome, "block-repeats").rows
+    blocks.discard()
+    settled = F.col("content").isNull()
+    across = _double_across_blocks(stage_blocks(combined.where(~settled)), window)
+    return combined.where(settled).drop("content").union(across)
+
+
+def _shared_minimizers(blocks: Staged, window: int) -> DataFrame:
+    """Per block, the ``number`` of each of its different minimizers that another block has too."""
+
+    def list_keys(batches: Batches) -> Batches:
+        for block in each_row(batches):
+            keys = _numbered_minimizers(block, window)[1]
+            numbers, owner = np.arange(len(keys), dtype=np.int32), np.full(len(keys), block["block"])
+            yield pa.record_batch({"key": keys, "doc_id": owner, "number": numbers})
+
+    def by_block(shared: pa.Table) -> pa.Table:
+        return pack("block", shared["doc_id"].to_numpy(), shared.select(["number"]))
+
+    n_keys = (blocks.figures["n_tied"] or 0) // _POSITIONS_PER_MINIMIZER
+    fields = {"number": "int"}
+    schema = parcel_schema("block", **fields)
+    return mark_shared_keys(blocks.rows, list_keys, fields, n_keys, by_block, schema, True)
+
+
+def _numbered_minimizers(block: dict, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window that fits into its string a number, and the minimizer for each number."""
+    string = np.repeat(np.arange(len(block["lengths"]), dtype=np.int32), block["lengths"])
+    fits = string[: 1 - window] == string[window - 1 :]
+    return pd.factorize(minimizers(np.frombuffer(block["ranks"], np.uint8), window)[fits])
+
+
+def _double_in_block(window: int, batches: Batches) -> Batches:
+    """Spans that repeat within their block, and with their ``content`` those that are still open."""
+    for block in each_row(batches):
+        ranks = content = block["ranks"]
+        for step in rounds(window):
+            pairs = Pairs(block | {"ranks": ranks}, step)
+            ranks = pairs.next_ranks(np.arange(pairs.n_slots))
+        repeated = pairs.first_docs()[pairs.slots] < pairs.doc_ids
+        spans, _ = pairs.spans(repeated)
+        yield spans.append_column("content", pa.nulls(len(spans), pa.binary()))
+        elsewhere = np.isin(_numbered_minimizers(block, window)[0], block["number"] or [])
+        spans, places = pairs.spans(elsewhere & ~repeated)
+        parts = (content[at : at + n] for at, n in zip(places, spans["length"].to_numpy()))
+        yield spans.append_column("content", pa.array(parts, pa.binary()))
+
+
+def _double_across_blocks(state: Staged, window: int) -> DataFrame:
+    spark = state.rows.sparkSession
+    for step in rounds(window):
         before, n_tied = state, state.figures["n_tied"]
         if not n_tied:
             before.discard()
-            return spark.createDataFrame([], _REPEATS)
+            return small_frame(spark, [], _SPANS)
         n_tasks = max(shuffle_partitions(spark), math.ceil(n_tied / _POSITIONS_PER_TASK))
-        answered = before.rows.groupBy("block").cogroup(
-            _sort_pairs(before.rows, step, n_tasks).groupBy("block")
-        )
+        answers = _sort_pairs(before.rows, step, n_tasks).groupBy("block")
+        answered = before.rows.groupBy("block").cogroup(answers)
         if step.last:
-            spans = answered.applyInArrow(lambda x, y: _find_repeats(step, x, y), _REPEATS)
+            spans = answered.applyInArrow(lambda x, y: _find_repeats(step, x, y), _SPANS)
             state = Staged(spans, "repeated-spans")
         else:
-            ranked = answered.applyInArrow(lambda x, y: _take_ranks(step, x, y), _RANKED)
+            schema = f"block long, {BLOCK}, n_tied long"
+            ranked = answered.applyInArrow(lambda x, y: _take_ranks(step, x, y), schema)
             state = Staged(ranked, "suffix-ranks", n_tied=F.sum("n_tied"))
         before.discard()
     return state.rows
 
 
-def _rounds(min_bytes: int) -> Iterator[_Round]:
-    width = SEED_BYTES
-    while width < min_bytes:
-        offset = min(width, min_bytes - width)
-        yield _Round(width, offset, width + offset == min_bytes)
-        width += offset
-
-
-def _sort_pairs(blocks: DataFrame, step: _Round, n_tasks: int) -> DataFrame:
+def _sort_pairs(blocks: DataFrame, step: Round, n_tasks: int) -> DataFrame:
     """Sort all blocks' rank pairs, and answer each block about those that are tied."""
     schema = "left long, right long, doc_id long, block long, slot int, several boolean"
     return (
@@ -94,77 +125,27 @@ def _sort_pairs(blocks: DataFrame, step: _Round, n_tasks: int) -> DataFrame:
     )
 
 
-class _Block:
-    """The pairs of one block in one round. ``slots`` numbers the different pairs at ``positions``."""
-
-    def __init__(self, row: dict, step: _Round):
-        self.doc_ids, self.starts = np.array(row["doc_ids"]), np.array(row["starts"], np.int32)
-        self.bounds = offsets_of(np.array(row["lengths"]))
-        seeded = step.width == SEED_BYTES
-        self.ranks = _seed_ranks(row["ranks"]) if seeded else np.frombuffer(row["ranks"], np.int64)
-        string = np.repeat(np.arange(len(self.doc_ids)), row["lengths"])
-        reach = step.width + step.offset - 1
-        fits = np.flatnonzero(string[:-reach] == string[reach:])
-        tied = self.ranks != _UNIQUE
-        self.positions = fits[tied[fits] & tied[fits + step.offset]]
-        self.strings = string[self.positions]
-        names = pd.factorize(self.ranks)[0]
-        pairs = names[self.positions] << 32 | names[self.positions + step.offset]
-        self.slots, different = pd.factorize(pairs)
-        self.n_slots = len(different)
-
-    def answers(self, parcels: pa.Table, otherwise: int) -> np.ndarray:
-        """The answer to the pair at each of ``positions``."""
-        by_slot = np.full(self.n_slots, otherwise)
-        if len(parcels):
-            replies = unpack(parcels)
-            by_slot[replies["slot"].to_numpy()] = replies["answer"].to_numpy()
-        return by_slot[self.slots]
-
-
-def _to_blocks(batches: Batches) -> Batches:
-    """Until the first round, the bytes themselves stand in for their ranks."""
-    for strings in text_slices(batches, _BLOCK_BYTES, "content"):
+def _list_pairs(step: Round, batches: Batches) -> Batches:
+    """Each different pair of a block, its first document there, and whether it has several."""
+    for block in each_row(batches):
+        pairs = Pairs(block, step)
+        first_docs = pairs.first_docs()
+        example, several = np.zeros(pairs.n_slots, np.intp), np.zeros(pairs.n_slots, bool)
+        example[pairs.slots] = pairs.positions
+        several[pairs.slots[pairs.doc_ids != first_docs[pairs.slots]]] = True
         yield pa.record_batch(
             {
-                "doc_ids": [strings["doc_id"].to_numpy()],
-                "starts": [strings["start"].to_numpy()],
-                "lengths": [pc.binary_length(strings["content"]).to_numpy().astype(np.int32)],
-                "ranks": [bytes_of(strings["content"])[0].tobytes()],
+                "left": pairs.ranks[example],
+                "right": pairs.ranks[example + step.offset],
+                "doc_id": first_docs,
+                "block": np.full(pairs.n_slots, block["block"]),
+                "slot": np.arange(pairs.n_slots, dtype=np.int32),
+                "several": several,
             }
         )
 
 
-def _seed_ranks(content: bytes) -> np.ndarray:
-    eight_bytes = np.ndarray(len(content), ">u8", content + bytes(7), strides=(1,))
-    return (eight_bytes >> 8 * (8 - SEED_BYTES)).astype(np.int64)
-
-
-def _list_pairs(step: _Round, batches: Batches) -> Batches:
-    """Each different pair of a block, its first document there, and whether it has several."""
-    for batch in batches:
-        for at in range(len(batch)):
-            [row] = batch.slice(at, 1).to_pylist()
-            block = _Block(row, step)
-            doc_ids = block.doc_ids[block.strings]
-            example, several = np.zeros(block.n_slots, np.intp), np.zeros(block.n_slots, bool)
-            example[block.slots] = block.positions
-            first_doc = np.full(block.n_slots, np.iinfo(np.int64).max)
-            np.minimum.at(first_doc, block.slots, doc_ids)
-            several[block.slots[doc_ids != first_doc[block.slots]]] = True
-            yield pa.record_batch(
-                {
-                    "left": block.ranks[example],
-                    "right": block.ranks[example + step.offset],
-                    "doc_id": first_doc,
-                    "block": np.full(block.n_slots, row["block"]),
-                    "slot": np.arange(block.n_slots, dtype=np.int32),
-                    "several": several,
-                }
-            )
-
-
-def _rerank(step: _Round, batches: Batches) -> Batches:
+def _rerank(step: Round, batches: Batches) -> Batches:
     """Walk a range of sorted pairs. Equal pairs get one rank; in the end, their first document.
 
     A pair that only one document holds is as good as unique, and gets no answer. The run that is
@@ -181,35 +162,32 @@ def _rerank(step: _Round, batches: Batches) -> Batches:
             rank, first_doc[0] = rank - 1, carried[2]
         later = (doc_id != first_doc[run]) | pairs["several"].to_numpy()
         tied = np.logical_or.reduceat(later, heads)
-        tied[0], tied[-1] = tied[0] or continued, True
+        tied[0] |= continued
+        tied[-1] = True
         answer, wanted = (first_doc[run], later) if step.last else (rank + run, tied[run])
         rank, carried = rank + len(heads), (left[-1], right[-1], first_doc[-1])
         replies = pa.table({"slot": pairs["slot"], "answer": answer}).filter(wanted)
         yield from pack("block", pairs["block"].to_numpy()[wanted], replies).to_batches()
 
 
-def _take_ranks(step: _Round, state: pa.Table, parcels: pa.Table) -> pa.Table:
-    block = _Block(state.to_pylist()[0], step)
-    ranks = np.full(len(block.ranks), _UNIQUE)
-    ranks[block.positions] = block.answers(parcels, _UNIQUE)
-    n_tied = np.count_nonzero(ranks != _UNIQUE)
+def _by_slot(pairs: Pairs, parcels: pa.Table, otherwise: int) -> np.ndarray:
+    answers = np.full(pairs.n_slots, otherwise)
+    if len(parcels):
+        replies = unpack(parcels)
+        answers[replies["slot"].to_numpy()] = replies["answer"].to_numpy()
+    return answers
+
+
+def _take_ranks(step: Round, state: pa.Table, parcels: pa.Table) -> pa.Table:
+    pairs = Pairs(state.to_pylist()[0], step)
+    ranks = pairs.next_ranks(_by_slot(pairs, parcels, UNIQUE))
+    n_tied = np.count_nonzero(ranks != UNIQUE)
     strings = state.select(["block", "doc_ids", "starts", "lengths"])
     ranked = strings.append_column("ranks", [[ranks.tobytes()]]).append_column("n_tied", [[n_tied]])
     return ranked.filter([n_tied > 0])
 
 
-def _find_repeats(step: _Round, state: pa.Table, parcels: pa.Table) -> pa.Table:
-    block = _Block(state.to_pylist()[0], step)
-    seen_before = block.answers(parcels, np.iinfo(np.int64).max) < block.doc_ids[block.strings]
-    positions, strings = block.positions[seen_before], block.strings[seen_before]
-    heads = run_starts(positions - np.arange(len(positions)))
-    begin = positions[heads] - block.bounds[strings[heads]]
-    end = begin + np.diff(heads, append=len(positions)) + step.width + step.offset - 1
-    return pa.table(
-        {
-            "doc_id": block.doc_ids[strings[heads]],
-            "start": block.starts[strings[heads]],
-            "begin": begin.astype(np.int32),
-            "end": end.astype(np.int32),
-        }
-    )
+def _find_repeats(step: Round, state: pa.Table, parcels: pa.Table) -> pa.Table:
+    pairs = Pairs(state.to_pylist()[0], step)
+    first_docs = _by_slot(pairs, parcels, np.iinfo(np.int64).max)
+    return pa.table(pairs.spans(first_docs[pairs.slots] < pairs.doc_ids)[0])

@@ -1,38 +1,25 @@
 """Remove long strings that an earlier document already holds, by sorting suffixes.
 
 After Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022). Sorting a
-record for every byte would shuffle the corpus a hundred times over. So suffixes that provably
-repeat nowhere are set aside first, and equal texts and passages are sorted once:
-
-1. Every window of ``min_bytes`` gets a minimizer, the least hash of the shorter strings in it.
-   Equal windows have equal minimizers, so a window whose minimizer is unique is unique too.
-2. The other windows join into passages. Of equal passages, the first stands for all.
-3. Prefix doubling sorts the passages' suffixes on their real bytes and decides what repeats.
+record for every byte would shuffle the corpus a hundred times over. So equal texts are taken once,
+and suffixes that provably repeat nowhere are set aside (``minimizers``). Prefix doubling then ranks
+all other suffixes on their real bytes and decides what repeats (``prefix_doubling``).
 
 Texts are compared as UTF-8, as they came in; repeats within one document stay. A null text counts
 as empty. Rows without an id are left out; of rows that share one, the greatest text counts. Other
 columns are ignored, and no documents give no rows.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.llm.buffers import bytes_of, offsets_of, run_starts, scrambled, text_slices
 from freshet.llm.expressions import let
 from freshet.llm.groups import ExactCopies
+from freshet.llm.minimizers import suspect_passages
 from freshet.llm.prefix_doubling import repeated_spans
-from freshet.llm.shared_keys import Batches, mark_shared_keys
 from freshet.llm.staging import Staged
 from freshet.llm.tables import texts_by_id
 
-_STRETCH_BYTES = 1 << 16
-_SLICE_BYTES = 4 << 20
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Cut each byte covered by ``min_bytes`` bytes that a document with a smaller id holds too.
@@ -66,122 +53,12 @@ def _repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     copies = ExactCopies(texts)
-    passages = Staged(_suspect_passages(copies, min_bytes), "passages")
-    firsts = Staged(_first_passages(passages.rows), "first-passages")
-    alike = firsts.rows.orderBy("likeness", "doc_id", "start").select("doc_id", "start", "content")
-    within = _place_spans(passages.rows, firsts.rows, repeated_spans(alike, min_bytes))
-    whole = copies.later.where(F.col("n_bytes") >= min_bytes).select("doc_id", F.lit(0), "n_bytes")
-    spans = Staged(_merge_spans(within.union(whole)), "removed-spans")
+    passages = Staged(suspect_passages(copies, min_bytes), "passages")
+    within = repeated_spans(passages.rows.orderBy("likeness", "doc_id", "start"), min_bytes)
     passages.discard()
-    firsts.discard()
-    return spans.rows
-
-
-def _suspect_passages(copies: ExactCopies, min_bytes: int) -> DataFrame:
-    """The stretches of text whose windows are not proven unique, with their content."""
-    gram = 8 << max(0, (min_bytes // 12).bit_length() - 1)
-    places = mark_shared_keys(
-        copies.originals,
-        partial(_minimizer_runs, min_bytes, gram),
-        fields={"start": "int", "windows": "int"},
-        n_keys=2 * copies.n_bytes // (min_bytes - gram + 2),
-        conclude=partial(_join_runs, min_bytes),
-        schema="doc_id long, places array<struct<start:int, length:int>>",
-        only_shared=True,
-    )
-    suspects = copies.texts.join(Staged(places, "suspect-places").rows, "doc_id")
-    schema = "doc_id long, start int, likeness long, content binary"
-    passages = suspects.mapInArrow(_cut_passages, schema)
-    return passages.withColumn("digest", F.unhex(F.sha2("content", 256)))
-
-
-def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of the ``gram`` bytes at each position; ``gram`` is 8 times a power of two."""
-    hashes, width = scrambled(np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()), 8
-    while width < gram:
-        hashes = (hashes[:-width] ^ hashes[:-width] >> 29) * _ODD_MULTIPLIER + hashes[width:]
-        width *= 2
-    return hashes
-
-
-def _sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:
-    covered = 1
-    while covered < count:
-        step = min(covered, count - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _minimizer_runs(min_bytes: int, gram: int, batches: Batches) -> Batches:
-    """A record per run of windows with one minimizer. Memory does not grow with a text's length."""
-    for batch in text_slices(batches, _SLICE_BYTES):
-        data, offsets = bytes_of(batch["text"])
-        doc_ids = batch["doc_id"].to_numpy()
-        for first in range(0, len(data) - min_bytes + 1, _STRETCH_BYTES):
-            stretch = data[first : first + _STRETCH_BYTES + min_bytes - 1]
-            keys = _sliding_minimum(_gram_hashes(stretch, gram), min_bytes - gram + 1)
-            rows = np.repeat(np.arange(len(batch)), np.diff(offsets.clip(first, first + len(keys))))
-            heads = run_starts(keys, rows)
-            room = offsets[rows[heads] + 1] - (first + heads) - min_bytes + 1
-            windows = np.minimum(np.diff(heads, append=len(keys)), room)
-            heads, windows = heads[windows > 0], windows[windows > 0]
-            yield pa.record_batch(
-                {
-                    "key": keys[heads],
-                    "doc_id": doc_ids[rows[heads]],
-                    "start": (first + heads - offsets[rows[heads]]).astype(np.int32),
-                    "windows": windows.astype(np.int32),
-                }
-            )
-
-
-def _join_runs(min_bytes: int, runs: pa.Table) -> pa.Table:
-    """Join adjacent runs into passages of bounded length, and list them by document."""
-    runs = runs.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    doc_id, start, windows = (runs[name].to_numpy() for name in ("doc_id", "start", "windows"))
-    heads = run_starts(doc_id, start - offsets_of(windows)[:-1], start // _STRETCH_BYTES)
-    length = np.add.reduceat(windows, heads, dtype=np.int32) + (min_bytes - 1)
-    places = pa.StructArray.from_arrays([start[heads], length], ["start", "length"])
-    firsts = run_starts(doc_id[heads])
-    by_document = pa.ListArray.from_arrays(np.append(firsts, len(heads)), places)
-    return pa.table({"doc_id": doc_id[heads[firsts]], "places": by_document})
-
-
-def _cut_passages(batches: Batches) -> Batches:
-    """``likeness`` is a MinHash: overlapping passages tend to have the same."""
-    for batch in text_slices(batches, _SLICE_BYTES):
-        data, offsets = bytes_of(batch["text"])
-        rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())
-        start, length = (field.to_numpy() for field in batch["places"].flatten().flatten())
-        contents = [data[at : at + n] for at, n in zip(offsets[rows] + start, length, strict=True)]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "start": start,
-                "likeness": np.array([_likeness(content) for content in contents]).view(np.int64),
-                "content": [content.tobytes() for content in contents],
-            }
-        )
-
-
-def _likeness(content: np.ndarray) -> np.uint64:
-    return _gram_hashes(content, 16 if len(content) >= 16 else 8).min()
-
-
-def _first_passages(passages: DataFrame) -> DataFrame:
-    first = F.min(F.struct("doc_id", "start", "likeness", "content")).alias("first")
-    return passages.groupBy("digest").agg(first).select("digest", "first.*")
-
-
-def _place_spans(passages: DataFrame, firsts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Spans in documents. A passage repeats whole, except in the first document that holds it."""
-    keys, start = ["doc_id", "digest"], F.col("start")
-    by_digest = spans.join(firsts.select(*keys, "start"), ["doc_id", "start"]).drop("start")
-    in_first = passages.join(by_digest, keys).select(
-        "doc_id", (start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end")
-    )
-    in_later = passages.join(firsts, keys, "left_anti")
-    return in_first.union(in_later.select("doc_id", start, start + F.length("content")))
+    whole = copies.later.where(F.col("n_bytes") >= min_bytes).select("doc_id", F.lit(0), "n_bytes")
+    ends = {"begin": F.col("start"), "end": F.col("start") + F.col("length")}
+    return Staged(_merge_spans(within.union(whole).withColumns(ends)), "removed-spans").rows
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
