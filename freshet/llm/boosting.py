@@ -4,6 +4,7 @@ Spark draws a bounded sample of labelled rows, the trees are fitted to it, and t
 batches by walking all trees level by level with NumPy.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,15 +15,21 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to fit. ``max_rows`` bounds the sample of labelled rows that is collected."""
+    """How to fit. ``max_rows`` bounds the sample of labelled rows that is collected.
+
+    Each tree may use a random ``feature_share`` of the features. With few labels, many features
+    separate the classes equally well, and the model would else rest on the first of them alone.
+    """
 
     n_trees: int = 60
     depth: int = 4
-    bins: int = 64
+    bins: int = 256
+    feature_share: float = 0.5
     learning_rate: float = 0.2
     l2: float = 1.0
     min_leaf_rows: int = 3
     max_rows: int = 50_000
+    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -81,12 +88,15 @@ def _boost(features: np.ndarray, labels: np.ndarray, settings: Boosting) -> Boos
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, features.T, strict=True)])
     base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     margin, trees = np.full(len(labels), base), []
+    draws = np.random.default_rng(settings.seed)
     for _ in range(settings.n_trees):
+        offered = draws.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
         chance = _logistic(margin)
         residual, curvature = labels - chance, chance * (1 - chance)
         leaf, levels = np.zeros(len(labels), np.intp), []
         for level in range(settings.depth):
-            feature, last_bin = _best_splits(binned, leaf, 2**level, residual, curvature, settings)
+            best = _best_splits(binned[offered], leaf, 2**level, residual, curvature, settings)
+            feature, last_bin = offered[best[0]], best[1]
             leaf = 2 * leaf + (binned[feature[leaf], np.arange(len(leaf))] > last_bin[leaf])
             levels.append((feature, edges[feature, last_bin]))
         pull, weight = (np.bincount(leaf, x, 2**settings.depth) for x in (residual, curvature))

@@ -31,6 +31,13 @@ _BYTE_KINDS = {
     "beyond_ascii": bytes(range(128, 256)),
 }
 
+# Shapes of words whose share of the words is measured.
+_WORD_SHAPES = {
+    "plain_words": r"^\pL\p{Ll}*[.,;:?!]?$",
+    "letterless_words": r"^[^\pL\pN]+$",
+    "decorated_words": r"[^\pL\pN]{2}$",
+}
+
 STATISTICS = (
     "log_bytes",
     *_BYTE_KINDS,
@@ -38,6 +45,7 @@ STATISTICS = (
     "word_length",
     "short_words",
     "long_words",
+    *_WORD_SHAPES,
     "distinct_words",
     "commonest_word",
     "distinct_word_pairs",
@@ -112,7 +120,11 @@ def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     def mean(per_word: np.ndarray) -> np.ndarray:
         return np.bincount(rows, per_word, n) / np.maximum(n_words, 1)
 
+    def shaped(pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(vocabulary, pattern).to_numpy(zero_copy_only=False)[codes]
+
     return {
+        **{name: mean(shaped(pattern)) for name, pattern in _WORD_SHAPES.items()},
         "log_words": np.log1p(n_words),
         "word_length": mean(lengths),
         "short_words": mean(lengths <= 3),
