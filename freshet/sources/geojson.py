@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from freshet.settings import DATE_PROPERTY_MARKS, DISTRICT_PROPERTIES
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_pages(pages: DataFrame, key: str, date_property: str | None = None) -> DataFrame:
@@ -69,12 +69,14 @@ def occurrences(parsed: DataFrame) -> DataFrame:
 def _feature_texts(body: Column) -> Column:
     """The JSON text of each feature, or null unless the body is one whole object with a list.
 
-    Spark's parser forgives both a cut-off end and text after the end. Inside an envelope whose
-    last member must be reached, neither passes.
+    Spark's parser forgives both a cut-off end and text after the end. So the body goes into a list
+    before a seal that it cannot forge, its own hash, which must come out as the second item.
     """
-    envelope = F.concat(F.lit('[{"page":'), body, F.lit('},{"page":{}}]'))
-    parts = F.from_json(envelope, "array<struct<page:struct<features:array<string>>>>", _STRICT)
-    return F.get(F.reverse(parts), 1)["page"]["features"]
+    seal = F.md5(body)
+    envelope = F.concat(F.lit("["), body, F.lit(',{"features":["'), seal, F.lit('"]}]'))
+    parts = F.from_json(envelope, "array<struct<features:array<string>>>", _STRICT)["features"]
+    sealed = F.filter(F.array(parts), lambda lists: F.get(lists, 1) == F.array(seal))
+    return F.get(F.get(sealed, 0), 0)
 
 
 def _members(feature_text: Column) -> Column:

@@ -1,25 +1,53 @@
 """Folders of small documents, such as workbooks, GeoJSON pages or notes, as one row per file."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.runtime import files
+from freshet.runtime.session import small_frame
+
+_MOST_FETCHED_BYTES = 64 * 2**20
+
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``file_name``, ``saved_at`` (last change, UTC) and binary ``content`` of matching files.
 
-    Spark never scans a file of zero bytes, so such a file has no row.
+    Every file has a row, except ``_SUCCESS`` and hidden ones, whose name starts with a dot.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    since_epoch = F.unix_micros("modificationTime")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return found.select(
+    scanned = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    found = scanned.select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.timestamp_add("MICROSECOND", since_epoch, epoch).alias("saved_at"),
+        F.unix_millis("modificationTime").alias("changed"),
         "content",
     )
+    if others := list(_passed_over(spark, folder, pattern)):
+        found = found.union(small_frame(spark, others, "name string, changed long, content binary"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    saved_at = F.timestamp_add("MILLISECOND", "changed", epoch).alias("saved_at")
+    return found.select("file_name", saved_at, "content")
 
 
 def read_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Like :func:`read_files`, with the UTF-8 text as ``body``. Broken bytes become U+FFFD."""
     body = F.make_valid_utf8(F.col("content").cast("string"))
     return read_files(spark, folder, pattern).select("file_name", "saved_at", body.alias("body"))
+
+
+def _passed_over(spark: SparkSession, folder: str, pattern: str) -> Iterator[tuple]:
+    """The files that Spark never scans: empty ones, and those whose name starts with ``_``.
+
+    The latter are fetched here, up to a fixed total. Any beyond it get a null content, so that the
+    jobs list them as unusable.
+    """
+    system, location = files.locate(spark, f"{folder}/{pattern}")
+    room = _MOST_FETCHED_BYTES
+    for entry in system.globStatus(location) or ():
+        size, name = entry.getLen(), entry.getPath().getName()
+        if size and not name.startswith("_"):
+            continue
+        if entry.isFile() and name != "_SUCCESS" and not name.startswith("."):
+            content = files.read_bytes(spark, f"{folder}/{name}") if size <= room else None
+            room -= len(content or b"")
+            yield name, entry.getModificationTime(), content

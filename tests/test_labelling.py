@@ -149,3 +149,21 @@ def test_csv_hand_over_loses_nothing(spark, data_with):
     rows = [labelled_day(at, code, at, amounts[at % 5]) for at, code in enumerate(codes)]
     stored = ingest.labelled_table_store(spark, data_with(labelled_days=rows))
     assert tuples(stored) == [tuple(row[name] for name in stored.columns) for row in rows]
+
+
+def test_a_page_must_be_exactly_one_json_object(spark, data_with):
+    whole = page({"DATA": "2024-01-03", "SUBPREF": "North"})
+    # Made-up damage around and inside a valid page.
+    bodies = [
+        whole + ',"y":1',
+        whole[:-1] + ',"x":NaN}',
+        '{}},{"page":' + whole,
+        f"{whole},{whole}",
+        whole + "]",
+        whole[:-1],
+        f"[{whole}]",
+        f" {whole}\n",
+    ]
+    data = data_with(geojson_pages=documents("page_id", bodies))
+    found = ingest.geojson_column_discovery(spark, data)
+    assert tuples(found, "page_id", "status") == [*((n, "unreadable") for n in range(7)), (7, "ok")]
