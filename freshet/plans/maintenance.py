@@ -1,12 +1,13 @@
 """Keep stored tables current as corrected and late deliveries come in.
 
 Run again with the same ``out_dir``, a job goes on where it stopped and takes in what has arrived
-since: the name of a batch holds its size, so one that has grown counts as new.
+since: a batch is named by a hash of its rows, so it counts as new unless it is the same.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import arrived_late
@@ -15,13 +16,14 @@ from freshet.operators.labels import DISTRICT_DAY
 from freshet.operators.readings import pack_days
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
-from freshet.runtime.workspace import materialize
+from freshet.runtime.workspace import materialize, new_folder
 from freshet.settings import EVENT_FEATURES
 from freshet.sources.tables import read_table
 from freshet.stores.daily_rain import DailyRainStore
 from freshet.stores.features import FeatureStore
 from freshet.stores.labels import LabelStore
 from freshet.stores.reports import ReportStore
+from freshet.stores.table import StoredTable
 
 # The days that a flood report and a labelled day may take to arrive before they count as late.
 _REPORT_GRACE_DAYS = 2
@@ -53,7 +55,11 @@ def upsert_flood_reports(
 def refresh_labels_late_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store labels from the punctual reports, correct them with the late ones, list the changes."""
+    """Store labels from the punctual reports, correct them with the late ones, list the changes.
+
+    The stored table ends as the data folder's labels. It is built anew only if the sheets,
+    stations, districts or punctual reports differ from those of the last run.
+    """
     inputs = Inputs(spark, data_dir)
     reports = dated_reports(inputs.table("flood_reports"))
     late = arrived_late(F.col("dt_carga"), F.col("data_obs"), _REPORT_GRACE_DAYS)
@@ -66,11 +72,24 @@ def refresh_labels_late_reports(
     out = JobOutput(spark, "refresh_labels_late_reports", out_dir)
     store = LabelStore(spark, out.path("labels"))
     punctual = counts.select(*DISTRICT_DAY, F.col("n_before").alias("n_eventos"))
-    n_punctual, n_late = counts.agg(F.sum("n_before"), F.sum("n_late")).first()
-    basis = f"{inputs.table('rain_sheets').count()}-{n_punctual}"
-    store.merge(f"punctual-{basis}", inputs.placed_readings(spread_out=True), punctual)
-    total = (F.col("n_before") + F.col("n_late")).alias("n_eventos")
-    store.merge(f"late-{basis}-{n_late}", store.read(changed), changed.select(*DISTRICT_DAY, total))
+    punctual = punctual.where(F.col("n_eventos") > 0)
+    sources = (punctual, *map(inputs.table, ("rain_sheets", "stations", "districts")))
+    basis = "-".join(_name_of(rows.drop("obs")) for rows in sources)
+    target = f"{basis}-late-{_name_of(changed)}"
+    # The input may return to an earlier state, so only the last batch says what is stored.
+    stored, run = store.last_batch() or "", uuid.uuid4().hex
+    if not stored.startswith(basis):
+        store.rebuild(f"{basis}-{run}", inputs.placed_readings(spread_out=True), punctual)
+    if not stored.startswith(target):
+        schema = "district_id bigint, data_obs date"
+        late_days = StoredTable(spark, out.path("late_days"), schema, DISTRICT_DAY)
+        late_days.commit(target, changed)
+        total = F.col("n_before") + F.col("n_late")
+        labels = store.read(late_days.read()).join(counts, DISTRICT_DAY, "left")
+        stale = labels.where(F.col("n_eventos") != F.zeroifnull(total))
+        store.merge(
+            f"{target}-{run}", stale, counts.select(*DISTRICT_DAY, total.alias("n_eventos"))
+        )
 
     corrected = store.read(changed).join(changed, DISTRICT_DAY)
     return corrected.select(
@@ -91,15 +110,29 @@ def refresh_features_late_days(
     late = arrived_late(F.col("loaded_at"), F.col("data_obs"), _DAY_GRACE_DAYS)
     out = JobOutput(spark, "refresh_features_late_days", out_dir)
     store = FeatureStore(spark, out.path("features"))
-    n_punctual, n_late = days.agg(F.count_if(~late), F.count_if(late)).first()
-    store.merge(f"punctual-{n_punctual}", days.where(~late))
-    store.merge(f"late-{n_late}", days.where(late))
-    is_new = (F.col("added_by") == f"late-{n_late}").alias("is_new")
+    names = dict(days.groupBy(late).agg(_content_name(days.columns)).collect())
+    store.merge(f"punctual-{names.get(False)}", days.where(~late))
+    store.merge(f"late-{names.get(True)}", days.where(late))
+    is_new = (F.col("added_by") == f"late-{names.get(True)}").alias("is_new")
     return store.read().select("row_id", *EVENT_FEATURES, is_new)
 
 
 def _yearly(rows: DataFrame, arrival: str) -> Iterator[tuple[str, DataFrame]]:
-    """The rows as named batches, one per year of arrival."""
-    for year, size in sorted(rows.groupBy(F.year(arrival)).count().collect()):
-        start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
-        yield f"{year}-{size}", rows.where((F.col(arrival) >= start) & (F.col(arrival) < end))
+    """The rows as named batches, one per year of arrival. The source is read once."""
+    spark = rows.sparkSession
+    dated, folder = rows.withColumn("year", F.year(arrival)), new_folder(spark, "deliveries")
+    dated.write.partitionBy("year").parquet(folder)
+    years = spark.read.schema(dated.schema).parquet(folder)
+    for year, name in sorted(years.groupBy("year").agg(_content_name(rows.columns)).collect()):
+        yield f"{year}-{name}", years.where(F.col("year") == year).drop("year")
+
+
+def _name_of(rows: DataFrame) -> str:
+    return rows.agg(_content_name(rows.columns)).first()[0]
+
+
+def _content_name(columns: Sequence[str]) -> Column:
+    """An aggregate that any change to any row alters, and the order of the rows does not."""
+    # Spark's hash skips nulls, so without the flags a value could move to an empty column unseen.
+    row = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+    return F.substring(F.md5(F.concat_ws(" ", F.count("*"), F.sum(row))), 1, 16)

@@ -1,5 +1,5 @@
 """Stored tables that are kept current batch by batch, by scheduled jobs or by streams.
 
-A merge looks up only the keys of its batch and writes only the rows that change. Repeating it is
-harmless, also after a stop between the commits to two tables.
+A merge reads only the partitions that hold the keys of its batch, and writes only the rows that
+change. Repeating it is harmless, also after a stop between the commits to two tables.
 """

@@ -5,35 +5,43 @@ from pyspark.sql import functions as F
 
 from freshet.operators.ordering import newest
 from freshet.operators.readings import SHEET_VERSION, calendar_days, valid_sheets
-from freshet.stores.table import StoredTable
+from freshet.runtime.workspace import cached
+from freshet.stores.table import StoredTable, by_month
 
-_SCHEMA = "posto string, data_obs date, chuva_mm double, sheet_id bigint, received_at timestamp_ntz"
+_DAY_SCHEMA = "posto string, data_obs date, chuva_mm double, sheet_id bigint"
+_MONTH_SCHEMA = "posto string, month date, received_at timestamp_ntz, sheet_id bigint"
+_MONTH = ["month", "posto"]
 
 
 class DailyRainStore:
     """One row per station and day, from the latest sheet of its month.
 
-    A day that the latest sheet leaves empty is stored without an amount. That deletes an earlier
-    amount and keeps an older sheet, should it come later, from bringing it back.
+    A small table remembers which sheet that is, so a merge never reads the days.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._days = StoredTable(spark, path, _SCHEMA, key=["data_obs", "posto"])
+        self._months = StoredTable(
+            spark, f"{path}/months", _MONTH_SCHEMA, _MONTH, by_month("month")
+        )
+        self._days = StoredTable(
+            spark, f"{path}/days", _DAY_SCHEMA, ["data_obs", "posto"], by_month("data_obs")
+        )
 
     def merge(self, batch: str, sheets: DataFrame) -> None:
         """Insert, update and delete the days of the months that have a newer sheet in the batch."""
+        if self._months.has(batch):
+            return
         months = valid_sheets(sheets.select("posto", "ano", "mes", "cells", *SHEET_VERSION))
-        incoming = newest(months, ["posto", "month"], SHEET_VERSION)
-        # All days of a month come from one sheet, so its first day speaks for them.
-        first_days = months.select("posto", F.col("month").alias("data_obs"))
-        stored = self._days.candidates(first_days, where=F.dayofmonth("data_obs") == 1).select(
-            "posto", F.col("data_obs").alias("month"), F.struct(*SHEET_VERSION).alias("stored")
-        )
-        newer = incoming.join(stored, ["month", "posto"], "left").where(
-            F.col("stored").isNull() | (F.struct(*SHEET_VERSION) > F.col("stored"))
-        )
-        self._days.commit(batch, calendar_days(newer))
+        version = F.struct(*SHEET_VERSION)
+        stored = self._months.read(months.select(_MONTH)).select(*_MONTH, version.alias("stored"))
+        incoming = newest(months, _MONTH, SHEET_VERSION).join(stored, _MONTH, "left")
+        is_first, is_empty = F.col("stored").isNull(), F.col("chuva_mm").isNull()
+        with cached(incoming.where(is_first | (version > F.col("stored")))) as newer:
+            days = calendar_days(newer).where(~(is_first & is_empty))
+            # The days go first: they are chosen by the versions as they were before.
+            self._days.commit(batch, days.withColumn("deleted", is_empty))
+            self._months.commit(batch, newer)
 
     def read(self) -> DataFrame:
         """``posto``, ``data_obs``, ``chuva_mm`` and the ``sheet_id`` it came from."""
-        return self._days.read().where(F.col("chuva_mm").isNotNull()).drop("received_at")
+        return self._days.read()

@@ -7,8 +7,9 @@ from freshet.functions.rain import is_rainy
 from freshet.operators.features import STATION_DAYS, has_lags, with_row_features
 from freshet.runtime.session import SPLIT_SKEWED_JOINS, default_settings
 from freshet.runtime.workspace import materialize
-from freshet.stores.table import StoredTable
+from freshet.stores.table import StoredTable, by_hash
 
+_KEY = ["posto", "row_id"]
 _DAY = ["row_id", "posto", "data_obs", "chuva_mm", "flag_evento"]
 _SCHEMA = """
     row_id bigint, posto string, data_obs date, chuva_mm double, flag_evento int,
@@ -25,24 +26,39 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = StoredTable(spark, path, _SCHEMA, key=["posto", "row_id"])
+        self._rows = StoredTable(spark, path, _SCHEMA, _KEY, by_hash("posto"))
 
     def merge(self, batch: str, days: DataFrame) -> None:
-        """Insert the batch's rainy days and update the rows after them at the same stations."""
+        """Insert or correct the batch's days, and update the rows after them at the same stations.
+
+        A day that comes again unchanged costs no write, and one that turns out dry is deleted.
+        """
         if self._rows.has(batch):
             return
-        arrived = days.where(is_rainy(F.col("chuva_mm"))).select(_DAY)
         place = F.struct(*STATION_DAYS.order)
-        stations = arrived.groupBy("posto").agg(F.min(place).alias("earliest"))
+        stored = self._rows.read(days.select(_KEY)).select(_DAY)
+        arrived = days.where(is_rainy(F.col("chuva_mm"))).select(_DAY)
+        sides = arrived.withColumn("step", F.lit(1)).union(stored.withColumn("step", F.lit(-1)))
+        moved = sides.groupBy(_DAY).agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+        moved = materialize(moved, "changed-days")
         # Spark splits a skewed join only if neither side comes straight out of an aggregation.
-        stations = materialize(stations, "stations")
-        stored = self._rows.read(matching=stations.select("posto")).select(*_DAY, "added_by")
-        unseen = arrived.join(stored, ["posto", "row_id"], "left_anti")
-        added_by = F.coalesce("added_by", F.when(has_lags(), batch))
+        stations = materialize(moved.groupBy("posto").agg(F.min(place).alias("first")), "stations")
+
+        before = self._rows.read(stations.select("posto")).select(*_DAY, "added_by")
+        entering = moved.where(F.col("step") > 0).select(_DAY)
+        leaving = moved.join(entering, _KEY, "left_anti").select(
+            *_KEY, F.lit(True).alias("deleted")
+        )
+        after = before.join(moved, _KEY, "left_anti").unionByName(
+            entering.join(before.select(*_KEY, "added_by"), _KEY, "left")
+        )
+        added_by = F.when(has_lags(), F.coalesce("added_by", F.lit(batch)))
         with default_settings(self._rows.spark, SPLIT_SKEWED_JOINS):
-            rebuilt = with_row_features(stored.unionByName(unseen, allowMissingColumns=True))
-            changed = rebuilt.join(stations, "posto").where(place >= F.col("earliest"))
-            self._rows.commit(batch, changed.withColumn("added_by", added_by))
+            changed = with_row_features(after).join(stations, "posto")
+            changed = changed.where(place >= F.col("first")).withColumns(
+                {"added_by": added_by, "deleted": F.lit(False)}
+            )
+            self._rows.commit(batch, changed.unionByName(leaving, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The feature rows, equal to those of a full rebuild."""

@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators.labels import DISTRICT_DAY, LABELS_SCHEMA, PLACED_READING, label_readings
-from freshet.stores.table import StoredTable
+from freshet.stores.table import StoredTable, by_month
 
 
 class LabelStore:
     """One labelled row per reading."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._labels = StoredTable(spark, path, LABELS_SCHEMA, key=[*DISTRICT_DAY, "sheet_id"])
+        key = [*DISTRICT_DAY, "sheet_id"]
+        self._labels = StoredTable(spark, path, LABELS_SCHEMA, key, by_month("data_obs"))
+
+    def last_batch(self) -> str | None:
+        """The name of the batch that was stored last."""
+        return self._labels.last_batch()
+
+    def rebuild(self, batch: str, readings: DataFrame, counts: DataFrame) -> None:
+        """Label the readings and store them in place of the whole table."""
+        self._labels.replace(batch, label_readings(readings.select(PLACED_READING), counts))
 
     def merge(self, batch: str, readings: DataFrame, counts: DataFrame) -> None:
         """Label the readings and store them, in place of their earlier labels if they had any.

@@ -9,7 +9,7 @@ from freshet.operators.ordering import newest
 from freshet.runtime.session import run_together
 from freshet.runtime.workspace import cached
 from freshet.sources.tables import SCHEMAS
-from freshet.stores.table import StoredTable
+from freshet.stores.table import StoredTable, by_id_run, by_month
 
 _VERSION = ["report_id", "dt_carga"]
 
@@ -18,18 +18,19 @@ class ReportStore:
     """Every report once, with all columns of its newest version and the number of its versions."""
 
     def __init__(self, spark: SparkSession, path: str):
+        runs = by_id_run("report_id")
         self._reports = StoredTable(
-            spark, f"{path}/reports", SCHEMAS["flood_reports"], key=["report_id"]
+            spark, f"{path}/reports", SCHEMAS["flood_reports"], ["report_id"], runs
         )
         # A table of its own, because a list in the report's row could grow without bound.
         self._versions = StoredTable(
-            spark, f"{path}/versions", "report_id bigint, dt_carga timestamp_ntz", key=_VERSION
+            spark, f"{path}/versions", "report_id bigint, dt_carga timestamp_ntz", _VERSION, runs
         )
 
     def merge(self, batch: str, reports: DataFrame) -> None:
         """Insert the batch's new reports and update those of which it has a newer version."""
         incoming = newest(reports, ["report_id"], ["dt_carga"])
-        stored = self._reports.candidates(reports.select("report_id"))
+        stored = self._reports.read(reports.select("report_id"))
         run_together(
             reports.sparkSession,
             lambda: self._reports.commit(batch, _newer(incoming, stored.select(_VERSION))),
@@ -47,18 +48,18 @@ class DayCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "district_id bigint, data_obs date, n_eventos bigint"
-        self._counts = StoredTable(spark, path, schema, key=DISTRICT_DAY)
+        self._counts = StoredTable(spark, path, schema, DISTRICT_DAY, by_month("data_obs"))
 
     def add(self, batch: str, steps: DataFrame) -> None:
         """Add the batch's ``n_eventos``, which may be negative, unless they were added before."""
-        stored = self.candidates(steps).withColumnRenamed("n_eventos", "before")
+        stored = self.of_days(steps).withColumnRenamed("n_eventos", "before")
         days = steps.join(stored, DISTRICT_DAY, "left")
         total = F.col("n_eventos") + F.coalesce("before", F.lit(0))
         self._counts.commit(batch, days.withColumn("n_eventos", total))
 
-    def candidates(self, days: DataFrame) -> DataFrame:
-        """The counts to join the given districts and days with."""
-        return self._counts.candidates(days.select(DISTRICT_DAY))
+    def of_days(self, days: DataFrame) -> DataFrame:
+        """The counts of the given districts and days."""
+        return self._counts.read(days.select(DISTRICT_DAY))
 
     def read(self) -> DataFrame:
         """The days that have a report."""
@@ -70,7 +71,9 @@ class RevisedDayCounts:
 
     def __init__(self, spark: SparkSession, path: str, districts: DataFrame):
         schema = "report_id bigint, dt_carga timestamp_ntz, nm_subprefeitura string, data_obs date"
-        self._counted = StoredTable(spark, f"{path}/counted_reports", schema, key=["report_id"])
+        self._counted = StoredTable(
+            spark, f"{path}/counted_reports", schema, ["report_id"], by_id_run("report_id")
+        )
         self._counts = DayCounts(spark, f"{path}/counts")
         self._matcher = DistrictMatcher(districts)
 
@@ -80,7 +83,7 @@ class RevisedDayCounts:
             return
         versions = dated_reports(reports).select(self._counted.schema.names)
         incoming = newest(versions, ["report_id"], ["dt_carga"])
-        stored = self._counted.candidates(reports.select("report_id"))
+        stored = self._counted.read(reports.select("report_id"))
         with cached(_newer(incoming, stored)) as changes:
             counted_in = F.struct("nm_subprefeitura", "data_obs", F.lit(1).alias("step"))
             counted_out = F.struct("old.nm_subprefeitura", "old.data_obs", F.lit(-1).alias("step"))

@@ -1,5 +1,6 @@
-"""A Parquet table that grows by named, all-or-nothing commits."""
+"""A partitioned Parquet table that grows by named, all-or-nothing commits."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,16 +12,13 @@ from pyspark.sql.types import StructType
 from freshet.operators.ordering import newest
 from freshet.runtime import files
 from freshet.runtime.session import small_frame
-from freshet.runtime.workspace import materialize
 
-_COMPACTED = "compacted"
 _COMMITS_BETWEEN_COMPACTIONS = 32
+_BUCKETS = 32
+_IDS_PER_RUN = 2**16
 
-# From this size on, a lookup is worth an extra job that narrows the scan down.
-_LARGE_BYTES = 256 * 2**20
-
-# A first commit with this share of the bytes is filtered by the later ones, not sorted with them.
-_BULK_SHARE = 0.8
+# Each partition's live commits, oldest first, as folders below ``data``.
+Layout = dict[str, list[str]]
 
 
 class _Commit(NamedTuple):
@@ -30,6 +28,26 @@ class _Commit(NamedTuple):
     attempt: str
     batch: str
 
+    @property
+    def folder(self) -> str:
+        """Where its rows and the layout after it lie, below ``data``."""
+        return f"commit={self.number}/attempt={self.attempt}"
+
+
+def by_month(day: str) -> Column:
+    """Partition by the month of a date."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def by_hash(key: str) -> Column:
+    """Partition into a fixed number of buckets."""
+    return F.pmod(F.hash(key), F.lit(_BUCKETS))
+
+
+def by_id_run(key: str) -> Column:
+    """Partition into a fixed number of buckets, with ids that were issued together in one."""
+    return F.pmod(F.floor(F.col(key) / _IDS_PER_RUN), F.lit(_BUCKETS)).cast("int")
+
 
 class StoredTable:
     """The target of upserts and streams, for one writer at a time.
@@ -38,103 +56,119 @@ class StoredTable:
     that names the folder and the batch. Readers see marked folders only, so a writer may stop at
     any point, and a batch that comes again is recognised. A row replaces the earlier one of its
     ``key``, which must not be null. Data files are never changed or removed.
+
+    ``partition`` is an integer computed from key columns. Lookups and compactions read only the
+    partitions that they concern.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
+        self._partition = F.lit(0) if partition is None else partition
 
     def has(self, batch: str) -> bool:
         """Tell whether a batch of that name is committed."""
         recent = any(commit.batch == batch for commit in self._commits())
         return recent or files.exists(self.spark, f"{self.path}/folded/{batch}")
 
+    def last_batch(self) -> str | None:
+        """The name of the batch that was committed last."""
+        return next((commit.batch for commit in reversed(self._commits())), None)
+
     def commit(self, batch: str, changes: DataFrame) -> None:
-        """Store a batch's new and changed rows, at most one per key, unless that has been done."""
+        """Store a batch's new and changed rows, at most one per key, unless that has been done.
+
+        A row whose optional column ``deleted`` is true removes its key. Partitions that have
+        gathered many commits are folded into this one.
+        """
         if self.has(batch):
             return
-        self._write(batch, changes)
-        if len(self._live_commits()) > _COMMITS_BETWEEN_COMPACTIONS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold all commits into one, sorted by key so that lookups can skip most of its files."""
-        rows = self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-        self._write(_COMPACTED, rows)
-        # Marks of folded commits are filed by batch, so that the list to read stays short.
-        files.make_folder(self.spark, f"{self.path}/folded")
-        for commit in self._commits()[:-1]:
-            name = commit.attempt if commit.batch == _COMPACTED else commit.batch
-            files.rename(self.spark, self._mark(commit), f"{self.path}/folded/{name}")
-
-    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        layout, rows = self._layout(), self._as_stored(changes)
+        due = {
+            x: layout.pop(x) for x in [*layout] if len(layout[x]) >= _COMMITS_BETWEEN_COMPACTIONS
+        }
+        if due:
+            rows = self._as_stored(self._current(due).join(rows, self.key, "left_anti")).union(rows)
+        self._write(batch, rows, layout)
+
+    def replace(self, batch: str, rows: DataFrame) -> None:
+        """Commit rows in place of everything that is stored."""
+        self._write(batch, self._as_stored(rows), {})
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; optionally only those that agree with a row of ``matching``.
 
-        ``matching`` and ``where`` may use key columns only. Both apply before versions are
-        compared, so a lookup sorts no more than the rows it asks for. For a large table the keys
-        are written out first: their range lets the scan skip files, and with their size known
-        Spark broadcasts them if they are few instead of shuffling the table.
+        ``matching`` has key columns only, among them those that decide the partition. It applies
+        before versions are compared, so a lookup sorts no more than the rows it asks for.
         """
-        commits = self._live_commits()
-        if not commits:
-            return small_frame(self.spark, [], self.schema.toDDL())
-        sizes = self._sizes(commits)
-        where = F.lit(True) if where is None else where
-        if matching is not None and sum(sizes) > _LARGE_BYTES:
-            matching = materialize(matching.distinct(), "keys")
-            where &= _within_range_of(matching)
-
-        def scan(some: list[_Commit]) -> DataFrame:
-            reader = self.spark.read.schema(StructType(list(self.schema)).add("commit", "long"))
-            rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, some))
-            rows = rows.where(where)
+        layout = self._layout()
+        if layout and matching is not None:
+            wanted = matching.agg(F.collect_set(self._partition.cast("string"))).first()[0]
+            layout = {part: layout[part] for part in wanted if part in layout}
+        return self._current(layout, matching)
+
+    def _current(self, layout: Layout, matching: DataFrame | None = None) -> DataFrame:
+        """A partition's first commit, its bulk, is filtered by the others and not sorted."""
+        schema = StructType(list(self.schema)).add("deleted", "boolean").add("commit", "long")
+
+        def scan(which: slice) -> DataFrame:
+            base = f"{self.path}/data"
+            paths = [
+                f"{base}/{x}/part={part}" for part, live in layout.items() for x in live[which]
+            ]
+            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        if len(commits) == 1:
-            current = scan(commits)
-        elif matching is None and sizes[0] > _BULK_SHARE * sum(sizes):
-            changes = newest(scan(commits[1:]), self.key, ["commit"])
-            current = scan(commits[:1]).join(changes, self.key, "left_anti").unionByName(changes)
+        if not layout:
+            return small_frame(self.spark, [], self.schema.toDDL())
+        if all(len(live) == 1 for live in layout.values()):
+            current = scan(slice(None))
+        elif matching is None:
+            changes = newest(scan(slice(1, None)), self.key, ["commit"])
+            current = scan(slice(1)).join(changes, self.key, "left_anti").unionByName(changes)
         else:
-            current = newest(scan(commits), self.key, ["commit"])
-        return current.select(self.schema.names)
+            current = newest(scan(slice(None)), self.key, ["commit"])
+        return current.where(~F.col("deleted")).select(self.schema.names)
 
-    def candidates(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
-        """The stored side for a join on ``keys``. A small table is not worth narrowing down."""
-        is_large = sum(self._sizes(self._live_commits())) > _LARGE_BYTES
-        return self.read(keys if is_large else None, where)
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+        return rows.select(*self.schema.names, deleted.alias("deleted"))
 
-    def _sizes(self, commits: list[_Commit]) -> list[int]:
-        return [files.size(self.spark, self._folder(commit)) for commit in commits]
-
-    def _write(self, batch: str, rows: DataFrame) -> None:
-        number = max((int(commit.number) + 1 for commit in self._commits()), default=0)
+    def _write(self, batch: str, rows: DataFrame, layout: Layout) -> None:
+        earlier = self._commits()
+        number = max((int(commit.number) + 1 for commit in earlier), default=0)
         commit = _Commit(f"{number:010d}", f"a{uuid.uuid4().hex}", batch)
-        rows.select(self.schema.names).write.parquet(self._folder(commit))
+        folder = f"{self.path}/data/{commit.folder}"
+        placed = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        placed.sortWithinPartitions("part", *self.key).write.partitionBy("part").parquet(folder)
+        for name in files.list_names(self.spark, folder):
+            if name.startswith("part="):
+                layout.setdefault(name.removeprefix("part="), []).append(commit.folder)
+        files.write_text(self.spark, f"{folder}/_layout.json", json.dumps(layout))
         files.write_text(self.spark, self._mark(commit))
+        # Older marks are filed by batch, so that the list to read stays short.
+        for old in earlier[:-_COMMITS_BETWEEN_COMPACTIONS]:
+            files.make_folder(self.spark, f"{self.path}/folded")
+            files.rename(self.spark, self._mark(old), f"{self.path}/folded/{old.batch}")
 
     def _mark(self, commit: _Commit) -> str:
         return f"{self.path}/commits/{'.'.join(commit)}"
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/data/commit={commit.number}/attempt={commit.attempt}"
-
     def _commits(self) -> list[_Commit]:
         marks = files.list_names(self.spark, f"{self.path}/commits")
         return [_Commit(*mark.split(".", 2)) for mark in marks]
 
-    def _live_commits(self) -> list[_Commit]:
-        """The last compaction and the commits after it."""
-        commits = self._commits()
-        compactions = [at for at, commit in enumerate(commits) if commit.batch == _COMPACTED]
-        return commits[max(compactions, default=0) :]
-
-
-def _within_range_of(keys: DataFrame) -> Column:
-    bounds = keys.agg(*(F.struct(F.min(name), F.max(name)) for name in keys.columns)).first()
-    within = F.lit(True)
-    for name, (low, high) in zip(keys.columns, bounds, strict=True):
-        within &= F.col(name).between(F.lit(low), F.lit(high))
-    return within
+    def _layout(self) -> Layout:
+        if not (commits := self._commits()):
+            return {}
+        last = f"{self.path}/data/{commits[-1].folder}"
+        return json.loads(files.read_bytes(self.spark, f"{last}/_layout.json"))

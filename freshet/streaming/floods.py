@@ -58,8 +58,8 @@ def start_flood_labels(
         with cached(matcher.daily_counts(arrived.dropna(subset="data_obs"))) as reported:
             counts.add(batch, reported)
             new = placed_readings(arrived.select(_SHEET), stations, districts)
-            touched = new.unionByName(labels.read(reported).select(new.columns))
-            labels.merge(batch, touched, counts.candidates(touched))
+            with cached(new.unionByName(labels.read(reported).select(new.columns))) as touched:
+                labels.merge(batch, touched, counts.of_days(touched))
 
     return out.merge("labels", arrivals, merge)
 

@@ -1,10 +1,8 @@
 """Daily rain and each station's wetness, as sheets and days arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from freshet.functions.rain import or_zero
 from freshet.operators.readings import (
     DROPPED_CELL,
     READING,
@@ -12,16 +10,11 @@ from freshet.operators.readings import (
     dropped_cells,
     pack_days,
 )
-from freshet.settings import DECAY, SUMS
-from freshet.stores.table import StoredTable
+from freshet.stores.wetness import WetnessStore
 from freshet.streaming.feeds import replay
 from freshet.streaming.job import StreamJob, wait_for
 
 _READING_SCHEMA = "sheet_id bigint, data_obs date, posto string, chuva_mm double"
-_MONTH_SCHEMA = "posto string, month date, amounts array<double>"
-_STATE_SCHEMA = """
-    posto string, last_day date, n_days bigint,
-    acum_3d double, acum_7d double, acum_30d double, api double"""
 
 
 def start_daily_rain(wide_sheets: DataFrame, out: StreamJob) -> list[StreamingQuery]:
@@ -42,55 +35,12 @@ def stream_daily_rain(
     return out.appended("daily_rain", _READING_SCHEMA)
 
 
-def station_states(out: StreamJob) -> StoredTable:
-    """The table that :func:`start_station_state` keeps: one row per station."""
-    return StoredTable(out.spark, out.path("stations"), _STATE_SCHEMA, key=["posto"])
-
-
-def start_station_state(days: DataFrame, out: StreamJob) -> StreamingQuery:
-    """Keep each station's rain sums and antecedent index current from a stream of labelled days.
-
-    Any day may be corrected at any time, so all are remembered. The state holds one row per
-    station and month with a slot per day: bounded in size, and reduced before the shuffle.
-    """
-    day, amount = F.dayofmonth("data_obs"), or_zero(F.col("chuva_mm"))
-    slots = (F.max_by("amount", F.when(F.col("day") == n, F.col("row_id"))) for n in range(1, 32))
-    updated = (
-        days.withColumns({"day": day, "amount": amount})
-        .groupBy("posto", F.trunc("data_obs", "month").alias("month"))
-        .agg(F.array(*slots).alias("amounts"))
-    )
-    months = StoredTable(out.spark, out.path("months"), _MONTH_SCHEMA, key=["posto", "month"])
-
-    def merge(batch: str, changed: DataFrame) -> None:
-        months.commit(batch, changed)
-        history = months.read(matching=changed.select("posto"))
-        station_states(out).commit(batch, _wetness(history))
-
-    return out.merge("stations", updated, merge)
-
-
 def stream_station_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
     """Track every station's recent rain and antecedent index while days arrive out of order."""
     out = StreamJob(spark, "stream_station_state", out_dir, every)
-    wait_for(start_station_state(replay(out, data_dir, "labelled_days"), out))
-    return station_states(out).read()
-
-
-def _wetness(months: DataFrame) -> DataFrame:
-    """Fold each station's months into its sums and index as of its last day."""
-    known = F.transform("amounts", lambda amount, offset: F.when(amount.isNotNull(), offset))
-    last_day = F.max(F.date_add("month", F.array_max(known))).over(Window.partitionBy("posto"))
-    days = (
-        months.withColumn("last_day", last_day)
-        .select("*", F.posexplode("amounts").alias("offset", "amount"))
-        .dropna(subset="amount")
-    )
-    age, amount = F.datediff("last_day", "month") - F.col("offset"), F.col("amount")
-    return days.groupBy("posto", "last_day").agg(
-        F.count("*").alias("n_days"),
-        *(F.sum(F.when(age < span, amount)).alias(name) for name, span in SUMS.items()),
-        F.sum(amount * F.pow(F.lit(DECAY), age)).alias("api"),
-    )
+    wetness = WetnessStore(spark, out.folder)
+    days = replay(out, data_dir, "labelled_days").select("row_id", "posto", "data_obs", "chuva_mm")
+    wait_for(out.merge("stations", days, wetness.merge))
+    return wetness.read()

@@ -1,8 +1,11 @@
 """Stored tables end the same in any order of batches, with repeats, and after a stop."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
+from freshet.operators.readings import pack_days
 from freshet.plans import labelling_sql, maintenance, maintenance_sql
 from freshet.plans.inputs import Inputs
 from freshet.stores import table
@@ -11,9 +14,9 @@ from freshet.stores.features import FeatureStore
 from freshet.stores.labels import LabelStore
 from freshet.stores.reports import ReportStore
 from freshet.stores.table import StoredTable
-from freshet.streaming import floods, floods_sql
+from freshet.stores.wetness import WetnessStore
 from tests.awkward import awkward_tables
-from tests.building import frame, labelled_day, tuples, written
+from tests.building import day, frame, labelled_day, report, sheet, tuples, written
 from tests.comparing import assert_matches_sql, plan_of
 from tests.stopping import Stop, stopping_at_commit
 
@@ -58,31 +61,61 @@ def test_compaction_keeps_rows_and_batch_names(spark, keyed, tmp_path, monkeypat
     assert tuples(keyed.read()) == [*((f"k{n}", n) for n in range(6)), ("last", 5)]
     assert len(keyed.read().inputFiles()) == 2
     assert all(keyed.has(f"batch.{n}") for n in range(6))
-    assert len(list(tmp_path.glob("commits/0*"))) == 2
+    assert len(list(tmp_path.glob("commits/0*"))) == 3
 
 
-@pytest.mark.parametrize("large_from", [0, 2**30])
-def test_lookups_in_large_and_small_tables(spark, keyed, monkeypatch, large_from):
-    monkeypatch.setattr(table, "_LARGE_BYTES", large_from)
-    keyed.commit("first", values(spark, a=1, b=1, c=1, d=1))
-    keyed.commit("second", values(spark, d=2))
-    wanted = values(spark, b=0, d=0).select("k")
+def test_lookups_and_compaction_leave_other_partitions_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "_COMMITS_BETWEEN_COMPACTIONS", 2)
+    keyed = StoredTable(spark, str(tmp_path), "k string, v long", ["k"], F.length("k"))
+    keyed.commit("first", values(spark, a=1, b=1, c=1, d=1, far=1))
+    keyed.commit("second", values(spark, d=2, c=0).withColumn("deleted", F.col("v") == 0))
+    wanted = values(spark, b=0, c=0, d=0).select("k")
     assert tuples(keyed.read(matching=wanted)) == [("b", 1), ("d", 2)]
     assert tuples(keyed.read(matching=wanted.limit(0))) == []
-
-
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (maintenance.upsert_daily_rain, maintenance_sql.CURRENT_DAILY_RAIN),
-        (floods.stream_district_daily_events, floods_sql.REVISED_DAY_COUNTS),
-        (floods.stream_flood_labels, floods_sql.STATION_LABELS),
-    ],
-    ids=["rain", "counts", "labels"],
-)
-def test_merges_into_tables_that_count_as_large(spark, awkward_dir, monkeypatch, job, sql):
-    monkeypatch.setattr(table, "_LARGE_BYTES", 0)
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+    assert all("/part=1/" in name for name in keyed.read(matching=wanted).inputFiles())
+    keyed.commit("third", values(spark, a=3))
+    assert tuples(keyed.read()) == [("a", 3), ("b", 1), ("d", 2), ("far", 1)]
+    assert len(keyed.read().inputFiles()) == 2
+    assert len(list(tmp_path.glob("data/*/*/part=3"))) == 1
+
+
+@contextmanager
+def only_readable(folder, part: int):
+    """Made-up damage: within the block, reading any other partition's files fails."""
+    others = [path for path in folder.rglob("*.parquet") if path.parent.name != f"part={part}"]
+    contents = [path.read_bytes() for path in others]
+    assert others
+    for path in others:
+        path.write_bytes(b"unreadable")
+    yield
+    for path, content in zip(others, contents):
+        path.write_bytes(content)
+
+
+def test_one_late_sheet_reads_only_its_own_month(spark, tmp_path):
+    store = DailyRainStore(spark, str(tmp_path))
+    history = [sheet(year, "A", year, "Jan", {1: 1.0, 2: 2.0}) for year in (2020, 2021, 2022)]
+    store.merge("history", pack_days(frame(spark, "rain_sheets", history)))
+    late = sheet(9, "A", 2021, "Jan", {2: 9.0}, "2025-01-01")
+    with only_readable(tmp_path, 202101):
+        store.merge("late", pack_days(frame(spark, "rain_sheets", [late])))
+    assert tuples(store.read(), "sheet_id", "chuva_mm") == [
+        (9, 9.0),
+        (2020, 1.0),
+        (2020, 2.0),
+        (2022, 1.0),
+        (2022, 2.0),
+    ]
+
+
+def test_one_corrected_day_updates_a_station_without_its_history(spark, tmp_path):
+    store = WetnessStore(spark, str(tmp_path))
+    days = [labelled_day(1, "A", 0, 10.0), labelled_day(2, "A", 30, 5.0)]
+    store.merge("history", frame(spark, "labelled_days", [*days, labelled_day(3, "A", 32, 1.0)]))
+    with only_readable(tmp_path / "days", 202201):
+        store.merge("late", frame(spark, "labelled_days", [labelled_day(4, "A", 30, 2.0)]))
+    api = pytest.approx(10 * 0.9**32 + 2 * 0.81 + 1)
+    assert tuples(store.read()) == [("A", day("2022-02-02"), 3, 3.0, 3.0, 3.0, api)]
 
 
 def test_daily_rain_ignores_the_order_and_repeats_of_batches(spark, awkward_dir, tmp_path):
@@ -149,3 +182,53 @@ def test_jobs_go_on_after_a_stop(spark, awkward_dir, tmp_path, job, sql):
 def test_a_later_run_takes_in_further_reports(spark, data_with, awkward_dir, tmp_path, job, sql):
     job(spark, data_with(flood_reports=awkward_tables()["flood_reports"][::2]), str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
+
+
+def test_a_second_sheet_delivery_of_equal_size_is_merged(spark, data_with, tmp_path):
+    for delivery in (sheet(1, "A", 2024, "Jan", {1: 3.0}), sheet(2, "A", 2024, "Fev", {1: 4.0})):
+        rain = maintenance.upsert_daily_rain(
+            spark, data_with(rain_sheets=[delivery]), str(tmp_path)
+        )
+    assert tuples(rain) == [("A", day("2024-01-01"), 3.0, 1), ("A", day("2024-02-01"), 4.0, 2)]
+
+
+def test_a_second_report_delivery_of_equal_size_is_merged(spark, data_with, tmp_path):
+    for loaded, street in (("2024-01-10", "Old Street"), ("2024-01-11", "New Street")):
+        data = data_with(flood_reports=[report(1, "2024-01-09", "North", loaded, street)])
+        reports = maintenance.upsert_flood_reports(spark, data, str(tmp_path))
+    assert tuples(reports) == [(1, "2024-01-09", "North", "New Street", 2)]
+
+
+def test_further_late_days_and_corrections_of_equal_size_are_merged(spark, data_with, tmp_path):
+    punctual = [labelled_day(n, "A", 10 * n, 10.0) for n in range(4)]
+
+    def after(late_day):
+        data = data_with(labelled_days=[*punctual, late_day])
+        features = maintenance.refresh_features_late_days(spark, data, str(tmp_path))
+        return tuples(features, "row_id", "chuva_mm", "chuva_lag1", "is_new")
+
+    assert after(labelled_day(8, "A", 35, 20.0, delay=9)) == [(3, 10, 10, False), (8, 20, 10, True)]
+    assert after(labelled_day(9, "A", 25, 30.0, delay=9)) == [
+        (3, 10, 30, False),
+        (8, 20, 10, False),
+        (9, 30, 10, True),
+    ]
+    assert after(labelled_day(9, "A", 25, 0.0, delay=9)) == [(3, 10, 10, False), (8, 20, 10, False)]
+
+
+def test_labels_follow_any_change_that_keeps_the_sizes(spark, data_with, tmp_path):
+    def after(amount, district, late_day):
+        data = data_with(
+            districts=[{"district_id": n, "district_name": "", "stem": f"D{n}"} for n in (1, 2)],
+            stations=[{"posto": "A", "district_id": district}],
+            rain_sheets=[sheet(1, "A", 2024, "Jan", {1: amount, 2: 9.0})],
+            flood_reports=[report(1, f"2024-01-0{late_day}", "D1")],
+        )
+        maintenance.refresh_labels_late_reports(spark, data, str(tmp_path))
+        stored = LabelStore(spark, str(tmp_path / "labels")).read()
+        return tuples(stored, "chuva_mm", "district_id", "n_eventos")
+
+    assert after(1.0, district=1, late_day=1) == [(1.0, 1, 1), (9.0, 1, 0)]
+    assert after(1.0, district=1, late_day=2) == [(1.0, 1, 0), (9.0, 1, 1)]
+    assert after(2.0, district=2, late_day=2) == [(2.0, 2, 0), (9.0, 2, 0)]
+    assert after(1.0, district=1, late_day=1) == [(1.0, 1, 1), (9.0, 1, 0)]
