@@ -13,5 +13,9 @@ class UnusableModel(FreshetError):
     """There is no saved model, or it cannot be served with the features at hand."""
 
 
+class NotConverged(FreshetError):
+    """A model fit did not reach its minimum."""
+
+
 class NoSharedFolder(FreshetError):
     """The session runs on a cluster and names no folder that all executors can reach."""

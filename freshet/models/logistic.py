@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import linear, log_loss, most_probable, sigmoid
 from freshet.models.newton import finish_fit
 from freshet.operators.sampling import class_index
-from freshet.runtime.workspace import materialize
+from freshet.runtime.workspace import cached, materialize
 from freshet.settings import MAX_ITERATIONS
 
 # Spark ML comes close to the minimum within this many steps, unless it is never going to.
@@ -47,9 +47,11 @@ class LogisticModel:
         """What the coefficients add to the objective."""
         return sum(coefficient**2 for coefficient in self.coefficients) / 2
 
-    def objective(self, rows: DataFrame, label: str) -> tuple[int, float]:
-        """The number of rows, and their summed log loss plus the penalty."""
-        loss = log_loss(self.log_odds(), F.col(label))
+    def objective(
+        self, rows: DataFrame, label: str, weight: Column | float = 1.0
+    ) -> tuple[int, float]:
+        """The number of rows, and their weighted log loss plus the penalty."""
+        loss = weight * log_loss(self.log_odds(), F.col(label))
         n_rows, total = rows.agg(F.count("*"), F.sum(loss)).first()
         return n_rows, total + self.penalty()
 
@@ -114,17 +116,18 @@ def _fit(
         return {}
     labels, weights, sizes = zip(*classes)
     n_tasks = math.ceil(sum(sizes) / _LEAST_ROWS_PER_TASK)
-    training = weighted.withColumn("label", class_index(label, labels)).coalesce(n_tasks)
-    model = LogisticRegression(
-        family=family,
-        weightCol="weight",
-        # Spark ML averages the losses, so the penalty is divided by the same total.
-        regParam=1 / sum(weights),
-        standardization=False,
-        maxIter=_SPARK_ML_ITERATIONS,
-    ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
-    terms = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
-    terms = finish_fit(training, features, terms, MAX_ITERATIONS - _SPARK_ML_ITERATIONS)
+    examples = weighted.select(*features, "weight", class_index(label, labels).alias("label"))
+    with cached(examples.coalesce(n_tasks)) as training:
+        model = LogisticRegression(
+            family=family,
+            weightCol="weight",
+            # Spark ML averages the losses, so the penalty is divided by the same total.
+            regParam=1 / sum(weights),
+            standardization=False,
+            maxIter=_SPARK_ML_ITERATIONS,
+        ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(training))
+        start = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector])
+        terms = finish_fit(training, features, start, MAX_ITERATIONS - _SPARK_ML_ITERATIONS)
     return {
         known: LogisticModel(tuple(features), tuple(coefficients), intercept)
         for known, (*coefficients, intercept) in zip(labels, terms.tolist())

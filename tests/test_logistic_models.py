@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from freshet.errors import NotConverged
+from freshet.models.newton import finish_fit
 from freshet.plans import features_sql, flood_training, risk_training
 from freshet.runtime.session import MODEL_ROWS_SETTING
 from freshet.settings import CUTOFF, EVENT_FEATURES, RISK_FEATURES
@@ -163,3 +165,11 @@ def test_one_class_gives_no_model(spark, data_with, job):
         rain_sheets=[sheet(y, "A", y, "Jan", drizzle) for y in (2023, 2024)],
     )
     assert job(spark, data).collect() == []
+
+
+@pytest.mark.parametrize(("amount", "passes"), [(2.0, 1), (float("nan"), 50)])
+def test_a_fit_that_does_not_settle_raises(spark, amount, passes):
+    rows = [(0, 1.0, 0.0), (1, 1.0, 1.0), (0, 1.0, amount), (1, 9.0, 30.0)]
+    rows = spark.createDataFrame(rows, "label int, weight double, x double").coalesce(1)
+    with pytest.raises(NotConverged):
+        finish_fit(rows, ["x"], np.zeros((1, 2)), passes)
