@@ -5,6 +5,7 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ from freshet.plans import (
     quality,
     risk_training,
     scoring,
+    versions,
 )
 from freshet.runtime.session import open_session
 from freshet.streaming import floods, rain, requests, retraining
@@ -37,6 +39,7 @@ _JOB_MODULES = (
     risk_training,
     scoring,
     evaluation,
+    versions,
     maintenance,
     end_to_end,
     rain,
@@ -47,11 +50,11 @@ _JOB_MODULES = (
 _PARSERS = {int: int, float: float, datetime.date: datetime.date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of the job modules that start from a session."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -60,11 +63,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser("freshet", description="Flood-risk analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -84,15 +87,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = open_session(f"freshet {name}")
     try:
-        result = jobs()[name](spark, **options)
+        result = jobs(modules)[name](spark, **options)
     except FreshetError as error:
         log.error("%s stopped: %s", name, error)
         return 1

@@ -14,22 +14,22 @@ from pyspark.sql import functions as F
 
 from freshet.errors import UnusableModel
 from freshet.models.logistic import LogisticModel
-from freshet.models.trees import MAX_TREE_NODES, Trees, from_arrow
-from freshet.runtime.session import small_frame
-from freshet.settings import EVENT_FEATURES, FOREST_TREES, RAIN_MIN_MM, RISK_FEATURES, RISK_LABELS
+from freshet.models.trees import Trees, from_arrow
+from freshet.runtime.session import forest_nodes_per_broadcast, small_frame
+from freshet.settings import EVENT_FEATURES, RAIN_MIN_MM, RISK_FEATURES, RISK_LABELS
 from freshet.sources.tables import SCHEMAS
 
-# Forests are broadcast. Training keeps them within this size, about 400 MB.
-MAX_FOREST_NODES = FOREST_TREES * MAX_TREE_NODES
+EVENT_PACKAGE_SCHEMA = f"{SCHEMAS['event_models']}, n_train bigint"
 
 
 @dataclass(frozen=True)
 class EventPackage:
-    """A logistic flood model, and the rain below which it is not asked."""
+    """A logistic flood model, the rain below which it is not asked, and its rows if known."""
 
     model: LogisticModel
     model_id: int = 1
     rain_min_mm: float = RAIN_MIN_MM
+    n_train: int | None = None
 
     @property
     def missing_features(self) -> list[str]:
@@ -37,6 +37,19 @@ class EventPackage:
         return [name for name in self.model.features if name not in EVENT_FEATURES]
 
 
+@dataclass(frozen=True)
+class ForestSlice:
+    """Some of a saved forest's trees: one, or as many as fit into a broadcast."""
+
+    saved: DataFrame
+    n_classes: int
+    n_nodes: int
+
+    def load(self) -> Trees:
+        """Fetch the trees."""
+        return from_arrow(self.saved.toArrow()[0].combine_chunks(), self.n_classes)
+
+
 @dataclass(frozen=True)
 class ForestPackage:
     """A forest with its features and classes in the order that its nodes use."""
@@ -45,7 +58,8 @@ class ForestPackage:
     features: tuple[str, ...]
     classes: tuple[int, ...]
     labels: Mapping[int, str]
-    trees: Trees
+    n_trees: int
+    slices: tuple[ForestSlice, ...]
 
 
 def saved_now() -> Column:
@@ -63,10 +77,17 @@ def event_package_rows(spark: SparkSession, *packages: EventPackage) -> DataFram
             package.model.coefficients,
             package.model.intercept,
             package.rain_min_mm,
+            package.n_train,
         )
         for package in packages
     ]
-    return small_frame(spark, rows, SCHEMAS["event_models"])
+    return small_frame(spark, rows, EVENT_PACKAGE_SCHEMA)
+
+
+def group_package_rows(fitted: DataFrame) -> DataFrame:
+    """The fitted models of stations or districts, with what is needed to serve them."""
+    features, gate = F.lit(list(EVENT_FEATURES)), F.lit(RAIN_MIN_MM)
+    return fitted.select("*", saved_now(), features.alias("features"), gate.alias("rain_min_mm"))
 
 
 def forest_package_rows(
@@ -95,6 +116,7 @@ def event_packages(table: DataFrame) -> list[EventPackage]:
             LogisticModel(tuple(row.features), tuple(row.coefficients), row.intercept),
             row.model_id,
             row.rain_min_mm,
+            row.asDict().get("n_train"),
         )
         for row in table.collect()
     ]
@@ -106,19 +128,24 @@ def usable_event_packages(table: DataFrame) -> list[EventPackage]:
     return [package for package in event_packages(table) if not package.missing_features]
 
 
+def newest_event_package(table: DataFrame) -> EventPackage | None:
+    """The package with the greatest ``model_id``, usable or not, if there is any."""
+    return next(iter(event_packages(table.orderBy(F.desc("model_id")).limit(1))), None)
+
+
 def current_event_package(table: DataFrame) -> EventPackage:
     """The current package. An older one is never served in place of an unusable one."""
-    packages = event_packages(table)
-    if not packages:
+    package = newest_event_package(table)
+    if package is None:
         raise UnusableModel("no flood model has been saved")
-    _require_features(packages[-1].model_id, packages[-1].missing_features)
-    return packages[-1]
+    _require_features(package.model_id, package.missing_features)
+    return package
 
 
 def usable_forest_packages(table: DataFrame) -> list[ForestPackage]:
     """The packages of a ``risk_models`` table that name only known features, the newest last."""
     usable = [head for head in _forest_heads(table) if set(head.features) <= set(RISK_FEATURES)]
-    return [_load_forest(table, head) for head in usable]
+    return [_forest_package(table, head) for head in usable]
 
 
 def current_forest_package(
@@ -130,7 +157,7 @@ def current_forest_package(
         raise UnusableModel("no forest has been saved")
     head = heads[-1]
     _require_features(head.model_id, [name for name in head.features if name not in known_features])
-    return _load_forest(table, head)
+    return _forest_package(table, head)
 
 
 def package_status(table: DataFrame, kind: str, known_features: Sequence[str]) -> DataFrame:
@@ -158,17 +185,27 @@ def _require_features(model_id: int, missing: Sequence[str]) -> None:
 
 
 def _forest_heads(table: DataFrame) -> list[Row]:
-    """Each package's description and size, without its trees, the current one last."""
-    nodes = F.aggregate("trees", F.lit(0), lambda total, tree: total + F.size(tree))
-    heads = table.groupBy("model_id", "features", "classes", "class_labels")
-    return sorted(heads.agg(F.sum(nodes).alias("n_nodes")).collect(), key=lambda row: row.model_id)
-
-
-def _load_forest(table: DataFrame, head: Row) -> ForestPackage:
-    if head.n_nodes > MAX_FOREST_NODES:
-        raise UnusableModel(f"model {head.model_id} has {head.n_nodes} nodes, too many to serve")
-    saved = table.where(F.col("model_id") == head.model_id).select(F.explode("trees")).toArrow()
-    trees = from_arrow(saved[0].combine_chunks(), len(head.classes))
+    """Each package's description and its trees' hashes and sizes, the current one last."""
+    trees = table.withColumn("tree", F.explode("trees"))
+    sizes = F.collect_list(F.struct(F.xxhash64("tree"), F.size("tree"))).alias("sizes")
+    heads = trees.groupBy("model_id", "features", "classes", "class_labels").agg(sizes)
+    return sorted(heads.collect(), key=lambda row: row.model_id)
+
+
+def _forest_package(table: DataFrame, head: Row) -> ForestPackage:
+    most = forest_nodes_per_broadcast(table.sparkSession)
+    ranges: list[list[int]] = []
+    for name, size in sorted(head.sizes):
+        if ranges and (ranges[-1][2] + size <= most or ranges[-1][1] == name):
+            ranges[-1][1:] = name, ranges[-1][2] + size
+        else:
+            ranges.append([name, name, size])
+    trees = table.where(F.col("model_id") == head.model_id).select(F.explode("trees").alias("tree"))
+    slices = tuple(
+        ForestSlice(trees.where(F.xxhash64("tree").between(low, high)), len(head.classes), n_nodes)
+        for low, high, n_nodes in ranges
+    )
     named = head.class_labels is not None
     labels = dict(zip(head.classes, head.class_labels)) if named else RISK_LABELS
-    return ForestPackage(head.model_id, tuple(head.features), tuple(head.classes), labels, trees)
+    features, classes = tuple(head.features), tuple(head.classes)
+    return ForestPackage(head.model_id, features, classes, labels, len(head.sizes), slices)

@@ -1,19 +1,18 @@
-"""One flood model per station.
+"""One flood model per station, or per district.
 
 A station normally has a few hundred rainy days, far too few for a Spark job of its own. One shuffle
 hands each station to a task that fits it in memory. A station with more rows than a task may hold
-is found beforehand and gets the cluster-wide trainer instead.
+is found beforehand and gets the cluster-wide trainer instead, under the same rules and on all rows.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.models.forest import matrix
 from freshet.models.logistic import fit_logistic
 from freshet.models.packages import current_forest_package, forest_package_rows
 from freshet.models.recipes import (
@@ -24,35 +23,47 @@ from freshet.models.recipes import (
     stored_flood_rows,
 )
 from freshet.models.scoring import class_share, with_forest_votes
-from freshet.models.trees import grow, mean_shares, to_arrow
+from freshet.models.station_trees import grow
+from freshet.models.trees import routes, summed_shares, to_arrow
 from freshet.operators.sampling import with_holdout_and_copies_per_group
 from freshet.operators.series import heavy_keys
-from freshet.runtime.session import model_rows_per_task, shuffle_partitions, small_frame
+from freshet.runtime.session import (
+    model_rows_per_task,
+    run_together,
+    shuffle_partitions,
+    small_frame,
+)
 from freshet.runtime.workspace import materialize
 from freshet.settings import EVENT_FEATURES, FOREST_TREES, MAX_ITERATIONS, SEED
 from freshet.sources.tables import TREES_TYPE
 
-_LOGISTIC_SCHEMA = """
-    posto string, coefficients array<double>, intercept double, n_rows bigint, objective double"""
+_LOGISTIC_SCHEMA = "coefficients array<double>, intercept double, n_rows bigint, objective double"
 _FOREST_SCHEMA = f"""
     posto string, trees {TREES_TYPE},
     tested array<struct<row_id:bigint, {FLOOD}:int, probability:double>>"""
 
 
-def station_logistics(features: DataFrame) -> DataFrame:
-    """The logistic model, ``n_rows`` and ``objective`` of each station that has both classes."""
+def group_logistics(features: DataFrame, key: str, weight: Column | float = 1.0) -> DataFrame:
+    """The logistic model, ``n_rows`` and ``objective`` of each ``key`` that has both classes."""
+    schema = f"{key} {features.schema[key].dataType.simpleString()}, {_LOGISTIC_SCHEMA}"
+
+    def fit_in_task(group: tuple, rows: pa.Table) -> pa.Table:
+        fitted = _fit_logistic_in_task(rows)
+        return pa.table({key: [group[0]], **fitted} if fitted else {})
 
     def fit_small(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("posto").applyInArrow(_fit_logistic_in_task, _LOGISTIC_SCHEMA)
+        return rows.groupBy(key).applyInArrow(fit_in_task, schema)
 
-    def fit_large(rows: DataFrame, posto: str) -> DataFrame | None:
-        model = fit_logistic(rows, EVENT_FEATURES, FLOOD)
+    def fit_large(rows: DataFrame, group: object) -> DataFrame | None:
+        model = fit_logistic(rows, EVENT_FEATURES, FLOOD, F.col("weight"))
         if model is None:
             return None
-        fitted = (posto, model.coefficients, model.intercept, *model.objective(rows, FLOOD))
-        return small_frame(rows.sparkSession, [fitted], _LOGISTIC_SCHEMA)
+        reached = model.objective(rows, FLOOD, F.col("weight"))
+        fitted = (group, model.coefficients, model.intercept, *reached)
+        return small_frame(rows.sparkSession, [fitted], schema)
 
-    return _per_station(features, fit_small, fit_large)
+    rows = stored_flood_rows(features.withColumn("weight", F.lit(weight)), key, "weight")
+    return _per_group(rows, key, fit_small, fit_large)
 
 
 def station_forests(
@@ -64,7 +75,7 @@ def station_forests(
     """
 
     def grow_in_task(key: tuple, rows: pa.Table) -> pa.Table:
-        x, y = matrix(rows, EVENT_FEATURES), rows[FLOOD].to_numpy()
+        x, y = _matrix(rows, EVENT_FEATURES), rows[FLOOD].to_numpy()
         copies, is_test = rows["copies"].to_numpy(), rows["is_test"].to_numpy()
         trains = ~is_test & (copies > 0)
         if len(np.unique(y[trains])) < 2:
@@ -72,7 +83,8 @@ def station_forests(
         rng = np.random.default_rng(seed)
         trees = grow(x[trains], y[trains], copies[trains], np.ones(2), n_trees, rng)
         tested = rows.select(["row_id", FLOOD]).filter(is_test)
-        tested = tested.append_column("probability", [mean_shares(trees, x[is_test])[:, 1]])
+        votes = summed_shares(routes(trees), x[is_test])
+        tested = tested.append_column("probability", [votes[:, 1] / n_trees])
         return pa.table(
             {
                 "posto": [key[0]],
@@ -97,57 +109,64 @@ def station_forests(
         tested = tested.select(F.array(scored).alias("tested"))
         return trees.unionByName(tested, allowMissingColumns=True).withColumn("posto", F.lit(posto))
 
-    return _per_station(features, fit_small, fit_large)
+    return _per_group(stored_flood_rows(features, "posto", "row_id"), "posto", fit_small, fit_large)
 
 
-def _per_station(
-    features: DataFrame,
+def _per_group(
+    rows: DataFrame,
+    key: str,
     fit_small: Callable[[DataFrame], DataFrame],
-    fit_large: Callable[[DataFrame, str], DataFrame | None],
+    fit_large: Callable[[DataFrame, object], DataFrame | None],
 ) -> DataFrame:
-    spark = features.sparkSession
-    rows = stored_flood_rows(features, "posto", "row_id")
-    large = [row.posto for row in heavy_keys(rows, ["posto"], model_rows_per_task(spark)).collect()]
+    spark, group = rows.sparkSession, F.col(key)
+    large = [row[0] for row in heavy_keys(rows, [key], model_rows_per_task(spark)).collect()]
     # Fitting is heavy for its bytes, so the number of tasks is fixed rather than left to size.
-    small = rows.where(~F.col("posto").isin(large)).repartition(shuffle_partitions(spark), "posto")
-    fitted = (fit_large(rows.where(F.col("posto") == posto), posto) for posto in large)
-    return reduce(DataFrame.unionByName, filter(None, fitted), fit_small(small))
+    models = [fit_small(rows.where(~group.isin(large)).repartition(shuffle_partitions(spark), key))]
+    if large:
+        # Stored in order, each large group is read without scanning the others.
+        in_order = rows.where(group.isin(large)).orderBy(key, *EVENT_FEATURES)
+        apart = materialize(in_order, "large-groups")
+        fits = (partial(fit_large, apart.where(group == name), name) for name in large)
+        models += run_together(spark, *fits)
+    return reduce(DataFrame.unionByName, filter(None, models))
+
+
+def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in columns]).astype(float)
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _fit_logistic_in_task(key: tuple, rows: pa.Table) -> pa.Table:
-    """Minimise one station's penalised log loss by Newton's method with step halving."""
-    y = rows[FLOOD].to_numpy()
+def _fit_logistic_in_task(rows: pa.Table) -> dict[str, list]:
+    """Minimise one group's penalised log loss by Newton's method with step halving."""
+    y, counts = rows[FLOOD].to_numpy(), rows["weight"].to_numpy()
     if y.min() == y.max():
-        return pa.table({})
-    x = np.column_stack([matrix(rows, EVENT_FEATURES), np.ones(len(y))])
+        return {}
+    x = np.column_stack([_matrix(rows, EVENT_FEATURES), np.ones(len(y))])
     penalised = np.append(np.ones(len(EVENT_FEATURES)), 0.0)
 
     def objective(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * y) * (x @ weights)).sum() + penalised @ weights**2 / 2
+        return counts @ np.logaddexp(0, (1 - 2 * y) * (x @ weights)) + penalised @ weights**2 / 2
 
     weights = np.zeros(x.shape[1])
     for _ in range(MAX_ITERATIONS):
         p = np.exp(-np.logaddexp(0, -(x @ weights)))
-        spread = np.sqrt(np.maximum(p * (1 - p), 1e-30))
+        spread = np.sqrt(np.maximum(counts * p * (1 - p), 1e-30))
         # As a scaled least-squares problem the step exists even if a faulty amount is enormous.
         system = np.vstack([x * spread[:, None], np.diag(penalised)])
-        residuals, scale = np.append((p - y) / spread, penalised * weights), abs(system).max(axis=0)
+        residuals = np.append(counts * (p - y) / spread, penalised * weights)
+        scale = abs(system).max(axis=0)
         step, reached = np.linalg.lstsq(system / scale, residuals)[0] / scale, objective(weights)
         while objective(weights - step) > reached:
             step /= 2
         weights -= step
         if reached - objective(weights) <= 1e-14 * reached:
             break
-    return pa.table(
-        {
-            "posto": [key[0]],
-            "coefficients": [weights[:-1]],
-            "intercept": [weights[-1]],
-            "n_rows": [len(y)],
-            "objective": [objective(weights)],
-        }
-    )
+    return {
+        "coefficients": [weights[:-1]],
+        "intercept": [weights[-1]],
+        "n_rows": [len(y)],
+        "objective": [objective(weights)],
+    }

@@ -12,6 +12,7 @@ from freshet.operators.sampling import (
     balanced_weights,
     class_counts,
     class_value,
+    repeat_rows,
     with_copies,
     with_stratified_holdout,
 )
@@ -54,8 +55,8 @@ def fit_flood_forest(
     training_set: DataFrame, n_trees: int = FOREST_TREES, seed: int = SEED
 ) -> DataFrame:
     """The trees of the oversampled training rows, which need no class weights on top."""
-    rows, weights = training_set.where(~F.col("is_test")), dict.fromkeys(FLOOD_CLASSES, 1.0)
-    return fit_forest(rows, EVENT_FEATURES, FLOOD, weights, F.col("copies"), n_trees, seed)
+    rows = repeat_rows(training_set.where(~F.col("is_test")))
+    return fit_forest(rows, EVENT_FEATURES, FLOOD, dict.fromkeys(FLOOD_CLASSES, 1.0), n_trees, seed)
 
 
 def balanced_risk_weight(training: DataFrame) -> Column:
@@ -64,9 +65,9 @@ def balanced_risk_weight(training: DataFrame) -> Column:
 
 
 def risk_forest_package(
-    training: DataFrame, n_trees: int = FOREST_TREES, seed: int = SEED
+    training: DataFrame, n_trees: int = FOREST_TREES, seed: int = SEED, model_id: int = 1
 ) -> DataFrame:
     """The class-balanced forest of the training rows as a package; no rows if there are none."""
     weights = balanced_weights(class_counts(training, RISK))
     trees = fit_forest(training, RISK_FEATURES, RISK, weights, n_trees=n_trees, seed=seed)
-    return forest_package_rows(trees, RISK_FEATURES, list(weights), RISK_LABELS)
+    return forest_package_rows(trees, RISK_FEATURES, list(weights), RISK_LABELS, model_id)

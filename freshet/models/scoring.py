@@ -1,13 +1,19 @@
 """Apply saved packages to rows that carry their features."""
 
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.numbers import graded, most_probable
-from freshet.models.forest import forest_shares
+from freshet.functions.numbers import graded, most_probable, sigmoid
 from freshet.models.packages import EventPackage, ForestPackage
-from freshet.runtime.session import evened_out
-from freshet.settings import BAND_CUTS, BAND_NAMES, RAIN_MIN_MM
+from freshet.models.trees import Routes, routes, summed_shares
+from freshet.runtime.session import forest_nodes_per_broadcast
+from freshet.runtime.workspace import materialize
+from freshet.settings import BAND_CUTS, BAND_NAMES, EVENT_FEATURES, RAIN_MIN_MM
 
 
 def probability_band(probability: Column) -> Column:
@@ -15,27 +21,58 @@ def probability_band(probability: Column) -> Column:
     return graded(probability, BAND_CUTS, BAND_NAMES)
 
 
+def served_probability(package: EventPackage) -> Column:
+    """A usable package's answer to a request: its probability, or 0 on a day that is too dry."""
+    gated = F.col("chuva_mm") < package.rain_min_mm
+    return F.when(gated, 0.0).otherwise(package.model.probability())
+
+
 def with_flood_scores(rows: DataFrame, package: EventPackage | None) -> DataFrame:
     """Add ``gated``, ``probability`` and ``band``.
 
     The model has seen rainy days only. A drier day is gated: probability 0 and no band. Without a
     usable package the gate still answers, and the other rows get nulls.
     """
-    gated = F.col("chuva_mm") < (package.rain_min_mm if package else RAIN_MIN_MM)
-    if package and not package.missing_features:
-        probability, band = package.model.probability(), probability_band(F.col("probability"))
-    else:
-        probability, band = F.lit(None), F.lit(None).cast("string")
-    return rows.withColumns(
-        {"gated": gated, "probability": F.when(gated, 0.0).otherwise(probability)}
-    ).withColumn("band", F.when(~gated, band))
+    usable = package and not package.missing_features
+    probability = package.model.probability() if usable else F.lit(None).cast("double")
+    return _gated(rows, probability, F.lit(package.rain_min_mm if package else RAIN_MIN_MM))
+
+
+def with_own_flood_scores(rows: DataFrame) -> DataFrame:
+    """:func:`with_flood_scores` for rows that each carry the columns of their package, or nulls."""
+    values = F.map_from_arrays(F.lit(list(EVENT_FEATURES)), F.array(*EVENT_FEATURES))
+    terms = F.zip_with("features", "coefficients", lambda name, weight: weight * values[name])
+    log_odds = F.aggregate(terms, F.col("intercept"), lambda total, term: total + term)
+    return _gated(rows, sigmoid(log_odds), F.coalesce("rain_min_mm", F.lit(RAIN_MIN_MM)))
 
 
 def with_forest_votes(rows: DataFrame, package: ForestPackage) -> DataFrame:
     """Add ``shares``, the probability of each of the package's classes, and ``pred_class``."""
-    shares = forest_shares(rows.sparkSession, package.trees, package.features)
     winner = most_probable({known: class_share(package, known) for known in package.classes})
-    return evened_out(rows).withColumn("shares", shares).withColumn("pred_class", winner)
+    return with_forest_shares(rows, {"shares": package}).withColumn("pred_class", winner)
+
+
+def with_forest_shares(rows: DataFrame, forests: Mapping[str, ForestPackage]) -> DataFrame:
+    """Add a column per named forest: the row's mean leaf share of each of its classes.
+
+    Trees are broadcast. If all together are too many, they take turns in slices: the sums so far
+    are written out, and their broadcasts released, before the next slice is fetched.
+    """
+    spark = rows.sparkSession
+    shipped, n_nodes = [], 0
+    for name, package in forests.items():
+        rows = rows.withColumn(name, F.lit([0.0] * len(package.classes)))
+        for some in package.slices:
+            if shipped and n_nodes + some.n_nodes > forest_nodes_per_broadcast(spark):
+                rows, n_nodes = materialize(rows, "forest-votes"), 0
+                while shipped:
+                    shipped.pop().destroy()
+            shipped.append(spark.sparkContext.broadcast(tuple(routes(some.load()))))
+            n_nodes += some.n_nodes
+            votes = _votes(shipped[-1], package.features)
+            rows = rows.withColumn(name, F.zip_with(name, votes, lambda total, more: total + more))
+        rows = rows.withColumn(name, F.transform(name, lambda total: total / package.n_trees))
+    return rows
 
 
 def class_share(package: ForestPackage, label: int) -> Column:
@@ -43,3 +80,21 @@ def class_share(package: ForestPackage, label: int) -> Column:
     if label not in package.classes:
         return F.lit(None).cast("double")
     return F.col("shares")[package.classes.index(label)]
+
+
+def _gated(rows: DataFrame, probability: Column, rain_min_mm: Column) -> DataFrame:
+    gated, answer = F.col("chuva_mm") < rain_min_mm, F.col("probability")
+    return rows.withColumns(
+        {"gated": gated, "probability": F.when(gated, 0.0).otherwise(probability)}
+    ).withColumn("band", F.when(~gated & answer.isNotNull(), probability_band(answer)))
+
+
+def _votes(trees: Broadcast, features: Sequence[str]) -> Column:
+    @F.arrow_udf("array<double>")
+    def vote(values: pa.Array) -> pa.Array:
+        x = values.flatten().to_numpy().reshape(len(values), len(features))
+        shares = summed_shares(Routes(*trees.value), x)
+        offsets = np.arange(0, shares.size + 1, shares.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, shares.ravel())
+
+    return vote(F.array(*features).cast("array<double>"))

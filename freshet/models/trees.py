@@ -1,19 +1,15 @@
-"""What one task does with decision trees: grow a few on its rows, or walk them for its batch.
+"""Saved decision trees as arrays, and how a task walks them for its batch.
 
-Both work a level at a time on many trees at once, so the time is spent in NumPy.
+Walks advance a level at a time in many trees at once, so the time is spent in NumPy.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Trees stop growing at this size, which bounds a forest however large its training set is.
-MAX_TREE_NODES = 2**15
-
 # NumPy is fastest on arrays that stay in the processor's cache: this many pairs of row and tree.
-_PAIRS_AT_ONCE = 20_000
+PAIRS_AT_ONCE = 20_000
 _STEPS_AT_ONCE = 3
 
 
@@ -28,6 +24,17 @@ class Trees(NamedTuple):
     shares: np.ndarray
 
 
+class Routes(NamedTuple):
+    """Trees with nodes numbered throughout; node ``i`` has ``children`` ``2i`` and ``2i+1``."""
+
+    roots: np.ndarray
+    inner: np.ndarray
+    children: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    shares: np.ndarray
+
+
 def from_arrow(trees: pa.ListArray, n_classes: int) -> Trees:
     """Read saved trees. A leaf has no feature; in the arrays it has -1."""
     nodes = trees.flatten()
@@ -49,124 +56,42 @@ def to_arrow(trees: Trees) -> pa.ListArray:
         "lo": pa.array(trees.lo, pa.int32(), mask=leaf),
         "hi": pa.array(trees.hi, pa.int32(), mask=leaf),
         "shares": pa.ListArray.from_arrays(
-            _offsets(leaf * trees.shares.shape[1]), trees.shares[leaf].ravel(), mask=pa.array(~leaf)
+            offsets(leaf * trees.shares.shape[1]), trees.shares[leaf].ravel(), mask=pa.array(~leaf)
         ),
     }
     nodes = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-    return pa.ListArray.from_arrays(_offsets(trees.sizes), nodes)
+    return pa.ListArray.from_arrays(offsets(trees.sizes), nodes)
 
 
-def mean_shares(trees: Trees, x: np.ndarray) -> np.ndarray:
-    """Per row of ``x`` and class, the mean over the trees of the share in the row's leaf."""
-    x, copy_of = np.unique(x, axis=0, return_inverse=True)
+def routes(trees: Trees) -> Routes:
+    """Lay trees out for walking. This takes a pass over all nodes, so do it once per forest."""
     roots, inner = np.cumsum(trees.sizes) - trees.sizes, trees.feature >= 0
     # A leaf leads to itself, so that walks can take a few steps before finished ones are set aside.
     children = np.stack([trees.lo, trees.hi]) + np.repeat(roots, trees.sizes)
     children = np.where(inner, children, np.arange(len(inner))).T.ravel()
     feature = np.where(inner, trees.feature, 0).astype(np.intp)
+    return Routes(roots, inner, children, feature, trees.cut, trees.shares)
+
 
-    total = np.zeros((len(x), trees.shares.shape[1]))
-    step = max(1, _PAIRS_AT_ONCE // max(len(x), 1))
+def summed_shares(forest: Routes, x: np.ndarray) -> np.ndarray:
+    """Per row of ``x`` and class, the sum over the trees of the share in the row's leaf."""
+    roots, inner, children, feature, cut, shares = forest
+    x, copy_of = np.unique(x, axis=0, return_inverse=True)
+    total = np.zeros((len(x), shares.shape[1]))
+    step = max(1, PAIRS_AT_ONCE // max(len(x), 1))
     for some in np.split(roots, range(step, len(roots), step)):
         reached = at = np.repeat(some, len(x))
         walk, start = np.arange(len(at)), np.tile(np.arange(len(x)) * x.shape[1], len(some))
         while len(walk):
             for _ in range(_STEPS_AT_ONCE):
-                at = children.take(2 * at + (x.take(start + feature.take(at)) > trees.cut.take(at)))
+                at = children.take(2 * at + (x.take(start + feature.take(at)) > cut.take(at)))
             reached[walk] = at
             going = np.flatnonzero(inner.take(at))
             walk, at, start = walk.take(going), at.take(going), start.take(going)
-        total += trees.shares.take(reached, axis=0).reshape(len(some), *total.shape).sum(axis=0)
-    return total[copy_of.ravel()] / len(roots)
-
-
-def grow(
-    x: np.ndarray,
-    y: np.ndarray,
-    copies: np.ndarray,
-    class_weights: np.ndarray,
-    n_trees: int,
-    rng: np.random.Generator,
-) -> Trees:
-    """Grow trees until their leaves are pure, each on its own bootstrap sample.
-
-    ``y`` holds positions in ``class_weights``, and a row stands for ``copies`` equal rows. The
-    order of the rows does not matter, so a task that runs again grows the same trees.
-    """
-    order = np.lexsort((copies, y, *x.T))
-    x, y, copies = x[order], y[order], copies[order]
-    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
-    step = max(1, _PAIRS_AT_ONCE // len(x))
-    grown = []
-    for first in range(0, n_trees, step):
-        drawn = rng.multinomial(copies.sum(), copies / copies.sum(), min(step, n_trees - first))
-        grown.append(_grow_together(x, ranks, y, drawn, class_weights, rng))
-    return Trees(*map(np.concatenate, zip(*grown, strict=True)))
-
-
-def _grow_together(x, ranks, y, drawn, class_weights, rng) -> Trees:
-    """Grow one tree per row of ``drawn``, which says how often the tree drew each row."""
-    n_trees, n_classes = len(drawn), len(class_weights)
-    node, row = np.nonzero(drawn)
-    counts = drawn[node, row] * (y[row] == np.arange(n_classes)[:, None])
-    tree, sizes, levels = np.arange(n_trees), np.ones(n_trees, int), []
-    while len(tree):
-        totals = np.array([np.bincount(node, of_class, len(tree)) for of_class in counts])
-        mixed = np.count_nonzero(totals, axis=0) > 1
-        mixed &= (sizes + 2 * np.bincount(tree[mixed], minlength=n_trees) <= MAX_TREE_NODES)[tree]
-        feature, cut = _best_splits(x, ranks, node, row, counts, totals * mixed, class_weights, rng)
-
-        splits = feature >= 0
-        nth = np.cumsum(splits) - 1
-        per_tree = np.bincount(tree[splits], minlength=n_trees)
-        lo = sizes[tree] + 2 * (nth - _offsets(per_tree)[tree])
-        weighted = totals.T * class_weights
-        levels.append((tree, feature, cut, lo, lo + 1, weighted / weighted.sum(1, keepdims=True)))
-        sizes += 2 * per_tree
-
-        moving = np.flatnonzero(splits[node])
-        node, row, counts = node[moving], row[moving], counts.take(moving, axis=1)
-        node = 2 * nth[node] + (x.take(row * x.shape[1] + feature[node]) > cut[node])
-        tree = np.repeat(tree[splits], 2)
-    tree, *nodes = map(np.concatenate, zip(*levels, strict=True))
-    by_tree = np.argsort(tree, kind="stable")
-    return Trees(sizes, *(column[by_tree] for column in nodes))
-
-
-def _best_splits(x, ranks, node, row, counts, totals, class_weights, rng):
-    """The feature and cut of least Gini impurity for each node that has ``totals``, else -1.
-
-    A node tries the square root of the number of features, and more only while all are constant.
-    """
-    (n_rows, width), n_nodes = x.shape, totals.shape[1]
-    candidates = rng.permuted(np.tile(np.arange(width)[:, None], n_nodes), axis=0)
-    feature, cut, best = np.full(n_nodes, -1), np.zeros(n_nodes), np.zeros(n_nodes)
-    for tried, candidate in enumerate(candidates):
-        if tried == 0 or tried >= math.isqrt(width):
-            totals = totals * (feature < 0)
-            searched = np.flatnonzero(totals.any(axis=0)[node])
-            node, row, counts = node[searched], row[searched], counts.take(searched, axis=1)
-            if not len(node):
-                break
-        place = node * n_rows + ranks.take(row * width + candidate[node])
-        order = np.argsort(place)
-        place, owner = place[order], node[order]
-        steps = np.flatnonzero((place[1:] != place[:-1]) & (owner[1:] == owner[:-1]))
-        owner = owner[steps]
-
-        so_far = counts.take(order, axis=1).cumsum(axis=1).take(steps, axis=1)
-        above = totals.cumsum(axis=1).take(owner, axis=1) - so_far
-        sides = (side * class_weights[:, None] for side in (above, totals.take(owner, 1) - above))
-        purity = sum((side * side).sum(axis=0) / side.sum(axis=0) for side in sides)
-
-        np.maximum.at(best, owner, purity)
-        wins = np.flatnonzero(purity == best[owner])
-        owner, steps = owner[wins], steps[wins]
-        low, high = (x[row[order[at]], candidate[owner]] for at in (steps, steps + 1))
-        middle = low / 2 + high / 2
-        feature[owner], cut[owner] = candidate[owner], np.where(middle < high, middle, low)
-    return feature, cut
-
-
-def _offsets(lengths: np.ndarray) -> np.ndarray:
+        total += shares.take(reached, axis=0).reshape(len(some), *total.shape).sum(axis=0)
+    return total[copy_of.ravel()]
+
+
+def offsets(lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive lists of these lengths begin, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.dates import leading_date
+from freshet.runtime.workspace import materialize
 
 
 def names_district(text: Column, stem: str) -> Column:
@@ -46,14 +47,16 @@ class DistrictMatcher:
         """Aggregate dated reports per ``district_id`` and ``data_obs``, a null day included.
 
         ``counts`` are additive aggregates by name; the default is ``n_eventos``, the rows. Reports
-        are counted per spelling and day first, so a busy district joins with one row a day.
+        are read once and their counts per spelling and day stored, so a busy district joins with
+        one row a day.
         """
         counts = counts or {"n_eventos": F.count("*")}
         per_spelling = reports.groupBy("nm_subprefeitura", "data_obs").agg(
             *(count.alias(name) for name, count in counts.items())
         )
+        per_spelling = materialize(per_spelling, "spelling-counts")
         return (
-            per_spelling.join(self.matches(reports), "nm_subprefeitura")
+            per_spelling.join(self.matches(per_spelling), "nm_subprefeitura")
             .groupBy("district_id", "data_obs")
             .agg(*(F.sum(name).alias(name) for name in counts))
         )

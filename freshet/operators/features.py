@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 from freshet.functions.dates import calendar_parts
 from freshet.functions.numbers import linear
 from freshet.functions.rain import is_rainy, measured, or_zero, risk_class
+from freshet.operators.readings import delivery_key
 from freshet.operators.series import Series, along_series, decay_memory, with_decayed_sum
 from freshet.settings import DECAY, LAGS, RAIN_MIN_MM, SUMS
 
 STATION_DAYS = Series(key=("posto",), order=("data_obs", "row_id"))
-STATION_READINGS = Series(key=("posto",), order=("data_obs", "sheet_id"))
 
 STATION_DAY = ["posto", "data_obs"]
 FOUR_AMOUNTS = ("chuva_mm", *LAGS)
 
 
+def station_series(days: DataFrame, lengths: DataFrame | None = None) -> Series:
+    """Each station's rows of a daily table by date, and within a date by where they came from."""
+    return Series(("posto",), ("data_obs", *delivery_key(days)), lengths)
+
+
 def has_lags() -> Column:
     """True for the rows that a model can use: those whose three lags are all present."""
     return reduce(and_, (F.col(name).isNotNull() for name in LAGS))
@@ -62,9 +67,9 @@ def rainy_features(
     return with_row_features(rainy, series).where(has_lags())
 
 
-def risk_features(readings: DataFrame) -> DataFrame:
+def risk_features(readings: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
     """The three-class model's rows: features of all readings, and the rule's ``classe_risco``."""
-    rows = with_row_features(readings, STATION_READINGS).where(has_lags())
+    rows = with_row_features(readings, station_series(readings, lengths)).where(has_lags())
     return rows.withColumn("classe_risco", risk_class(F.col("chuva_mm")))
 
 

@@ -13,10 +13,14 @@ LABELS_SCHEMA = """
     n_eventos bigint, flag_evento int"""
 
 
+def in_districts(rows: DataFrame, stations: DataFrame, districts: DataFrame) -> DataFrame:
+    """The rows of the stations in the given districts, with their ``district_id``."""
+    return rows.join(stations.join(districts, "district_id", "left_semi"), "posto")
+
+
 def placed_readings(sheets: DataFrame, stations: DataFrame, districts: DataFrame) -> DataFrame:
-    """The readings of the stations in the given districts, with their ``district_id``."""
-    placed = stations.join(districts, "district_id", "left_semi")
-    return daily_readings(sheets.join(placed, "posto")).select(PLACED_READING)
+    """The readings :func:`in_districts`. Sheets are joined while they are still packed."""
+    return daily_readings(in_districts(sheets, stations, districts)).select(PLACED_READING)
 
 
 def label_readings(readings: DataFrame, counts: DataFrame) -> DataFrame:

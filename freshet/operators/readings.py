@@ -19,9 +19,15 @@ READING = ["sheet_id", "data_obs", "posto", "chuva_mm"]
 DROPPED_CELL = ["sheet_id", "dia", "chuva_mm", "reason"]
 SHEET_VERSION = ["received_at", "sheet_id"]
 
+_ABOUT_THE_DAY = {"data_obs", "posto", "district_id", "chuva_mm", "n_eventos", "flag_evento"}
 _DAY_COLUMN = re.compile(r"d?([1-9]|[12][0-9]|3[01])")
 
 
+def delivery_key(days: DataFrame) -> list[str]:
+    """The columns of a daily table that tell apart a station's rows for one day, in their order."""
+    return [name for name in days.columns if name not in _ABOUT_THE_DAY]
+
+
 def day_columns(names: Iterable[str]) -> dict[int, str]:
     """The columns that hold days, named ``d1`` to ``d31`` or ``1`` to ``31``, by day number."""
     return {int(match[1]): name for name in names if (match := _DAY_COLUMN.fullmatch(name))}

@@ -201,7 +201,8 @@ def repeat_rows(rows: DataFrame) -> DataFrame:
     out to other tasks in runs before they are made.
     """
     copies = F.col("copies")
-    later_starts = F.sequence(F.lit(_COPIES_PER_RUN + 1), copies, F.lit(_COPIES_PER_RUN))
+    second = F.lit(_COPIES_PER_RUN + 1)
+    later_starts = F.sequence(second, F.greatest(copies, second), F.lit(_COPIES_PER_RUN))
     runs = (
         rows.where(copies > 0)
         .withColumn("_start", F.lit(1).cast("long"))

@@ -23,10 +23,15 @@ _FORGOTTEN = 1e-100
 
 @dataclass(frozen=True)
 class Series:
-    """Rows with equal, non-null ``key`` form a series, and ``order`` ranks them without ties."""
+    """Rows with equal, non-null ``key`` form a series, and ``order`` ranks them without ties.
+
+    ``lengths`` may give each key's ``count``, or a bound on it, if that is cheaper than counting
+    rows.
+    """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
+    lengths: DataFrame | None = None
 
     @property
     def window(self) -> WindowSpec:
@@ -52,7 +57,8 @@ def along_series(
     """
     limit = series_rows_per_task(rows.sparkSession)
     name = F.xxhash64(*series.key)
-    named = heavy_keys(rows, series.key, limit).select(name).take(_MOST_NAMED_SERIES + 1)
+    lengths = rows.groupBy(*series.key).count() if series.lengths is None else series.lengths
+    named = lengths.where(F.col("count") > limit).select(name).take(_MOST_NAMED_SERIES + 1)
     if not named:
         return derive(rows, series)
 

@@ -15,23 +15,30 @@ from freshet.models.packages import (
     EventPackage,
     event_package_rows,
     event_packages,
+    group_package_rows,
     usable_forest_packages,
 )
+from freshet.models.per_station import group_logistics
 from freshet.models.recipes import (
     FLOOD,
+    RISK,
     fit_flood_logistic,
     flood_training_set,
     predicts_flood,
     risk_forest_package,
+    stored_flood_rows,
 )
-from freshet.models.scoring import with_flood_scores, with_forest_votes
-from freshet.operators.features import STATION_READINGS, rainy_features
+from freshet.models.scoring import with_flood_scores, with_forest_votes, with_own_flood_scores
+from freshet.operators.features import rainy_features, station_series
 from freshet.operators.labels import LABELS_SCHEMA, READING_KEY
+from freshet.operators.sampling import oversample_plan
 from freshet.plans.inputs import Inputs
 from freshet.plans.labelling import build_flood_labels
 from freshet.plans.reporting import write_evaluation
 from freshet.runtime.output import JobOutput
-from freshet.settings import CUTOFF, FOREST_TREES, SEED
+from freshet.runtime.session import SPLIT_SKEWED_JOINS, default_settings
+from freshet.runtime.workspace import materialize
+from freshet.settings import CUTOFF, FOREST_TREES, RISK_FEATURES, SEED
 from freshet.sources.labelled_csv import read_labelled_csv
 from freshet.sources.tables import read_table
 
@@ -50,7 +57,7 @@ def raw_data_to_flood_scores(
 
     def train() -> None:
         labelled = read_labelled_csv(spark, out.path("labels"), LABELS_SCHEMA)
-        features = rainy_features(labelled, STATION_READINGS)
+        features = rainy_features(labelled, station_series(labelled))
         rows, counts = flood_training_set(features, READING_KEY, seed)
         out.report("classes", **counts)
         model = fit_flood_logistic(rows)
@@ -86,7 +93,8 @@ def raw_data_to_risk_scores(
     out = JobOutput(spark, "raw_data_to_risk_scores", out_dir)
 
     def train() -> None:
-        package = risk_forest_package(inputs.risk_rows(before=cutoff), n_trees, seed)
+        training = inputs.risk_rows(before=cutoff).select(*RISK_FEATURES, RISK)
+        package = risk_forest_package(materialize(training, "risk-rows"), n_trees, seed)
         out.table("risk_models.parquet", package)
 
     def score() -> None:
@@ -106,5 +114,46 @@ def raw_data_to_risk_scores(
     return spark.read.parquet(out.path("scores"))
 
 
+def district_models_to_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Train a flood model per district, and answer each request with its own district's.
+
+    Floods are weighted up evenly, to the total that oversampling would give them. Districts whose
+    rainy days lack a class are written to ``skipped``; only the gate answers their requests.
+    """
+    inputs = Inputs(spark, data_dir)
+    out = JobOutput(spark, "district_models_to_scores", out_dir)
+
+    def label() -> None:
+        build_flood_labels(spark, data_dir, out.folder)
+
+    def train() -> None:
+        labelled = read_labelled_csv(spark, out.path("labels"), LABELS_SCHEMA)
+        rows = stored_flood_rows(rainy_features(labelled, station_series(labelled)), "district_id")
+        flooded = F.col(FLOOD) == 1
+        target = oversample_plan(F.count_if(flooded), F.count_if(~flooded))["target_pos"]
+        boost = F.try_divide(target, F.count_if(flooded)).alias("boost")
+        boosts = materialize(rows.groupBy("district_id").agg(boost), "district-weights")
+        weight = F.when(flooded, F.col("boost")).otherwise(1.0)
+        fitted = group_logistics(rows.join(boosts, "district_id"), "district_id", weight)
+        models = out.table("models", group_package_rows(fitted))
+        skipped = inputs.table("districts").join(models, "district_id", "left_anti")
+        out.table("skipped", skipped.select("district_id", F.lit("lacks_a_class").alias("reason")))
+
+    def score() -> None:
+        models = inputs.table("stations").join(
+            spark.read.parquet(out.path("models")), "district_id", "left"
+        )
+        scored = with_own_flood_scores(inputs.accepted_requests().join(models, "posto", "left"))
+        n_train = F.zeroifnull("n_rows").alias("n_train")
+        scores = scored.select("request_id", "district_id", n_train, "gated", "probability", "band")
+        out.tables(scores=scores, quarantine=inputs.rejected_requests())
+
+    with default_settings(spark, SPLIT_SKEWED_JOINS):
+        out.run_stages({"label": label, "train": train, "score": score})
+    return spark.read.parquet(out.path("scores"))
+
+
 def _classified_requests(inputs: Inputs) -> DataFrame:
     return inputs.accepted_requests().withColumn("rule_class", risk_class(F.col("chuva_mm")))

@@ -1,4 +1,7 @@
-"""How good are the saved models, the rain rule and the constants that they rest on?"""
+"""How good are the saved models, the rain rule and the constants that they rest on?
+
+``model_dir``, such as a trainer's output folder, replaces the data folder's models.
+"""
 
 import datetime
 
@@ -12,37 +15,38 @@ from freshet.models.recipes import FLOOD, RISK, predicts_flood
 from freshet.models.scoring import probability_band, with_flood_scores, with_forest_votes
 from freshet.operators.features import STATION_DAYS, with_antecedent_indices
 from freshet.operators.labels import DISTRICT_DAY, label_readings
-from freshet.operators.metrics import (
-    alarm_counts,
-    class_report,
-    confusion_matrix,
-    ranking_quality,
-    with_scores,
-)
+from freshet.operators.metrics import alarm_counts, class_report, confusion_matrix, with_scores
 from freshet.operators.ordering import running_totals
 from freshet.plans.inputs import Inputs
+from freshet.plans.reporting import flood_model_quality
 from freshet.runtime.session import small_frame
 from freshet.settings import CUTOFF, RISK_CUTS_MM, RISK_LABELS
 
 _SWEPT_DECAY_PERCENTS = (50, 70, 80, 90, 95, 99)
 
 
-def event_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_confusion_matrix(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Count the current flood model's hits, misses and false alarms on rainy days."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     prediction = predicts_flood(inputs.flood_package().model.probability())
     rows = inputs.flood_rows().withColumn("prediction", prediction)
     return confusion_matrix(rows, FLOOD, "prediction")
 
 
-def event_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_classification_report(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Report precision, recall, F1 and support of the current flood model on rainy days."""
-    return class_report(event_confusion_matrix(spark, data_dir))
+    return class_report(event_confusion_matrix(spark, data_dir, model_dir=model_dir))
 
 
-def probability_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_band_outcomes(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Compare the flood model's probabilities in each band with how often it really flooded."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     probability = inputs.flood_package().model.probability()
     rows = inputs.flood_rows().withColumn("probability", probability)
     return rows.groupBy(probability_band(F.col("probability")).alias("band")).agg(
@@ -53,22 +57,21 @@ def probability_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def event_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_model_comparison(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Rate all usable flood models on the same rainy days by log loss and exact ROC AUC."""
-    inputs = Inputs(spark, data_dir)
-    packages = usable_event_packages(inputs.table("event_models"))
-    scores = F.array(*(F.struct(F.lit(p.model_id), p.model.log_odds()) for p in packages))
-    scores = scores.cast("array<struct<model_id:bigint, log_odds:double>>")
-    scored = inputs.flood_rows().select(FLOOD, F.inline(scores))
-    models = small_frame(spark, [(package.model_id,) for package in packages], "model_id bigint")
-    quality = ranking_quality(scored, "model_id", "log_odds", FLOOD)
-    return models.join(quality, "model_id", "left").fillna(0, "n_rows")
+    inputs = Inputs(spark, data_dir, model_dir)
+    packages = usable_event_packages(inputs.models.read("event_models"))
+    return flood_model_quality(inputs.flood_rows(), packages)
 
 
-def rescore_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_band_changes(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Count how requests move between bands from the second-newest usable model to the newest."""
-    inputs = Inputs(spark, data_dir)
-    packages = usable_event_packages(inputs.table("event_models"))
+    inputs = Inputs(spark, data_dir, model_dir)
+    packages = usable_event_packages(inputs.models.read("event_models"))
     if len(packages) < 2:
         return small_frame(spark, [], "old_band string, new_band string, n_requests bigint")
     rows = inputs.accepted_requests()
@@ -78,18 +81,24 @@ def rescore_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_confusion_matrix(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime.date = CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Count true against predicted classes of the current forest from the cut-off on."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     package = inputs.risk_package()
     later = inputs.risk_rows().where(F.col("data_obs") >= cutoff)
     return confusion_matrix(with_forest_votes(later, package), RISK, "pred_class")
 
 
-def rule_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_model_agreement(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Count per station how often the current forest answers below or above the rain rule."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     model, rule = F.col("pred_class"), risk_class(F.col("chuva_mm"))
     stations = with_forest_votes(inputs.accepted_requests(), inputs.risk_package()).groupBy("posto")
     return stations.agg(

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.rain import measured
-from freshet.operators.readings import DROPPED_CELL, daily_readings, dropped_cells
+from freshet.operators.readings import DROPPED_CELL, dropped_cells
 from freshet.operators.requests import REQUEST_AMOUNTS, validated
+from freshet.plans.daily_table import write_sheet_lines
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
 from freshet.runtime.workspace import cached
 from freshet.sources.geojson import occurrences, parse_pages
 from freshet.sources.labelled_csv import read_labelled_csv, write_labelled_csv
+from freshet.sources.landed_files import read_files
 from freshet.sources.notes import scenarios
 from freshet.sources.sheet_text import csv_sheets
 from freshet.sources.tables import read_table
@@ -41,15 +43,24 @@ def sheet_csv_ingest(
     """Read CSV sheets of differing layouts into daily rain, quarantining bad files and lines."""
     files = Inputs(spark, data_dir).documents("sheet_files", "file_id", files_dir)
     out = JobOutput(spark, "sheet_csv_ingest", out_dir)
-    return _store_sheet_lines(out, csv_sheets(files, "file_id"), "file_id")
+    return write_sheet_lines(out, csv_sheets(files, "file_id"), "file_id")
 
 
 def sheet_workbook_ingest(
-    spark: SparkSession, workbook_dir: str, out_dir: str | None = None, *, worksheet: str
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, worksheet: str | None = None
 ) -> DataFrame:
-    """Read the named worksheet of every Excel workbook in a folder into daily rain."""
+    """Read the named worksheet of every Excel workbook into daily rain, quarantining bad ones.
+
+    With ``worksheet``, the folder holds ``.xlsx`` files and not the table ``sheet_workbooks``.
+    """
+    if worksheet:
+        key = "file_name"
+        books = read_files(spark, data_dir, "*.xlsx").withColumn("sheet_name", F.lit(worksheet))
+    else:
+        key = "workbook_id"
+        books = Inputs(spark, data_dir).documents("sheet_workbooks", key)
     out = JobOutput(spark, "sheet_workbook_ingest", out_dir)
-    return _store_sheet_lines(out, workbook_sheets(spark, workbook_dir, worksheet), "file_name")
+    return write_sheet_lines(out, workbook_sheets(books, key), key)
 
 
 def geojson_features(
@@ -103,11 +114,3 @@ def labelled_table_store(
     folder = JobOutput(spark, "labelled_table_store", out_dir).path("labels")
     write_labelled_csv(days.withColumn("chuva_mm", measured(F.col("chuva_mm"))), folder)
     return read_labelled_csv(spark, folder, days.schema)
-
-
-def _store_sheet_lines(out: JobOutput, sheet_lines: DataFrame, key: str) -> DataFrame:
-    with cached(sheet_lines) as lines:
-        good = F.col("reason").isNull()
-        out.table("quarantine", lines.where(~good).select(key, "line_no", "reason"))
-        columns = [key, "line_no", "data_obs", "posto", "chuva_mm"]
-        return out.table("daily_rain", daily_readings(lines.where(good)).select(columns))

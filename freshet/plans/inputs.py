@@ -3,6 +3,7 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.models.packages import (
     EventPackage,
@@ -10,10 +11,11 @@ from freshet.models.packages import (
     current_event_package,
     current_forest_package,
 )
+from freshet.models.store import ModelStore
 from freshet.operators.districts import DistrictMatcher, dated_reports
 from freshet.operators.features import rainy_features, risk_features
-from freshet.operators.labels import placed_readings
-from freshet.operators.readings import READING, daily_readings, pack_days
+from freshet.operators.labels import in_districts, placed_readings
+from freshet.operators.readings import READING, daily_readings, delivery_key, pack_days
 from freshet.operators.requests import accepted, rejected, without_retries
 from freshet.runtime.session import spread
 from freshet.sources.landed_files import read_text_files
@@ -21,11 +23,23 @@ from freshet.sources.tables import read_table
 
 
 class Inputs:
-    """The tables of one data folder, and what is commonly derived from them."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """The tables of one data folder, and what is commonly derived from them.
+
+    ``model_dir``, a model store, replaces the folder's models. ``rain_dir``, the ``daily_rain``
+    that an ingest job wrote, replaces its sheets.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        model_dir: str | None = None,
+        rain_dir: str | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self.models = ModelStore(spark, model_dir or data_dir)
+        self._rain_dir = rain_dir
 
     def table(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
@@ -47,12 +61,25 @@ class Inputs:
 
     def readings(self, spread_out: bool = False) -> DataFrame:
         """The daily rain of all sheets."""
+        if self._rain_dir:
+            return self.spark.read.parquet(self._rain_dir)
         return daily_readings(self.sheets(spread_out)).select(READING)
 
-    def placed_readings(self, spread_out: bool = False) -> DataFrame:
-        """The daily rain of the stations that lie in a listed district."""
+    def placed_readings(
+        self, spread_out: bool = False, stem: str | None = None, until: datetime.date | None = None
+    ) -> DataFrame:
+        """The daily rain of the stations in a listed district, or in that with the given stem."""
         stations, districts = self.table("stations"), self.table("districts")
-        return placed_readings(self.sheets(spread_out), stations, districts)
+        districts = districts if stem is None else districts.where(F.col("stem") == stem)
+        if self._rain_dir:
+            daily = self.readings()
+            columns = [*delivery_key(daily), "data_obs", "posto", "district_id", "chuva_mm"]
+            placed = in_districts(daily, stations, districts).select(columns)
+        else:
+            sheets = self.sheets(spread_out)
+            sheets = sheets.where(F.col("ano") <= until.year) if until else sheets
+            placed = placed_readings(sheets, stations, districts)
+        return placed.where(F.col("data_obs") <= until) if until else placed
 
     def district_matcher(self) -> DistrictMatcher:
         """The matcher for all listed districts."""
@@ -73,8 +100,11 @@ class Inputs:
 
     def risk_rows(self, before: datetime.date | None = None) -> DataFrame:
         """The three-class model's feature rows. Lags look back only, so later days can go first."""
-        readings = self.readings()
-        return risk_features(readings.where(readings.data_obs < before) if before else readings)
+        readings, lengths = self.readings(), None
+        if not self._rain_dir:
+            lengths = self.sheets().groupBy("posto").agg((31 * F.count("*")).alias("count"))
+        wanted = readings.where(readings.data_obs < before) if before else readings
+        return risk_features(wanted, lengths)
 
     def accepted_requests(self) -> DataFrame:
         """Every valid request once, with its features."""
@@ -86,8 +116,8 @@ class Inputs:
 
     def flood_package(self) -> EventPackage:
         """The current flood model. Raises ``UnusableModel`` if it names an unknown feature."""
-        return current_event_package(self.table("event_models"))
+        return current_event_package(self.models.read("event_models"))
 
     def risk_package(self) -> ForestPackage:
         """The current risk forest. Raises ``UnusableModel`` if it names an unknown feature."""
-        return current_forest_package(self.table("risk_models"))
+        return current_forest_package(self.models.read("risk_models"))

@@ -122,10 +122,13 @@ def flood_days_without_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_package_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_package_check(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Tell for every saved package whether requests provide all the features that it names."""
-    flood = package_status(read_table(spark, data_dir, "event_models"), "event", EVENT_FEATURES)
-    risk = package_status(read_table(spark, data_dir, "risk_models"), "risk", RISK_FEATURES)
+    models = Inputs(spark, data_dir, model_dir).models
+    flood = package_status(models.read("event_models"), "event", EVENT_FEATURES)
+    risk = package_status(models.read("risk_models"), "risk", RISK_FEATURES)
     return flood.union(risk)
 
 

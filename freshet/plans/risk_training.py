@@ -15,10 +15,12 @@ from freshet.models.logistic import MultinomialModel, fit_multinomial
 from freshet.models.packages import ForestPackage, current_forest_package
 from freshet.models.recipes import RISK, balanced_risk_weight, risk_forest_package
 from freshet.models.scoring import with_forest_votes
+from freshet.models.store import ModelStore
+from freshet.operators.readings import delivery_key
 from freshet.plans.inputs import Inputs
 from freshet.plans.reporting import write_evaluation
 from freshet.runtime.output import JobOutput
-from freshet.runtime.session import run_together, small_frame
+from freshet.runtime.session import run_together, small_frame, spread
 from freshet.runtime.workspace import materialize
 from freshet.settings import CUTOFF, FOREST_TREES, RISK_FEATURES, RISK_LABELS, SEED
 
@@ -30,6 +32,7 @@ def train_risk_models(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    rain_dir: str | None = None,
     cutoff: datetime.date = CUTOFF,
     n_trees: int = FOREST_TREES,
     seed: int = SEED,
@@ -37,11 +40,13 @@ def train_risk_models(
     """Train a logistic model and a forest on the days before the cut-off, and save the forest.
 
     Returns the later readings with both predictions, null unless training has two classes or more.
+    Each run into the same ``out_dir`` adds the next version of the forest.
+    ``rain_dir``, the ``daily_rain`` that an ingest job wrote, replaces the data folder's sheets.
     """
     out = JobOutput(spark, "train_risk_models", out_dir)
-    reading = ["sheet_id", "data_obs", "posto", RISK]
-    rows = Inputs(spark, data_dir).risk_rows().select(*reading, *RISK_FEATURES)
-    rows = materialize(rows, "risk-rows")
+    inputs = Inputs(spark, data_dir, rain_dir=rain_dir)
+    reading = [*delivery_key(inputs.readings()), "data_obs", "posto", RISK]
+    rows = materialize(inputs.risk_rows().select(*reading, *RISK_FEATURES), "risk-rows")
     is_past = F.col("data_obs") < cutoff
     training, later = rows.where(is_past), rows.where(~is_past)
     n_train, n_test, classes = rows.agg(
@@ -57,11 +62,12 @@ def train_risk_models(
         return fit_multinomial(training, RISK_FEATURES, RISK, balanced_risk_weight(training))
 
     def save_forest() -> ForestPackage:
-        package = risk_forest_package(training, n_trees, seed)
-        return current_forest_package(out.table("risk_models.parquet", package))
+        store = ModelStore(spark, out.folder)
+        package = risk_forest_package(training, n_trees, seed, store.next_id("risk_models"))
+        return current_forest_package(store.add("risk_models", package))
 
     logistic, forest = run_together(spark, fit_logistic, save_forest)
-    tested = with_forest_votes(later, forest).select(
+    tested = with_forest_votes(spread(later, "data_obs"), forest).select(
         *reading,
         logistic.prediction().alias("pred_logistic"),
         F.col("pred_class").alias("pred_forest"),

@@ -1,4 +1,7 @@
-"""Answer requests, scenarios and past days with the rain rule and the saved models."""
+"""Answer requests, scenarios and past days with the rain rule and the saved models.
+
+``model_dir``, such as a trainer's output folder, replaces the data folder's models.
+"""
 
 import logging
 
@@ -8,14 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.rain import risk_class, risk_label
-from freshet.models.forest import forest_shares
 from freshet.models.packages import (
     EventPackage,
     ForestPackage,
-    event_packages,
+    newest_event_package,
     usable_forest_packages,
 )
-from freshet.models.scoring import class_share, with_flood_scores, with_forest_votes
+from freshet.models.scoring import (
+    class_share,
+    with_flood_scores,
+    with_forest_shares,
+    with_forest_votes,
+)
 from freshet.operators.features import (
     FOUR_AMOUNTS,
     daily_amounts,
@@ -26,7 +33,6 @@ from freshet.operators.readings import latest_readings
 from freshet.operators.requests import amounts_as_features
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
-from freshet.runtime.session import evened_out
 from freshet.settings import RISK_LABELS
 from freshet.sources.notes import read_notes, scenarios
 
@@ -39,11 +45,10 @@ def score_event_requests(
     """Answer each valid request with the rule's label and the current flood model's probability.
 
     The label does not depend on the model, so it is delivered even if the model cannot be used.
-    ``model_dir``, such as a trainer's output folder, replaces the data folder's models.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     out = JobOutput(spark, "score_event_requests", out_dir)
-    package = _package_if_any(Inputs(spark, model_dir or data_dir), out)
+    package = _package_if_any(inputs, out)
     scored = with_flood_scores(inputs.accepted_requests(), package)
     label = risk_label(_rule_class()).alias("rule_label")
     scores = scored.select("request_id", label, "gated", "probability", "band")
@@ -53,22 +58,23 @@ def score_event_requests(
 def score_risk_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Answer each valid request with the forest's class and probabilities, and the rule's class.
-
-    ``model_dir``, such as a trainer's output folder, replaces the data folder's models.
-    """
-    inputs = Inputs(spark, data_dir)
-    package = Inputs(spark, model_dir or data_dir).risk_package()
-    scores = _risk_answers(inputs.accepted_requests(), package, "request_id")
+    """Answer each valid request with the forest's class and probabilities, and the rule's class."""
+    inputs = Inputs(spark, data_dir, model_dir)
+    scores = _risk_answers(inputs.accepted_requests(), inputs.risk_package(), "request_id")
     out = JobOutput(spark, "score_risk_requests", out_dir)
     return out.tables(scores=scores, quarantine=inputs.rejected_requests())[0]
 
 
 def score_scenario_notes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, notes_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    notes_dir: str,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score the rain scenarios in a folder of text files, as of the day each file was saved."""
-    package = Inputs(spark, data_dir).flood_package()
+    package = Inputs(spark, data_dir, model_dir).flood_package()
     notes = read_notes(spark, notes_dir)
     requests = amounts_as_features(scenarios(notes, "file_name", "saved_on"), "saved_on")
     out = JobOutput(spark, "score_scenario_notes", out_dir)
@@ -80,20 +86,24 @@ def score_scenario_notes(
     return scores
 
 
-def scenario_risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_risk_classes(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Put the hand-written scenarios to the current forest, beside the rain rule."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     parsed = scenarios(inputs.documents("scenario_notes", "note_id"), "note_id", "saved_at")
     requests = amounts_as_features(parsed, "saved_at")
     return _risk_answers(requests, inputs.risk_package(), "note_id", "scenario")
 
 
-def risk_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_class_probabilities(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """List each request's probability per class under every usable forest, to compare versions."""
-    inputs = Inputs(spark, data_dir)
-    votes, entries = {}, []
-    for at, package in enumerate(usable_forest_packages(inputs.table("risk_models"))):
-        votes[f"shares_{at}"] = forest_shares(spark, package.trees, package.features)
+    inputs = Inputs(spark, data_dir, model_dir)
+    forests, entries = {}, []
+    for at, package in enumerate(usable_forest_packages(inputs.models.read("risk_models"))):
+        forests[f"shares_{at}"] = package
         entries += (
             F.struct(
                 F.lit(package.model_id),
@@ -105,23 +115,25 @@ def risk_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     entry = "struct<model_id:bigint, classe_risco:int, class_label:string, probability:double>"
     listed = F.inline(F.array(*entries).cast(f"array<{entry}>"))
-    return evened_out(inputs.accepted_requests()).withColumns(votes).select("request_id", listed)
+    return with_forest_shares(inputs.accepted_requests(), forests).select("request_id", listed)
 
 
 def event_history_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
     """Give every past labelled day the answer that a request on that day would have got."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     served = served_features(inputs.days(), daily_amounts(inputs.days()))
     scored = with_flood_scores(served, inputs.flood_package())
     out = JobOutput(spark, "event_history_scores", out_dir)
     return out.table("scores", scored.select("row_id", "gated", "probability", "band"))
 
 
-def station_risk_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_risk_board(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Show each station's latest day in the sheets with its rule class and flood probability."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     latest = latest_readings(inputs.sheets(), FOUR_AMOUNTS)
     scored = with_flood_scores(four_day_features(latest, F.col("data_obs")), inputs.flood_package())
     return scored.select("posto", "data_obs", "chuva_mm", _rule_class(), "probability", "band")
@@ -141,18 +153,17 @@ def _risk_answers(requests: DataFrame, package: ForestPackage, *key: str) -> Dat
     )
 
 
-def _package_if_any(models: Inputs, out: JobOutput) -> EventPackage | None:
+def _package_if_any(inputs: Inputs, out: JobOutput) -> EventPackage | None:
     """The current flood package, usable or not. What is wrong with it is reported, not raised."""
     try:
-        packages = event_packages(models.table("event_models"))
+        package = newest_event_package(inputs.models.read("event_models"))
     except (PySparkException, Py4JJavaError):
         log.exception("the flood models cannot be read")
-        packages = []
-    if not packages:
+        package = None
+    if package is None:
         log.warning("there is no flood model, so only the rule answers")
         out.report("model", model_id=None)
         return None
-    package = packages[-1]
     if missing := package.missing_features:
         log.warning("model %d needs features that requests lack: %s", package.model_id, missing)
     out.report("model", model_id=package.model_id, missing_features=missing)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -39,6 +40,18 @@ class JobOutput:
         """Write independent tables side by side; see :meth:`table`."""
         return run_together(self.spark, *(partial(self.table, *item) for item in named.items()))
 
+    def has_part(self, name: str, part: str) -> bool:
+        """Tell whether :meth:`add_part` has added that part to a table."""
+        return files.exists(self.spark, self.path(f"{name}/part={part}"))
+
+    def add_part(self, name: str, part: str, rows: DataFrame) -> None:
+        """Make rows appear all at once as a partition of a table, unless it is there."""
+        if not self.has_part(name, part):
+            # Spark's readers pass over a folder whose name starts with an underscore.
+            unseen = self.path(f"{name}/_{uuid.uuid4().hex}")
+            rows.write.parquet(unseen)
+            files.rename(self.spark, unseen, self.path(f"{name}/part={part}"))
+
     def report(self, name: str, **figures: object) -> None:
         """Log a few figures and keep them as ``reports/<name>.json``."""
         text = json.dumps(figures, ensure_ascii=False, default=str)

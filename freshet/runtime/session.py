@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 SERIES_ROWS_SETTING = "spark.freshet.seriesRowsPerTask"
 MODEL_ROWS_SETTING = "spark.freshet.modelRowsPerTask"
+FOREST_NODES_SETTING = "spark.freshet.forestNodesPerBroadcast"
 
 _CONCURRENT_ACTIONS = 8
 
@@ -58,10 +59,15 @@ def series_rows_per_task(spark: SparkSession) -> int:
 
 
 def model_rows_per_task(spark: SparkSession) -> int:
-    """The most training rows that one task holds in memory."""
+    """The rows beyond which a station's or district's model is fitted by the whole cluster."""
     return int(spark.conf.get(MODEL_ROWS_SETTING, "100000"))
 
 
+def forest_nodes_per_broadcast(spark: SparkSession) -> int:
+    """The most tree nodes, of about 60 bytes each, that are sent to the executors at one time."""
+    return int(spark.conf.get(FOREST_NODES_SETTING, "4000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, before Spark merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,12 +79,6 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
-def evened_out(rows: DataFrame) -> DataFrame:
-    """Give every task the same number of rows, before work that costs far more than a shuffle."""
-    spark = rows.sparkSession
-    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a model's coefficients, as a DataFrame that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -48,4 +48,5 @@ MAX_POSITIVES_PER_NEGATIVE = 3
 
 # Model sizes.
 FOREST_TREES = 300
+FOREST_DEPTH = 30
 MAX_ITERATIONS = 1000

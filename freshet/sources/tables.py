@@ -17,6 +17,7 @@ SCHEMAS = {
         sheet_id bigint, posto string, ano int, mes string, {_DAY_CELLS},
         obs string, received_at timestamp_ntz""",
     "sheet_files": "file_id bigint, file_name string, body string",
+    "sheet_workbooks": "workbook_id bigint, file_name string, sheet_name string, content binary",
     "flood_reports": """
         report_id bigint, dt_ocorrencia string, nm_subprefeitura string, logradouro string,
         descricao string, geom struct<geom_type:string, coordinates:array<double>>,

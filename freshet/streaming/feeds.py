@@ -1,7 +1,6 @@
 """Streaming sources: folders in which deliveries land, and the replay of a table's history."""
 
 import math
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,27 +31,6 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-class Landing:
-    """A folder in a job's output through which rows of a table are delivered to its streams."""
-
-    def __init__(self, out: JobOutput, table: str):
-        self._out = out
-        self._table = table
-        self._folder = out.path(f"landing/{table}")
-        files.make_folder(out.spark, self._folder)
-
-    def deliver(self, name: str, rows: DataFrame) -> None:
-        """Make all the rows appear at once, unless a delivery of that name has been made."""
-        if not files.exists(self._out.spark, f"{self._folder}/{name}"):
-            staged = self._out.path(f"landing/_staged/{uuid.uuid4().hex}")
-            rows.write.parquet(staged)
-            files.rename(self._out.spark, staged, f"{self._folder}/{name}")
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The deliveries so far and to come."""
-        return watch_folder(self._out.spark, self._folder, self._table, files_per_batch)
-
-
 def replay(
     out: JobOutput,
     data_dir: str,
@@ -73,6 +51,5 @@ def replay(
     worth_cutting = math.ceil(files.size(spark, path) / batches / _LEAST_FILE_BYTES)
     files_per_batch = min(worth_cutting, spark.sparkContext.defaultParallelism)
     history = rows.drop(*without).repartitionByRange(batches * files_per_batch, ARRIVAL[table])
-    landing = Landing(out, table)
-    landing.deliver("history", history)
-    return landing.stream(files_per_batch)
+    out.add_part(f"landing/{table}", "history", history)
+    return watch_folder(spark, out.path(f"landing/{table}"), table, files_per_batch)

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from freshet.functions.rain import risk_class
 from freshet.models.packages import EventPackage, current_event_package
 from freshet.models.scoring import with_flood_scores
+from freshet.models.store import ModelStore
 from freshet.operators.requests import accepted, rejected, without_retries
-from freshet.sources.tables import read_table
-from freshet.stores.table import StoredTable
+from freshet.stores.table import StoredTable, by_month
 from freshet.streaming.feeds import replay
 from freshet.streaming.job import StreamJob, wait_for
 
@@ -33,10 +33,15 @@ def start_event_scores(
 
 
 def stream_event_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Serve the current flood model continuously, answering each request once."""
-    package = current_event_package(read_table(spark, data_dir, "event_models"))
+    package = current_event_package(ModelStore(spark, model_dir or data_dir).read("event_models"))
     out = StreamJob(spark, "stream_event_scores", out_dir, every)
     requests = replay(out, data_dir, "score_requests")
     wait_for(start_event_scores(requests, package, out), start_quarantine(requests, out))
@@ -46,7 +51,7 @@ def stream_event_scores(
 def hourly_counts(out: StreamJob) -> StoredTable:
     """The table that :func:`start_hourly_request_risk` keeps: one row per hour and rule class."""
     key = ["request_date", "request_hour", "rule_class"]
-    return StoredTable(out.spark, out.path("hours"), _HOUR_SCHEMA, key)
+    return StoredTable(out.spark, out.path("hours"), _HOUR_SCHEMA, key, by_month("request_date"))
 
 
 def start_hourly_request_risk(requests: DataFrame, out: StreamJob) -> StreamingQuery:

@@ -6,21 +6,21 @@ scorer looks there before each batch, so it changes over without a restart.
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.functions.rain import is_rainy
-from freshet.models.packages import EventPackage, event_package_rows, event_packages
+from freshet.models.packages import EventPackage, event_package_rows, newest_event_package
 from freshet.models.recipes import FLOOD, fit_flood_logistic, flood_training_set, predicts_flood
 from freshet.models.scoring import with_flood_scores
+from freshet.models.store import ModelStore
 from freshet.operators.metrics import alarm_counts, with_scores
 from freshet.operators.requests import accepted, without_retries
-from freshet.sources.tables import SCHEMAS, read_table
+from freshet.runtime import files
 from freshet.stores.features import FeatureStore
-from freshet.stores.table import StoredTable
-from freshet.streaming.feeds import REPLAY_BATCHES, Landing
-from freshet.streaming.job import StreamJob, running
+from freshet.streaming.feeds import replay
+from freshet.streaming.job import StreamJob, running, wait_for
 from freshet.streaming.requests import start_quarantine
 
 log = logging.getLogger(__name__)
@@ -30,22 +30,13 @@ _SCORE_SCHEMA = """
     band string"""
 
 
-def model_versions(out: StreamJob) -> StoredTable:
-    """The packages that the trainer has saved, in the layout of ``event_models``."""
-    return StoredTable(out.spark, out.path("models"), SCHEMAS["event_models"], key=["model_id"])
-
-
-def versioned_scores(out: StreamJob) -> StoredTable:
-    """The scorer's answers, each with the ``model_id`` that gave it."""
-    return StoredTable(out.spark, out.path("scores"), _SCORE_SCHEMA, key=["request_id"])
-
-
 def start_trainer(days: DataFrame, out: StreamJob) -> StreamingQuery:
     """After each batch with rainy days, train on all days so far and save the next version."""
-    features, models = FeatureStore(out.spark, out.path("features")), model_versions(out)
+    features = FeatureStore(out.spark, out.path("features"))
+    models = ModelStore(out.spark, out.folder)
 
     def retrain(batch: str, arrived: DataFrame) -> None:
-        if models.has(batch) or arrived.isEmpty():
+        if models.has_run("event_models", batch) or arrived.isEmpty():
             return
         features.merge(batch, arrived)
         rows, counts = flood_training_set(features.read(), ["row_id"])
@@ -53,65 +44,46 @@ def start_trainer(days: DataFrame, out: StreamJob) -> StreamingQuery:
         if model is None:
             log.warning("%s: training still lacks a class, so no version is saved", batch)
             return
-        current = _current(models)
-        package = EventPackage(model, model_id=current.model_id + 1 if current else 1)
+        n_train = sum(counts["train"].values())
+        package = EventPackage(model, models.next_id("event_models"), n_train=n_train)
         outcomes = alarm_counts(predicts_flood(model.probability()) == 1, F.col(FLOOD) == 1)
         holdout = with_scores(rows.where("is_test").agg(*outcomes)).first().asDict()
         out.report(f"model-{package.model_id}", **counts, holdout=holdout)
-        models.commit(batch, event_package_rows(out.spark, package))
+        models.add("event_models", event_package_rows(out.spark, package), batch)
 
     return out.merge("trainer", days.where(is_rainy(F.col("chuva_mm"))), retrain)
 
 
 def start_scorer(requests: DataFrame, out: StreamJob) -> StreamingQuery:
     """Answer each valid request once with the newest version; before the first, with the gate."""
-    models = model_versions(out)
+    models = ModelStore(out.spark, out.folder)
+    files.make_folder(out.spark, out.path("scores"))
 
     def score(batch: str, arrived: DataFrame) -> None:
-        package = _current(models)
-        model_id = F.lit(package.model_id if package else None).cast("long")
-        scored = with_flood_scores(arrived, package).withColumn("model_id", model_id)
-        versioned_scores(out).commit(batch, scored)
+        package = newest_event_package(models.read("event_models"))
+        model_id = F.lit(package.model_id if package else None).cast("long").alias("model_id")
+        scores = with_flood_scores(arrived, package).select(
+            "request_id", "posto", model_id, "gated", "probability", "band"
+        )
+        out.add_part("scores", batch, scores)
 
     return out.merge("scorer", accepted(without_retries(requests)), score)
 
 
 def stream_retrain_and_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, periods: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Replay history through the running trainer and scorer, with a new model after each period.
+    """Retrain as labelled days land, and answer requests with the newest version at that time.
 
-    A period's requests are answered by the version trained on the periods before it. Those of the
-    first period wait for the first version.
+    With ``every``, both run side by side for good. Without it the trainer first catches up, and
+    then the waiting requests are answered. This is a service and no backtest: an old request gets
+    today's model. The output folder is a model store that other jobs can take as ``model_dir``.
     """
-    out = StreamJob(spark, "stream_retrain_and_score", out_dir, every="100 milliseconds")
-    days = read_table(spark, data_dir, "labelled_days")
-    requests = read_table(spark, data_dir, "score_requests")
-    first, last = days.agg(F.min(_day("loaded_at")), F.max(_day("loaded_at"))).fillna(0).first()
-
-    def period_of(arrival: str) -> Column:
-        elapsed = F.floor((_day(arrival) - first) * periods / (last - first + 1))
-        return F.least(F.greatest(elapsed, F.lit(0)), F.lit(periods - 1))
-
-    answered_after = F.greatest(period_of("requested_at") - 1, F.lit(0))
-    day_feed, request_feed = Landing(out, "labelled_days"), Landing(out, "score_requests")
-    trainer = start_trainer(day_feed.stream(), out)
-    scorer = start_scorer(request_feed.stream(), out)
-    quarantine = start_quarantine(request_feed.stream(), out)
-    with running(trainer, scorer, quarantine):
-        for period in range(periods):
-            day_feed.deliver(f"period-{period}", days.where(period_of("loaded_at") == period))
-            trainer.processAllAvailable()
-            request_feed.deliver(f"period-{period}", requests.where(answered_after == period))
-            scorer.processAllAvailable()
-        quarantine.processAllAvailable()
-    return versioned_scores(out).read()
-
-
-def _day(timestamp: str) -> Column:
-    return F.unix_date(F.col(timestamp).cast("date"))
-
-
-def _current(models: StoredTable) -> EventPackage | None:
-    newest = event_packages(models.read().orderBy(F.desc("model_id")).limit(1))
-    return newest[0] if newest else None
+    out = StreamJob(spark, "stream_retrain_and_score", out_dir, every)
+    requests = replay(out, data_dir, "score_requests")
+    trainer = start_trainer(replay(out, data_dir, "labelled_days"), out)
+    with running(trainer):
+        if not every:
+            trainer.awaitTermination()
+        wait_for(trainer, start_scorer(requests, out), start_quarantine(requests, out))
+    return spark.read.schema(_SCORE_SCHEMA).parquet(out.path("scores")).drop("part")

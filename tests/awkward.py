@@ -132,6 +132,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "score_requests": _requests(chance),
         "events": _events(chance),
         "sheet_files": documents("file_id", CSV_FILES),
+        "sheet_workbooks": [],
         "geojson_pages": documents("page_id", PAGES),
         "scenario_notes": documents("note_id", NOTES),
         "event_models": [

@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.models import trees
+from freshet.models import station_trees, trees
 from freshet.models.forest import fit_forest
 from freshet.models.packages import current_forest_package, forest_package_rows
 from freshet.models.scoring import with_forest_votes
 from freshet.plans import features_sql, flood_training
-from freshet.runtime.session import MODEL_ROWS_SETTING
-from tests.building import tuples, written
+from freshet.runtime.session import FOREST_NODES_SETTING, MODEL_ROWS_SETTING
+from freshet.settings import EVENT_FEATURES, FOREST_DEPTH
+from tests.building import labelled_day, tuples, written
 from tests.comparing import run_sql
 
 WEIGHTS = np.array([1.0, 2.5, 0.5])
@@ -23,7 +24,17 @@ def noise():
 
 
 def grow(x, y, n_trees, copies=1):
-    return trees.grow(x, y, np.full(len(y), copies), WEIGHTS, n_trees, np.random.default_rng(0))
+    chance = np.random.default_rng(0)
+    return station_trees.grow(x, y, np.full(len(y), copies), WEIGHTS, n_trees, chance)
+
+
+def mean_shares(grown, x):
+    return trees.summed_shares(trees.routes(grown), x) / len(grown.sizes)
+
+
+def depth(nodes: list[dict], at: int = 0) -> int:
+    node = nodes[at]
+    return 0 if node["feature"] is None else 1 + max(depth(nodes, node[x]) for x in ("lo", "hi"))
 
 
 def walk(nodes: list[dict], values) -> list[float]:
@@ -39,14 +50,14 @@ def test_votes_equal_a_plain_walk_of_the_saved_trees(noise):
     asked = np.vstack([x[:150] + 0.005, x[:40], x[:40]])
     nodes = saved.to_pylist()
     expected = [np.mean([walk(tree, values) for tree in nodes], axis=0) for values in asked]
-    np.testing.assert_allclose(trees.mean_shares(trees.from_arrow(saved, 3), asked), expected)
+    np.testing.assert_allclose(mean_shares(trees.from_arrow(saved, 3), asked), expected)
 
 
 def test_trees_grow_until_pure_even_if_most_features_are_constant(noise):
     _, y = noise
     x = np.zeros((len(y), 9))
     x[:, 4] = np.arange(len(y))
-    np.testing.assert_array_equal(trees.mean_shares(grow(x, y, 5, copies=100), x), np.eye(3)[y])
+    np.testing.assert_array_equal(mean_shares(grow(x, y, 5, copies=100), x), np.eye(3)[y])
 
 
 def test_the_root_takes_the_split_of_least_weighted_impurity(noise):
@@ -71,22 +82,43 @@ def test_row_order_does_not_change_the_trees(noise):
     assert trees.to_arrow(grow(x, y, 3)) == trees.to_arrow(grow(x[::-1], y[::-1], 3))
 
 
-def test_trees_stay_within_their_size(noise, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_TREE_NODES", 20)
-    assert grow(*noise, 10).sizes.max() <= 20
+def test_only_the_common_depth_stops_a_stations_tree():
+    x = np.arange(200.0)[:, None]
+    (tree,) = trees.to_arrow(grow(x, np.arange(200) % 2, 1, copies=10**12)).to_pylist()
+    assert depth(tree) == FOREST_DEPTH
 
 
-@pytest.mark.parametrize("rows_per_task", [100_000, 700, 10], ids=["whole", "shards", "spark-ml"])
-def test_every_way_of_growing_learns_a_rule(spark, configure, rows_per_task):
-    configure(MODEL_ROWS_SETTING, rows_per_task)
+def test_no_size_setting_changes_the_rows_or_depth_of_a_tree(spark, configure):
+    columns = (F.pmod(F.xxhash64("id", F.lit(name)), F.lit(200)).alias(name) for name in "abcy")
+    rows = spark.range(3000).select(*columns).withColumn("y", F.col("y") % 2)
+
+    def grown(limit):
+        configure(MODEL_ROWS_SETTING, limit)
+        configure(FOREST_NODES_SETTING, limit)
+        forest = fit_forest(rows, "abc", "y", {0: 1.0, 1: 1.0}, n_trees=3)
+        return sorted((tree for (tree,) in forest.toArrow()["trees"].to_pylist()), key=len)
+
+    forest = grown(10)
+    assert forest == grown(10**9)
+    for tree in forest:
+        # A tree that knows the 63% it drew from all rows, and guesses the others, gets 82% right.
+        right = [np.argmax(walk(tree, row)) == row.y for row in rows.collect()]
+        assert np.mean(right) > 0.75 and 20 < depth(tree) <= FOREST_DEPTH
+
+
+@pytest.mark.parametrize("nodes_per_broadcast", [10**6, 30], ids=["whole", "slices"])
+def test_a_forest_learns_a_rule_and_votes_with_all_trees(spark, configure, nodes_per_broadcast):
+    configure(FOREST_NODES_SETTING, nodes_per_broadcast)
     a, b = (F.pmod(F.xxhash64("id", F.lit(name)), F.lit(100)).alias(name) for name in "ab")
     rule = F.when(F.col("a") < 30, 0).when(F.col("b") < 60, 2).otherwise(5)
     rows = spark.range(4000).select("id", a, b).withColumn("y", rule)
 
-    grown = fit_forest(rows.where("id < 3000"), "ab", "y", {0: 1.0, 2: 1.0, 5: 2.0}, n_trees=21)
+    # A few wrong labels make the trees differ.
+    noisy = rows.where("id < 3000").withColumn("y", F.expr("if(id % 150 = 0, 0, y)"))
+    grown = fit_forest(noisy, "ab", "y", {0: 1.0, 2: 1.0, 5: 2.0}, n_trees=21)
     package = current_forest_package(forest_package_rows(grown, "ab", [0, 2, 5]), "ab")
     votes = with_forest_votes(rows.where("id >= 3000"), package).toPandas()
-    assert len(package.trees.sizes) == 21
+    assert package.n_trees == 21 and (len(package.slices) > 1) == (nodes_per_broadcast == 30)
     assert (votes["pred_class"] == votes["y"]).mean() > 0.98
     np.testing.assert_allclose(votes["shares"].map(sum), 1)
 
@@ -109,3 +141,26 @@ def test_each_station_is_trained_or_skipped(spark, awkward_dir, tmp_path, config
     stations = run_sql("SELECT DISTINCT posto FROM labelled_days", awkward_dir)["posto"]
     assert sorted([*result.index, *skipped]) == sorted(stations.to_pylist())
     assert set(written(tmp_path / "class_report", "posto")) == {(posto,) for posto in result.index}
+
+
+@pytest.mark.parametrize("rows_per_task", [100_000, 50])
+def test_each_tree_of_a_hot_station_draws_from_all_its_rows(
+    spark, data_with, tmp_path, configure, rows_per_task
+):
+    configure(MODEL_ROWS_SETTING, rows_per_task)
+    chance = np.random.default_rng(5)
+    days = [
+        labelled_day(n, "hot" if n < 900 else "cold", n, chance.uniform(5, 90), chance.integers(2))
+        for n in range(940)
+    ]
+    data = data_with(labelled_days=days)
+    flood_training.station_event_forests(spark, data, str(tmp_path), n_trees=4)
+    saved = spark.read.parquet(str(tmp_path / "models")).where("posto = 'hot'")
+    held_out = saved.select(F.inline("tested")).toPandas()["row_id"]
+    rows = run_sql(features_sql.RAINY_DAY_FEATURES, data).to_pandas().query("posto == 'hot'")
+    rows = rows[~rows["row_id"].isin(held_out)]
+    forest = saved.select(F.explode("trees")).toArrow()[0].to_pylist()
+    assert len(forest) == 4
+    for tree in forest:
+        answers = [np.argmax(walk(tree, row)) for row in rows[list(EVENT_FEATURES)].to_numpy()]
+        assert (answers == rows["flag_evento"]).mean() > 0.75 and depth(tree) <= FOREST_DEPTH

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from freshet.errors import UnusableModel
 from freshet.functions.numbers import log_loss
 from freshet.functions.rain import risk_class, risk_label
-from freshet.models import packages
 from freshet.models.scoring import probability_band
 from freshet.operators.metrics import class_report, confusion_matrix, ranking_quality
 from freshet.operators.requests import amounts_as_features
-from freshet.plans import evaluation, scoring
+from freshet.plans import evaluation, scoring, scoring_sql
+from freshet.runtime.session import FOREST_NODES_SETTING
 from freshet.sources.notes import scenarios
 from freshet.streaming.requests import stream_event_scores
 from tests.building import (
@@ -29,6 +29,7 @@ from tests.building import (
     tuples,
     written,
 )
+from tests.comparing import assert_matches_sql, plan_of
 
 REQUESTS = [
     request(1, [4.9, 80.0, None, NAN]),
@@ -59,18 +60,18 @@ def test_log_loss_stays_finite_for_confident_mistakes(spark):
 def test_three_scenarios_worked_out_by_hand(spark):
     # One scenario per risk class, side by side.
     lines = [
-        "Dia 1 - 22,62mm  Dia 1 - 87,14mm  Dia 1 - 18,02mm",
-        "Dia 2 - 8,05mm   Dia 2 - 68,92mm  Dia 2 - 62,61mm",
-        "Dia 3 - 0mm      Dia 3 - 12,15mm  Dia 3 - 12,48mm",
-        "Dia 4 - 0mm      Dia 4 - 0,00mm   Dia 4 - 4,08mm",
+        "Dia 1 - 6,5mm  Dia 1 - 40mm    Dia 1 - 71,25mm",
+        "Dia 2 - 30mm   Dia 2 - 0mm     Dia 2 - 10,00mm",
+        "Dia 3 - 2mm    Dia 3 - 100mm   Dia 3 - 0,5mm",
+        "Dia 4 - 0mm    Dia 4 - 10,0mm  Dia 4 - 1mm",
     ]
     notes = frame(spark, "scenario_notes", documents("note_id", ["\n".join(lines)]))
     rows = amounts_as_features(scenarios(notes, "saved_at"), "saved_at")
     rows = rows.withColumn("risk", risk_class(F.col("chuva_mm")))
     assert tuples(rows, "scenario", "risk", "acum_3d", "acum_30d", "api") == [
-        pytest.approx((0, 1, 30.67, 30.67, 29.865)),
-        pytest.approx((1, 2, 168.21, 168.21, 159.0095)),
-        pytest.approx((2, 0, 93.11, 97.19, 87.45212)),
+        pytest.approx((0, 0, 38.5, 38.5, 6.5 + 27 + 1.62)),
+        pytest.approx((1, 1, 140.0, 150.0, 40 + 81 + 7.29)),
+        pytest.approx((2, 2, 81.75, 82.75, 71.25 + 9 + 0.405 + 0.729)),
     ]
 
 
@@ -81,6 +82,8 @@ def test_note_files_are_dated_by_name_or_last_change(spark, data_with, tmp_path)
     (notes / "plain.txt").write_bytes("previsão\nDia 1 - 5mm".encode("latin-1"))
     (notes / "prose.txt").write_text("no numbers yet")
     (notes / "blank.txt").write_text("\n")
+    (notes / "empty.txt").write_text("")
+    (notes / "_draft.txt").write_text("Dia 1 - 1mm")
     os.utime(notes / "plain.txt", (0, moment("2024-01-01T00:30Z").timestamp()))
     data = data_with(event_models=[event_model(1, {"mes": 1.0}, -3.0)])
 
@@ -88,10 +91,11 @@ def test_note_files_are_dated_by_name_or_last_change(spark, data_with, tmp_path)
     assert tuples(scores) == [
         ("2024-03-09 storm.txt", 0, 2, 0.5, "Alta"),
         ("2024-03-09 storm.txt", 1, 0, 0.0, None),
+        ("_draft.txt", 0, 0, 0.0, None),
         ("plain.txt", 0, 0, pytest.approx(1 / (1 + math.exp(2))), "Moderada"),
     ]
     unused = written(tmp_path / "notes_without_entry", "file_name")
-    assert unused == [("blank.txt",), ("prose.txt",)]
+    assert unused == [("blank.txt",), ("empty.txt",), ("prose.txt",)]
 
 
 @pytest.mark.parametrize(
@@ -145,10 +149,11 @@ def test_comparisons_without_usable_packages_are_empty(spark, data_with, job):
     assert job(spark, data_with(**unusable)).collect() == []
 
 
-def test_an_oversized_forest_is_not_loaded(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(packages, "MAX_FOREST_NODES", 6)
-    with pytest.raises(UnusableModel, match="7 nodes"):
-        scoring.score_risk_requests(spark, awkward_dir)
+def test_oversized_forests_are_served_a_tree_at_a_time(spark, awkward_dir, configure):
+    configure(FOREST_NODES_SETTING, 3)
+    shares = scoring.risk_class_probabilities(spark, awkward_dir)
+    assert plan_of(shares).count("vote(") == 1
+    assert_matches_sql(shares, scoring_sql.CLASS_PROBABILITIES, awkward_dir)
 
 
 def test_a_value_on_the_cut_goes_low_and_a_tie_goes_to_the_smaller_class(spark, data_with):

@@ -1,10 +1,8 @@
 """Rain sheets as tables, as CSV text and as workbooks."""
 
-import zipfile
-
 from freshet.operators.readings import daily_readings, day_columns, dropped_cells, gaps, pack_days
 from freshet.plans import ingest
-from tests.building import NAN, day, frame, sheet, tuples, written
+from tests.building import NAN, day, frame, sheet, tuples, write_workbook, written
 
 
 def packed(spark, *sheets):
@@ -83,21 +81,6 @@ def test_csv_files_in_a_folder_keep_their_own_layouts(spark, awkward_dir, tmp_pa
     ]
 
 
-def write_workbook(path, worksheets: dict[str, str], shared: list[str]):
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    listed = "".join(f'<sheet name="{name}" r:id="id{name}"/>' for name in worksheets)
-    targets = "".join(f'<Relationship Id="id{name}" Target="w/{name}.xml"/>' for name in worksheets)
-    texts = "".join(f"<si>{text}</si>" for text in shared)
-    with zipfile.ZipFile(path, "w") as book:
-        book.writestr("xl/workbook.xml", f"<workbook {main} {links}>{listed}</workbook>")
-        book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
-        book.writestr("xl/sharedStrings.xml", f"<sst {main}>{texts}</sst>")
-        for name, rows in worksheets.items():
-            content = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
-            book.writestr(f"xl/w/{name}.xml", content)
-
-
 def test_workbooks_with_shared_texts_skipped_cells_and_damage(spark, tmp_path):
     shared = ["<t>Ano</t>", "<t>Mes</t>", "<r><t>Pos</t></r><r><t>to</t></r>", "<t>Fev</t>"]
     rain = """

@@ -5,14 +5,15 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from freshet.models.packages import event_packages
 from freshet.models.scoring import with_flood_scores
+from freshet.models.store import ModelStore
 from freshet.plans import ingest_sql
 from freshet.plans.inputs import Inputs
 from freshet.streaming import floods, floods_sql, rain, rain_sql, requests, requests_sql, retraining
 from freshet.streaming.feeds import ARRIVAL
-from freshet.streaming.job import StreamJob
 from tests.awkward import awkward_tables
 from tests.building import arrow_table, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -84,20 +85,25 @@ def test_rain_stream_quarantines_in_several_batches_and_cleans_up(spark, awkward
     assert spark.conf.getAll == settings
 
 
-def test_the_scorer_follows_each_saved_version_across_a_stop(spark, small_dir, tmp_path):
-    with stopping_at_commit(3, marked=True), pytest.raises(StreamingQueryException):
-        retraining.stream_retrain_and_score(spark, small_dir, str(tmp_path))
-    scores = retraining.stream_retrain_and_score(spark, small_dir, str(tmp_path))
+def test_files_added_later_give_a_version_that_scores_the_next_requests(spark, small_dir, tmp_path):
+    out_dir = str(tmp_path / "out")
+    for period in (0, 1):
+        for name in ("labelled_days", "score_requests"):
+            rows = pq.read_table(f"{small_dir}/{name}.parquet").sort_by(ARRIVAL[name])
+            half = (len(rows) + 1) // 2
+            folder = tmp_path / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
+            pq.write_table(rows.slice(period * half, half), folder / f"{period}.parquet")
+        with stopping_at_commit(1, marked=True), pytest.raises(StreamingQueryException):
+            retraining.stream_retrain_and_score(spark, str(tmp_path), out_dir)
+        scores = retraining.stream_retrain_and_score(spark, str(tmp_path), out_dir)
 
-    versions = retraining.model_versions(StreamJob(spark, "test", str(tmp_path)))
-    first, second, third = event_packages(versions.read())
-    assert [first.model_id, second.model_id, third.model_id] == [1, 2, 3]
-    assert len({first.model, second.model, third.model}) == 3
+    first, second = event_packages(ModelStore(spark, out_dir).read("event_models"))
+    assert (first.model_id, second.model_id) == (1, 2) and first.n_train < second.n_train
 
     asked = Inputs(spark, small_dir).accepted_requests()
-    assert_same_rows(scores.select("request_id"), asked.select("request_id"))
-    answered = asked.join(scores.select("request_id", "model_id"), "request_id")
-    early, late = answered.where("model_id = 1"), answered.where("model_id = 2")
-    assert max(early.toPandas()["requested_at"]) < min(late.toPandas()["requested_at"])
-    expected = with_flood_scores(early, first).union(with_flood_scores(late, second))
-    assert_same_rows(scores, expected.select(scores.columns))
+    first_file = spark.read.parquet(str(tmp_path / "score_requests.parquet" / "0.parquet"))
+    early, late = (asked.join(first_file, "request_id", how) for how in ("left_semi", "left_anti"))
+    early = with_flood_scores(early, first).withColumn("model_id", F.lit(1).cast("long"))
+    late = with_flood_scores(late, second).withColumn("model_id", F.lit(2))
+    assert_same_rows(scores, early.union(late).select(scores.columns))
