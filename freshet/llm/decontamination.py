@@ -39,8 +39,8 @@ class Matching:
 def find_matches(docs: DataFrame, benchmark: DataFrame, how: Matching = Matching()) -> DataFrame:
     """The best window for each document and item that match.
 
-    A row has ``doc_id``, ``item_id``, ``similarity``, ``start`` (words before the window), ``n_words``
-    and ``distance`` in bits. Of equally similar windows, the first is given.
+    A row has ``doc_id``, ``item_id``, ``similarity``, ``start`` (words before the window),
+    ``n_words`` and ``distance`` in bits. Of equally similar windows, the first is given.
     """
     return _matches(texts_by_id(docs), benchmark, how)
 
@@ -61,7 +61,7 @@ def simhash(token: Column, weight: Column) -> Column:
     """An aggregate: each bit is the weighted majority of that bit in the tokens."""
     votes = (F.sum(weight * (2 * F.getbit(token, F.lit(bit)) - 1)) for bit in range(_BITS))
     return F.aggregate(
-        F.array(*votes),
+        F.reverse(F.array(*votes)),
         F.lit(0).cast("long"),
         lambda bits, vote: F.shiftleft(bits, 1).bitwiseOR((vote > 0).cast("long")),
     )
@@ -74,7 +74,9 @@ def hamming_neighbours(probes: DataFrame, indexed: DataFrame, how: Matching) ->
     lists all those variants of its blocks, and an equi-join misses nothing. A pair is reported by
     its first such block only, with its ``distance``.
     """
-    masks = [sum(1 << bit for bit in range(first, _BITS, how.blocks)) for first in range(how.blocks)]
+    masks = [
+        sum(1 << bit for bit in range(first, _BITS, how.blocks)) for first in range(how.blocks)
+    ]
     mask = F.array(*map(_signed, masks))
     slack = how.radius // how.blocks
     flips = F.array(*(F.array(*map(_signed, _subsets(bits, slack))) for bits in masks))
@@ -136,7 +138,7 @@ class _Benchmark:
         return counted.withColumn("weight", F.round(100 * rarity).cast("long")).drop("count")
 
     def sizes_by_token(self) -> DataFrame:
-        """The ``size`` of the items with each ``token``, and how many shingles a match has ``needed``."""
+        """The ``size`` of the items with each ``token``, and the hits ``needed`` for a match."""
         held = self.shingles.join(self.items.select("item_id", "needed"), "item_id")
         fewest = held.groupBy("token", "size").agg(F.min("needed").cast("int").alias("needed"))
         return Staged(fewest, "item-sizes").as_lookup()
@@ -144,8 +146,10 @@ class _Benchmark:
 
 def _matches(texts: DataFrame, benchmark: DataFrame, how: Matching) -> DataFrame:
     items = _Benchmark(benchmark, how)
-    starts = Staged(_window_starts(texts, items.sizes_by_token(), how), "window-starts")
-    shingles = Staged(items.weigh(_window_shingles(texts, starts.rows, how)), "window-shingles")
+    listed = _window_starts(texts, items.sizes_by_token(), how)
+    starts = Staged(listed, "window-starts", n_windows=F.sum(F.size("windows")))
+    filled = _window_shingles(texts, starts.as_lookup("n_windows"), how)
+    shingles = Staged(items.weigh(filled), "window-shingles")
     windows = shingles.rows.groupBy(*_WINDOW).agg(
         simhash(F.col("token"), F.col("weight")).alias("fingerprint"),
         F.sum("weight").alias("window_weight"),
@@ -153,12 +157,13 @@ def _matches(texts: DataFrame, benchmark: DataFrame, how: Matching) -> DataFrame
     candidates = hamming_neighbours(windows, items.items, how)
     common = F.sum("weight")
     union = F.first(F.col("window_weight") + F.col("item_weight")) - common
+    similar = 100 * common >= how.percent * union
     verified = (
         candidates.join(shingles.rows, _WINDOW)
         .join(items.shingles, ["item_id", "shingle"], "left_semi")
         .groupBy(*_WINDOW, "item_id", "distance")
-        .agg((common / union).alias("similarity"), (100 * common >= how.percent * union).alias("ok"))
-        .where("ok")
+        .agg((common / union).alias("similarity"), similar.alias("similar"))
+        .where("similar")
         .withColumn("n_words", F.col("size") + how.shingle_words - 1)
     )
     window = F.struct("similarity", "start", "n_words", "distance")
@@ -220,7 +225,9 @@ def _listed_shingles(how: Matching) -> Column:
 
     def shingles(words: Column) -> Column:
         firsts = counting(F.lit(1), F.size(words) - how.shingle_words + 1)
-        return F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, how.shingle_words)))
+        return F.transform(
+            firsts, lambda at: F.concat_ws(" ", F.slice(words, at, how.shingle_words))
+        )
 
     return once(F.struct(let(words_of(F.lower("text"), _WORD), shingles).alias("shingles")))
 
