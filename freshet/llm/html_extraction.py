@@ -69,10 +69,10 @@ def site_templates(
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each row of ``pages``.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by line feeds. Templates are learned from ``pages`` unless given. Null or empty markup gives an
-    empty text, and broken markup is read as far as it goes. Null and repeated ids come out as they
-    went in. Other columns are ignored.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by line feeds. Templates are learned from ``pages`` unless given. Null or empty markup
+    gives an empty text, and broken markup is read as far as it goes. Null and repeated ids come out
+    as they went in. Other columns are ignored.
     """
     templates = site_templates(pages) if templates is None else templates
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))

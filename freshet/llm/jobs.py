@@ -75,7 +75,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 50) -> DataFrame:
-    """Cut strings that earlier documents hold; give the amounts cut and a digest of what is left."""
+    """Cut strings that earlier documents hold; give the amounts and a digest of the rest."""
     cut = remove_repeats(read_spread(spark, data_dir, "documents"), min_bytes)
     nothing = F.lit(0).cast("long")
     n_removed = F.aggregate("removed", nothing, lambda n, span: n + span["end"] - span["begin"])

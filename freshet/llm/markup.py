@@ -10,8 +10,10 @@ from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
+# A tag (its slash, name and attributes), or else a comment or a declaration.
 _TOKEN = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+'|"[^"]*+"(?=[\s/>]))?)*+)>?"""
+    r"<(/?)([a-zA-Z][^\s/>]*+)"
+    r"""((?:[^>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+'|"[^"]*+"(?=[\s/>]))?)*+)>?"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
     re.DOTALL,
 )

@@ -36,8 +36,8 @@ def minimizers(data: np.ndarray, window: int) -> np.ndarray:
 def suspect_passages(copies: ExactCopies, window: int) -> DataFrame:
     """The stretches of different texts whose windows are not proven unique.
 
-    A row has ``doc_id``, ``start``, ``content`` of bounded length, and ``likeness``: its least minimizer,
-    which passages that overlap tend to share.
+    A row has ``doc_id``, ``start``, ``content`` of bounded length, and ``likeness``: its least
+    minimizer, which passages that overlap tend to share.
     """
     places = mark_shared_keys(
         copies.originals,

@@ -40,7 +40,9 @@ class ChatTemplate:
         def advance(state: Column, turn: Column) -> Column:
             begin = state["at"] + F.length(self.opening(turn))
             end = begin + F.length(turn["text"]) + len(self.end)
-            longer = F.array_append(state["spans"], F.struct(begin.alias("begin"), end.alias("end")))
+            longer = F.array_append(
+                state["spans"], F.struct(begin.alias("begin"), end.alias("end"))
+            )
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(state["spans"])
             return F.struct((end + len(self.between)).alias("at"), spans.alias("spans"))
 
@@ -64,9 +66,9 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     """Split rows of ``pair_id``, ``chosen`` and ``rejected`` (arrays of ``role`` and ``text``).
 
     The longest run of leading turns that both sides share is rendered once, as the ``prompt`` of
-    ``n_prompt_turns``. The rest of each side is its completion, ``chosen`` or ``rejected``, with a mask;
-    prompt and completion together are the whole conversation. ``status`` is ``identical`` if the
-    sides do not differ, ``no_reply`` if a completion has nothing to train on, and else ``ok``.
+    ``n_prompt_turns``. The rest of each side is its completion, ``chosen`` or ``rejected``, with a
+    mask; prompt and completion together are the whole conversation. ``status`` is ``identical`` if
+    the sides do not differ, ``no_reply`` if a completion has nothing to train on, and else ``ok``.
 
     A null side has no turns, null turns are skipped, a null role is ``unknown`` and a null text is
     empty. Nothing is cut short. Rows are formatted one by one, so null and repeated ids come out as

@@ -33,7 +33,7 @@ _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
     "n_digits": r"[0-9]",
-    "n_broken_chars": r"[\x00-\x08\x0E-\x1F�]",
+    "n_broken_chars": r"[\x00-\x08\x0E-\x1F\x{FFFD}]",
 }
 
 _PHRASE_WORDS = 3

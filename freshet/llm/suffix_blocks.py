@@ -57,8 +57,8 @@ def each_row(batches: Batches) -> Iterator[dict]:
 class Pairs:
     """A block's rank pairs in one round.
 
-    ``positions`` are where a pair fits into its string and neither half is unique. ``slots`` numbers
-    the different pairs there, and ``doc_ids`` tells whose they are.
+    ``positions`` are where a pair fits into its string and neither half is unique. ``slots``
+    numbers the different pairs there, and ``doc_ids`` tells whose they are.
     """
 
     def __init__(self, block: dict, step: Round):
@@ -88,7 +88,7 @@ class Pairs:
         return ranks
 
     def spans(self, chosen: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-        """``doc_id``, ``start`` and ``length`` of runs of chosen pairs, and where they lie in the block."""
+        """Runs of chosen pairs as ``doc_id``, ``start`` and ``length``, and as block positions."""
         positions, strings = self.positions[chosen], self._strings[chosen]
         heads = run_starts(positions - np.arange(len(positions)))
         shift = np.array(self._block["starts"]) - offsets_of(self._block["lengths"])[:-1]

@@ -24,8 +24,8 @@ from freshet.llm.tables import texts_by_id
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Cut each byte covered by ``min_bytes`` bytes that a document with a smaller id holds too.
 
-    A row has ``doc_id``, ``n_bytes``, ``removed`` (see :func:`find_repeats`), ``kept`` (the other bytes)
-    and ``text`` (see :func:`cut_text`).
+    A row has ``doc_id``, ``n_bytes``, ``removed`` (see :func:`find_repeats`), ``kept`` (the other
+    bytes) and ``text`` (see :func:`cut_text`).
     """
     texts = texts_by_id(docs)
     text, removed = F.col("text"), F.coalesce("removed", F.array())
@@ -40,7 +40,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """``doc_id`` and ``removed``, its maximal byte spans of ``begin`` and ``end``, where it has any."""
+    """Each affected ``doc_id``, and as ``removed`` its maximal byte spans (``begin``, ``end``)."""
     return _repeats(texts_by_id(docs), min_bytes)
 
 

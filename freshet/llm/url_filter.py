@@ -44,7 +44,7 @@ class UrlModel:
 
 
 def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule`` and its ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     Both are null where no rule fits. Of equally long rules, one that blocks wins.
     """
@@ -92,8 +92,8 @@ def judge_urls(
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for each row.
 
     The verdict is the rule's; without one it is block if the score is above the threshold. A null
-    URL, or one without ``://``, has an empty host and path and is left to the trees. Rows are judged
-    one by one, so null and repeated ids come out as they went in. Other columns are ignored.
+    URL, or one without ``://``, has an empty host and path and is left to the trees. Rows are
+    judged one by one, so null and repeated ids come out as they went in. Other columns are ignored.
     """
     described = _with_features(match_rules(pages, rules), model.suffix_counts, model.block_rate)
     scored = described.withColumn("block_score", model.trees.probability("features"))
