@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 50 bytes that an earlier document holds. A text that is cut away whole goes."""
+    """Cut strings of 50 bytes that an earlier document holds. A text cut away whole goes."""
     docs = _documents(docs)
     marked = docs.join(find_repeats(docs, min_bytes=50), "doc_id", "left")
     untouched = F.col("removed").isNull()
