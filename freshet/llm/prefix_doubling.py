@@ -1,9 +1,9 @@
 """Find repeated windows in many byte strings by distributed prefix doubling.
 
 Each position has the rank of the ``width`` bytes that start there. A round pairs it with the rank
-``offset`` further on, Spark sorts the pairs, and their places in that order are the ranks of
-``width + offset`` bytes. A suffix drops out as soon as its rank is unique, and the rounds end when
-none is left or the window's width is reached.
+``offset`` further on, the pairs are sorted across the cluster, and their places in that order are
+the ranks of ``width + offset`` bytes. A suffix drops out as soon as its rank is unique, and the
+rounds end when none is left or the window's width is reached.
 
 As with any aggregation, tasks do their part before the shuffle. The rounds first run inside each
 block, which settles a window that an earlier document holds in the same block. Only a block's
@@ -17,7 +17,6 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +27,20 @@ from freshet.llm.staging import Staged
 from freshet.llm.suffix_blocks import BLOCK, UNIQUE, Pairs, Round, each_row, rounds, stage_blocks
 from freshet.runtime.session import shuffle_partitions, small_frame
 
-_POSITIONS_PER_TASK = 8_000_000
 _POSITIONS_PER_MINIMIZER = 8
-_PAIRS_PER_REPLY = 500_000
+_PAIRS_PER_RANGE = 500_000
+_SAMPLES_PER_RANGE = 40
 
 _SPANS = "doc_id long, start int, length int"
+_PAIR = dict(left="long", right="long", doc_id="long", several="boolean", block="long", slot="int")
 
 
 def repeated_spans(strings: DataFrame, window: int) -> DataFrame:
     """Find what is covered by ``window`` bytes that a string of a smaller ``doc_id`` holds too.
 
-    A string is a row of ``doc_id``, ``start`` and ``content``, at least a window long. The result has
-    ``doc_id``, ``start`` and ``length``; spans may overlap. Strings that resemble each other should be
-    neighbours, which saves work and changes no result.
+    A string is a row of ``doc_id``, ``start`` and ``content``, at least a window long. The result
+    has ``doc_id``, ``start`` and ``length``; spans may overlap. Strings that resemble each other
+    should be neighbours, which saves work and changes no result.
     """
     blocks = stage_blocks(strings)
     marked = blocks.rows.join(_shared_minimizers(blocks, window), "block", "left")
@@ -58,7 +58,8 @@ def _shared_minimizers(blocks: Staged, window: int) -> DataFrame:
     def list_keys(batches: Batches) -> Batches:
         for block in each_row(batches):
             keys = _numbered_minimizers(block, window)[1]
-            numbers, owner = np.arange(len(keys), dtype=np.int32), np.full(len(keys), block["block"])
+            numbers = np.arange(len(keys), dtype=np.int32)
+            owner = np.full(len(keys), block["block"])
             yield pa.record_batch({"key": keys, "doc_id": owner, "number": numbers})
 
     def by_block(shared: pa.Table) -> pa.Table:
@@ -78,7 +79,7 @@ def _numbered_minimizers(block: dict, window: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _double_in_block(window: int, batches: Batches) -> Batches:
-    """Spans that repeat within their block, and with their ``content`` those that are still open."""
+    """Spans that repeat within their block, and with their ``content`` those still open."""
     for block in each_row(batches):
         ranks = content = block["ranks"]
         for step in rounds(window):
@@ -100,8 +101,7 @@ def _double_across_blocks(state: Staged, window: int) -> DataFrame:
         if not n_tied:
             before.discard()
             return small_frame(spark, [], _SPANS)
-        n_tasks = max(shuffle_partitions(spark), math.ceil(n_tied / _POSITIONS_PER_TASK))
-        answers = _sort_pairs(before.rows, step, n_tasks).groupBy("block")
+        answers = _sort_pairs(before.rows, step, n_tied).groupBy("block")
         answered = before.rows.groupBy("block").cogroup(answers)
         if step.last:
             spans = answered.applyInArrow(lambda x, y: _find_repeats(step, x, y), _SPANS)
@@ -114,15 +114,36 @@ def _double_across_blocks(state: Staged, window: int) -> DataFrame:
     return state.rows
 
 
-def _sort_pairs(blocks: DataFrame, step: Round, n_tasks: int) -> DataFrame:
-    """Sort all blocks' rank pairs, and answer each block about those that are tied."""
-    schema = "left long, right long, doc_id long, block long, slot int, several boolean"
-    return (
-        blocks.mapInArrow(partial(_list_pairs, step), schema)
-        .repartitionByRange(n_tasks, "left", "right")
-        .sortWithinPartitions("left", "right", "doc_id")
-        .mapInArrow(partial(_rerank, step), parcel_schema("block", slot="int", answer="long"))
-    )
+def _sort_pairs(blocks: DataFrame, step: Round, n_tied: int) -> DataFrame:
+    """Sort all blocks' rank pairs, and answer each block about those that are tied.
+
+    A sample sort: Spark shuffles the pairs, in parcels, into ranges of about equal size, and each
+    range is sorted and ranked by one task. The sample only places the bounds between the ranges.
+    """
+    n_ranges = max(shuffle_partitions(blocks.sparkSession), math.ceil(n_tied / _PAIRS_PER_RANGE))
+    share = _SAMPLES_PER_RANGE * n_ranges / n_tied
+
+    def draw(batches: Batches) -> Batches:
+        for pairs in _list_pairs(step, batches):
+            drawn = np.random.default_rng(len(pairs)).random(len(pairs)) < share
+            yield pairs.select(["left", "right"]).filter(drawn)
+
+    sample = np.sort(_sort_keys(blocks.mapInArrow(draw, "left long, right long").toArrow()))
+    bounds = sample[:: max(1, len(sample) // n_ranges)]
+
+    def deal(batches: Batches) -> Batches:
+        for pairs in gathered(_list_pairs(step, batches), _PAIRS_PER_RANGE):
+            yield from pack("range", np.searchsorted(bounds, _sort_keys(pairs)), pairs).to_batches()
+
+    ranges = blocks.mapInArrow(deal, parcel_schema("range", **_PAIR)).groupBy("range")
+    answers = parcel_schema("block", slot="int", answer="long")
+    return ranges.applyInArrow(lambda parcels: _rerank(step, parcels), answers)
+
+
+def _sort_keys(pairs: pa.Table) -> np.ndarray:
+    """Pairs as byte strings that compare as the pairs do."""
+    both = np.column_stack([pairs["left"].to_numpy(), pairs["right"].to_numpy()])
+    return both.astype(">u8").view("S16").ravel()
 
 
 def _list_pairs(step: Round, batches: Batches) -> Batches:
@@ -138,36 +159,30 @@ def _list_pairs(step: Round, batches: Batches) -> Batches:
                 "left": pairs.ranks[example],
                 "right": pairs.ranks[example + step.offset],
                 "doc_id": first_docs,
+                "several": several,
                 "block": np.full(pairs.n_slots, block["block"]),
                 "slot": np.arange(pairs.n_slots, dtype=np.int32),
-                "several": several,
             }
         )
 
 
-def _rerank(step: Round, batches: Batches) -> Batches:
-    """Walk a range of sorted pairs. Equal pairs get one rank; in the end, their first document.
+def _rerank(step: Round, parcels: pa.Table) -> pa.Table:
+    """Sort a range. Equal pairs get one rank; in the last round, their first document.
 
-    A pair that only one document holds is as good as unique, and gets no answer. The run that is
-    still open at the end of a table is carried on, and answered in any case.
+    A pair that only one document holds is as good as unique, and gets no answer.
     """
-    rank, carried = TaskContext.get().partitionId() << 38, None
-    for pairs in gathered(batches, _PAIRS_PER_REPLY):
-        left, right, doc_id = (pairs[name].to_numpy() for name in ("left", "right", "doc_id"))
-        heads = run_starts(left, right)
-        run = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(pairs)))
-        first_doc = doc_id[heads]
-        continued = carried is not None and carried[:2] == (left[0], right[0])
-        if continued:
-            rank, first_doc[0] = rank - 1, carried[2]
-        later = (doc_id != first_doc[run]) | pairs["several"].to_numpy()
-        tied = np.logical_or.reduceat(later, heads)
-        tied[0] |= continued
-        tied[-1] = True
-        answer, wanted = (first_doc[run], later) if step.last else (rank + run, tied[run])
-        rank, carried = rank + len(heads), (left[-1], right[-1], first_doc[-1])
-        replies = pa.table({"slot": pairs["slot"], "answer": answer}).filter(wanted)
-        yield from pack("block", pairs["block"].to_numpy()[wanted], replies).to_batches()
+    pairs = unpack(parcels)
+    pairs = pairs.take(np.lexsort([pairs["right"].to_numpy(), pairs["left"].to_numpy()]))
+    left, right, doc_id = (pairs[name].to_numpy() for name in ("left", "right", "doc_id"))
+    heads = run_starts(left, right)
+    run = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(pairs)))
+    answer = np.minimum.reduceat(doc_id, heads)[run]
+    wanted = (doc_id != answer) | pairs["several"].to_numpy()
+    if not step.last:
+        answer = parcels["range"][0].as_py() << 32 | run
+        wanted = np.logical_or.reduceat(wanted, heads)[run]
+    replies = pa.table({"slot": pairs["slot"], "answer": answer}).filter(wanted)
+    return pack("block", pairs["block"].to_numpy()[wanted], replies)
 
 
 def _by_slot(pairs: Pairs, parcels: pa.Table, otherwise: int) -> np.ndarray:
