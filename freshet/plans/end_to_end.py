@@ -37,7 +37,7 @@ from freshet.plans.labelling import build_flood_labels
 from freshet.plans.reporting import write_evaluation
 from freshet.runtime.output import JobOutput
 from freshet.runtime.session import SPLIT_SKEWED_JOINS, default_settings
-from freshet.runtime.workspace import materialize
+from freshet.runtime.workspace import materialize, self_contained
 from freshet.settings import CUTOFF, FOREST_TREES, RISK_FEATURES, SEED
 from freshet.sources.labelled_csv import read_labelled_csv
 from freshet.sources.tables import read_table
@@ -45,6 +45,7 @@ from freshet.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
+@self_contained
 def raw_data_to_flood_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
@@ -79,6 +80,7 @@ def raw_data_to_flood_scores(
     return spark.read.parquet(out.path("scores"))
 
 
+@self_contained
 def raw_data_to_risk_scores(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +116,7 @@ def raw_data_to_risk_scores(
     return spark.read.parquet(out.path("scores"))
 
 
+@self_contained
 def district_models_to_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from freshet.operators.labels import DISTRICT_DAY
 from freshet.operators.readings import pack_days
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
-from freshet.runtime.workspace import materialize, new_folder
+from freshet.runtime.workspace import materialize, self_contained
 from freshet.settings import EVENT_FEATURES
 from freshet.sources.tables import read_table
 from freshet.stores.daily_rain import DailyRainStore
@@ -30,6 +30,7 @@ _REPORT_GRACE_DAYS = 2
 _DAY_GRACE_DAYS = 1
 
 
+@self_contained
 def upsert_daily_rain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the sheets, a year of deliveries at a time, into daily rain with one row per day."""
     out = JobOutput(spark, "upsert_daily_rain", out_dir)
@@ -39,6 +40,7 @@ def upsert_daily_rain(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read()
 
 
+@self_contained
 def upsert_flood_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -102,6 +104,7 @@ def refresh_labels_late_reports(
     )
 
 
+@self_contained
 def refresh_features_late_days(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -119,10 +122,7 @@ def refresh_features_late_days(
 
 def _yearly(rows: DataFrame, arrival: str) -> Iterator[tuple[str, DataFrame]]:
     """The rows as named batches, one per year of arrival. The source is read once."""
-    spark = rows.sparkSession
-    dated, folder = rows.withColumn("year", F.year(arrival)), new_folder(spark, "deliveries")
-    dated.write.partitionBy("year").parquet(folder)
-    years = spark.read.schema(dated.schema).parquet(folder)
+    years = materialize(rows.withColumn("year", F.year(arrival)), "deliveries", ["year"])
     for year, name in sorted(years.groupBy("year").agg(_content_name(rows.columns)).collect()):
         yield f"{year}-{name}", years.where(F.col("year") == year).drop("year")
 

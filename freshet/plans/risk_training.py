@@ -21,12 +21,13 @@ from freshet.plans.inputs import Inputs
 from freshet.plans.reporting import write_evaluation
 from freshet.runtime.output import JobOutput
 from freshet.runtime.session import run_together, small_frame, spread
-from freshet.runtime.workspace import materialize
+from freshet.runtime.workspace import materialize, self_contained
 from freshet.settings import CUTOFF, FOREST_TREES, RISK_FEATURES, RISK_LABELS, SEED
 
 log = logging.getLogger(__name__)
 
 
+@self_contained
 def train_risk_models(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +57,8 @@ def train_risk_models(
     if len(classes) < 2:
         log.warning("training needs at least two risk classes; no model is saved")
         unknown = F.lit(None).cast("int")
-        return later.select(*reading, unknown.alias("pred_logistic"), unknown.alias("pred_forest"))
+        guesses = unknown.alias("pred_logistic"), unknown.alias("pred_forest")
+        return out.table("test_scores", later.select(*reading, *guesses))
 
     def fit_logistic() -> MultinomialModel:
         return fit_multinomial(training, RISK_FEATURES, RISK, balanced_risk_weight(training))
@@ -78,6 +80,7 @@ def train_risk_models(
     return tested
 
 
+@self_contained
 def risk_logistic_fit(
     spark: SparkSession, data_dir: str, *, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:

@@ -29,12 +29,13 @@ from freshet.plans.inputs import Inputs
 from freshet.plans.reporting import flood_model_quality, write_evaluation
 from freshet.runtime.output import JobOutput
 from freshet.runtime.session import small_frame, spread
-from freshet.runtime.workspace import materialize
+from freshet.runtime.workspace import materialize, self_contained
 from freshet.settings import CUTOFF, EVENT_FEATURES, FOREST_TREES, RISK_FEATURES, SEED
 
 log = logging.getLogger(__name__)
 
 
+@self_contained
 def retrain_flood_model(
     spark: SparkSession,
     data_dir: str,
@@ -50,6 +51,7 @@ def retrain_flood_model(
     return small_frame(spark, terms, "model_id bigint, term string, coefficient double")
 
 
+@self_contained
 def retrain_and_compare_flood_models(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +87,7 @@ def retrain_and_compare_flood_models(
     return out.table("comparison", compared.select(columns))
 
 
+@self_contained
 def retrain_risk_model_from_files(
     spark: SparkSession,
     data_dir: str,

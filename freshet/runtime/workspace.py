@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +33,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/freshet/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the shared folder and read them back: computed once, lineage cut."""
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     _short_lived.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -55,6 +56,17 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def self_contained(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result reads none of its intermediate tables, so that they go at its end."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with short_lived_results(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions in a block. Lost partitions are recomputed from their lineage."""
