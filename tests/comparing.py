@@ -8,17 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from freshet.sources.tables import SCHEMAS
-
 
 @functools.cache
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return pa.table(connection.sql(sql))
 
 
