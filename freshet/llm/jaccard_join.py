@@ -79,6 +79,7 @@ class PrefixIndex:
         counts = Staged(_count_shared(self._copies, shingle_words), "shingle-counts").rows
         self.sizes = counts.select(F.col("doc_id").alias("first_id"), "size")
         hopeful = counts.where(100 * F.col("n_shared") >= percent * F.col("size"))
+        hopeful = Staged(hopeful.select("doc_id"), "hopeful-ids").as_lookup()
         sets = self._copies.texts.join(hopeful, "doc_id", "left_semi").mapInArrow(
             partial(_list_sets, shingle_words),
             "doc_id long, size long, tokens array<long>, parity array<long>",
@@ -107,7 +108,9 @@ class PrefixIndex:
         postings = self._postings(self.prefixes.join(known, "doc_id", "left"))
         postings = postings.withColumn("component", F.coalesce("component", "doc_id"))
         summaries = postings.groupBy("token", "component").agg(
-            F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
+            F.count("*").alias("members"),
+            F.min("size").alias("size"),
+            F.max("reach").alias("reach"),
         )
         summaries = Staged(summaries, "component-postings").rows
         probes = postings.join(summaries.drop("size", "reach"), ["token", "component"])
@@ -125,7 +128,7 @@ class PrefixIndex:
         )
         common = F.size(F.array_intersect("x_tokens", "y_tokens")).cast("long")
         return (
-            _look_up(promising.select("x", "y"), self._sets)
+            _look_up(promising, self._sets)
             .select("x", "y", "x_size", "y_size", once(F.struct(common.alias("n_common"))))
             .withColumn("n_union", F.col("x_size") + F.col("y_size") - F.col("n_common"))
             .where(100 * F.col("n_common") >= self._percent * F.col("n_union"))
@@ -170,8 +173,8 @@ class PrefixIndex:
     def _postings(self, prefixes: DataFrame | None = None) -> DataFrame:
         """A row per shingle that can be the first that a document shares with a partner.
 
-        Only the shingles from ``position`` on can then be common, which is enough for partners of at
-        most ``reach`` shingles.
+        Only the shingles from ``position`` on can then be common, which is enough for partners of
+        at most ``reach`` shingles.
         """
         prefixes = self.prefixes if prefixes is None else prefixes
         size, position = F.col("size"), F.col("n_own") + F.col("place")
@@ -235,7 +238,10 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _look_up(pairs: DataFrame, by_document: DataFrame) -> DataFrame:
-    return pairs.join(_side(by_document, "y"), "y").join(_side(by_document, "x"), "x")
+    """Both documents' rows for each pair. Rows that no pair asks for are not shuffled."""
+    pairs = Staged(pairs.select("x", "y"), "pairs").as_lookup()
+    wanted = _side(by_document, "x").join(pairs, "x", "left_semi")
+    return pairs.join(_side(by_document, "y"), "y").join(wanted, "x")
 
 
 def _within_reach() -> Column:
