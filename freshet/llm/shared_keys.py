@@ -56,8 +56,9 @@ def mark_shared_keys(
 ) -> DataFrame:
     """Run ``conclude`` on the records of whole documents, each marked as ``shared`` or not.
 
-    ``extract`` turns texts into about ``n_keys`` records in all: ``key`` (unsigned, 64 bits),
-    ``doc_id`` and further ``fields``. With ``only_shared``, unique records do not come back.
+    The first column of ``texts`` is their key. ``extract`` turns them into about ``n_keys`` records
+    in all: ``key`` (unsigned, 64 bits), ``doc_id`` and further ``fields``. With ``only_shared``,
+    unique records do not come back.
     """
     n_buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(n_keys / _BUCKET_KEYS))
     outward = {"tag": "int", "doc_id": "long", **fields}
@@ -71,8 +72,10 @@ def mark_shared_keys(
         records = records.filter(shared) if only_shared else records
         return pack("home", _home(records) % n_buckets, records)
 
+    # Where a record goes depends on those before it, so a repeated task needs the same order.
     return (
-        texts.mapInArrow(partial(_send, extract, n_buckets), parcel_schema("bucket", **outward))
+        texts.sortWithinPartitions(texts.columns[0])
+        .mapInArrow(partial(_send, extract, n_buckets), parcel_schema("bucket", **outward))
         .groupBy("bucket")
         .applyInArrow(mark, parcel_schema("home", **homeward))
         .groupBy("home")
