@@ -57,9 +57,9 @@ def flag_contaminated(
     return flagged.select("doc_id", contaminated, "n_items", "similarity")
 
 
-def simhash(token: Column, weight: Column) -> Column:
-    """An aggregate: each bit is the weighted majority of that bit in the tokens."""
-    votes = (F.sum(weight * (2 * F.getbit(token, F.lit(bit)) - 1)) for bit in range(_BITS))
+def simhash(token: str, weight: str) -> Column:
+    """An aggregate of two columns: each bit is the weighted majority of that bit in the tokens."""
+    votes = (F.expr(f"sum({weight} * (2 * getbit({token}, {bit}) - 1))") for bit in range(_BITS))
     return F.aggregate(
         F.reverse(F.array(*votes)),
         F.lit(0).cast("long"),
@@ -77,9 +77,9 @@ def hamming_neighbours(probes: DataFrame, indexed: DataFrame, how: Matching) ->
     masks = [
         sum(1 << bit for bit in range(first, _BITS, how.blocks)) for first in range(how.blocks)
     ]
-    mask = F.array(*map(_signed, masks))
+    mask = _bit_patterns(masks)
     slack = how.radius // how.blocks
-    flips = F.array(*(F.array(*map(_signed, _subsets(bits, slack))) for bits in masks))
+    flips = F.array(*(_bit_patterns(_subsets(bits, slack)) for bits in masks))
 
     def by_block(rows: DataFrame) -> DataFrame:
         blocks = F.transform(mask, F.col("fingerprint").bitwiseAND)
@@ -124,7 +124,7 @@ class _Benchmark:
         described = self.weigh(self.shingles).groupBy("item_id", "size")
         self.items = Staged(
             described.agg(
-                simhash(F.col("token"), F.col("weight")).alias("fingerprint"),
+                simhash("token", "weight").alias("fingerprint"),
                 F.sum("weight").alias("item_weight"),
                 F.ceil(how.percent * F.sum("weight") / (100 * F.max("weight"))).alias("needed"),
             ),
@@ -151,7 +151,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, how: Matching) -> DataFrame
     filled = _window_shingles(texts, starts.as_lookup("n_windows"), how)
     shingles = Staged(items.weigh(filled), "window-shingles")
     windows = shingles.rows.groupBy(*_WINDOW).agg(
-        simhash(F.col("token"), F.col("weight")).alias("fingerprint"),
+        simhash("token", "weight").alias("fingerprint"),
         F.sum("weight").alias("window_weight"),
     )
     candidates = hamming_neighbours(windows, items.items, how)
@@ -238,5 +238,6 @@ def _subsets(mask: int, most: int) -> list[int]:
     return [sum(chosen) for count in range(most + 1) for chosen in combinations(bits, count)]
 
 
-def _signed(bits: int) -> Column:
-    return F.lit(bits - (bits >> (_BITS - 1) << _BITS)).cast("long")
+def _bit_patterns(unsigned: list[int]) -> Column:
+    signed = (bits - (bits >> (_BITS - 1) << _BITS) for bits in unsigned)
+    return F.expr(f"array({', '.join(f'{bits}L' for bits in signed)})")

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from freshet.llm import jobs
 from freshet.llm.decontamination import (
@@ -79,7 +78,7 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark):
 
 def test_simhash_follows_the_weighted_majority(spark):
     tokens = small_frame(spark, [(0b1100, 3), (0b1010, 2), (0b0011, 2)], "token long, weight long")
-    assert tokens.agg(simhash(F.col("token"), F.col("weight"))).first()[0] == 0b1010
+    assert tokens.agg(simhash("token", "weight")).first()[0] == 0b1010
 
 
 @pytest.mark.parametrize("texts", [{}, {1: "one two three four five six"}])
