@@ -35,6 +35,6 @@ class ExactCopies:
         later = grouped.where(F.col("first_id") < F.col("doc_id")).drop("digest")
         self.texts = texts
         self.n_bytes: int = digests.figures["n_bytes"] or 0
-        self.later = Staged(later, "copies").as_lookup()
-        self.originals = texts.join(self.later, "doc_id", "left_anti")
+        self.later = Staged(later, "copies")
+        self.originals = texts.join(self.later.as_lookup(), "doc_id", "left_anti")
         digests.discard()

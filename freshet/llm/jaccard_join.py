@@ -138,7 +138,7 @@ class PrefixIndex:
     def members(self, by_text: DataFrame) -> DataFrame:
         """Give each document the row of its text's ``first_id``; ``size`` is 0 without one."""
         first_id = F.coalesce("first_id", "doc_id").alias("first_id")
-        documents = self._copies.texts.join(self._copies.later, "doc_id", "left")
+        documents = self._copies.texts.join(self._copies.later.as_lookup(), "doc_id", "left")
         described = documents.select("doc_id", first_id).join(by_text, "first_id", "left")
         return Staged(described.fillna({"size": 0}), "members").rows
 

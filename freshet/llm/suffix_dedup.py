@@ -56,7 +56,8 @@ def _repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
     passages = Staged(suspect_passages(copies, min_bytes), "passages")
     within = repeated_spans(passages.rows.orderBy("likeness", "doc_id", "start"), min_bytes)
     passages.discard()
-    whole = copies.later.where(F.col("n_bytes") >= min_bytes).select("doc_id", F.lit(0), "n_bytes")
+    whole = copies.later.rows.where(F.col("n_bytes") >= min_bytes)
+    whole = whole.select("doc_id", F.lit(0), "n_bytes")
     ends = {"begin": F.col("start"), "end": F.col("start") + F.col("length")}
     return Staged(_merge_spans(within.union(whole).withColumns(ends)), "removed-spans").rows
 

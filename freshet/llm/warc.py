@@ -1,7 +1,6 @@
 """Web archives: write pages as WARC files, read records, and assemble them into captures."""
 
 import datetime
-import gzip
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -44,13 +43,14 @@ def write_archives(
     """Write each page to a new folder of ``.warc.gz`` files, a gzip member per record.
 
     A page becomes a request, a response and a metadata record that names its ``page-id``. Of equal
-    payloads of at least ``min_revisit_bytes``, the smallest id is the response and the others revisit
-    it. Null markup is an empty payload, and a null URL leaves the target out. Rows without an id are
-    left out; of rows that share one, that with the greatest markup counts. Other columns are ignored.
+    payloads of at least ``min_revisit_bytes``, the smallest id is the response and the others
+    revisit it. Null markup is an empty payload, and a null URL leaves the target out. Rows without
+    an id are left out; of rows that share one, that with the greatest markup counts. Other columns
+    are ignored.
     """
     html = F.coalesce("html", F.lit("")).alias("text")
     known = one_row_per_id(pages.select(F.col("page_id").cast("long").alias("doc_id"), html, "url"))
-    revisits = ExactCopies(known).later.where(F.col("n_bytes") >= min_revisit_bytes)
+    revisits = ExactCopies(known).later.as_lookup().where(F.col("n_bytes") >= min_revisit_bytes)
     url = F.col("url")
     resource = F.concat_ws("?", path_of(url), F.nullif(query_of(url), F.lit("")))
     captures = known.join(revisits.drop("n_bytes"), "doc_id", "left").withColumns(
@@ -71,8 +71,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """A row of :data:`RECORDS` per record of the ``.warc`` and ``.warc.gz`` files below a folder.
 
     ``fields`` are the HTTP headers or a metadata record's fields, and ``payload`` is what follows
-    them; its size and digest are computed from the bytes read. A damaged file gives its records up to
-    the damage, then one row with a ``problem``. A task holds one file, which must be below 2 GB.
+    them; its size and digest are computed from the bytes read. A damaged file gives its records up
+    to the damage, then one row with a ``problem``. A task holds one file, which must be below 2 GB.
     """
     archives = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup="true"
@@ -85,13 +85,14 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture, from records in any files and any order.
 
-    A capture is a response, revisit or resource record: ``capture_id``, ``target_uri``, ``date`` and
-    ``response``. Its ``requests`` and ``metadata`` are the records tied to it by a concurrent-to
-    identifier in either direction, directly or through one another. ``content`` is the payload; for a
-    revisit that of the record referred to, or null if that is missing.
+    A capture is a response, revisit or resource record: ``capture_id``, ``target_uri``, ``date``
+    and ``response``. Its ``requests`` and ``metadata`` are the records tied to it by a
+    concurrent-to identifier in either direction, directly or through one another. ``content`` is
+    the payload; for a revisit that of the record referred to, or null if that is missing.
 
-    A request or metadata record tied to no capture gets a row of its own with a null ``response``.
-    Records that share an id count once. Other record types, and records without an id, are left out.
+    A request or metadata record goes to its nearest capture, and of several to the smallest id. One
+    tied to no capture gets a row of its own with a null ``response``. Records that share an id
+    count once. Other record types, and records without an id, are left out.
     """
     usable = F.col("record_id").isNotNull() & F.col("record_type").isin(
         *_CAPTURE_TYPES, *_ATTACHED_TYPES
@@ -142,19 +143,18 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def _membership(records: DataFrame) -> DataFrame:
     """``record_id`` and ``capture_id``: captures hand their id along the links, a hop at a time."""
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = named.union(named.select("other", "record_id"))
     captures = records.where(F.col("record_type").isin(*_CAPTURE_TYPES))
-    waiting = Staged(links.join(captures, "record_id", "left_anti").distinct(), "warc-links").rows
     reached = captures.select("record_id", F.col("record_id").alias("capture_id"))
-    members = reached.limit(0)
+    links, members = named.union(named.select("other", "record_id")), reached.limit(0)
+    first_capture = F.min("capture_id").alias("capture_id")
     while True:
+        waiting = links.join(reached, "record_id", "left_anti")
         hop = waiting.join(reached.withColumnRenamed("record_id", "other"), "other", "left")
         tried = Staged(hop, "warc-hop", found=F.count("capture_id"))
-        reached = tried.rows.select("record_id", "capture_id").dropna().distinct()
-        members = members.union(reached)
+        reached = tried.rows.dropna().groupBy("record_id").agg(first_capture)
+        links, members = tried.rows.drop("capture_id"), members.union(reached)
         if tried.figures["found"] in (0, tried.count):
             return members
-        waiting = tried.rows.drop("capture_id").join(reached, "record_id", "left_anti")
 
 
 def _encode(
@@ -162,13 +162,15 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), 500):
-            captures = [
-                b"".join(gzip.compress(x, 3, mtime=0) for x in _capture(run, stamp, page))[:-1]
-                for page in batch.slice(first, 500).to_pylist()
-            ]
+            pages = batch.slice(first, 500).to_pylist()
+            captures = [b"".join(map(_member, _capture(run, stamp, page)))[:-1] for page in pages]
             yield pa.record_batch({"value": captures})
 
 
+def _member(record: bytes) -> bytes:
+    return zlib.compress(record, zlib.Z_BEST_SPEED, warc_format.GZIP)
+
+
 def _capture(run: uuid.UUID, stamp: str, page: dict) -> Iterator[bytes]:
     """A page's records. The last is short, so its gzip member ends in a zero byte."""
 
@@ -184,7 +186,9 @@ def _capture(run: uuid.UUID, stamp: str, page: dict) -> Iterator[bytes]:
     tied = {"WARC-Concurrent-To": capture_id}
     resource, host = (quote(page[part], safe="/?&=%:@+,;[]") for part in ("resource", "host"))
     request = f"GET /{resource.removeprefix('/')} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
-    yield record("request", identifier("request"), "application/http;msgtype=request", tied, request)
+    yield record(
+        "request", identifier("request"), "application/http;msgtype=request", tied, request
+    )
 
     response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     response += b"Content-Length: %d\r\n\r\n" % len(payload)
@@ -216,7 +220,7 @@ def _file_rows(path: str, archive: bytes) -> Iterator[dict]:
     try:
         for headers, block in warc_format.decode_records(archive):
             yield {"file": path, **_record_row(headers, block)}
-    except (ValueError, EOFError, OSError, zlib.error) as damage:
+    except (ValueError, EOFError, zlib.error) as damage:
         yield {"file": path, "problem": str(damage)}
 
 

@@ -1,16 +1,20 @@
 """The bytes of WARC records (ISO 28500) and of the HTTP messages inside them."""
 
 import base64
-import gzip
 import hashlib
-import io
 import re
+import zlib
 from collections.abc import Iterator, Mapping
 
 Headers = list[tuple[str, str]]
 
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_FOLD = re.compile(r"\r?\n[ \t]+")
+# The window setting by which zlib reads and writes the gzip format.
+GZIP = 31
+
+_CHUNK_BYTES = 1 << 14
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_LINE_ENDS = re.compile(rb"[\r\n]*")
+_FOLD = re.compile(r"\n[ \t]+")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
@@ -22,7 +26,7 @@ def payload_digest(payload: bytes) -> str:
 def encode_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     """A record. Headers without a value are left out, and control characters percent-encoded."""
     lines = [
-        f"{name}: {_CONTROL.sub(lambda found: f'%{ord(found[0]):02X}', value)}\r\n"
+        f"{name}: {value if value.isprintable() else _CONTROL.sub(_percent, value)}\r\n"
         for name, value in headers.items()
         if value is not None
     ]
@@ -32,27 +36,35 @@ def encode_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
 
 def decode_records(archive: bytes) -> Iterator[tuple[Headers, bytes]]:
     """The headers and block of each record of a plain or gzipped file, until any damage raises."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError("no record begins here")
-        head = []
-        while (line := stream.readline()).rstrip(b"\r\n"):
-            head.append(line)
-        headers = decode_headers(b"".join(head))
-        length = dict(headers).get("content-length", "")
-        if not length.isdecimal():
-            raise ValueError("a record has no length")
-        yield headers, _read_exactly(stream, int(length))
+    chunks = (archive[at : at + _CHUNK_BYTES] for at in range(0, len(archive), _CHUNK_BYTES))
+    held, headers, length = bytearray(), None, 0
+    for chunk in _inflated(chunks) if archive.startswith(b"\x1f\x8b") else chunks:
+        held += chunk
+        while held:
+            if headers is None:
+                del held[: _LINE_ENDS.match(held).end()]
+                if not b"WARC/".startswith(held[:5]):
+                    raise ValueError("no record begins here")
+                if not (blank := _BLANK_LINE.search(held)):
+                    break
+                headers = decode_headers(held[: blank.start()])
+                del held[: blank.end()]
+                length = int(dict(headers).get("content-length", -1))
+                if length < 0:
+                    raise ValueError("a record has no length")
+            if len(held) < length:
+                break
+            yield headers, bytes(held[:length])
+            del held[:length]
+            headers = None
+    if held or headers is not None:
+        raise EOFError("a record is cut off")
 
 
 def decode_headers(lines: bytes) -> Headers:
     """``Name: value`` lines, in order, with names in lower case and folded lines joined."""
-    fields = (line.partition(":") for line in _FOLD.sub(" ", lines.decode(errors="replace")).split("\n"))
+    unfolded = _FOLD.sub(" ", lines.decode(errors="replace").replace("\r\n", "\n"))
+    fields = (line.partition(":") for line in unfolded.split("\n"))
     return [(name.strip().lower(), value.strip()) for name, colon, value in fields if colon]
 
 
@@ -63,12 +75,18 @@ def decode_http(block: bytes) -> tuple[str, Headers, bytes]:
     return first.decode(errors="replace").strip(), decode_headers(rest), b"".join(body)
 
 
-def _read_exactly(stream: io.BufferedIOBase, length: int) -> bytes:
-    """Reads in steps, so that a damaged length cannot claim memory that the file does not fill."""
-    parts = []
-    while length:
-        parts.append(stream.read(min(length, 1 << 24)))
-        if not parts[-1]:
-            raise EOFError("a record is cut off")
-        length -= len(parts[-1])
-    return b"".join(parts)
+def _inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of consecutive gzip members, a piece at a time."""
+    member = None
+    for rest in chunks:
+        while rest:
+            if member is None or member.eof:
+                member = zlib.decompressobj(GZIP)
+            yield member.decompress(rest)
+            rest = member.unused_data
+    if not member.eof:
+        raise EOFError("a gzip member is cut off")
+
+
+def _percent(found: re.Match) -> str:
+    return f"%{ord(found[0]):02X}"
