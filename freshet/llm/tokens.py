@@ -12,17 +12,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from freshet.llm.buffers import coded_words, offsets_of, text_slices
+from freshet.llm.buffers import bytes_of, coded_words, offsets_of, text_slices
 from freshet.llm.tables import texts_by_id
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_BYTES = 32 << 20
+_SLICE_BYTES = 5 << 20
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 1000
 
+# Marks that are taken apart from a letter before them, so that fewer words differ.
+_MARKS = ".,;:!?#$%&*"
+
 # Shows whether a tokenizer gives white space, or a word's neighbours, any say in the ids.
-_PROBE = " It's  a\ttest,\r\nof 12 cafés ́!\x0b\x0c(x) 's\n\n"
+_PROBE = " It's  a\ttest,\r\nof 12 cafés \u0301!\x0b\x0c(x) 's\n\n"
 
 
 def tokenizer_path(name: str) -> str:
@@ -55,15 +58,18 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-        by_word = self._encode_words(pa.array(_PROBE.split())).flatten().to_pylist()
-        self.word_by_word = by_word == self._encode_text(_PROBE)
+        self._words = pa.chunked_array([[]], pa.string())
+        self._ids = pa.chunked_array([[]], pa.list_(pa.uint32()))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *(f"the{mark} End{mark * 3}" for mark in _MARKS), *added])
+        _, codes, words = coded_words(_marks_apart(pa.array([probe])))
+        by_word = self._encode_words(words).take(codes).flatten().to_pylist()
+        self.word_by_word = by_word == self._encode_text(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         if self.word_by_word:
-            rows, codes, words = coded_words(texts.cast(pa.string()))
+            rows, codes, words = coded_words(_marks_apart(texts))
             ids = self._look_up(words).take(codes)
         else:
             rows = np.arange(len(texts))
@@ -72,19 +78,20 @@ class Encoder:
         return ids.flatten().to_numpy(), counts.astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of different words. What is remembered is kept in chunks, to copy less."""
         found = pc.index_in(self._words, value_set=words)
-        place = np.full(len(words), -1)
-        place[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        unseen = np.flatnonzero(place < 0)
-        place[unseen] = len(self._words) + np.arange(len(unseen))
+        known = found.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), known)
         new_words = words.take(unseen)
-        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(place)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([*self._ids.filter(found.is_valid()).chunks, new_ids])
+        if len(unseen) and self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unseen])))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = [self._ids[:0]]
+        encoded = [pa.array([], self._ids.type)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL].to_pylist()
             tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
@@ -96,6 +103,16 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _marks_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between each ASCII letter and a mark that follows it."""
+    data, offsets = bytes_of(texts)
+    marks = np.flatnonzero(np.isin(np.arange(256), list(_MARKS.encode()))[data])
+    marks = marks[(data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26]
+    bounds = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+    spaced = np.insert(data, marks, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced))
+
+
 def _cut(
     shared: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
