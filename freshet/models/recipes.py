@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.models.forest import fit_forest
+from freshet.models.forest import FOR_NOISY_LABELS, fit_forest
 from freshet.models.logistic import LogisticModel, fit_logistic
 from freshet.models.packages import forest_package_rows
 from freshet.operators.sampling import (
@@ -56,7 +56,8 @@ def fit_flood_forest(
 ) -> DataFrame:
     """The trees of the oversampled training rows, which need no class weights on top."""
     rows = repeat_rows(training_set.where(~F.col("is_test")))
-    return fit_forest(rows, EVENT_FEATURES, FLOOD, dict.fromkeys(FLOOD_CLASSES, 1.0), n_trees, seed)
+    weights = dict.fromkeys(FLOOD_CLASSES, 1.0)
+    return fit_forest(rows, EVENT_FEATURES, FLOOD, weights, n_trees, seed, FOR_NOISY_LABELS)
 
 
 def balanced_risk_weight(training: DataFrame) -> Column:
