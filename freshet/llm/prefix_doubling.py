@@ -1,11 +1,11 @@
 """Find repeated windows in many byte strings by distributed prefix doubling.
 
-Each position has the rank of the ``width`` bytes that start there. A round pairs it with the rank
+Each position has the rank of the ``width`` bytes that start there. A step pairs it with the rank
 ``offset`` further on, the pairs are sorted across the cluster, and their places in that order are
 the ranks of ``width + offset`` bytes. A suffix drops out as soon as its rank is unique, and the
-rounds end when none is left or the window's width is reached.
+steps end when none is left or the window's width is reached.
 
-As with any aggregation, tasks do their part before the shuffle. The rounds first run inside each
+As with any aggregation, tasks do their part before the shuffle. The steps first run inside each
 block, which settles a window that an earlier document holds in the same block. Only a block's
 first holder of a window goes on, and only if another block has the window's minimizer. So even a
 string in every document makes no hot key.
@@ -20,15 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.buffers import gathered, run_starts
+from freshet.llm.buffers import gathered, run_starts, scrambled
 from freshet.llm.minimizers import minimizers
 from freshet.llm.shared_keys import Batches, mark_shared_keys, pack, parcel_schema, unpack
 from freshet.llm.staging import Staged
-from freshet.llm.suffix_blocks import BLOCK, UNIQUE, Pairs, Round, each_row, rounds, stage_blocks
+from freshet.llm.suffix_blocks import (
+    BLOCK,
+    UNIQUE,
+    Pairs,
+    Step,
+    current_ranks,
+    doubling_steps,
+    each_row,
+    stage_blocks,
+)
 from freshet.runtime.session import shuffle_partitions, small_frame
 
 _POSITIONS_PER_MINIMIZER = 8
 _PAIRS_PER_RANGE = 500_000
+_MOST_RANGES = 50_000
 _SAMPLES_PER_RANGE = 40
 
 _SPANS = "doc_id long, start int, length int"
@@ -75,14 +85,17 @@ def _numbered_minimizers(block: dict, window: int) -> tuple[np.ndarray, np.ndarr
     """For each window that fits into its string a number, and the minimizer for each number."""
     string = np.repeat(np.arange(len(block["lengths"]), dtype=np.int32), block["lengths"])
     fits = string[: 1 - window] == string[window - 1 :]
-    return pd.factorize(minimizers(np.frombuffer(block["ranks"], np.uint8), window)[fits])
+    keys = minimizers(np.frombuffer(block["ranks"], np.uint8), window)[fits]
+    heads = run_starts(keys)
+    numbers, different = pd.factorize(keys[heads])
+    return np.repeat(numbers, np.diff(heads, append=len(keys))), different
 
 
 def _double_in_block(window: int, batches: Batches) -> Batches:
     """Spans that repeat within their block, and with their ``content`` those still open."""
     for block in each_row(batches):
         ranks = content = block["ranks"]
-        for step in rounds(window):
+        for step in doubling_steps(window):
             pairs = Pairs(block | {"ranks": ranks}, step)
             ranks = pairs.next_ranks(np.arange(pairs.n_slots))
         repeated = pairs.first_docs()[pairs.slots] < pairs.doc_ids
@@ -96,7 +109,7 @@ def _double_in_block(window: int, batches: Batches) -> Batches:
 
 def _double_across_blocks(state: Staged, window: int) -> DataFrame:
     spark = state.rows.sparkSession
-    for step in rounds(window):
+    for step in doubling_steps(window):
         before, n_tied = state, state.figures["n_tied"]
         if not n_tied:
             before.discard()
@@ -114,39 +127,52 @@ def _double_across_blocks(state: Staged, window: int) -> DataFrame:
     return state.rows
 
 
-def _sort_pairs(blocks: DataFrame, step: Round, n_tied: int) -> DataFrame:
+def _sort_pairs(blocks: DataFrame, step: Step, n_tied: int) -> DataFrame:
     """Sort all blocks' rank pairs, and answer each block about those that are tied.
 
     A sample sort: Spark shuffles the pairs, in parcels, into ranges of about equal size, and each
-    range is sorted and ranked by one task. The sample only places the bounds between the ranges.
+    range is sorted and ranked by one task. If the most ranges that a sample may place are still too
+    large, each is divided by hash; equal pairs meet all the same.
     """
-    n_ranges = max(shuffle_partitions(blocks.sparkSession), math.ceil(n_tied / _PAIRS_PER_RANGE))
-    share = _SAMPLES_PER_RANGE * n_ranges / n_tied
-
-    def draw(batches: Batches) -> Batches:
-        for pairs in _list_pairs(step, batches):
-            drawn = np.random.default_rng(len(pairs)).random(len(pairs)) < share
-            yield pairs.select(["left", "right"]).filter(drawn)
-
-    sample = np.sort(_sort_keys(blocks.mapInArrow(draw, "left long, right long").toArrow()))
-    bounds = sample[:: max(1, len(sample) // n_ranges)]
+    n_tasks = max(shuffle_partitions(blocks.sparkSession), math.ceil(n_tied / _PAIRS_PER_RANGE))
+    n_parts = math.ceil(n_tasks / _MOST_RANGES)
+    bounds = _range_bounds(blocks, step, n_tied, math.ceil(n_tasks / n_parts))
 
     def deal(batches: Batches) -> Batches:
         for pairs in gathered(_list_pairs(step, batches), _PAIRS_PER_RANGE):
-            yield from pack("range", np.searchsorted(bounds, _sort_keys(pairs)), pairs).to_batches()
+            mixed = scrambled(np.add(pairs["left"], pairs["right"]).view(np.uint64))
+            place = np.searchsorted(bounds, _sort_keys(pairs)).view(np.uint64)
+            yield from pack("range", place * n_parts + mixed % n_parts, pairs).to_batches()
 
     ranges = blocks.mapInArrow(deal, parcel_schema("range", **_PAIR)).groupBy("range")
     answers = parcel_schema("block", slot="int", answer="long")
     return ranges.applyInArrow(lambda parcels: _rerank(step, parcels), answers)
 
 
+def _range_bounds(blocks: DataFrame, step: Step, n_tied: int, n_ranges: int) -> np.ndarray:
+    """Evenly spaced sort keys from a sample of bounded size. They decide no result."""
+    share = _SAMPLES_PER_RANGE * n_ranges / n_tied
+
+    def draw(batches: Batches) -> Batches:
+        for block in each_row(batches):
+            ranks = current_ranks(block, step)
+            chance = np.random.default_rng(block["block"])
+            at = np.flatnonzero(chance.random(len(ranks) - step.offset) < share)
+            left, right = ranks[at], ranks[at + step.offset]
+            tied = (left != UNIQUE) & (right != UNIQUE)
+            yield pa.record_batch({"left": left[tied], "right": right[tied]})
+
+    sample = np.sort(_sort_keys(blocks.mapInArrow(draw, "left long, right long").toArrow()))
+    return sample[:: max(1, len(sample) // n_ranges)]
+
+
 def _sort_keys(pairs: pa.Table) -> np.ndarray:
     """Pairs as byte strings that compare as the pairs do."""
     both = np.column_stack([pairs["left"].to_numpy(), pairs["right"].to_numpy()])
     return both.astype(">u8").view("S16").ravel()
 
 
-def _list_pairs(step: Round, batches: Batches) -> Batches:
+def _list_pairs(step: Step, batches: Batches) -> Batches:
     """Each different pair of a block, its first document there, and whether it has several."""
     for block in each_row(batches):
         pairs = Pairs(block, step)
@@ -166,8 +192,8 @@ def _list_pairs(step: Round, batches: Batches) -> Batches:
         )
 
 
-def _rerank(step: Round, parcels: pa.Table) -> pa.Table:
-    """Sort a range. Equal pairs get one rank; in the last round, their first document.
+def _rerank(step: Step, parcels: pa.Table) -> pa.Table:
+    """Sort a range. Equal pairs get one rank; in the last step, their first document.
 
     A pair that only one document holds is as good as unique, and gets no answer.
     """
@@ -193,7 +219,7 @@ def _by_slot(pairs: Pairs, parcels: pa.Table, otherwise: int) -> np.ndarray:
     return answers
 
 
-def _take_ranks(step: Round, state: pa.Table, parcels: pa.Table) -> pa.Table:
+def _take_ranks(step: Step, state: pa.Table, parcels: pa.Table) -> pa.Table:
     pairs = Pairs(state.to_pylist()[0], step)
     ranks = pairs.next_ranks(_by_slot(pairs, parcels, UNIQUE))
     n_tied = np.count_nonzero(ranks != UNIQUE)
@@ -202,7 +228,7 @@ def _take_ranks(step: Round, state: pa.Table, parcels: pa.Table) -> pa.Table:
     return ranked.filter([n_tied > 0])
 
 
-def _find_repeats(step: Round, state: pa.Table, parcels: pa.Table) -> pa.Table:
+def _find_repeats(step: Step, state: pa.Table, parcels: pa.Table) -> pa.Table:
     pairs = Pairs(state.to_pylist()[0], step)
     first_docs = _by_slot(pairs, parcels, np.iinfo(np.int64).max)
     return pa.table(pairs.spans(first_docs[pairs.slots] < pairs.doc_ids)[0])

@@ -18,13 +18,13 @@ from freshet.llm.staging import Staged
 SEED_BYTES = 7
 UNIQUE = -1
 
-# ``ranks`` holds the bytes themselves until a round has replaced them with 64-bit ranks.
+# ``ranks`` holds the bytes themselves until a step has replaced them with 64-bit ranks.
 BLOCK = "doc_ids array<long>, starts array<int>, lengths array<int>, ranks binary"
 
 _BLOCK_BYTES = 128 << 10
 
 
-class Round(NamedTuple):
+class Step(NamedTuple):
     """Ranks of ``width`` bytes are paired with those ``offset`` further on."""
 
     width: int
@@ -32,11 +32,11 @@ class Round(NamedTuple):
     last: bool
 
 
-def rounds(window: int) -> Iterator[Round]:
-    """Double the width from the seed on; the last round reaches exactly ``window`` bytes."""
+def doubling_steps(window: int) -> Iterator[Step]:
+    """Double the width from the seed on; the last step reaches exactly ``window`` bytes."""
     width = SEED_BYTES
     while offset := min(width, window - width):
-        yield Round(width, offset, width + offset == window)
+        yield Step(width, offset, width + offset == window)
         width += offset
 
 
@@ -54,18 +54,26 @@ def each_row(batches: Batches) -> Iterator[dict]:
             yield from batch.slice(at, 1).to_pylist()
 
 
+def current_ranks(block: dict, step: Step) -> np.ndarray:
+    """The rank at each of a block's positions when a step begins."""
+    stored = block["ranks"]
+    if step.width > SEED_BYTES:
+        return np.frombuffer(stored, np.int64)
+    eight_bytes = np.ndarray(len(stored), ">u8", stored + bytes(7), strides=(1,))
+    return (eight_bytes >> 8 * (8 - SEED_BYTES)).view(np.int64)
+
+
 class Pairs:
-    """A block's rank pairs in one round.
+    """A block's rank pairs in one step.
 
     ``positions`` are where a pair fits into its string and neither half is unique. ``slots``
     numbers the different pairs there, and ``doc_ids`` tells whose they are.
     """
 
-    def __init__(self, block: dict, step: Round):
+    def __init__(self, block: dict, step: Step):
         self._block, self._width = block, step.width + step.offset
-        seeded = step.width == SEED_BYTES
-        self.ranks = _seeds(block["ranks"]) if seeded else np.frombuffer(block["ranks"], np.int64)
-        string = np.repeat(np.arange(len(block["lengths"])), block["lengths"])
+        self.ranks = current_ranks(block, step)
+        string = np.repeat(np.arange(len(block["lengths"]), dtype=np.int32), block["lengths"])
         fits = string[: 1 - self._width] == string[self._width - 1 :]
         tied = self.ranks != UNIQUE
         self.positions = np.flatnonzero(fits & tied[: len(fits)] & tied[step.offset :][: len(fits)])
@@ -82,7 +90,7 @@ class Pairs:
         return first
 
     def next_ranks(self, by_slot: np.ndarray) -> np.ndarray:
-        """The block's ranks for the next round, given the rank of each different pair."""
+        """The block's ranks for the next step, given the rank of each different pair."""
         ranks = np.full(len(self.ranks), UNIQUE)
         ranks[self.positions] = by_slot[self.slots]
         return ranks
@@ -112,11 +120,6 @@ def _gather(batches: Batches) -> Batches:
         )
 
 
-def _seeds(content: bytes) -> np.ndarray:
-    eight_bytes = np.ndarray(len(content), ">u8", content + bytes(7), strides=(1,))
-    return (eight_bytes >> 8 * (8 - SEED_BYTES)).astype(np.int64)
-
-
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
     numbers, different = pd.factorize(scrambled(values.view(np.uint64)))
     return numbers, len(different)

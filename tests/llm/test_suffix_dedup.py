@@ -56,6 +56,7 @@ def test_repeats_across_many_blocks(spark, monkeypatch, many_partitions, min_byt
     monkeypatch.setattr(suffix_blocks, "_BLOCK_BYTES", 700)
     monkeypatch.setattr(minimizers, "_STRETCH_BYTES", 500)
     monkeypatch.setattr(prefix_doubling, "_PAIRS_PER_RANGE", 1000)
+    monkeypatch.setattr(prefix_doubling, "_MOST_RANGES", 20)
     chance = random.Random(min_bytes)
     sources = [prose(chance, 150, "ab") for _ in range(6)]
     notice = prose(chance, 30)
