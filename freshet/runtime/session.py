@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SERIES_ROWS_SETTING = "spark.freshet.seriesRowsPerTask"
+JOIN_ROWS_SETTING = "spark.freshet.joinRowsPerKey"
 MODEL_ROWS_SETTING = "spark.freshet.modelRowsPerTask"
 FOREST_NODES_SETTING = "spark.freshet.forestNodesPerBroadcast"
 
@@ -58,6 +59,11 @@ def series_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(SERIES_ROWS_SETTING, "100000"))
 
 
+def join_rows_per_key(spark: SparkSession) -> int:
+    """The rows beyond which a join's key is shared among several tasks."""
+    return int(spark.conf.get(JOIN_ROWS_SETTING, "10000"))
+
+
 def model_rows_per_task(spark: SparkSession) -> int:
     """The rows beyond which a station's or district's model is fitted by the whole cluster."""
     return int(spark.conf.get(MODEL_ROWS_SETTING, "100000"))
