@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from freshet.llm.markup import Page
 from freshet.llm.staging import Staged
 from freshet.llm.urls import host_of
+from freshet.operators.skew import HotKeys
 
 _OUTLINES = "host string, page long, subtrees array<struct<digest:long, in_article:boolean>>"
 
@@ -56,7 +57,8 @@ def site_templates(
     )
     counts = Staged(recurring, "subtree-counts")
     by_host = (
-        counts.rows.join(sites.rows, "host")
+        HotKeys(counts.rows.groupBy("host").count())
+        .join(counts.rows, sites.rows, ["host"], "digest")
         .where(F.when(F.col("in_article"), often(within)).otherwise(often(around)))
         .groupBy("host")
     )
@@ -77,7 +79,17 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     templates = site_templates(pages) if templates is None else templates
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     text = F.arrow_udf(_main_texts, "string")("html", "templates").alias("text")
-    return hosted.join(templates, "host", "left").select("page_id", "url", text)
+    return _with_templates(hosted, templates).select("page_id", "url", text)
+
+
+def _with_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
+    """Few templates travel to the pages. Else the pages are shuffled, large hosts to many tasks."""
+    n_words = F.sum(F.size("templates") + F.ceil(F.octet_length("host") / 8))
+    stored = Staged(templates.select("host", "templates"), "site-templates", n_words=n_words)
+    if stored.is_small("n_words"):
+        return hosted.join(F.broadcast(stored.rows), "host", "left")
+    hot = HotKeys(hosted.groupBy("host").count())
+    return hot.join(hosted, stored.rows, ["host"], "page_id", keep_unmatched=True)
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

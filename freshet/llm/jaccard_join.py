@@ -28,6 +28,7 @@ from freshet.llm.shared_keys import Batches, mark_shared_keys
 from freshet.llm.shingles import shingle_sets
 from freshet.llm.staging import Staged
 from freshet.llm.tables import texts_by_id
+from freshet.operators.skew import HotKeys
 
 _MOST_MATCHES = 6
 _PARITY_WORDS = 8
@@ -87,15 +88,18 @@ class PrefixIndex:
         self._sets = Staged(sets, "shingle-sets").rows
         tokens = self._sets.select("doc_id", F.explode("tokens").alias("token"))
         holders = Staged(tokens.groupBy("token").count().where("count > 1"), "shingle-holders")
-        self.prefixes = Staged(self._prefixes(tokens.join(holders.rows, "token")), "prefixes").rows
+        counted = HotKeys(holders.rows).join(tokens, holders.rows, ["token"], "doc_id")
+        self.prefixes = Staged(self._prefixes(counted), "prefixes").rows
         holders.discard()
+        centre = F.min(F.struct("position", "doc_id", "size", "reach")).alias("centre")
+        centres = self._postings().groupBy("token").agg(centre, F.count("*").alias("count"))
+        self._centres = Staged(centres, "centres").rows
+        self._hot_tokens = HotKeys(self._centres.drop("centre"))
 
     def pairs_with_centres(self) -> DataFrame:
         """Pair each holder of a prefix shingle with the holder that has the fewest rarer ones."""
-        postings = self._postings()
-        centre = F.min(F.struct("position", "doc_id", "size", "reach")).alias("centre")
-        centres = postings.groupBy("token").agg(centre).select("token", "centre.*")
-        met = _side(postings, "x").join(_side(Staged(centres, "centres").rows, "y"), "token")
+        centres = _side(self._centres.select("token", "centre.*"), "y")
+        met = self._hot_tokens.join(_side(self._postings(), "x"), centres, ["token"], "x")
         return _distinct_pairs(met.where(_within_reach()))
 
     def pairs_across(self, components: DataFrame) -> DataFrame:
@@ -113,11 +117,13 @@ class PrefixIndex:
             F.max("reach").alias("reach"),
         )
         summaries = Staged(summaries, "component-postings").rows
-        probes = postings.join(summaries.drop("size", "reach"), ["token", "component"])
+        headcounts = summaries.drop("size", "reach")
+        crowded = HotKeys(headcounts.withColumnRenamed("members", "count"))
+        probes = crowded.join(postings, headcounts, ["token", "component"], "doc_id")
         smaller, larger = (F.array(f"{side}_members", f"{side}_component") for side in "xy")
-        met = _side(probes, "x").join(_side(summaries, "y"), "token")
+        met = self._hot_tokens.join(_side(probes, "x"), _side(summaries, "y"), ["token"], "x")
         met = met.where((smaller < larger) & _within_reach()).drop("y_size", "y_reach")
-        members = met.join(_side(postings, "y"), ["token", "y_component"])
+        members = crowded.join(_side(postings, "y"), met, ["token", "y_component"], "y")
         return _distinct_pairs(members.where(_within_reach() & self._parities_agree()))
 
     def verify(self, pairs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from freshet.llm.tables import read_spread, read_table
 from freshet.llm.tokens import token_pieces
 from freshet.llm.url_filter import Rule, judge_urls, train_url_model
 from freshet.llm.warc import assemble_captures, read_records, write_archives
+from freshet.operators.skew import HotKeys
 from freshet.runtime.output import JobOutput
 
 URL_RULES = (
@@ -63,8 +64,10 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     captures = Staged(listing, "captures").rows
     originals = captures.select("capture_id", "page_id").toDF("original", "refers_to")
-    refers_to = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
-    resolved = captures.join(originals, "original", "left").withColumn("refers_to", refers_to)
+    revisit = F.col("record_type") == "revisit"
+    revisited = HotKeys(captures.where(revisit).groupBy("original").count())
+    resolved = revisited.join(captures, originals, ["original"], "page_id", keep_unmatched=True)
+    resolved = resolved.withColumn("refers_to", F.when(revisit, F.col("refers_to")))
     return resolved.drop("capture_id", "original")
 
 

@@ -40,13 +40,14 @@ class Staged:
         self.count: int = self.figures["count"]
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
-    def as_lookup(self, figure: str = "count") -> DataFrame:
-        """The rows for a join: broadcast if small enough, else left to a shuffle.
-
-        ``figure`` must count items of a fixed width: by default the rows.
-        """
+    def is_small(self, figure: str = "count") -> bool:
+        """Whether the rows may be broadcast. ``figure`` must count items of a fixed width."""
         most = int(self._spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
-        return F.broadcast(self.rows) if (self.figures[figure] or 0) <= most else self.rows
+        return (self.figures[figure] or 0) <= most
+
+    def as_lookup(self, figure: str = "count") -> DataFrame:
+        """The rows for a join: broadcast if :meth:`is_small`, else left to a shuffle."""
+        return F.broadcast(self.rows) if self.is_small(figure) else self.rows
 
     def discard(self) -> None:
         """Remove the folder that this object made, once nothing will read it again."""

@@ -18,6 +18,7 @@ from freshet.llm.groups import ExactCopies
 from freshet.llm.staging import Staged
 from freshet.llm.tables import one_row_per_id
 from freshet.llm.urls import host_of, path_of, query_of
+from freshet.operators.skew import HotKeys
 from freshet.runtime import files
 from freshet.runtime.session import run_together
 
@@ -120,23 +121,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         F.struct(*described, "refers_to", "declared_digest").alias("response"),
         F.when(revisit, F.col("refers_to")).alias("original"),
     )
-    payloads = distinct.where(is_capture & ~revisit).select("record_id", *content)
+    originals = distinct.where(is_capture & ~revisit)
+    payloads = originals.select(F.col("record_id").alias("original"), *content)
+    revisited = HotKeys(heads.dropna(subset="original").groupBy("original").count())
+    captures = heads.join(attached, "capture_id", "full")
+    captures = captures.withColumn("original", F.coalesce("original", "capture_id"))
 
     def first_known(name: str):
         others = (F.get(F.col(f"{kind}.{name}"), 0) for kind in ("requests", "metadata"))
         return F.coalesce(f"response.{name}", *others).alias(name)
 
-    return (
-        heads.join(attached, "capture_id", "full")
-        .join(payloads, F.coalesce("original", "capture_id") == F.col("record_id"), "left")
-        .select(
-            "capture_id",
-            first_known("target_uri"),
-            first_known("date"),
-            "response",
-            *(F.coalesce(kind, F.array()).alias(kind) for kind in ("requests", "metadata")),
-            F.struct(*content).alias("content"),
-        )
+    filled = revisited.join(captures, payloads, ["original"], "capture_id", keep_unmatched=True)
+    return filled.select(
+        "capture_id",
+        first_known("target_uri"),
+        first_known("date"),
+        "response",
+        *(F.coalesce(kind, F.array()).alias(kind) for kind in ("requests", "metadata")),
+        F.struct(*content).alias("content"),
     )
 
 

@@ -1,6 +1,16 @@
 import pytest
 
+from freshet.llm.staging import BROADCAST_ROWS_SETTING
 from freshet.llm.tables import read_table
+from freshet.runtime.session import JOIN_ROWS_SETTING
+
+
+@pytest.fixture
+def plans_for_large_data(configure):
+    """Plan as for a large corpus: no stored list is broadcast, and repeated keys are salted."""
+    configure(BROADCAST_ROWS_SETTING, 0)
+    configure(JOIN_ROWS_SETTING, 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(scope="session")

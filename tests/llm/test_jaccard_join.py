@@ -66,6 +66,12 @@ def test_components_of_near_copies(spark, width, percent):
     assert tuples(groups) == expected_groups(texts, width, percent)
 
 
+def test_salted_shingles_give_the_same_components(spark, plans_for_large_data):
+    texts = families(7)
+    groups = near_duplicate_groups(documents(spark, texts), 3, 90)
+    assert tuples(groups) == expected_groups(texts, 3, 90)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(1, 60), (3, 90)])
 def test_no_link_between_different_texts_is_lost(spark, width, percent):
     texts = families(percent)

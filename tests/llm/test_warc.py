@@ -66,6 +66,15 @@ def test_the_listing_names_each_revisits_original(spark, tmp_path):
     assert tuples(jobs.archived_pages(spark, str(tmp_path))) == expected
 
 
+def test_a_payload_that_most_pages_revisit(spark, tmp_path, plans_for_large_data):
+    rows = [(n, f"https://a.test/{n}", "not found" if n % 4 else f"page {n}") for n in range(80)]
+    small_frame(spark, rows, SCHEMAS["pages"]).write.parquet(str(tmp_path / "pages.parquet"))
+    listing = jobs.archived_pages(spark, str(tmp_path))
+    assert tuples(listing, "page_id", "payload_bytes", "refers_to") == [
+        (n, len(markup), 1 if n % 4 and n > 1 else None) for n, _, markup in rows
+    ]
+
+
 def test_records_find_their_capture_across_files_and_damage(spark, tmp_path):
     http = "Content-Type: application/http;\r\n msgtype=response\r\n"
     first = [
