@@ -1,10 +1,13 @@
 """The flood model's feature table, repaired when days arrive late."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.rain import is_rainy
 from freshet.operators.features import STATION_DAYS, has_lags, with_row_features
+from freshet.operators.skew import HotKeys
 from freshet.runtime.session import SPLIT_SKEWED_JOINS, default_settings
 from freshet.runtime.workspace import materialize
 from freshet.stores.table import StoredTable, by_hash
@@ -54,7 +57,10 @@ class FeatureStore:
         )
         added_by = F.when(has_lags(), F.coalesce("added_by", F.lit(batch)))
         with default_settings(self._rows.spark, SPLIT_SKEWED_JOINS):
-            changed = with_row_features(after).join(stations, "posto")
+            known = before.select("posto").union(entering.select("posto"))
+            lengths = materialize(known.groupBy("posto").count(), "station-lengths")
+            derived = with_row_features(after, replace(STATION_DAYS, lengths=lengths))
+            changed = HotKeys(lengths).join(derived, stations, ["posto"], "row_id")
             changed = changed.where(place >= F.col("first")).withColumns(
                 {"added_by": added_by, "deleted": F.lit(False)}
             )
