@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.expressions import counting, let, once, words_of
-from freshet.llm.staging import Staged
+from freshet.llm.staging import Staged, stored_as
 from freshet.llm.tables import one_row_per_id, texts_by_id
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -144,6 +144,7 @@ class _Benchmark:
         return Staged(fewest, "item-sizes").as_lookup()
 
 
+@stored_as("matches")
 def _matches(texts: DataFrame, benchmark: DataFrame, how: Matching) -> DataFrame:
     items = _Benchmark(benchmark, how)
     listed = _window_starts(texts, items.sizes_by_token(), how)
@@ -168,11 +169,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, how: Matching) -> DataFrame
     )
     window = F.struct("similarity", "start", "n_words", "distance")
     best = F.max_by(window, F.struct("similarity", -F.col("start"))).alias("best")
-    found = verified.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
-    matches = Staged(found, "matches")
-    starts.discard()
-    shingles.discard()
-    return matches.rows
+    return verified.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def _window_starts(texts: DataFrame, sizes_by_token: DataFrame, how: Matching) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.markup import Page
-from freshet.llm.staging import Staged
+from freshet.llm.staging import Staged, stored_as
 from freshet.llm.urls import host_of
 from freshet.operators.skew import HotKeys
 
@@ -34,6 +34,7 @@ AROUND_ARTICLE = Recurrence(pages=3, share=0.5)
 WITHIN_ARTICLE = Recurrence(pages=6, share=0.8)
 
 
+@stored_as("site-templates")
 def site_templates(
     pages: DataFrame, around: Recurrence = AROUND_ARTICLE, within: Recurrence = WITHIN_ARTICLE
 ) -> DataFrame:
@@ -56,16 +57,13 @@ def site_templates(
         .where(F.col("count") >= min(around.pages, within.pages))
     )
     counts = Staged(recurring, "subtree-counts")
-    by_host = (
+    return (
         HotKeys(counts.rows.groupBy("host").count())
         .join(counts.rows, sites.rows, ["host"], "digest")
         .where(F.when(F.col("in_article"), often(within)).otherwise(often(around)))
         .groupBy("host")
+        .agg(F.collect_list("digest").alias("templates"))
     )
-    templates = Staged(by_host.agg(F.collect_list("digest").alias("templates")), "site-templates")
-    for table in (outlines, sites, counts):
-        table.discard()
-    return templates.rows
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:

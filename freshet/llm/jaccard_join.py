@@ -26,7 +26,7 @@ from freshet.llm.expressions import once
 from freshet.llm.groups import ExactCopies
 from freshet.llm.shared_keys import Batches, mark_shared_keys
 from freshet.llm.shingles import shingle_sets
-from freshet.llm.staging import Staged
+from freshet.llm.staging import Staged, stored_as
 from freshet.llm.tables import texts_by_id
 from freshet.operators.skew import HotKeys
 
@@ -36,6 +36,7 @@ _BYTES_PER_WORD = 6
 _SLICE_BYTES = 1 << 20
 
 
+@stored_as("duplicate-groups")
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
 
@@ -146,7 +147,7 @@ class PrefixIndex:
         first_id = F.coalesce("first_id", "doc_id").alias("first_id")
         documents = self._copies.texts.join(self._copies.later.as_lookup(), "doc_id", "left")
         described = documents.select("doc_id", first_id).join(by_text, "first_id", "left")
-        return Staged(described.fillna({"size": 0}), "members").rows
+        return described.fillna({"size": 0})
 
     def _prefixes(self, counted: DataFrame) -> DataFrame:
         """Choose each document's number of ``matches`` and cut its ``prefix`` to suit.

@@ -1,5 +1,9 @@
 """Intermediate tables in the shared folder: they cut lineage and outlive any executor."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import partial, wraps
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,6 +28,8 @@ _PARQUET = {
     "parquet.page.size.row.check.min": "4",
 }
 
+_on_the_way: ContextVar[list["Staged"]] = ContextVar("on_the_way")
+
 
 class Staged:
     """Rows computed once and written. ``figures`` are aggregates taken during the write."""
@@ -31,6 +37,7 @@ class Staged:
     def __init__(self, rows: DataFrame, purpose: str, **figures: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, purpose)
+        _on_the_way.get([]).append(self)
         seen = Observation()
         named = (figure.alias(name) for name, figure in figures.items())
         observed = rows.observe(seen, F.count(F.lit(1)).alias("count"), *named)
@@ -53,3 +60,31 @@ class Staged:
         """Remove the folder that this object made, once nothing will read it again."""
         system, location = files.locate(self._spark, self._folder)
         system.delete(location, True)
+
+
+def stage_alone(build: Callable[[], DataFrame], purpose: str) -> Staged:
+    """Store what ``build`` returns, and remove the tables that it staged, also if it fails."""
+    made: list[Staged] = []
+    outer = _on_the_way.set(made)
+    try:
+        try:
+            rows = build()
+        finally:
+            _on_the_way.reset(outer)
+        return Staged(rows, purpose)
+    finally:
+        for table in made:
+            table.discard()
+
+
+def stored_as(purpose: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Make an operator leave one table in the shared folder: its result."""
+
+    def decorate(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(*arguments: object, **options: object) -> DataFrame:
+            return stage_alone(partial(operator, *arguments, **options), purpose).rows
+
+        return run
+
+    return decorate

@@ -17,7 +17,7 @@ from freshet.llm.expressions import let
 from freshet.llm.groups import ExactCopies
 from freshet.llm.minimizers import suspect_passages
 from freshet.llm.prefix_doubling import repeated_spans
-from freshet.llm.staging import Staged
+from freshet.llm.staging import Staged, stored_as
 from freshet.llm.tables import texts_by_id
 
 
@@ -49,6 +49,7 @@ def cut_text(text: Column, removed: Column) -> Column:
     return let(text.cast("binary"), lambda data: _without(data, _whole_characters(data, removed)))
 
 
+@stored_as("removed-spans")
 def _repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -59,7 +60,7 @@ def _repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
     whole = copies.later.rows.where(F.col("n_bytes") >= min_bytes)
     whole = whole.select("doc_id", F.lit(0), "n_bytes")
     ends = {"begin": F.col("start"), "end": F.col("start") + F.col("length")}
-    return Staged(_merge_spans(within.union(whole).withColumns(ends)), "removed-spans").rows
+    return _merge_spans(within.union(whole).withColumns(ends))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
