@@ -8,6 +8,8 @@ an id are left out; of rows that share one, that with the greatest text stays. F
 dropped, whatever their names. Texts of any length are used whole, and no documents give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from freshet.llm.decontamination import find_matches
 from freshet.llm.jaccard_join import near_duplicate_groups
 from freshet.llm.jobs import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKENIZER, learn_and_score_quality
 from freshet.llm.packing import pack_pieces
-from freshet.llm.staging import Staged
+from freshet.llm.staging import Staged, stage_alone
 from freshet.llm.suffix_dedup import cut_text, find_repeats
 from freshet.llm.tables import one_row_per_id, read_spread, read_table
 from freshet.llm.tokens import token_pieces
@@ -74,7 +76,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs, written = read_spread(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        before, written = written, Staged(stage(spark, docs, sf_dir), name)
+        before, written = written, stage_alone(partial(stage, spark, docs, sf_dir), name)
         docs = written.rows
         if before:
             before.discard()
