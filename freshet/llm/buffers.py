@@ -1,12 +1,24 @@
 """NumPy views of Arrow batches, for tasks that work on many texts at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def releases_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Hand Arrow's freed buffers back when a task ends; a waiting worker would else keep them."""
+
+    @wraps(task)
+    def run(*arguments: object) -> Iterator:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], n_bytes: int, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

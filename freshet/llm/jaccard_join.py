@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.buffers import offsets_of, text_slices
+from freshet.llm.buffers import offsets_of, releases_memory, text_slices
 from freshet.llm.components import connected_components
 from freshet.llm.expressions import once
 from freshet.llm.groups import ExactCopies
@@ -221,6 +221,7 @@ def _count_shared(copies: ExactCopies, width: int) -> DataFrame:
     return mark_shared_keys(copies.originals, list_shingles, {}, n_keys, count, schema)
 
 
+@releases_memory
 def _list_sets(width: int, batches: Batches) -> Batches:
     """``parity`` has a bit per class of shingles: whether the set holds an odd number of them."""
     for batch in text_slices(batches, _SLICE_BYTES):

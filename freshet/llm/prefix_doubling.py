@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.buffers import gathered, run_starts, scrambled
+from freshet.llm.buffers import gathered, releases_memory, run_starts, scrambled
 from freshet.llm.minimizers import minimizers
 from freshet.llm.shared_keys import Batches, mark_shared_keys, pack, parcel_schema, unpack
 from freshet.llm.staging import Staged
@@ -138,6 +138,7 @@ def _sort_pairs(blocks: DataFrame, step: Step, n_tied: int) -> DataFrame:
     n_parts = math.ceil(n_tasks / _MOST_RANGES)
     bounds = _range_bounds(blocks, step, n_tied, math.ceil(n_tasks / n_parts))
 
+    @releases_memory
     def deal(batches: Batches) -> Batches:
         for pairs in gathered(_list_pairs(step, batches), _PAIRS_PER_RANGE):
             mixed = scrambled(np.add(pairs["left"], pairs["right"]).view(np.uint64))

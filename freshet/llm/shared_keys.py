@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from freshet.llm.buffers import gathered, run_starts, scrambled
+from freshet.llm.buffers import gathered, releases_memory, run_starts, scrambled
 from freshet.runtime.session import shuffle_partitions
 
 _BUCKET_KEYS = 1_000_000
@@ -83,6 +83,7 @@ def mark_shared_keys(
     )
 
 
+@releases_memory
 def _send(extract: Callable[[Batches], Batches], n_buckets: int, batches: Batches) -> Batches:
     """Two records prove a key shared. Further ones go by document, so no key makes a hot bucket."""
     for records in gathered(extract(batches), _BUCKET_KEYS):

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from freshet.llm.buffers import bytes_of, coded_words, offsets_of, text_slices
+from freshet.llm.buffers import bytes_of, coded_words, offsets_of, releases_memory, text_slices
 from freshet.llm.tables import texts_by_id
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -113,6 +113,7 @@ def _marks_apart(texts: pa.Array) -> pa.Array:
     return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced))
 
 
+@releases_memory
 def _cut(
     shared: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
