@@ -54,7 +54,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder = JobOutput(spark, "archived_pages", out_dir).path("archives")
     write_archives(read_spread(spark, data_dir, "pages"), folder)
     fields = F.map_from_entries(F.flatten("metadata.fields"))
-    listing = assemble_captures(read_records(spark, folder)).select(
+    listing = assemble_captures(read_records(spark, folder, keep_payloads=False)).select(
         "capture_id",
         fields["page-id"].cast("long").alias("page_id"),
         "content.payload_bytes",

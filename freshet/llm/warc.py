@@ -68,18 +68,19 @@ def write_archives(
     run_together(spark, *(partial(files.rename, spark, x, f"{x[:-4]}.warc.gz") for x in written))
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, keep_payloads: bool = True) -> DataFrame:
     """A row of :data:`RECORDS` per record of the ``.warc`` and ``.warc.gz`` files below a folder.
 
     ``fields`` are the HTTP headers or a metadata record's fields, and ``payload`` is what follows
-    them; its size and digest are computed from the bytes read. A damaged file gives its records up
-    to the damage, then one row with a ``problem``. A task holds one file, which must be below 2 GB.
+    them; its size and digest are computed from the bytes read. A listing needs only those two, and
+    without ``keep_payloads`` gets a null ``payload``. A damaged file gives its records up to the
+    damage, then one row with a ``problem``. A task holds one file, which must be below 2 GB.
     """
     archives = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup="true"
     )
     schema = StructType.fromDDL(RECORDS)
-    decode = partial(_decode, to_arrow_schema(schema))
+    decode = partial(_decode, to_arrow_schema(schema), keep_payloads)
     return archives.load(folder).select("path", "content").mapInArrow(decode, schema)
 
 
@@ -205,12 +206,14 @@ def _capture(run: uuid.UUID, stamp: str, page: dict) -> Iterator[bytes]:
     yield record("metadata", identifier("metadata"), "application/warc-fields", tied, fields)
 
 
-def _decode(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    schema: pa.Schema, keep_payloads: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
             for row in _file_rows(path.as_py(), content.as_py()):
-                rows.append(row)
+                rows.append(row if keep_payloads else row | {"payload": None})
                 held += 1000 + row.get("payload_bytes", 0)
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
