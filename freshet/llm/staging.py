@@ -13,7 +13,7 @@ from freshet.runtime.workspace import new_folder
 
 BROADCAST_ROWS_SETTING = "spark.freshet.broadcastRows"
 
-_WHILE_WRITING = {
+WHILE_WRITING = {
     **SPLIT_SKEWED_JOINS,
     # Once the table is written nothing reads the shuffles behind it, so they can leave the disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -41,7 +41,7 @@ class Staged:
         seen = Observation()
         named = (figure.alias(name) for name, figure in figures.items())
         observed = rows.observe(seen, F.count(F.lit(1)).alias("count"), *named)
-        with default_settings(self._spark, _WHILE_WRITING):
+        with default_settings(self._spark, WHILE_WRITING):
             observed.write.options(**_PARQUET).parquet(self._folder)
         self.figures = seen.get
         self.count: int = self.figures["count"]

@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from freshet.llm import warc_format
 from freshet.llm.groups import ExactCopies
-from freshet.llm.staging import Staged
+from freshet.llm.staging import WHILE_WRITING, Staged
 from freshet.llm.tables import one_row_per_id
 from freshet.llm.urls import host_of, path_of, query_of
 from freshet.operators.skew import HotKeys
 from freshet.runtime import files
-from freshet.runtime.session import run_together
+from freshet.runtime.session import default_settings, run_together
 
 RECORDS = """
     file string, problem string, record_id string, record_type string, target_uri string,
@@ -61,9 +61,9 @@ def write_archives(
     encoded = captures.mapInArrow(partial(_encode, uuid.uuid4(), stamp), "value binary")
     # Spark's text writer commits files safely on any file system and copies bytes unchanged. The
     # separator that it adds after each capture is the last byte of that capture's gzip trailer.
-    writer = encoded.select(F.col("value").cast("string")).write
-    writer.option("maxRecordsPerFile", captures_per_file).text(folder, "none", lineSep="\0")
-    spark = pages.sparkSession
+    spark, writer = pages.sparkSession, encoded.select(F.col("value").cast("string")).write
+    with default_settings(spark, WHILE_WRITING):
+        writer.option("maxRecordsPerFile", captures_per_file).text(folder, "none", lineSep="\0")
     written = [f"{folder}/{x}" for x in files.list_names(spark, folder) if x.endswith(".txt")]
     run_together(spark, *(partial(files.rename, spark, x, f"{x[:-4]}.warc.gz") for x in written))
 
