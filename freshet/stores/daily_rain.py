@@ -1,10 +1,13 @@
 """Daily rain in which a corrected sheet replaces its whole month."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.ordering import newest
 from freshet.operators.readings import SHEET_VERSION, calendar_days, valid_sheets
+from freshet.runtime.session import run_together
 from freshet.runtime.workspace import cached
 from freshet.stores.table import StoredTable, by_month
 
@@ -38,9 +41,14 @@ class DailyRainStore:
         is_first, is_empty = F.col("stored").isNull(), F.col("chuva_mm").isNull()
         with cached(incoming.where(is_first | (version > F.col("stored")))) as newer:
             days = calendar_days(newer).where(~(is_first & is_empty))
-            # The days go first: they are chosen by the versions as they were before.
-            self._days.commit(batch, days.withColumn("deleted", is_empty))
-            self._months.commit(batch, newer)
+            publish_days, publish_months = run_together(
+                self._days.spark,
+                partial(self._days.prepare, batch, days.withColumn("deleted", is_empty)),
+                partial(self._months.prepare, batch, newer),
+            )
+        # The days go first: they are chosen by the versions as they were before.
+        publish_days()
+        publish_months()
 
     def read(self) -> DataFrame:
         """``posto``, ``data_obs``, ``chuva_mm`` and the ``sheet_id`` it came from."""

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,19 +91,24 @@ class StoredTable:
         A row whose optional column ``deleted`` is true removes its key. Partitions that have
         gathered many commits are folded into this one.
         """
+        publish = self.prepare(batch, changes)
+        publish()
+
+    def prepare(self, batch: str, changes: DataFrame) -> Callable[[], None]:
+        """Write the rows of a :meth:`commit`, and return the step that lets readers see them."""
         if self.has(batch):
-            return
+            return lambda: None
         layout, rows = self._layout(), self._as_stored(changes)
         due = {
             x: layout.pop(x) for x in [*layout] if len(layout[x]) >= _COMMITS_BETWEEN_COMPACTIONS
         }
         if due:
             rows = self._as_stored(self._current(due).join(rows, self.key, "left_anti")).union(rows)
-        self._write(batch, rows, layout)
+        return partial(self._publish, self._write(batch, rows, layout))
 
     def replace(self, batch: str, rows: DataFrame) -> None:
         """Commit rows in place of everything that is stored."""
-        self._write(batch, self._as_stored(rows), {})
+        self._publish(self._write(batch, self._as_stored(rows), {}))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; optionally only those that agree with a row of ``matching``.
@@ -143,9 +149,8 @@ class StoredTable:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         return rows.select(*self.schema.names, deleted.alias("deleted"))
 
-    def _write(self, batch: str, rows: DataFrame, layout: Layout) -> None:
-        earlier = self._commits()
-        number = max((int(commit.number) + 1 for commit in earlier), default=0)
+    def _write(self, batch: str, rows: DataFrame, layout: Layout) -> _Commit:
+        number = max((int(commit.number) + 1 for commit in self._commits()), default=0)
         commit = _Commit(f"{number:010d}", f"a{uuid.uuid4().hex}", batch)
         folder = f"{self.path}/data/{commit.folder}"
         placed = rows.withColumn("part", self._partition).hint("rebalance", "part")
@@ -154,6 +159,10 @@ class StoredTable:
             if name.startswith("part="):
                 layout.setdefault(name.removeprefix("part="), []).append(commit.folder)
         files.write_text(self.spark, f"{folder}/_layout.json", json.dumps(layout))
+        return commit
+
+    def _publish(self, commit: _Commit) -> None:
+        earlier = self._commits()
         files.write_text(self.spark, self._mark(commit))
         # Older marks are filed by batch, so that the list to read stays short.
         for old in earlier[:-_COMMITS_BETWEEN_COMPACTIONS]:
