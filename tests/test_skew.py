@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.operators.skew import HotKeys
+from freshet.plans import maintenance, maintenance_sql
 from freshet.runtime.session import JOIN_ROWS_SETTING, small_frame
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -44,3 +46,9 @@ def test_only_the_largest_keys_are_listed(spark, configure):
     counts = spark.range(104).select("id", F.col("id").alias("count"))
     assert sorted(HotKeys(counts).salts.values()) == [5, 5, 5, 5, 5, 6, 6, 6]
     assert HotKeys(counts.limit(0)).salts == {}
+
+
+def test_features_repaired_with_salted_stations_equal_a_rebuild(spark, small_dir, configure):
+    configure(JOIN_ROWS_SETTING, 5)
+    repaired = maintenance.refresh_features_late_days(spark, small_dir)
+    assert_matches_sql(repaired, maintenance_sql.REPAIRED_FEATURES, small_dir)
