@@ -1,16 +1,17 @@
-"""The main text of web pages, with each site's template removed.
+"""The main text of web pages, with each site's templates removed.
 
 Every element subtree is hashed by its tags and text. Spark counts on how many different pages of a
-host each one occurs, and those on most pages are the host's template. They are deleted, together
+host each one occurs, and those that recur are the host's templates. They are deleted, together
 with what the markup itself declares to be menus, adverts, forms or comments, which may differ from
-page to page. Pages are read twice, so that only hashes need to be counted and shuffled.
+page to page. Pages are read twice, so that only hashes need to be counted and matched. A page is
+handed just the templates that it holds, however many its host has.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.markup import Page
@@ -18,7 +19,8 @@ from freshet.llm.staging import Staged, stored_as
 from freshet.llm.urls import host_of
 from freshet.operators.skew import HotKeys
 
-_OUTLINES = "host string, page long, subtrees array<struct<digest:long, in_article:boolean>>"
+_OUTLINES = """
+    host string, row_key long, page long, subtrees array<struct<digest:long, in_article:boolean>>"""
 
 
 @dataclass(frozen=True)
@@ -26,10 +28,11 @@ class Recurrence:
     """A subtree is template if it is on that many of a host's pages, and on that share of them."""
 
     pages: int
-    share: float
+    share: float = 0.0
 
 
-AROUND_ARTICLE = Recurrence(pages=3, share=0.5)
+# No share is asked for: a host may have any number of layouts, each on a small part of its pages.
+AROUND_ARTICLE = Recurrence(pages=3)
 # What a page marks as its article needs stronger evidence: writers do repeat themselves.
 WITHIN_ARTICLE = Recurrence(pages=6, share=0.8)
 
@@ -38,20 +41,50 @@ WITHIN_ARTICLE = Recurrence(pages=6, share=0.8)
 def site_templates(
     pages: DataFrame, around: Recurrence = AROUND_ARTICLE, within: Recurrence = WITHIN_ARTICLE
 ) -> DataFrame:
-    """``host`` and ``templates``, its recurring subtrees' hashes, for each host that has any.
+    """``host`` and ``digest``, the subtree's hash, for each subtree that recurs on a host.
 
-    Copies of a page count once, and pages without a host belong to no site. A list cannot be longer
-    than the subtrees of the host's average page divided by the share.
+    Copies of a page count once, and pages without a host belong to no site. Where no article is
+    marked, prose that recurs as often as a template cannot be told from one.
     """
-    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where(F.col("host") != "")
-    outlines = Staged(hosted.mapInArrow(_outline, _OUTLINES).distinct(), "page-outlines")
-    sites = Staged(outlines.rows.groupBy("host").agg(F.count("*").alias("n_pages")), "site-sizes")
+    return _recurring(_outlines(pages), around, within)
 
-    def often(least: Recurrence):
+
+def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """``page_id``, ``url`` and ``text`` for each row of ``pages``.
+
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by line feeds. Templates are learned from ``pages`` unless given. Null or empty markup
+    gives an empty text, and broken markup is read as far as it goes. Null and repeated ids come out
+    as they went in. Other columns are ignored.
+    """
+    # The lists compress so well that Spark would broadcast them even when they do not fit memory.
+    held = _templates_by_page(pages, templates).hint("shuffle_hash")
+    text = F.arrow_udf(_main_texts, "string")("html", "templates").alias("text")
+    return _keyed(pages).join(held, ["host", "row_key"], "left").select("page_id", "url", text)
+
+
+def _keyed(pages: DataFrame) -> DataFrame:
+    """Ids need not be unique. Rows of a host that share a key only get a longer list to look in."""
+    own = "page_id", "url", "html"
+    host = host_of(F.col("url"))
+    return pages.select(*own, host.alias("host"), F.xxhash64(*own).alias("row_key"))
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    hosted = _keyed(pages).select("host", "row_key", "html").where(F.col("host") != "")
+    return Staged(hosted.mapInArrow(_outline, _OUTLINES), "page-outlines").rows
+
+
+def _recurring(outlines: DataFrame, around: Recurrence, within: Recurrence) -> DataFrame:
+    different = outlines.drop("row_key").distinct()
+    sizes = outlines.groupBy("host").agg(F.count_distinct("page").alias("n_pages"))
+    sites = Staged(sizes, "site-sizes")
+
+    def often(least: Recurrence) -> Column:
         return F.col("count") >= F.greatest(F.lit(least.pages), least.share * F.col("n_pages"))
 
     recurring = (
-        outlines.rows.select("host", F.inline("subtrees"))
+        different.select("host", F.inline("subtrees"))
         .groupBy("host", "digest", "in_article")
         .count()
         .where(F.col("count") >= min(around.pages, within.pages))
@@ -61,33 +94,24 @@ def site_templates(
         HotKeys(counts.rows.groupBy("host").count())
         .join(counts.rows, sites.rows, ["host"], "digest")
         .where(F.when(F.col("in_article"), often(within)).otherwise(often(around)))
-        .groupBy("host")
-        .agg(F.collect_list("digest").alias("templates"))
+        .select("host", "digest")
     )
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` for each row of ``pages``.
-
-    Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by line feeds. Templates are learned from ``pages`` unless given. Null or empty markup
-    gives an empty text, and broken markup is read as far as it goes. Null and repeated ids come out
-    as they went in. Other columns are ignored.
-    """
-    templates = site_templates(pages) if templates is None else templates
-    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    text = F.arrow_udf(_main_texts, "string")("html", "templates").alias("text")
-    return _with_templates(hosted, templates).select("page_id", "url", text)
-
-
-def _with_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
-    """Few templates travel to the pages. Else the pages are shuffled, large hosts to many tasks."""
-    n_words = F.sum(F.size("templates") + F.ceil(F.octet_length("host") / 8))
-    stored = Staged(templates.select("host", "templates"), "site-templates", n_words=n_words)
-    if stored.is_small("n_words"):
-        return hosted.join(F.broadcast(stored.rows), "host", "left")
-    hot = HotKeys(hosted.groupBy("host").count())
-    return hot.join(hosted, stored.rows, ["host"], "page_id", keep_unmatched=True)
+@stored_as("page-templates")
+def _templates_by_page(pages: DataFrame, templates: DataFrame | None) -> DataFrame:
+    """``host``, ``row_key`` and the hashes of its ``templates`` for each page that holds any."""
+    outlines, key = _outlines(pages), ["host", "digest"]
+    if templates is None:
+        templates = _recurring(outlines, AROUND_ARTICLE, WITHIN_ARTICLE)
+    known = Staged(templates.select(*key), "site-templates").rows
+    subtrees = outlines.select("host", "row_key", F.explode("subtrees.digest").alias("digest"))
+    return (
+        HotKeys(subtrees.groupBy(*key).count())
+        .join(subtrees, known, key, "row_key")
+        .groupBy("host", "row_key")
+        .agg(F.collect_set("digest").alias("templates"))
+    )
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,8 +122,9 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = Page(html.as_py())
             digests.append(page.digest)
             subtrees.append(sorted({(x.digest, x.in_article) for x in page.subtrees}))
-        columns = batch["host"], pa.array(digests, pa.int64()), pa.array(subtrees, subtrees_type)
-        yield pa.record_batch(list(columns), ["host", "page", "subtrees"])
+        found = pa.array(digests, pa.int64()), pa.array(subtrees, subtrees_type)
+        columns = [batch["host"], batch["row_key"], *found]
+        yield pa.record_batch(columns, ["host", "row_key", "page", "subtrees"])
 
 
 def _main_texts(pages: pa.Array, templates: pa.Array) -> pa.Array:
