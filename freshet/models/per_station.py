@@ -23,7 +23,7 @@ from freshet.models.recipes import (
     stored_flood_rows,
 )
 from freshet.models.scoring import class_share, with_forest_votes
-from freshet.models.station_trees import grow
+from freshet.models.station_trees import grow, matching_tuning
 from freshet.models.trees import routes, summed_shares, to_arrow
 from freshet.operators.sampling import with_holdout_and_copies_per_group
 from freshet.operators.series import heavy_keys
@@ -101,7 +101,8 @@ def station_forests(
         prepared, counts = flood_training_set(rows, ["row_id"], seed)
         if not all(counts["oversampled"].values()):
             return None
-        trees = materialize(fit_flood_forest(prepared, n_trees, seed), "station-forest")
+        tuning = matching_tuning(len(EVENT_FEATURES))
+        trees = materialize(fit_flood_forest(prepared, n_trees, seed, tuning), "station-forest")
         saved = forest_package_rows(trees, EVENT_FEATURES, FLOOD_CLASSES)
         package = current_forest_package(saved, EVENT_FEATURES)
         scored = F.struct("row_id", FLOOD, class_share(package, 1).alias("probability"))

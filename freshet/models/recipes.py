@@ -1,6 +1,6 @@
 """How the two kinds of model are trained: their features, labels, splits and rebalancing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +52,15 @@ def fit_flood_logistic(training_set: DataFrame) -> LogisticModel | None:
 
 
 def fit_flood_forest(
-    training_set: DataFrame, n_trees: int = FOREST_TREES, seed: int = SEED
+    training_set: DataFrame,
+    n_trees: int = FOREST_TREES,
+    seed: int = SEED,
+    tuning: Mapping[str, int | str] = FOR_NOISY_LABELS,
 ) -> DataFrame:
     """The trees of the oversampled training rows, which need no class weights on top."""
     rows = repeat_rows(training_set.where(~F.col("is_test")))
     weights = dict.fromkeys(FLOOD_CLASSES, 1.0)
-    return fit_forest(rows, EVENT_FEATURES, FLOOD, weights, n_trees, seed, FOR_NOISY_LABELS)
+    return fit_forest(rows, EVENT_FEATURES, FLOOD, weights, n_trees, seed, tuning)
 
 
 def balanced_risk_weight(training: DataFrame) -> Column:

@@ -1,15 +1,23 @@
 """The forest of one station, grown inside the task that holds the station's rows.
 
 Spark ML runs one job per model, and there are as many models as stations. This follows the same
-rules: Gini impurity, the square root of the features at each node, and one limit on depth.
+rules: Gini impurity, the square root of the features at each node, cuts at the edges of the same
+bins, and one limit on depth.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 
 from freshet.models.trees import PAIRS_AT_ONCE, Trees, offsets
-from freshet.settings import FOREST_DEPTH
+from freshet.settings import FOREST_DEPTH, STATION_BINS
+
+
+def matching_tuning(n_features: int) -> dict[str, int | str]:
+    """The settings that give Spark ML these bins and features. It would round the root up."""
+    per_node = str(math.isqrt(n_features))
+    return {"maxBins": STATION_BINS, "featureSubsetStrategy": per_node, "cacheNodeIds": True}
 
 
 def grow(
@@ -27,6 +35,7 @@ def grow(
     """
     order = np.lexsort((copies, y, *x.T))
     x, y, copies = x[order], y[order], copies[order]
+    x = np.column_stack([_upper_edges(column, copies) for column in x.T])
     ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
     step = max(1, PAIRS_AT_ONCE // len(x))
     grown = []
@@ -36,6 +45,25 @@ def grow(
     return Trees(*map(np.concatenate, zip(*grown, strict=True)))
 
 
+def _upper_edges(values: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """For each value the upper edge of its bin, placed between two values as Spark ML places it.
+
+    Every value has its own bin while there are enough. Beyond that, bins hold about equal counts.
+    """
+    distinct, place = np.unique(values, return_inverse=True)
+    low, high = distinct[:-1], distinct[1:]
+    middle = low / 2 + high / 2
+    edges = np.where(middle < high, middle, low)
+    if len(distinct) > STATION_BINS:
+        per_bin, chosen = copies.sum() / STATION_BINS, []
+        for at, (below, with_next) in enumerate(pairwise(np.bincount(place, copies).cumsum())):
+            target = per_bin * (len(chosen) + 1)
+            if abs(below - target) < abs(with_next - target):
+                chosen.append(at)
+        edges = edges[chosen]
+    return np.append(edges, np.inf)[np.searchsorted(edges, values)]
+
+
 def _grow_together(x, ranks, y, drawn, class_weights, rng) -> Trees:
     """Grow one tree per row of ``drawn``, which says how often the tree drew each row."""
     n_trees, n_classes = len(drawn), len(class_weights)
@@ -93,7 +121,5 @@ def _best_splits(x, ranks, node, row, counts, totals, class_weights, rng):
         np.maximum.at(best, owner, purity)
         wins = np.flatnonzero(purity == best[owner])
         owner, steps = owner[wins], steps[wins]
-        low, high = (x[row[order[at]], candidate[owner]] for at in (steps, steps + 1))
-        middle = low / 2 + high / 2
-        feature[owner], cut[owner] = candidate[owner], np.where(middle < high, middle, low)
+        feature[owner], cut[owner] = candidate[owner], x[row[order[steps]], candidate[owner]]
     return feature, cut

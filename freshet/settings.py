@@ -49,4 +49,5 @@ MAX_POSITIVES_PER_NEGATIVE = 3
 # Model sizes.
 FOREST_TREES = 300
 FOREST_DEPTH = 30
+STATION_BINS = 256
 MAX_ITERATIONS = 1000

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from freshet.models import station_trees, trees
 from freshet.models.forest import fit_forest
 from freshet.models.packages import current_forest_package, forest_package_rows
+from freshet.models.per_station import station_forests
 from freshet.models.scoring import with_forest_votes
 from freshet.plans import features_sql, flood_training
 from freshet.runtime.session import FOREST_NODES_SETTING, MODEL_ROWS_SETTING
@@ -164,3 +165,25 @@ def test_each_tree_of_a_hot_station_draws_from_all_its_rows(
     for tree in forest:
         answers = [np.argmax(walk(tree, row)) for row in rows[list(EVENT_FEATURES)].to_numpy()]
         assert (answers == rows["flag_evento"]).mean() > 0.75 and depth(tree) <= FOREST_DEPTH
+
+
+@pytest.mark.parametrize(("n_values", "one_in", "n_cuts"), [(100, 2, 99), (5000, 6, 255)])
+def test_both_trainers_of_a_station_use_the_same_bins(spark, configure, n_values, one_in, n_cuts):
+    amount = F.pmod(F.xxhash64("id"), F.lit(n_values)) / 8
+    flooded = F.pmod(F.xxhash64("id", F.lit("flood")), F.lit(one_in)) == 0
+    days = spark.range(12_000).select(
+        F.lit("hot").alias("posto"),
+        F.col("id").alias("row_id"),
+        flooded.cast("int").alias("flag_evento"),
+        *(amount.alias(name) for name in EVENT_FEATURES),
+    )
+
+    def cuts(rows_per_task):
+        configure(MODEL_ROWS_SETTING, rows_per_task)
+        nodes = station_forests(days, n_trees=8).select(F.inline(F.flatten("trees")))
+        return set(tuples(nodes.select("cut").dropna().distinct()))
+
+    in_one_task, cluster_wide = cuts(100_000), cuts(50)
+    assert len(in_one_task) == n_cuts
+    # Spark ML merges sibling leaves that favour one class, so its trees show only some edges.
+    assert cluster_wide <= in_one_task and len(cluster_wide) > 32
