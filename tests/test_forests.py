@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.models import station_trees, trees
+from freshet.models.binning import merged_by_bin
 from freshet.models.forest import fit_forest
 from freshet.models.packages import current_forest_package, forest_package_rows
 from freshet.models.per_station import station_forests
@@ -187,3 +188,20 @@ def test_both_trainers_of_a_station_use_the_same_bins(spark, configure, n_values
     assert len(in_one_task) == n_cuts
     # Spark ML merges sibling leaves that favour one class, so its trees show only some edges.
     assert cluster_wide <= in_one_task and len(cluster_wide) > 32
+
+
+def test_merging_by_bin_keeps_all_weight_and_the_ends_of_each_class(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id = 29999, double('inf'), id / 100) AS a",
+        "7 AS b",
+        "if(id % 3 > 0, 0, id % 1000) AS c",
+        "int(id >= 2003) AS label",
+        "double(1 + id % 2) AS weight",
+    )
+    merged = merged_by_bin(rows, "abc", 32)
+    figures = F.sum("weight"), F.min("a"), F.max("a"), F.min("b"), F.max("b")
+    n_parting, n_mixed = merged.agg(F.count_distinct("a"), F.count_distinct("c")).first()
+    assert n_parting == 4 and 30 <= n_mixed <= 32
+    assert tuples(merged.groupBy("label").agg(*figures)) == tuples(
+        rows.groupBy("label").agg(*figures)
+    )
