@@ -4,15 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from freshet.functions.rain import risk_class
 from freshet.models import station_trees, trees
 from freshet.models.binning import merged_by_bin
 from freshet.models.forest import fit_forest
 from freshet.models.packages import current_forest_package, forest_package_rows
 from freshet.models.per_station import station_forests
+from freshet.models.recipes import RISK, risk_forest_package
 from freshet.models.scoring import with_forest_votes
 from freshet.plans import features_sql, flood_training
 from freshet.runtime.session import FOREST_NODES_SETTING, MODEL_ROWS_SETTING
-from freshet.settings import EVENT_FEATURES, FOREST_DEPTH
+from freshet.settings import EVENT_FEATURES, FOREST_DEPTH, RISK_FEATURES
 from tests.building import labelled_day, tuples, written
 from tests.comparing import run_sql
 
@@ -205,3 +207,14 @@ def test_merging_by_bin_keeps_all_weight_and_the_ends_of_each_class(spark):
     assert tuples(merged.groupBy("label").agg(*figures)) == tuples(
         rows.groupBy("label").agg(*figures)
     )
+
+
+def test_a_risk_forest_of_many_rows_cuts_exactly_where_the_classes_meet(spark):
+    rain = F.col("id") % 100_000 / 1000
+    others = (F.lit(1.0).alias(name) for name in RISK_FEATURES[1:])
+    rows = spark.range(210_000).select(
+        rain.alias("chuva_mm"), *others, risk_class(rain).alias(RISK)
+    )
+    nodes = risk_forest_package(rows, n_trees=4).select(F.inline(F.flatten("trees")))
+    leaves = [shares for (shares,) in tuples(nodes.select("shares").dropna())]
+    assert len(leaves) == 12 and all(max(shares) == 1 for shares in leaves)
