@@ -23,10 +23,12 @@ def newest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def with_position(rows: DataFrame, name: str, order: Sequence[str | Column]) -> DataFrame:
+def with_position(
+    rows: DataFrame, name: str, order: Sequence[str | Column], n_tasks: int | None = None
+) -> DataFrame:
     """Number all rows from 0 along ``order``, which must have no ties."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.withColumns(
+    ranged = rows.repartitionByRange(*([n_tasks] if n_tasks else []), *order)
+    ranged = ranged.sortWithinPartitions(*order).withColumns(
         {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     )
     ranged = materialize(ranged, "ranges")

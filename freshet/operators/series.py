@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freshet.operators.ordering import with_position
-from freshet.runtime.session import series_rows_per_task
+from freshet.runtime.session import series_rows_per_task, sorting_tasks
 
 _MOST_NAMED_SERIES = 1000
 
@@ -55,16 +55,24 @@ def along_series(
     ``derive`` gets the rows and the series to run its windows along. A segment of a long series
     starts with copies of the ``lookback`` rows before it, so the result is that of an uncut series.
     """
-    limit = series_rows_per_task(rows.sparkSession)
-    name = F.xxhash64(*series.key)
+    spark = rows.sparkSession
+    limit = series_rows_per_task(spark)
+    name, size = F.xxhash64(*series.key), F.col("count")
     lengths = rows.groupBy(*series.key).count() if series.lengths is None else series.lengths
-    named = lengths.where(F.col("count") > limit).select(name).take(_MOST_NAMED_SERIES + 1)
+    # All short series are added up under no name.
+    sizes = lengths.groupBy(F.when(size > limit, name)).agg(F.sum(size))
+    sizes = dict(sizes.take(_MOST_NAMED_SERIES + 2))
+    named = [known for known in sizes if known is not None]
+    too_many = len(named) > _MOST_NAMED_SERIES
+    n_rows = lengths.agg(F.sum(size)).first()[0] if too_many else sum(sizes.values())
     if not named:
-        return derive(rows, series)
+        return derive(_shared_out(rows, series, n_rows), series)
 
     # With too many long series to list in a filter, all series go the way of the long ones.
-    is_long = name.isin([row[0] for row in named]) | F.lit(len(named) > _MOST_NAMED_SERIES)
-    numbered = with_position(rows.where(is_long), "_place", [*series.key, *series.order])
+    is_long = name.isin(named) | F.lit(too_many)
+    n_long = n_rows if too_many else n_rows - sizes.get(None, 0)
+    order = [*series.key, *series.order]
+    numbered = with_position(rows.where(is_long), "_place", order, sorting_tasks(spark, n_long))
     # Short segments spread more evenly over the tasks, long ones copy fewer rows.
     length = min(limit, max(limit // 8, 10 * lookback))
     own_segment = F.floor(F.col("_place") / length)
@@ -74,10 +82,17 @@ def along_series(
         .select(*rows.columns, "_segment", (F.col("_segment") == own_segment).alias("_own"))
         .union(rows.where(~is_long).select("*", F.lit(0), F.lit(True)))
     )
-    derived = derive(segments, Series((*series.key, "_segment"), series.order))
+    along = Series((*series.key, "_segment"), series.order)
+    derived = derive(_shared_out(segments, along, n_rows), along)
     return derived.where("_own").drop("_segment", "_own")
 
 
+def _shared_out(rows: DataFrame, series: Series, n_rows: int) -> DataFrame:
+    """The shuffle that the windows need, into more tasks the more rows there are."""
+    n_tasks = sorting_tasks(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks, *series.key) if n_tasks else rows
+
+
 def decay_memory(decay: float) -> int:
     """The number of steps after which an amount has no effect on a decayed sum any more."""
     if not 0 < decay < 1:

@@ -1,5 +1,6 @@
 """Session settings, the size limits that a deployment can tune, and ways to keep all cores busy."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SERIES_ROWS_SETTING = "spark.freshet.seriesRowsPerTask"
+SORT_ROWS_SETTING = "spark.freshet.sortRowsPerTask"
 JOIN_ROWS_SETTING = "spark.freshet.joinRowsPerKey"
 MODEL_ROWS_SETTING = "spark.freshet.modelRowsPerTask"
 FOREST_NODES_SETTING = "spark.freshet.forestNodesPerBroadcast"
@@ -59,6 +61,16 @@ def series_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(SERIES_ROWS_SETTING, "100000"))
 
 
+def sorting_tasks(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks should share the sorting of so many rows; None if one task can hold them.
+
+    Spark would size the tasks by compressed bytes, which are a small part of what windows hold.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(SORT_ROWS_SETTING, "250000")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores) if needed > 1 else None
+
+
 def join_rows_per_key(spark: SparkSession) -> int:
     """The rows beyond which a join's key is shared among several tasks."""
     return int(spark.conf.get(JOIN_ROWS_SETTING, "10000"))
