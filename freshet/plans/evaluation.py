@@ -14,7 +14,7 @@ from freshet.models.packages import usable_event_packages
 from freshet.models.recipes import FLOOD, RISK, predicts_flood
 from freshet.models.scoring import probability_band, with_flood_scores, with_forest_votes
 from freshet.operators.features import STATION_DAYS, with_antecedent_indices
-from freshet.operators.labels import DISTRICT_DAY, label_readings
+from freshet.operators.labels import label_readings
 from freshet.operators.metrics import alarm_counts, class_report, confusion_matrix, with_scores
 from freshet.operators.ordering import running_totals
 from freshet.plans.inputs import Inputs
@@ -163,15 +163,9 @@ def decay_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def flood_rate_by_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per calendar month how often a reading of each rain class came with a flood report."""
     inputs = Inputs(spark, data_dir)
-    risk = risk_class(F.col("chuva_mm"))
-    per_class = F.array(*(F.count_if(risk == known) for known in RISK_LABELS)).alias("per_class")
-    days = inputs.placed_readings().groupBy(DISTRICT_DAY).agg(per_class)
-    n, flooded = F.col("n"), F.col("n") * F.col(FLOOD)
     return (
-        label_readings(days, inputs.report_counts())
-        .select(F.month("data_obs").alias("mes"), FLOOD, F.posexplode("per_class").alias(RISK, "n"))
-        .where(n > 0)
-        .groupBy("mes", RISK)
-        .agg(F.sum(n).alias("n_readings"), F.sum(flooded).alias("n_flooded"))
+        label_readings(inputs.placed_readings(to_label=True), inputs.report_counts())
+        .groupBy(F.month("data_obs").alias("mes"), risk_class(F.col("chuva_mm")).alias(RISK))
+        .agg(F.count("*").alias("n_readings"), F.sum(FLOOD).alias("n_flooded"))
         .withColumn("flood_rate", F.col("n_flooded") / F.col("n_readings"))
     )
