@@ -81,7 +81,8 @@ def refresh_labels_late_reports(
     # The input may return to an earlier state, so only the last batch says what is stored.
     stored, run = store.last_batch() or "", uuid.uuid4().hex
     if not stored.startswith(basis):
-        store.rebuild(f"{basis}-{run}", inputs.placed_readings(spread_out=True), punctual)
+        readings = inputs.placed_readings(spread_out=True, to_label=True)
+        store.rebuild(f"{basis}-{run}", readings, punctual)
     if not stored.startswith(target):
         schema = "district_id bigint, data_obs date"
         late_days = StoredTable(spark, out.path("late_days"), schema, DISTRICT_DAY)
@@ -93,7 +94,7 @@ def refresh_labels_late_reports(
             f"{target}-{run}", stale, counts.select(*DISTRICT_DAY, total.alias("n_eventos"))
         )
 
-    corrected = store.read(changed).join(changed, DISTRICT_DAY)
+    corrected = store.read_flood_days(changed).join(changed, DISTRICT_DAY)
     return corrected.select(
         "sheet_id",
         "data_obs",

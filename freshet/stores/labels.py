@@ -1,8 +1,9 @@
 """The labelled table, kept current as rain and reports arrive in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freshet.operators.labels import DISTRICT_DAY, LABELS_SCHEMA, PLACED_READING, label_readings
+from freshet.operators.labels import DISTRICT_DAY, LABELS_SCHEMA, label_readings
 from freshet.stores.table import StoredTable, by_month
 
 
@@ -19,15 +20,23 @@ class LabelStore:
 
     def rebuild(self, batch: str, readings: DataFrame, counts: DataFrame) -> None:
         """Label the readings and store them in place of the whole table."""
-        self._labels.replace(batch, label_readings(readings.select(PLACED_READING), counts))
+        self._labels.replace(batch, _labelled(readings, counts))
 
     def merge(self, batch: str, readings: DataFrame, counts: DataFrame) -> None:
         """Label the readings and store them, in place of their earlier labels if they had any.
 
         ``counts`` are the days' full counts, never increments, so nothing can be counted twice.
         """
-        self._labels.commit(batch, label_readings(readings.select(PLACED_READING), counts))
+        self._labels.commit(batch, _labelled(readings, counts))
 
     def read(self, days: DataFrame | None = None) -> DataFrame:
         """The labelled table, or its rows for the given districts and days."""
         return self._labels.read(None if days is None else days.select(DISTRICT_DAY))
+
+    def read_flood_days(self, days: DataFrame) -> DataFrame:
+        """:meth:`read` for days that are stored as flooded. Only flooded rows are shuffled."""
+        return self._labels.read(days.select(DISTRICT_DAY), known=F.col("flag_evento") == 1)
+
+
+def _labelled(readings: DataFrame, counts: DataFrame) -> DataFrame:
+    return label_readings(readings.drop("n_eventos", "flag_evento"), counts)

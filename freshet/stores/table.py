@@ -110,19 +110,23 @@ class StoredTable:
         """Commit rows in place of everything that is stored."""
         self._publish(self._write(batch, self._as_stored(rows), {}))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, known: Column | None = None) -> DataFrame:
         """The current rows; optionally only those that agree with a row of ``matching``.
 
         ``matching`` has key columns only, among them those that decide the partition. It applies
         before versions are compared, so a lookup sorts no more than the rows it asks for.
+        ``known`` is a condition that the current version of every wanted row is sure to meet.
+        The scan applies it, so that other rows are not even shuffled.
         """
         layout = self._layout()
         if layout and matching is not None:
             wanted = matching.agg(F.collect_set(self._partition.cast("string"))).first()[0]
             layout = {part: layout[part] for part in wanted if part in layout}
-        return self._current(layout, matching)
+        return self._current(layout, matching, known)
 
-    def _current(self, layout: Layout, matching: DataFrame | None = None) -> DataFrame:
+    def _current(
+        self, layout: Layout, matching: DataFrame | None = None, known: Column | None = None
+    ) -> DataFrame:
         """A partition's first commit, its bulk, is filtered by the others and not sorted."""
         schema = StructType(list(self.schema)).add("deleted", "boolean").add("commit", "long")
 
@@ -132,6 +136,7 @@ class StoredTable:
                 f"{base}/{x}/part={part}" for part, live in layout.items() for x in live[which]
             ]
             rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+            rows = rows if known is None else rows.where(known)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         if not layout:
