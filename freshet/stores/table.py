@@ -118,11 +118,24 @@ class StoredTable:
         ``known`` is a condition that the current version of every wanted row is sure to meet.
         The scan applies it, so that other rows are not even shuffled.
         """
-        layout = self._layout()
-        if layout and matching is not None:
-            wanted = matching.agg(F.collect_set(self._partition.cast("string"))).first()[0]
-            layout = {part: layout[part] for part in wanted if part in layout}
-        return self._current(layout, matching, known)
+        if matching is None:
+            return self._current(self._layout(), known=known)
+        layout, near = self._reach(matching)
+        return self._current(layout, matching, near if known is None else near & known)
+
+    def _reach(self, matching: DataFrame) -> tuple[Layout, Column]:
+        """The partitions of a lookup, and the range of its ids, which lets the scan skip others."""
+        layout, near = self._layout(), F.lit(True)
+        if not layout:
+            return layout, near
+        ids = [name for name, kind in matching.dtypes if kind == "bigint"]
+        wanted, *ranges = matching.agg(
+            F.collect_set(self._partition.cast("string")),
+            *(F.array(F.min(name), F.max(name)) for name in ids),
+        ).first()
+        for name, (least, greatest) in zip(ids, ranges, strict=True):
+            near &= F.col(name).between(least, greatest)
+        return {part: layout[part] for part in wanted if part in layout}, near
 
     def _current(
         self, layout: Layout, matching: DataFrame | None = None, known: Column | None = None
