@@ -22,12 +22,18 @@ class LabelStore:
         """Label the readings and store them in place of the whole table."""
         self._labels.replace(batch, _labelled(readings, counts))
 
-    def merge(self, batch: str, readings: DataFrame, counts: DataFrame) -> None:
+    def merge(
+        self, batch: str, readings: DataFrame, counts: DataFrame, packed: DataFrame | None = None
+    ) -> None:
         """Label the readings and store them, in place of their earlier labels if they had any.
 
         ``counts`` are the days' full counts, never increments, so nothing can be counted twice.
+        ``packed`` holds further readings, as whole sheets.
         """
-        self._labels.commit(batch, _labelled(readings, counts))
+        labels = _labelled(readings, counts)
+        if packed is not None:
+            labels = labels.unionByName(_labelled(packed, counts))
+        self._labels.commit(batch, labels)
 
     def read(self, days: DataFrame | None = None) -> DataFrame:
         """The labelled table, or its rows for the given districts and days."""

@@ -61,6 +61,10 @@ class DayCounts:
         """The counts of the given districts and days."""
         return self._counts.read(days.select(DISTRICT_DAY))
 
+    def of_months(self, days: DataFrame) -> DataFrame:
+        """The counts of the given districts, in all months that the days lie in."""
+        return self._counts.read_around(days.select(DISTRICT_DAY), on="district_id")
+
     def read(self) -> DataFrame:
         """The days that have a report."""
         return self._counts.read().where(F.col("n_eventos") > 0)

@@ -123,6 +123,11 @@ class StoredTable:
         layout, near = self._reach(matching)
         return self._current(layout, matching, near if known is None else near & known)
 
+    def read_around(self, matching: DataFrame, on: str) -> DataFrame:
+        """The current rows in the partitions of ``matching`` that agree with it ``on`` a column."""
+        layout, _ = self._reach(matching)
+        return self._current(layout, matching.select(on).distinct())
+
     def _reach(self, matching: DataFrame) -> tuple[Layout, Column]:
         """The partitions of a lookup, and the range of its ids, which lets the scan skip others."""
         layout, near = self._layout(), F.lit(True)
@@ -154,7 +159,12 @@ class StoredTable:
 
         if not layout:
             return small_frame(self.spark, [], self.schema.toDDL())
-        if all(len(live) == 1 for live in layout.values()):
+        settled = {part: live for part, live in layout.items() if len(live) == 1}
+        if matching is None and 0 < len(settled) < len(layout):
+            # Partitions of one commit have no versions to compare, so they stay out of the shuffle.
+            revised = {part: live for part, live in layout.items() if part not in settled}
+            return self._current(settled, known=known).union(self._current(revised, known=known))
+        if len(settled) == len(layout):
             current = scan(slice(None))
         elif matching is None:
             changes = newest(scan(slice(1, None)), self.key, ["commit"])

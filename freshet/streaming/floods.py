@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.operators.districts import DistrictMatcher, dated_reports
-from freshet.operators.labels import placed_readings
+from freshet.operators.labels import DISTRICT_DAY, placed_readings
 from freshet.operators.readings import pack_days
 from freshet.runtime.workspace import cached
 from freshet.sources.tables import read_table
@@ -57,9 +57,9 @@ def start_flood_labels(
     def merge(batch: str, arrived: DataFrame) -> None:
         with cached(matcher.daily_counts(arrived.dropna(subset="data_obs"))) as reported:
             counts.add(batch, reported)
-            new = placed_readings(arrived.select(_SHEET), stations, districts)
-            with cached(new.unionByName(labels.read(reported).select(new.columns))) as touched:
-                labels.merge(batch, touched, counts.of_days(touched))
+            new = placed_readings(arrived.select(_SHEET), stations, districts, packed=True)
+            touched = reported.select(DISTRICT_DAY).union(new.select("district_id", "month"))
+            labels.merge(batch, labels.read(reported), counts.of_months(touched), packed=new)
 
     return out.merge("labels", arrivals, merge)
 
