@@ -33,6 +33,7 @@ from freshet.operators.readings import latest_readings
 from freshet.operators.requests import amounts_as_features
 from freshet.plans.inputs import Inputs
 from freshet.runtime.output import JobOutput
+from freshet.runtime.session import MANY_SMALL_FILES, default_settings
 from freshet.settings import RISK_LABELS
 from freshet.sources.notes import read_notes, scenarios
 
@@ -81,8 +82,10 @@ def score_scenario_notes(
     scores = with_flood_scores(requests, package).select(
         "file_name", "scenario", _rule_class(), "probability", "band"
     )
-    scores = out.table("scores", scores)
-    out.table("notes_without_entry", notes.select("file_name").subtract(scores.select("file_name")))
+    with default_settings(spark, MANY_SMALL_FILES):
+        scores = out.table("scores", scores)
+        unscored = notes.select("file_name").subtract(scores.select("file_name"))
+        out.table("notes_without_entry", unscored)
     return scores
 
 

@@ -22,6 +22,9 @@ _CONCURRENT_ACTIONS = 8
 # By default Spark leaves a join's hot key in one task if the next step can reuse its partitioning.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# By default Spark counts each file as 4 MB more than it is, and so starts a task for every 32.
+MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 _TUNING = {
     **SPLIT_SKEWED_JOINS,
     # Merges and streams run the same plans batch after batch. Let them share the compiled code.

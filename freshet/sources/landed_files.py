@@ -1,5 +1,6 @@
 """Folders of small documents, such as workbooks, GeoJSON pages or notes, as one row per file."""
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +43,26 @@ def _passed_over(spark: SparkSession, folder: str, pattern: str) -> Iterator[tup
     jobs list them as unusable.
     """
     system, location = files.locate(spark, f"{folder}/{pattern}")
+    matches = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    underscored = system.globStatus(files.locate(spark, f"{folder}/_*")[1], matches) or ()
+    entries = (*underscored, *_empty_ones(spark, system.globStatus(location)))
+    by_path = {entry.getPath().toString(): entry for entry in entries}
     room = _MOST_FETCHED_BYTES
-    for entry in system.globStatus(location) or ():
+    for entry in by_path.values():
         size, name = entry.getLen(), entry.getPath().getName()
-        if size and not name.startswith("_"):
-            continue
         if entry.isFile() and name != "_SUCCESS" and not name.startswith("."):
             content = files.read_bytes(spark, f"{folder}/{name}") if size <= room else None
             room -= len(content or b"")
             yield name, entry.getModificationTime(), content
+
+
+def _empty_ones(spark: SparkSession, entries) -> list:
+    """The entries of a listing that have no bytes. All sizes come from the JVM in one call."""
+    if not entries:
+        return []
+    tools = spark._jvm.org.apache.commons.collections4
+    sizes = tools.CollectionUtils.collect(
+        tools.IteratorUtils.getIterator(entries),
+        tools.TransformerUtils.invokerTransformer("getLen"),
+    )
+    return [entries[at] for at, size in enumerate(json.loads(sizes.toString())) if not size]
