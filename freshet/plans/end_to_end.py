@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions.rain import risk_class
+from freshet.functions.rain import is_rainy, risk_class
 from freshet.models.packages import (
     EventPackage,
     event_package_rows,
@@ -57,9 +57,7 @@ def raw_data_to_flood_scores(
         build_flood_labels(spark, data_dir, out.folder)
 
     def train() -> None:
-        labelled = read_labelled_csv(spark, out.path("labels"), LABELS_SCHEMA)
-        features = rainy_features(labelled, station_series(labelled))
-        rows, counts = flood_training_set(features, READING_KEY, seed)
+        rows, counts = flood_training_set(_features_of_labels(out), READING_KEY, seed)
         out.report("classes", **counts)
         model = fit_flood_logistic(rows)
         if model is None:
@@ -158,5 +156,12 @@ def district_models_to_scores(
     return spark.read.parquet(out.path("scores"))
 
 
+def _features_of_labels(out: JobOutput) -> DataFrame:
+    """The feature rows of the written labels. Features take several passes; the CSV gets one."""
+    labelled = read_labelled_csv(out.spark, out.path("labels"), LABELS_SCHEMA)
+    rainy = materialize(labelled.where(is_rainy(F.col("chuva_mm"))), "rainy-days")
+    return rainy_features(rainy, station_series(rainy))
+
+
 def _classified_requests(inputs: Inputs) -> DataFrame:
     return inputs.accepted_requests().withColumn("rule_class", risk_class(F.col("chuva_mm")))
