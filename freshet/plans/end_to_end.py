@@ -130,8 +130,7 @@ def district_models_to_scores(
         build_flood_labels(spark, data_dir, out.folder)
 
     def train() -> None:
-        labelled = read_labelled_csv(spark, out.path("labels"), LABELS_SCHEMA)
-        rows = stored_flood_rows(rainy_features(labelled, station_series(labelled)), "district_id")
+        rows = stored_flood_rows(_features_of_labels(out), "district_id")
         flooded = F.col(FLOOD) == 1
         target = oversample_plan(F.count_if(flooded), F.count_if(~flooded))["target_pos"]
         boost = F.try_divide(target, F.count_if(flooded)).alias("boost")
