@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from freshet.functions.rain import risk_class
 from freshet.models import station_trees, trees
 from freshet.models.binning import merged_by_bin
-from freshet.models.forest import fit_forest
+from freshet.models.forest import FOR_NOISY_LABELS, fit_forest
 from freshet.models.packages import current_forest_package, forest_package_rows
 from freshet.models.per_station import station_forests
 from freshet.models.recipes import RISK, risk_forest_package
@@ -218,3 +219,17 @@ def test_a_risk_forest_of_many_rows_cuts_exactly_where_the_classes_meet(spark):
     nodes = risk_forest_package(rows, n_trees=4).select(F.inline(F.flatten("trees")))
     leaves = [shares for (shares,) in tuples(nodes.select("shares").dropna())]
     assert len(leaves) == 12 and all(max(shares) == 1 for shares in leaves)
+
+
+def test_more_rows_leave_fewer_large_trees_to_each_fit(spark, monkeypatch):
+    fit, sizes = RandomForestClassifier.fit, []
+
+    def fit_and_note(forest, rows):
+        sizes.append((forest.getNumTrees(), rows.count()))
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_note)
+    monkeypatch.setattr("freshet.models.forest._PAIRS_PER_FIT", 40)
+    rows = spark.range(20).selectExpr("id AS a", "int(id > 9) AS y")
+    grown = fit_forest(rows, "a", "y", {0: 1.0, 1: 1.0}, n_trees=18, tuning=FOR_NOISY_LABELS)
+    assert grown.count() == 18 and sizes == [(2, 20)] * 9
