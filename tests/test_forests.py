@@ -212,13 +212,16 @@ def test_merging_by_bin_keeps_all_weight_and_the_ends_of_each_class(spark):
 
 def test_a_risk_forest_of_many_rows_cuts_exactly_where_the_classes_meet(spark):
     rain = F.col("id") % 100_000 / 1000
-    others = (F.lit(1.0).alias(name) for name in RISK_FEATURES[1:])
+    # Spark ML stops at a node that draws only constant features, so the others must vary.
+    others = ((F.xxhash64("id", F.lit(name)) % 4).alias(name) for name in RISK_FEATURES[1:])
     rows = spark.range(210_000).select(
         rain.alias("chuva_mm"), *others, risk_class(rain).alias(RISK)
     )
     nodes = risk_forest_package(rows, n_trees=4).select(F.inline(F.flatten("trees")))
     leaves = [shares for (shares,) in tuples(nodes.select("shares").dropna())]
-    assert len(leaves) == 12 and all(max(shares) == 1 for shares in leaves)
+    cuts = {round(cut, 4) for (cut,) in tuples(nodes.where("feature = 0"), "cut")}
+    # A small node that holds only one end of the middle class may cut between that class's ends.
+    assert cuts == {19.9995, 39.9995, 59.9995} and all(max(shares) == 1 for shares in leaves)
 
 
 def test_more_rows_leave_fewer_large_trees_to_each_fit(spark, monkeypatch):
