@@ -27,9 +27,11 @@ STATION_DAY = ["posto", "data_obs"]
 FOUR_AMOUNTS = ("chuva_mm", *LAGS)
 
 
-def station_series(days: DataFrame, lengths: DataFrame | None = None) -> Series:
+def station_series(
+    days: DataFrame, lengths: DataFrame | None = None, in_place: bool = False
+) -> Series:
     """Each station's rows of a daily table by date, and within a date by where they came from."""
-    return Series(("posto",), ("data_obs", *delivery_key(days)), lengths)
+    return Series(("posto",), ("data_obs", *delivery_key(days)), lengths, in_place)
 
 
 def has_lags() -> Column:
@@ -67,9 +69,12 @@ def rainy_features(
     return with_row_features(rainy, series).where(has_lags())
 
 
-def risk_features(readings: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
+def risk_features(
+    readings: DataFrame, lengths: DataFrame | None = None, in_place: bool = False
+) -> DataFrame:
     """The three-class model's rows: features of all readings, and the rule's ``classe_risco``."""
-    rows = with_row_features(readings, station_series(readings, lengths)).where(has_lags())
+    series = station_series(readings, lengths, in_place)
+    rows = with_row_features(readings, series).where(has_lags())
     return rows.withColumn("classe_risco", risk_class(F.col("chuva_mm")))
 
 

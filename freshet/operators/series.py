@@ -26,12 +26,13 @@ class Series:
     """Rows with equal, non-null ``key`` form a series, and ``order`` ranks them without ties.
 
     ``lengths`` may give each key's ``count``, or a bound on it, if that is cheaper than counting
-    rows.
+    rows. ``in_place`` says that no series is long and that :func:`shared_out` has dealt them out.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     lengths: DataFrame | None = None
+    in_place: bool = False
 
     @property
     def window(self) -> WindowSpec:
@@ -55,6 +56,8 @@ def along_series(
     ``derive`` gets the rows and the series to run its windows along. A segment of a long series
     starts with copies of the ``lookback`` rows before it, so the result is that of an uncut series.
     """
+    if series.in_place:
+        return derive(rows, series)
     spark = rows.sparkSession
     limit = series_rows_per_task(spark)
     name, size = F.xxhash64(*series.key), F.col("count")
@@ -66,7 +69,7 @@ def along_series(
     too_many = len(named) > _MOST_NAMED_SERIES
     n_rows = lengths.agg(F.sum(size)).first()[0] if too_many else sum(sizes.values())
     if not named:
-        return derive(_shared_out(rows, series, n_rows), series)
+        return derive(shared_out(rows, series.key, n_rows), series)
 
     # With too many long series to list in a filter, all series go the way of the long ones.
     is_long = name.isin(named) | F.lit(too_many)
@@ -83,14 +86,14 @@ def along_series(
         .union(rows.where(~is_long).select("*", F.lit(0), F.lit(True)))
     )
     along = Series((*series.key, "_segment"), series.order)
-    derived = derive(_shared_out(segments, along, n_rows), along)
+    derived = derive(shared_out(segments, along.key, n_rows), along)
     return derived.where("_own").drop("_segment", "_own")
 
 
-def _shared_out(rows: DataFrame, series: Series, n_rows: int) -> DataFrame:
+def shared_out(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     """The shuffle that the windows need, into more tasks the more rows there are."""
     n_tasks = sorting_tasks(rows.sparkSession, n_rows)
-    return rows.repartition(n_tasks, *series.key) if n_tasks else rows
+    return rows.repartition(n_tasks, *key) if n_tasks else rows
 
 
 def decay_memory(decay: float) -> int:

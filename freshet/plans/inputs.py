@@ -15,10 +15,17 @@ from freshet.models.store import ModelStore
 from freshet.operators.districts import DistrictMatcher, dated_reports
 from freshet.operators.features import rainy_features, risk_features
 from freshet.operators.labels import in_districts, placed_readings
-from freshet.operators.readings import READING, daily_readings, delivery_key, pack_days
+from freshet.operators.readings import (
+    READING,
+    daily_readings,
+    delivery_key,
+    pack_days,
+    valid_sheets,
+)
 from freshet.operators.requests import accepted, rejected, without_retries
+from freshet.operators.series import shared_out
 from freshet.runtime import files
-from freshet.runtime.session import spread
+from freshet.runtime.session import series_rows_per_task, spread
 from freshet.sources.landed_files import read_text_files
 from freshet.sources.tables import read_table, table_path
 
@@ -114,11 +121,17 @@ class Inputs:
 
     def risk_rows(self, before: datetime.date | None = None) -> DataFrame:
         """The three-class model's feature rows. Lags look back only, so later days can go first."""
-        readings, lengths = self.readings(), None
+        readings, lengths, in_place = self.readings(), None, False
         if not self._rain_dir:
-            lengths = self.sheets().groupBy("posto").agg((31 * F.count("*")).alias("count"))
+            # A task that scanned sheets and shuffled their days would hold thirty times its input.
+            sheets = valid_sheets(self.sheets())
+            lengths = sheets.groupBy("posto").agg((31 * F.count("*")).alias("count"))
+            n_rows, longest = lengths.agg(F.sum("count"), F.max("count")).fillna(0).first()
+            in_place = longest <= series_rows_per_task(self.spark)
+            sheets = shared_out(sheets, ["posto" if in_place else "sheet_id"], n_rows)
+            readings = daily_readings(sheets).select(READING)
         wanted = readings.where(readings.data_obs < before) if before else readings
-        return risk_features(wanted, lengths)
+        return risk_features(wanted, lengths, in_place)
 
     def accepted_requests(self) -> DataFrame:
         """Every valid request once, with its features."""
