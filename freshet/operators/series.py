@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freshet.operators.ordering import with_position
-from freshet.runtime.session import series_rows_per_task, sorting_tasks
+from freshet.runtime.session import series_rows_per_task, sorting_tasks, widest_streamed_shuffle
 
 _MOST_NAMED_SERIES = 1000
 
@@ -91,9 +91,19 @@ def along_series(
 
 
 def shared_out(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """The shuffle that the windows need, into more tasks the more rows there are."""
-    n_tasks = sorting_tasks(rows.sparkSession, n_rows)
-    return rows.repartition(n_tasks, *key) if n_tasks else rows
+    """The shuffle that the windows need, into more tasks the more rows there are.
+
+    A task that feeds very many others holds all its rows first, and a scan of compressed files
+    gives it tens of millions. Such rows are dealt out by a narrower shuffle, which holds none.
+    """
+    spark = rows.sparkSession
+    n_tasks, streamed = sorting_tasks(spark, n_rows), widest_streamed_shuffle(spark)
+    if not n_tasks:
+        return rows
+    if n_tasks > streamed > 1:
+        # Without a column of its own, Spark would merge this shuffle into the next.
+        rows = rows.withColumn("_deal", F.xxhash64(*key)).repartition(streamed, "_deal")
+    return rows.drop("_deal").repartition(n_tasks, *key)
 
 
 def decay_memory(decay: float) -> int:

@@ -74,6 +74,11 @@ def sorting_tasks(spark: SparkSession, n_rows: int) -> int | None:
     return cores * math.ceil(needed / cores) if needed > 1 else None
 
 
+def widest_streamed_shuffle(spark: SparkSession) -> int:
+    """The most tasks to which a shuffle writes rows as they come, without holding them."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def join_rows_per_key(spark: SparkSession) -> int:
     """The rows beyond which a join's key is shared among several tasks."""
     return int(spark.conf.get(JOIN_ROWS_SETTING, "10000"))
