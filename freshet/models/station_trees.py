@@ -13,6 +13,13 @@ import numpy as np
 from freshet.models.trees import PAIRS_AT_ONCE, Trees, offsets
 from freshet.settings import FOREST_DEPTH, STATION_BINS
 
+# A row's place in the search for cuts is one number. From the highest bits down it holds the trial,
+# which is a node with one of the features that it tries, the row's bin and its class.
+_BIN_BITS = STATION_BINS.bit_length()
+_CLASS_BITS = 4
+_CLASS_MASK = (1 << _CLASS_BITS) - 1
+_BIN_MASK = ((1 << _BIN_BITS) - 1) << _CLASS_BITS
+
 
 def matching_tuning(n_features: int) -> dict[str, int | str]:
     """The settings that give Spark ML these bins and features. It would round the root up."""
@@ -35,18 +42,20 @@ def grow(
     """
     order = np.lexsort((copies, y, *x.T))
     x, y, copies = x[order], y[order], copies[order]
-    x = np.column_stack([_upper_edges(column, copies) for column in x.T])
-    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
+    edges, bins = np.full((x.shape[1], 1 << _BIN_BITS), np.inf), np.empty(x.shape, int)
+    for at, column in enumerate(x.T):
+        upper = _upper_edges(column, copies)
+        edges[at, : len(upper)], bins[:, at] = upper, upper.searchsorted(column)
     step = max(1, PAIRS_AT_ONCE // len(x))
     grown = []
     for first in range(0, n_trees, step):
         drawn = rng.multinomial(copies.sum(), copies / copies.sum(), min(step, n_trees - first))
-        grown.append(_grow_together(x, ranks, y, drawn, class_weights, rng))
+        grown.append(_grow_together(edges, bins, y, drawn, class_weights, rng))
     return Trees(*map(np.concatenate, zip(*grown, strict=True)))
 
 
 def _upper_edges(values: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """For each value the upper edge of its bin, placed between two values as Spark ML places it.
+    """The upper edges of all bins but the last, placed between values as Spark ML places them.
 
     Every value has its own bin while there are enough. Beyond that, bins hold about equal counts.
     """
@@ -55,71 +64,123 @@ def _upper_edges(values: np.ndarray, copies: np.ndarray) -> np.ndarray:
     middle = low / 2 + high / 2
     edges = np.where(middle < high, middle, low)
     if len(distinct) > STATION_BINS:
-        per_bin, chosen = copies.sum() / STATION_BINS, []
-        for at, (below, with_next) in enumerate(pairwise(np.bincount(place, copies).cumsum())):
+        per_bin, chosen = int(copies.sum()) / STATION_BINS, []
+        so_far = np.bincount(place, copies).cumsum().tolist()
+        for at, (below, with_next) in enumerate(pairwise(so_far)):
             target = per_bin * (len(chosen) + 1)
             if abs(below - target) < abs(with_next - target):
                 chosen.append(at)
         edges = edges[chosen]
-    return np.append(edges, np.inf)[np.searchsorted(edges, values)]
+    return edges
 
 
-def _grow_together(x, ranks, y, drawn, class_weights, rng) -> Trees:
+def _grow_together(edges, bins, y, drawn, class_weights, rng) -> Trees:
     """Grow one tree per row of ``drawn``, which says how often the tree drew each row."""
     n_trees, n_classes = len(drawn), len(class_weights)
-    node, row = np.nonzero(drawn)
-    counts = drawn[node, row] * (y[row] == np.arange(n_classes)[:, None])
+    cells = bins << _CLASS_BITS | y[:, None]
+    pairs = np.flatnonzero(drawn > 0)
+    node, count = pairs // len(y), drawn.take(pairs)
+    row = pairs - node * len(y)
     tree, sizes, levels = np.arange(n_trees), np.ones(n_trees, int), []
     while len(tree):
-        totals = np.array([np.bincount(node, of_class, len(tree)) for of_class in counts])
+        totals = np.bincount((y * len(tree)).take(row) + node, count, n_classes * len(tree))
+        totals = totals.reshape(n_classes, -1)
         mixed = (np.count_nonzero(totals, axis=0) > 1) & (len(levels) < FOREST_DEPTH)
-        feature, cut = _best_splits(x, ranks, node, row, counts, totals * mixed, class_weights, rng)
+        node, row, count = _in_nodes(mixed, node, row, count)
+        feature, top = _best_splits(cells, node, row, count, totals * mixed, class_weights, rng)
 
         splits = feature >= 0
-        nth = np.cumsum(splits) - 1
+        nth, cut = splits.cumsum() - 1, np.where(splits, edges[feature, top], 0.0)
         per_tree = np.bincount(tree[splits], minlength=n_trees)
         lo = sizes[tree] + 2 * (nth - offsets(per_tree)[tree])
-        weighted = totals.T * class_weights
-        levels.append((tree, feature, cut, lo, lo + 1, weighted / weighted.sum(1, keepdims=True)))
+        weighted = totals * class_weights[:, None]
+        levels.append((tree, feature, cut, lo, lo + 1, (weighted / weighted.sum(axis=0)).T))
         sizes += 2 * per_tree
 
-        moving = np.flatnonzero(splits[node])
-        node, row, counts = node[moving], row[moving], counts.take(moving, axis=1)
-        node = 2 * nth[node] + (x.take(row * x.shape[1] + feature[node]) > cut[node])
-        tree = np.repeat(tree[splits], 2)
+        if (splits != mixed).any():
+            node, row, count = _in_nodes(splits, node, row, count)
+        own_bin = bins.take(row * bins.shape[1] + feature.take(node))
+        node = (2 * nth).take(node) + (own_bin > top.take(node))
+        tree = tree[splits].repeat(2)
     tree, *nodes = map(np.concatenate, zip(*levels, strict=True))
     by_tree = np.argsort(tree, kind="stable")
-    return Trees(sizes, *(column[by_tree] for column in nodes))
+    return Trees(sizes, *(column.take(by_tree, axis=0) for column in nodes))
+
 
+def _in_nodes(wanted, node, row, count):
+    kept = wanted.take(node).nonzero()[0]
+    return node.take(kept), row.take(kept), count.take(kept)
 
-def _best_splits(x, ranks, node, row, counts, totals, class_weights, rng):
-    """The feature and cut of least Gini impurity for each node that has ``totals``, else -1.
+
+def _best_splits(cells, node, row, count, totals, class_weights, rng):
+    """Per node with ``totals``, the feature of least Gini impurity, else -1, and its last low bin.
 
     A node tries the square root of the number of features, and more only while all are constant.
     """
-    (n_rows, width), n_nodes = x.shape, totals.shape[1]
-    candidates = rng.permuted(np.tile(np.arange(width)[:, None], n_nodes), axis=0)
-    feature, cut, best = np.full(n_nodes, -1), np.zeros(n_nodes), np.zeros(n_nodes)
-    for tried, candidate in enumerate(candidates):
-        if tried == 0 or tried >= math.isqrt(width):
-            totals = totals * (feature < 0)
-            searched = np.flatnonzero(totals.any(axis=0)[node])
-            node, row, counts = node[searched], row[searched], counts.take(searched, axis=1)
-            if not len(node):
-                break
-        place = node * n_rows + ranks.take(row * width + candidate[node])
-        order = np.argsort(place)
-        place, owner = place[order], node[order]
-        steps = np.flatnonzero((place[1:] != place[:-1]) & (owner[1:] == owner[:-1]))
-        owner = owner[steps]
-
-        so_far = counts.take(order, axis=1).cumsum(axis=1).take(steps, axis=1)
-        above = totals.cumsum(axis=1).take(owner, axis=1) - so_far
-        sides = (side * class_weights[:, None] for side in (above, totals.take(owner, 1) - above))
-        purity = sum((side * side).sum(axis=0) / side.sum(axis=0) for side in sides)
-
+    width, (n_classes, n_nodes) = cells.shape[1], totals.shape
+    candidates = rng.permuted(np.arange(width)[:, None].repeat(n_nodes, axis=1), axis=0)
+    feature, top, best = np.full(n_nodes, -1), np.zeros(n_nodes, int), np.zeros(n_nodes)
+    for first, last in pairwise([0, *range(math.isqrt(width), width + 1)]):
+        totals = totals * (feature < 0)
+        if not totals.any():
+            break
+        if first:
+            node, row, count = _in_nodes(feature < 0, node, row, count)
+        tried = candidates[first:last]
+        place, weight = _runs(cells, tried, node, row, count)
+        change = (place[1:] ^ place[:-1]) >> _CLASS_BITS
+        steps = ((change > 0) & (change < 1 << _BIN_BITS)).nonzero()[0]
+        trial = place.take(steps).astype(int) >> (_BIN_BITS + _CLASS_BITS)
+
+        counts = weight * ((place & _CLASS_MASK) == np.arange(n_classes)[:, None])
+        in_trial = np.concatenate([totals] * len(tried), axis=1)
+        above = in_trial.cumsum(axis=1).take(trial, 1) - counts.cumsum(axis=1).take(steps, 1)
+        below = in_trial.take(trial, 1) - above
+        purity = _purity(above, class_weights) + _purity(below, class_weights)
+
+        owner = trial - trial // n_nodes * n_nodes
         np.maximum.at(best, owner, purity)
-        wins = np.flatnonzero(purity == best[owner])
-        owner, steps = owner[wins], steps[wins]
-        feature[owner], cut[owner] = candidate[owner], x[row[order[steps]], candidate[owner]]
-    return feature, cut
+        wins = (purity == best.take(owner)).nonzero()[0]
+        owner, trial, place = owner.take(wins), trial.take(wins), place.take(steps.take(wins))
+        feature[owner], top[owner] = tried.take(trial), (place & _BIN_MASK) >> _CLASS_BITS
+    return feature, top
+
+
+def _runs(cells, tried, node, row, count):
+    """Sort each node's rows by each feature that it tries, and sum up runs of one class.
+
+    The best cut is never inside such a run. Returns each run's last place, and its count.
+    """
+    # A row's count rides in the lowest bits of its place: sorting is much faster than an argsort.
+    low = int(count.max()).bit_length()
+    high = low + _BIN_BITS + _CLASS_BITS
+    kind = np.int32 if tried.size << high < 2**31 else np.int64
+    keys = (cells.astype(kind) << low).take(tried.take(node, axis=1) + row * cells.shape[1])
+    keys |= (node << high | count).astype(kind)
+    keys.sort(axis=1)
+    keys += np.arange(0, tried.size, tried.shape[1], dtype=kind)[:, None] << high
+    place = keys.ravel() >> low
+
+    ends = _true_or_last(place[1:] != place[:-1])
+    place = place.take(ends)
+    change = place[1:] ^ place[:-1]
+    stops, shared_bin = (change & ~_BIN_MASK) != 0, change <= _CLASS_MASK
+    # A bin that holds several classes ends the runs on both of its sides.
+    stops[1:] |= shared_bin[:-1]
+    stops[:-1] |= shared_bin[1:]
+    stops = _true_or_last(stops)
+
+    weight = (keys & ((1 << low) - 1)).cumsum().take(ends.take(stops))
+    weight[1:] -= weight[:-1].copy()
+    return place.take(stops), weight.astype(float)
+
+
+def _true_or_last(between: np.ndarray) -> np.ndarray:
+    """The positions before each true gap between neighbours, and the last position."""
+    return np.concatenate((between, [True])).nonzero()[0]
+
+
+def _purity(counts: np.ndarray, class_weights: np.ndarray) -> np.ndarray:
+    """Per column of class counts, its weight less its weighted Gini impurity."""
+    side = counts * class_weights[:, None]
+    return (side * side).sum(axis=0) / side.sum(axis=0)

@@ -77,6 +77,19 @@ def test_the_root_takes_the_split_of_least_weighted_impurity(noise):
     assert impurity(root_cut) == pytest.approx(min(map(impurity, np.unique(x)[:-1])))
 
 
+def test_cuts_are_rated_only_where_the_class_changes(monkeypatch):
+    purity, rated = station_trees._purity, []
+
+    def rate_and_note(counts, class_weights):
+        rated.append(counts.shape[1])
+        return purity(counts, class_weights)
+
+    monkeypatch.setattr(station_trees, "_purity", rate_and_note)
+    x, y = np.append(np.arange(200.0), 150)[:, None], np.append(np.arange(200) > 150, 1)
+    grown = grow(x, y, 1, copies=10**6)
+    assert max(rated) == 2 and sorted(grown.cut[grown.feature == 0]) == [149.5, 150.5]
+
+
 def test_rows_that_cannot_be_told_apart_share_a_leaf_by_weight():
     grown = grow(np.ones((3, 2)), np.arange(3), 1, copies=10**12)
     np.testing.assert_allclose(grown.shares, [WEIGHTS / WEIGHTS.sum()], rtol=1e-4)
