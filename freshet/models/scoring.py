@@ -1,6 +1,6 @@
 """Apply saved packages to rows that carry their features."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,9 @@ from freshet.runtime.session import forest_nodes_per_broadcast
 from freshet.runtime.workspace import materialize
 from freshet.settings import BAND_CUTS, BAND_NAMES, EVENT_FEATURES, RAIN_MIN_MM
 
+# A task gathers this many rows before it asks the trees: equal ones among them are asked once.
+_ROWS_PER_VOTE = 200_000
+
 
 def probability_band(probability: Column) -> Column:
     """The name of the band in which a flood probability lies."""
@@ -91,10 +94,24 @@ def _gated(rows: DataFrame, probability: Column, rain_min_mm: Column) -> DataFra
 
 def _votes(trees: Broadcast, features: Sequence[str]) -> Column:
     @F.arrow_udf("array<double>")
-    def vote(values: pa.Array) -> pa.Array:
-        x = values.flatten().to_numpy().reshape(len(values), len(features))
-        shares = summed_shares(Routes(*trees.value), x)
-        offsets = np.arange(0, shares.size + 1, shares.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, shares.ravel())
+    def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for gathered in _gathered(batches):
+            x = np.concatenate([batch.flatten().to_numpy() for batch in gathered])
+            shares = summed_shares(Routes(*trees.value), x.reshape(-1, len(features)))
+            for part in np.split(shares, np.cumsum([len(batch) for batch in gathered])[:-1]):
+                offsets = np.arange(0, part.size + 1, part.shape[1], dtype=np.int32)
+                yield pa.ListArray.from_arrays(offsets, part.ravel())
 
     return vote(F.array(*features).cast("array<double>"))
+
+
+def _gathered(batches: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _ROWS_PER_VOTE:
+            yield held
+            held, n_rows = [], 0
+    if held:
+        yield held

@@ -1,6 +1,7 @@
 """Saved decision trees as arrays, and how a task walks them for its batch.
 
-Walks advance a level at a time in many trees at once, so the time is spent in NumPy.
+Walks advance a level at a time in many trees at once, so the time is spent in NumPy. Where rows far
+outnumber a tree's nodes, it is cheaper still to part them node by node.
 """
 
 from typing import NamedTuple
@@ -12,6 +13,9 @@ import pyarrow as pa
 PAIRS_AT_ONCE = 20_000
 _STEPS_AT_ONCE = 3
 
+# From this many rows for each node of a tree, a visit to every node costs less than the walks.
+_ROWS_PER_NODE = 150
+
 
 class Trees(NamedTuple):
     """The nodes of several trees, tree after tree. ``lo`` and ``hi`` count from the tree's root."""
@@ -75,8 +79,39 @@ def routes(trees: Trees) -> Routes:
 
 def summed_shares(forest: Routes, x: np.ndarray) -> np.ndarray:
     """Per row of ``x`` and class, the sum over the trees of the share in the row's leaf."""
+    as_bytes = pa.binary(x.itemsize * x.shape[1])
+    whole = pa.Array.from_buffers(as_bytes, len(x), [None, pa.py_buffer(x.tobytes())])
+    copy_of = whole.dictionary_encode().indices.to_numpy()
+    x = x[np.unique(copy_of, return_index=True)[1]]
+    many_rows = len(x) * len(forest.roots) >= _ROWS_PER_NODE * len(forest.inner)
+    return (_parted_shares if many_rows else _walked_shares)(forest, x)[copy_of]
+
+
+def offsets(lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive lists of these lengths begin, and where the last one ends."""
+    return np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+
+
+def _parted_shares(forest: Routes, x: np.ndarray) -> np.ndarray:
+    roots, inner, children, feature, cut, shares = forest
+    columns, everything = np.ascontiguousarray(x.T), np.arange(len(x))
+    total, reached = np.zeros((len(x), shares.shape[1])), np.empty_like(everything)
+    for root in roots:
+        waiting = [(root, everything)]
+        while waiting:
+            node, rows = waiting.pop()
+            if not inner[node]:
+                reached[rows] = node
+            elif len(rows):
+                high = columns[feature[node]].take(rows) > cut[node]
+                waiting.append((children[2 * node], rows.compress(~high)))
+                waiting.append((children[2 * node + 1], rows.compress(high)))
+        total += shares.take(reached, axis=0)
+    return total
+
+
+def _walked_shares(forest: Routes, x: np.ndarray) -> np.ndarray:
     roots, inner, children, feature, cut, shares = forest
-    x, copy_of = np.unique(x, axis=0, return_inverse=True)
     total = np.zeros((len(x), shares.shape[1]))
     step = max(1, PAIRS_AT_ONCE // max(len(x), 1))
     for some in np.split(roots, range(step, len(roots), step)):
@@ -89,9 +124,4 @@ def summed_shares(forest: Routes, x: np.ndarray) -> np.ndarray:
             going = np.flatnonzero(inner.take(at))
             walk, at, start = walk.take(going), at.take(going), start.take(going)
         total += shares.take(reached, axis=0).reshape(len(some), *total.shape).sum(axis=0)
-    return total[copy_of.ravel()]
-
-
-def offsets(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive lists of these lengths begin, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+    return total
