@@ -22,26 +22,34 @@ class DistrictMatcher:
 
     Both texts and districts grow with the data, so no text is compared with every stem. Each
     distinct text is cut into its pieces of the lengths that stems have, and pieces are joined to
-    stems. Only those lengths are collected: no more numbers than the longest stem has letters.
+    stems. Only those lengths are collected: no more numbers than the longest stem has bytes.
     """
 
     def __init__(self, districts: DataFrame):
-        self._stems = districts.select("district_id", "stem")
-        self._lengths = sorted(districts.agg(F.collect_set(F.length("stem"))).first()[0]) or [1]
+        # A piece of bytes is cut without counting the letters before it. In UTF-8, a stem's bytes
+        # occur only where its letters do.
+        stem = F.col("stem").cast("binary")
+        self._stems = districts.select(
+            "district_id", stem.alias("stem"), F.length(stem).alias("n_bytes")
+        )
+        self._lengths = sorted(self._stems.agg(F.collect_set("n_bytes")).first()[0]) or [1]
 
     def matches(self, reports: DataFrame) -> DataFrame:
         """One row per distinct ``nm_subprefeitura`` and ``district_id`` that it names."""
-        # A lookahead consumes nothing, so one scan of the text yields all overlapping pieces.
-        patterns = (F.lit(f"(?s)(?=(.{{{length}}}))") for length in self._lengths)
-        pieces = F.concat(*(F.regexp_extract_all("text", pattern, 1) for pattern in patterns))
-        return (
-            reports.select("nm_subprefeitura")
+        name, start, length = F.col("nm_subprefeitura"), F.col("start"), F.col("length")
+        text, last_start = F.upper(name).cast("binary"), F.length("text") - length + 1
+        pieces = (
+            reports.select(name)
             .distinct()
-            .withColumn("text", F.upper("nm_subprefeitura"))
-            .select("nm_subprefeitura", F.explode(F.array_distinct(pieces)).alias("stem"))
-            .join(self._stems, "stem")
-            .drop("stem")
+            .withColumn("text", text)
+            .withColumn("length", F.explode(F.lit(self._lengths)))
+            .where(last_start >= 1)
+            .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+            .select(name, start, F.col("text").substr(start, length).alias("stem"))
         )
+        met_before = F.contains(text.substr(F.lit(1), start + F.col("n_bytes") - 2), F.col("stem"))
+        found = pieces.join(self._stems, "stem").where((start == 1) | ~met_before)
+        return found.select(name, "district_id")
 
     def daily_counts(self, reports: DataFrame, **counts: Column) -> DataFrame:
         """Aggregate dated reports per ``district_id`` and ``data_obs``, a null day included.
